@@ -1,6 +1,7 @@
 """Principal components of equally long feature vectors."""
 
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starsieve.session import cached
 from starsieve.sources.releases import Release
+from starsieve.sources.tables import small_table
 
 COMPONENTS = 16
 
@@ -55,16 +57,11 @@ class Projection:
 
     def tables(self, spark: SparkSession) -> dict[str, DataFrame]:
         """Give the tables that `load` needs."""
-        components = {
-            "component": np.arange(1, len(self.loadings) + 1, dtype=np.int32),
-            "variance": self.variances,
-            "share": self.shares,
-            "loadings": pa.array(self.loadings.tolist(), pa.list_(pa.float64())),
-        }
-        mean = {"mean": pa.array([self.mean], pa.list_(pa.float64()))}
+        components = zip(count(1), self.variances, self.shares, self.loadings)
+        schema = "component int, variance double, share double, loadings array<double>"
         return {
-            "components": spark.createDataFrame(pa.table(components)).coalesce(1),
-            "mean_vector": spark.createDataFrame(pa.table(mean)).coalesce(1),
+            "components": small_table(spark, components, schema),
+            "mean_vector": small_table(spark, [(self.mean,)], "mean array<double>"),
         }
 
     @classmethod

@@ -23,6 +23,7 @@ from starsieve.functions.sql import text
 from starsieve.models.classes import CLASSES, class_sizes, class_weights
 from starsieve.session import cached
 from starsieve.sources.releases import Release
+from starsieve.sources.tables import small_table
 
 SIZE = 24
 
@@ -187,8 +188,8 @@ class ShapeConvnet:
         )
 
     def save(self, release: Release) -> None:
-        table = pa.table({"position": np.arange(len(self.weights)), "weight": self.weights})
-        release.write("network", release.spark.createDataFrame(table).coalesce(1))
+        rows = enumerate(self.weights.tolist())
+        release.write("network", small_table(release.spark, rows, "position bigint, weight float"))
 
     @classmethod
     def load(cls, release: Release) -> "ShapeConvnet":

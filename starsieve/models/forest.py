@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from starsieve.domain import ROW_ID, SEED
 from starsieve.functions.sql import number, quote
 from starsieve.session import concurrently
 from starsieve.sources.releases import Release
+from starsieve.sources.tables import small_table
 
 # Every level of the trees is a pass whose tasks each send a full set of split histograms, so
 # tasks should be neither tiny nor larger than an executor can cache.
@@ -97,19 +97,20 @@ class Forest:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Give each feature's share of the variance that the splits removed."""
-        shares = self.model.featureImportances.toArray() if self.model else [0.0] * len(self.features)
-        table = pa.table({"feature": self.features, "importance": shares})
-        return spark.createDataFrame(table).coalesce(1).selectExpr(
-            "feature", f"{self.n_train}L AS n_train", "importance"
-        )
+        # Splits of a constant target remove nothing but rounding noise.
+        if self.lowest == self.highest:
+            shares = [0.0] * len(self.features)
+        else:
+            shares = self.model.featureImportances.toArray()
+        rows = [(name, self.n_train, share) for name, share in zip(self.features, shares)]
+        return small_table(spark, rows, "feature string, n_train bigint, importance double")
 
     def save(self, release: Release) -> None:
         """Store the trees, and a ``forest`` table with their feature names and target range."""
-        description = release.spark.range(1, numPartitions=1).select(
-            F.lit(list(self.features)).alias("features"),
-            F.expr(f"{self.n_train}L AS n_train"),
-            F.expr(f"{number(self.lowest)} AS lowest"),
-            F.expr(f"{number(self.highest)} AS highest"),
+        description = small_table(
+            release.spark,
+            [(self.features, self.n_train, self.lowest, self.highest)],
+            "features array<string>, n_train bigint, lowest double, highest double",
         )
         jobs = [lambda: release.write("forest", description)]
         if self.model:

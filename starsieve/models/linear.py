@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.sql import quote
 from starsieve.models.metrics import rmse
 from starsieve.operators.correlation import pair_moments
 from starsieve.operators.joins import Lookup
-from starsieve.operators.series import as_doubles, join_by_column, melt
+from starsieve.operators.series import against_target, join_by_column
 from starsieve.operators.splitting import held_out_side, train_side
 
 
@@ -28,12 +27,11 @@ def fit_lines(train: DataFrame, features: Sequence[str], target: str) -> DataFra
 def evaluate_lines(split: DataFrame, features: Sequence[str], target: str) -> DataFrame:
     """Fit the lines on the train side of a split table and measure them on the test side."""
     lines = Lookup.of(fit_lines(train_side(split), features, target))
-    known = as_doubles(held_out_side(split), [*features, target]).dropna(subset=[quote(target)])
     errors = (
-        lines.attach_to(melt(known, features, by=[target]), ["column_name"])
-        .withColumn("prediction", F.expr("intercept + slope * value"))
+        lines.attach_to(against_target(held_out_side(split), features, target), ["column_name"])
+        .withColumn("prediction", F.expr("intercept + slope * x"))
         .groupBy("column_name")
-        .agg(F.expr("count(*) AS n_test"), rmse(target, "prediction").alias("rmse_test"))
+        .agg(F.expr("count(*) AS n_test"), rmse("y", "prediction").alias("rmse_test"))
     )
     return (
         join_by_column(lines.frame, errors)

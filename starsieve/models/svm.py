@@ -17,6 +17,7 @@ from starsieve.models.classes import class_sizes, class_weights
 from starsieve.models.components import Projection
 from starsieve.session import cached, concurrently
 from starsieve.sources.releases import Release
+from starsieve.sources.tables import small_table
 
 COMPONENTS = 20
 REGULARISATION = 0.03
@@ -102,11 +103,9 @@ class ShapeSvm:
         return scored.drop("thumbnail", "_features")
 
     def save(self, release: Release) -> None:
-        types = (pa.string(), pa.float64(), pa.list_(pa.float64()))
-        rows = [boundary._asdict() for boundary in self.boundaries]
-        table = pa.Table.from_pylist(rows, pa.schema(zip(Boundary._fields, types)))
+        schema = "coarse_class string, intercept double, weights array<double>"
         release.write_all(
-            boundaries=release.spark.createDataFrame(table).coalesce(1),
+            boundaries=small_table(release.spark, self.boundaries, schema),
             **self.projection.tables(release.spark),
         )
 

@@ -6,7 +6,6 @@ Listed band and identifier columns that a table lacks are skipped.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from starsieve.domain import CHECKED_BANDS, CLASS_CODES, IDENTIFIERS, ROW_ID, SE
 from starsieve.functions.categories import encode_category
 from starsieve.functions.sql import number, quote
 from starsieve.operators.series import nan_to_null, per_column, present_columns, require_columns
+from starsieve.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,7 @@ def clean_catalog(frame: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 def class_mapping(spark: SparkSession, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Give the class codes as a table, to be stored beside encoded data."""
-    codes = {"class": list(rules.class_codes), "class_code": list(rules.class_codes.values())}
-    return spark.createDataFrame(pa.table(codes), "class string, class_code int").coalesce(1)
+    return small_table(spark, rules.class_codes.items(), "class string, class_code int")
 
 
 def cleaning_report(frame: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:

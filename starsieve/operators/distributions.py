@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.sql import number, quote
 from starsieve.operators.joins import Lookup
 from starsieve.operators.quantiles import quantiles
-from starsieve.operators.series import as_doubles, melt, series_keys, to_series, with_every_column
+from starsieve.operators.series import against_target, series_keys, to_series, with_every_column
 
 BINS = 50
 DENSITY_POINTS = 100
@@ -87,8 +87,7 @@ def scatter_density(
 
     Each grid spans the rows that have both of its values. Empty cells are left out.
     """
-    known = as_doubles(frame, [*columns, target]).dropna(subset=[quote(target)])
-    points = melt(known, columns, by=[target]).toDF("y", "column_name", "x")
+    points = against_target(frame, columns, target)
     # One row per column, so the broadcast is bounded by the table's width.
     spans = F.broadcast(points.groupBy("column_name").agg(*_span("x"), *_span("y")))
     binned = _with_bin(_with_bin(points.join(spans, "column_name"), "x", bins), "y", bins)

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from starsieve.functions.sql import number, quote
 from starsieve.operators.distributions import column_box_stats
 from starsieve.operators.profile import SAMPLE_STD
 from starsieve.operators.series import as_doubles, join_by_column, per_column
+from starsieve.sources.tables import small_table
 
 
 class FeatureScale(NamedTuple):
@@ -54,10 +54,8 @@ class Scaler:
         return cls(tuple(FeatureScale(**row.asDict()) for row in table.collect()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        types = (pa.string(), pa.int64(), pa.float64(), pa.float64())
-        rows = [parameter._asdict() for parameter in self.parameters]
-        table = pa.Table.from_pylist(rows, pa.schema(zip(FeatureScale._fields, types)))
-        return spark.createDataFrame(table).coalesce(1)
+        schema = "feature string, n bigint, mean double, scale double"
+        return small_table(spark, self.parameters, schema)
 
     @property
     def features(self) -> list[str]:

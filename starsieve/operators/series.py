@@ -54,6 +54,8 @@ def as_doubles(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ())
 
 def melt(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Give one row of ``by``, ``column_name`` and ``value`` per non-null cell of like columns."""
+    if not columns:
+        return frame.selectExpr(*map(quote, by), "'' AS column_name", "0D AS value").limit(0)
     cells = frame.unpivot([*map(quote, by)], [*map(quote, columns)], "column_name", "value")
     return cells.where("value IS NOT NULL")
 
@@ -63,6 +65,13 @@ def to_series(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
     return melt(as_doubles(frame, columns, by), columns, by)
 
 
+def against_target(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """Give ``column_name``, ``x`` and ``y`` for each row in which a column and the target are known."""
+    known = frame.selectExpr("*", f"nanvl(double({quote(target)}), NULL) AS _y")
+    series = to_series(known.where("_y IS NOT NULL"), columns, by=["_y"])
+    return series.selectExpr("column_name", "value AS x", "_y AS y")
+
+
 def series_keys(series: DataFrame) -> list[str]:
     """Name the columns that tell the series apart."""
     return [name for name in series.columns if name != "value"]

@@ -1,6 +1,5 @@
 """From catalogue deliveries to clean, split and standardised tables."""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +18,7 @@ from starsieve.operators.splitting import feature_columns, split_report, train_s
 from starsieve.plans.exploration import OVERVIEW, write_reports
 from starsieve.sources.csv_lines import parse_records, read_lines, schema_from_header, screen_lines
 from starsieve.sources.releases import Release, latest, publish
+from starsieve.sources.tables import small_table
 
 
 def ingest_catalog(lines: DataFrame, output: str, schema: StructType = CATALOG_SCHEMA) -> Release:
@@ -57,11 +57,11 @@ def split_catalog(
 
 def _encoding_tables(spark: SparkSession, scaler: Scaler) -> dict[str, DataFrame]:
     """Everything that a later job needs to treat new rows as the training rows were treated."""
-    names = pa.table({"position": range(len(scaler.features)), "feature": scaler.features})
+    names = small_table(spark, enumerate(scaler.features), "position int, feature string")
     return {
         "scaler": scaler.to_table(spark),
         "class_mapping": class_mapping(spark),
-        "feature_names": spark.createDataFrame(names).coalesce(1),
+        "feature_names": names,
     }
 
 

@@ -5,3 +5,33 @@ The folder holds ``<table>.parquet`` for the tables ``photometry``, ``catalog_li
 runs a storing job puts its output in a new place under the session's shared folder; call the job
 in `starsieve.plans` or `starsieve.streaming` to choose the place yourself.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starsieve.queries import (
+    distributions,
+    images,
+    labels,
+    models,
+    preparation,
+    profiling,
+    quality,
+    streams,
+)
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (profiling, distributions, quality, preparation, images, labels, models, streams)
+
+
+def all_queries() -> dict[str, Query]:
+    """Find every query by its function's name."""
+    return {
+        name: function
+        for module in _MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,7 +1,7 @@
 """The results of queries stated as plain DuckDB SQL, which the tests hold the Spark jobs to.
 
 ``<query>.sql`` reads the tables as views under their own names. A first line such as
-``-- uses: valid_rows, split_rows`` puts those files of ``views/`` before it as named subqueries.
+``-- uses: raw_series AS series, boxes`` puts those files of ``views/`` before it as subqueries.
 """
 
 from pathlib import Path
@@ -21,9 +21,9 @@ def _read(path: Path, views: dict[str, str]) -> str:
     if not sql.startswith(_USES):
         return sql
     header, _, body = sql.partition("\n")
-    for view in header.removeprefix(_USES).split(", "):
-        if view not in views:
-            views[view] = _read(_FOLDER / "views" / f"{view}.sql", views)
+    for use in header.removeprefix(_USES).split(", "):
+        view, _, alias = use.partition(" AS ")
+        views[alias or view] = _read(_FOLDER / "views" / f"{view}.sql", views)
     return body
 
 

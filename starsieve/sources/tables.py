@@ -1,6 +1,10 @@
-"""Parquet tables of a data folder, read at once or as a stream."""
+"""Parquet tables of a data folder, read at once or as a stream, and tables of parameters."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 FILES_PER_BATCH = 10_000
@@ -27,3 +31,11 @@ def stream_table(
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A stream rejects the plain path of a single file but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Turn a few rows into a one-partition frame. Unlike a list, Arrow needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    named = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    table = pa.Table.from_pylist(named, to_arrow_schema(fields))
+    return spark.createDataFrame(table, fields).coalesce(1)
