@@ -7,6 +7,9 @@ from starsieve.functions.sql import number, quote
 
 DOUBLE_BITS = 53
 
+# Statistics that agree in this many decimals differ by rounding noise, and rank as a tie.
+TIE_DECIMALS = 12
+
 
 def round_half_even(name: str, decimals: int) -> Column:
     """Round a column as NumPy does; ``round`` and ``bround`` go through decimals and can differ."""

@@ -23,9 +23,9 @@ MOST_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class ForestSettings:
-    trees: int = 20
+    trees: int = 12
     depth: int = 9
-    bins: int = 48
+    bins: int = 32
     rows_per_leaf: int = 5
     features_per_split: float = 0.6
     seed: int = SEED

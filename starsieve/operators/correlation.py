@@ -19,20 +19,24 @@ def pair_moments(
     occurs, and without groups also when the table is empty.
     """
     groups = [*map(quote, by)]
-    columns = list(dict.fromkeys(chain.from_iterable(pairs)))
-    doubles = as_doubles(frame, columns, by)
+    slots = {name: f"_{slot}" for slot, name in enumerate(dict.fromkeys(chain(*pairs)))}
+    doubles = as_doubles(frame, slots, by).toDF(*by, *slots.values())
     if not by:
-        blank = frame.sparkSession.range(1, numPartitions=1).selectExpr(*["NULL"] * len(columns))
+        blank = frame.sparkSession.range(1, numPartitions=1).selectExpr(*["NULL"] * len(slots))
         doubles = doubles.union(blank)
-    cells = ", ".join(f"{index}, {quote(x)}, {quote(y)}" for index, (x, y) in enumerate(pairs, 1))
+    cells = ", ".join(f"({slots[x]}, {slots[y]}) AS `{n}`" for n, (x, y) in enumerate(pairs, 1))
+    # Only the SQL form of unpivot takes two value columns at a time.
+    paired = frame.sparkSession.sql(
+        f"SELECT * FROM {{doubles}} UNPIVOT INCLUDE NULLS ((x, y) FOR pair IN ({cells}))",
+        doubles=doubles,
+    )
     names_x, names_y = (", ".join(map(text, side)) for side in zip(*pairs))
     return (
-        doubles.selectExpr(*groups, f"stack({len(pairs)}, {cells}) AS (pair, x, y)")
-        .selectExpr(*groups, "pair", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y")
+        paired.selectExpr(*groups, "pair", "nvl2(y, x, NULL) AS x", "nvl2(x, y, NULL) AS y")
         .groupBy(*groups, "pair")
         .agg(
-            F.expr(f"elt(pair, {names_x}) AS column_x"),
-            F.expr(f"elt(pair, {names_y}) AS column_y"),
+            F.expr(f"elt(int(pair), {names_x}) AS column_x"),
+            F.expr(f"elt(int(pair), {names_y}) AS column_y"),
             F.expr("count(x) AS n"),
             F.expr("avg(x) AS mean_x"),
             F.expr("avg(y) AS mean_y"),

@@ -88,9 +88,8 @@ def scatter_density(
     Each grid spans the rows that have both of its values. Empty cells are left out.
     """
     points = against_target(frame, columns, target)
-    # One row per column, so the broadcast is bounded by the table's width.
-    spans = F.broadcast(points.groupBy("column_name").agg(*_span("x"), *_span("y")))
-    binned = _with_bin(_with_bin(points.join(spans, "column_name"), "x", bins), "y", bins)
+    spans = Lookup.of(points.groupBy("column_name").agg(*_span("x"), *_span("y")))
+    binned = _with_bin(_with_bin(spans.attach_to(points, ["column_name"]), "x", bins), "y", bins)
     return binned.groupBy("column_name", "x_bin", "y_bin").agg(F.expr("count(*) AS n"))
 
 

@@ -20,11 +20,15 @@ ROWS_PER_SLICE = 2_000_000
 SLICED_KEYS = 10_000
 
 
+def _aliases(keys: Sequence[str]) -> dict[str, str]:
+    return {key: f"_right_key_{position}" for position, key in enumerate(keys)}
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on equally named keys, treating null as a key like any other."""
-    aliases = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
+    aliases = _aliases(keys)
     condition = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
     joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
     return joined.drop(*aliases.values())
@@ -124,6 +128,15 @@ class Lookup:
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Inner-join the results to ``rows``. Null is a group like any other."""
-        if self.is_small:
-            return join_null_safe(rows, F.broadcast(self.frame), keys)
-        return skew_join(rows, self.frame, keys, nulls_match=True)
+        if not self.is_small:
+            return skew_join(rows, self.frame, keys, nulls_match=True)
+        # Spark probes a broadcast several times faster by one long than by any other key. The keys
+        # themselves are still compared, inside ``least`` so that they stay out of the probe.
+        aliases = _aliases(keys)
+        equal = ", ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items())
+        condition = (
+            f"xxhash64({', '.join(map(quote, keys))}) = xxhash64({', '.join(aliases.values())})"
+            f" AND least(true, {equal})"
+        )
+        results = F.broadcast(self.frame.withColumnsRenamed(aliases))
+        return rows.join(results, F.expr(condition)).drop(*aliases.values())

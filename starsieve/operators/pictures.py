@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -127,7 +127,7 @@ def file_inventory(files: DataFrame) -> DataFrame:
 def shape_counts(images: DataFrame) -> DataFrame:
     """Count the readable pictures of each shape, with their share of all."""
     counts = readable(images).groupBy(*SHAPE).agg(F.expr("count(*) AS n_images"))
-    return counts.withColumn("share", F.col("n_images") / F.sum("n_images").over(Window.partitionBy()))
+    return counts.withColumn("share", F.col("n_images") / counts.agg(F.sum("n_images")).scalar())
 
 
 def shape_statistics() -> list[Column]:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
 
-from starsieve.functions.numeric import round_half_even
+from starsieve.functions.numeric import TIE_DECIMALS, round_half_even
 from starsieve.functions.sql import number, quote, text
-from starsieve.operators.quantiles import MEDIAN, quantiles
+from starsieve.operators.quantiles import MEDIAN, QUARTILES, quantiles
 from starsieve.operators.series import (
     as_doubles,
+    column_statistics,
     join_by_column,
     melt,
     nan_to_null,
@@ -92,49 +93,53 @@ def column_frequencies(frame: DataFrame) -> DataFrame:
     return reduce(lambda first, second: first.union(second), tables)
 
 
+def count_distinct_values(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count the rows per ``column_name`` of a table that has one for each distinct value."""
+    counts = frequencies.groupBy("column_name").agg(F.expr("count(*) AS n_distinct"))
+    return with_every_column(counts, columns, ["n_distinct"])
+
+
 def distinct_counts(frame: DataFrame) -> DataFrame:
     """Count the distinct non-missing values of every column."""
-    counts = column_frequencies(frame).groupBy("column_name").agg(F.expr("count(*) AS n_distinct"))
-    return with_every_column(counts, frame.columns, ["n_distinct"])
+    return count_distinct_values(column_frequencies(frame), frame.columns)
 
 
-def describe_numeric(frame: DataFrame) -> DataFrame:
+def describe_numeric(frame: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
     """Give count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = numeric_columns(frame)
-    moments = per_column(
-        as_doubles(frame, columns),
-        columns,
-        n="count({x})",
-        mean="avg({x})",
-        std=SAMPLE_STD,
-        min_value="min({x})",
-        max_value="max({x})",
+    moments = column_statistics(
+        frame, columns, mean="avg({x})", std=SAMPLE_STD, min_value="min({x})", max_value="max({x})"
     )
-    return join_by_column(moments, quantiles(to_series(frame, columns)).drop("n")).select(
-        "column_name", "n", "mean", "std", "min_value", "q1", "median", "q3", "max_value"
+    if quartiles is None:
+        quartiles = quantiles(to_series(frame, columns))
+    return join_by_column(moments, quartiles.select("column_name", *QUARTILES)).select(
+        "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
-def profile_table(frame: DataFrame) -> DataFrame:
-    """Give `schema_info`, `distinct_counts` and `describe_numeric` as one row per column."""
-    numeric = describe_numeric(frame).drop("n")
-    return join_by_column(schema_info(frame), distinct_counts(frame), numeric)
+def profile_table(
+    frame: DataFrame, distinct: DataFrame | None = None, quartiles: DataFrame | None = None
+) -> DataFrame:
+    """Give `schema_info`, `distinct_counts` and `describe_numeric` as one row per column.
+
+    Distinct counts and quartiles are the costly parts; pass them if they are already known.
+    """
+    if distinct is None:
+        distinct = distinct_counts(frame)
+    numeric = describe_numeric(frame, quartiles).drop("n")
+    return join_by_column(schema_info(frame), distinct, numeric)
 
 
 def rank_columns(statistics: DataFrame, by: str) -> DataFrame:
     """Number a table of one row per column by a descending statistic, missing ones last."""
-    order = f"{quote(by)} DESC NULLS LAST, column_name"
+    order = f"round({quote(by)}, {TIE_DECIMALS}) DESC NULLS LAST, column_name"
     return statistics.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS place")
 
 
 def column_skewness(frame: DataFrame, decimals: int = 3) -> DataFrame:
     """Rank the numeric columns by bias-corrected sample skewness and put it in words."""
-    columns = numeric_columns(frame)
-    moments = per_column(
-        as_doubles(frame, columns),
-        columns,
-        n="count({x})",
-        skewness="if(min({x}) = max({x}), 0D, skewness({x}))",
+    moments = column_statistics(
+        frame, numeric_columns(frame), skewness="if(min({x}) = max({x}), 0D, skewness({x}))"
     )
     corrected = "CASE WHEN n >= 3 THEN skewness * sqrt(double(n) * (n - 1)) / (n - 2) END"
     verdict = f"""

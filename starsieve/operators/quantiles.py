@@ -1,13 +1,13 @@
 """Exact quantiles of series of any size, without sorting or gathering a series.
 
-Spark's ``percentile`` holds all distinct values of a group in one task. Here each series is
-counted into ordered cells instead. The running count tells which cell holds a wanted position,
-that cell alone is counted into finer cells, and so on until it is small enough to sort. Only
-counts and the last cell's values are shuffled. Two scans serve about ten million values per
-series, and each further scan serves some thousand times more.
+Spark's ``percentile`` holds all distinct values of a group in one task. Here a first scan counts
+each series into ordered cells, whose running count tells which of them hold a wanted position. A
+second scan picks out the values of those cells, typically a few percent. If a cell is still too
+large to sort, these candidates are staged and counted into ever finer cells. The input is thus
+scanned twice whatever its size, and only counts and the last cells' values are shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from starsieve.functions.numeric import round_to_bits
 from starsieve.functions.sql import number, quote
 from starsieve.operators.joins import Lookup
 from starsieve.operators.series import series_keys
+from starsieve.session import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 MEDIAN = {"median": 0.5}
@@ -64,35 +65,42 @@ def finer_cells(series: DataFrame, cells: Lookup) -> DataFrame:
     return counted.drop("parent", "part")
 
 
-def _values_before(scope: Sequence[str]) -> str:
-    """SQL for the number of values in the lower cells of a scope."""
-    return f"sum(size) OVER (PARTITION BY {', '.join(scope)} ORDER BY low) - size"
+def _brackets(series: DataFrame, positions: Collection[str]) -> tuple[Lookup, DataFrame]:
+    """Find small or single-valued cells that hold the values on both sides of each position.
 
-
-def _brackets(series: DataFrame, positions: Sequence[str]) -> Lookup:
-    """Find a small or single-valued cell for each whole ``rank`` next to a wanted position."""
-    keys = [*map(quote, series_keys(series))]
-    holds_rank = "rank >= below AND rank < below + size"
-    ranks = ", ".join(f"floor({position}), ceil({position})" for position in positions)
+    In a cell, ``below`` counts the series' values in lower cells and ``n`` all of them. The second
+    result is a series table that contains at least the values of the cells with several.
+    """
+    keys = ", ".join(map(quote, series_keys(series)))
+    is_wanted = " OR ".join(f"({at} > below - 1 AND {at} < below + size)" for at in positions)
     brackets = Lookup.of(
         coarse_cells(series)
         .selectExpr(
             "*",
-            f"{_values_before(keys)} AS below",
-            f"sum(size) OVER (PARTITION BY {', '.join(keys)}) AS n",
+            f"sum(size) OVER (PARTITION BY {keys} ORDER BY low) - size AS below",
+            f"sum(size) OVER (PARTITION BY {keys}) AS n",
         )
-        .selectExpr("*", f"explode(array_distinct(array({ranks}))) AS rank")
-        .where(holds_rank)
+        .where(is_wanted)
     )
     too_large = f"low < high AND size > {SORTABLE_VALUES}"
+    if not brackets.any(too_large):
+        return brackets, series
+
+    candidates = _members(series, brackets.where("low < high"))
+    series = stage(candidates.select(*map(quote, series.columns)), "quantile-candidates")
+    within_parent = f"sum(size) OVER (PARTITION BY {keys}, below ORDER BY low) - size"
     while brackets.any(too_large):
         narrowed = (
             finer_cells(series, brackets.where(too_large))
-            .withColumn("below", F.expr(f"below + {_values_before([*keys, 'rank'])}"))
-            .where(holds_rank)
+            .withColumn("below", F.expr(f"below + {within_parent}"))
+            .where(is_wanted)
         )
         brackets = Lookup.of(narrowed.unionByName(brackets.frame.where(f"NOT ({too_large})")))
-    return brackets
+    return brackets, series
+
+
+def _value_at(position: str) -> str:
+    return f"max(if({position} >= below AND {position} < below + size, value, NULL))"
 
 
 def quantiles(series: DataFrame, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:
@@ -104,23 +112,21 @@ def quantiles(series: DataFrame, probabilities: Mapping[str, float] = QUARTILES)
         raise ValueError(f"Probabilities must lie between 0 and 1: {dict(probabilities)}")
     keys = [*map(quote, series_keys(series))]
     positions = {name: f"{number(p)} * (n - 1)" for name, p in probabilities.items()}
-    brackets = _brackets(series, list(positions.values()))
-
-    unsorted = _members(series, brackets.where("low < high"))
-    known = brackets.frame.where("low = high")
-    order = f"row_number() OVER (PARTITION BY {', '.join(keys)}, rank ORDER BY value)"
-    ranked = (
-        unsorted.selectExpr(*keys, "n", "rank", "below", "value")
-        .union(known.selectExpr(*keys, "n", "rank", "rank AS below", "low AS value"))
+    brackets, candidates = _brackets(series, positions.values())
+
+    mixed = _members(candidates, brackets.where("low < high"))
+    uniform = brackets.frame.where("low = high")
+    place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, below ORDER BY value) - 1"
+    placed = (
+        mixed.selectExpr(*keys, "n", "below", "1L AS size", "value")
+        .union(uniform.select(*keys, "n", "below", "size", "low"))
         .repartition(*keys)
-        .selectExpr("*", f"below + {order} - 1 AS position")
-        .where("position = rank")
+        .withColumn("below", F.expr(f"below + {place}"))
     )
 
     def interpolated(name: str, position: str) -> Column:
-        lower = f"max(if(rank = floor({position}), value, NULL))"
-        upper = f"max(if(rank = ceil({position}), value, NULL))"
+        lower, upper = _value_at(f"floor({position})"), _value_at(f"ceil({position})")
         fraction = f"{position} - floor({position})"
         return F.expr(f"{lower} + ({upper} - {lower}) * ({fraction}) AS {quote(name)}")
 
-    return ranked.groupBy(*keys, "n").agg(*(interpolated(*item) for item in positions.items()))
+    return placed.groupBy(*keys, "n").agg(*(interpolated(*item) for item in positions.items()))

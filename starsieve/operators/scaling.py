@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import round_half_even
-from starsieve.functions.sql import number, quote
+from starsieve.functions.sql import number, quote, text
 from starsieve.operators.distributions import column_box_stats
 from starsieve.operators.profile import SAMPLE_STD
 from starsieve.operators.series import as_doubles, join_by_column, per_column
@@ -77,24 +77,24 @@ class Scaler:
 
 def scaling_report(train: DataFrame, scaler: Scaler, decimals: int = 4) -> DataFrame:
     """Measure each feature's mean and sample deviation before and after scaling, in one scan."""
-    paired = scaler.transform(as_doubles(train, scaler.features)).selectExpr(
-        *(
-            f"struct({quote(feature)} AS before, {quote(scaled_name(feature))} AS after)"
-            f" AS {quote(feature)}"
-            for feature in scaler.features
-        )
+    pairs = ", ".join(
+        f"{text(feature)}, {quote(feature)}, {quote(scaled_name(feature))}"
+        for feature in scaler.features
     )
-    report = per_column(
-        paired,
-        scaler.features,
-        n="count({x}.before)",
-        mean_before="avg({x}.before)",
-        std_before=SAMPLE_STD.format(x="{x}.before"),
-        mean_after="avg({x}.after)",
-        std_after=SAMPLE_STD.format(x="{x}.after"),
+    return (
+        scaler.transform(as_doubles(train, scaler.features))
+        .selectExpr(f"stack({len(scaler.features)}, {pairs}) AS (feature, before, after)")
+        .union(scaler.to_table(train.sparkSession).selectExpr("feature", "NULL", "NULL"))
+        .groupBy("feature")
+        .agg(
+            F.expr("count(before) AS n"),
+            F.expr("avg(before) AS mean_before"),
+            F.expr(f"{SAMPLE_STD.format(x='before')} AS std_before"),
+            F.expr("avg(after) AS mean_after"),
+            F.expr(f"{SAMPLE_STD.format(x='after')} AS std_after"),
+        )
+        .withColumns({name: round_half_even(name, decimals) for name in ("mean_after", "std_after")})
     )
-    rounded = {name: round_half_even(name, decimals) for name in ("mean_after", "std_after")}
-    return report.withColumns(rounded).withColumnRenamed("column_name", "feature")
 
 
 def box_stats_before_and_after(train: DataFrame, scaler: Scaler) -> DataFrame:

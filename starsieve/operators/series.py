@@ -4,7 +4,9 @@ A *series table* has one non-null double per row in ``value``; all its other col
 the series that the value belongs to. One operator thus serves a single column, every column of a
 table, or every column within every group, always in the same number of scans.
 
-Statistics that need no grouping are cheaper side by side in one aggregate; see `per_column`.
+A few statistics that need no grouping are cheaper side by side in one aggregate; see `per_column`.
+Spark stops generating code for an aggregate of more than a hundred fields, so many statistics of
+many columns are again faster as a series table; see `column_statistics`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -109,3 +111,10 @@ def with_every_column(
         f"SELECT explode(CAST(array({names}) AS array<string>)) AS column_name"
     )
     return join_by_column(wanted, statistics).fillna(0, list(counts))
+
+
+def column_statistics(frame: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:
+    """Give ``n`` and SQL aggregates of ``{x}`` for each numeric column, taken as doubles."""
+    aggregates = (F.expr(f"{sql.format(x='value')} AS {name}") for name, sql in statistics.items())
+    found = to_series(frame, columns).groupBy("column_name").agg(F.expr("count(*) AS n"), *aggregates)
+    return with_every_column(found, columns, ["n"])

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starsieve.domain import CATALOG_SCHEMA, ROW_ID, SEED, TARGET, TEST_SIZE
+from starsieve.operators.catalog_reports import column_profile
 from starsieve.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
@@ -15,7 +16,7 @@ from starsieve.operators.profile import table_shape
 from starsieve.operators.scaling import Scaler, scaling_report
 from starsieve.operators.series import numeric_columns, require_columns
 from starsieve.operators.splitting import feature_columns, split_report, train_side, train_test_split
-from starsieve.plans.exploration import OVERVIEW, write_reports
+from starsieve.plans.exploration import SUMMARIES, write_reports
 from starsieve.sources.csv_lines import parse_records, read_lines, schema_from_header, screen_lines
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import small_table
@@ -111,7 +112,7 @@ def prepare_training_data(
         prepared = scaler.transform(split).select(*layout)
         release.write_all(prepared=prepared, **_encoding_tables(spark, scaler))
         if verbose:
-            write_reports(release, catalog, OVERVIEW)
+            write_reports(release, catalog, [column_profile, *SUMMARIES])
             release.write_all(
                 split_report=split_report(split),
                 scaling_report=scaling_report(train_side(split), scaler),

@@ -6,18 +6,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.domain import FEATURES, TARGET
+from starsieve.domain import FEATURES, ROW_ID, TARGET
+from starsieve.functions.numeric import TIE_DECIMALS
 from starsieve.operators import catalog_reports as reports
 from starsieve.operators.cleaning import cleaning_report, sentinel_counts
+from starsieve.operators.profile import count_distinct_values, profile_table
 from starsieve.operators.series import require_columns
 from starsieve.session import concurrently
 from starsieve.sources.releases import Release, publish
 
 Report = Callable[[DataFrame], DataFrame]
 
-# What a reader needs to trust a prepared data set.
-OVERVIEW: tuple[Report, ...] = (
-    reports.column_profile,
+SUMMARIES: tuple[Report, ...] = (
     reports.redshift_summary,
     reports.star_redshift_summary,
     reports.correlation_matrix,
@@ -51,6 +51,16 @@ def write_reports(release: Release, catalog: DataFrame, chosen: Iterable[Report]
     concurrently(release.spark, [partial(write, report) for report in chosen])
 
 
+def _profile(release: Release, catalog: DataFrame) -> DataFrame:
+    """Profile the columns, taking distinct values and quartiles from the stored charts."""
+    data = catalog.drop(ROW_ID)
+    # The frequency table leaves the sentinel out, but the profile counts it as a value.
+    sentinels = release.read("sentinel_counts").where("n_sentinel > 0").select("band")
+    values = release.read("column_frequencies").select("column_name").union(sentinels)
+    distinct = count_distinct_values(values, data.columns)
+    return profile_table(data, distinct, quartiles=release.read("column_box_stats"))
+
+
 def _findings(release: Release) -> DataFrame:
     """Pick the headline figures from the stored reports, without scanning the catalogue again."""
     columns = release.read("column_profile").selectExpr(
@@ -59,7 +69,10 @@ def _findings(release: Release) -> DataFrame:
     best = (
         release.read("redshift_correlations")
         .where(f"corr IS NOT NULL AND column_name != '{TARGET}'")
-        .orderBy(F.desc("corr"), F.array_position(F.lit(list(FEATURES)), F.col("column_name")))
+        .orderBy(
+            F.round("corr", TIE_DECIMALS).desc(),
+            F.array_position(F.lit(list(FEATURES)), F.col("column_name")),
+        )
         .limit(1)
     )
     figures = release.read("cleaning_report")
@@ -84,9 +97,10 @@ def _findings(release: Release) -> DataFrame:
 
 
 def explore_catalog(catalog: DataFrame, output: str) -> Release:
-    """Publish every report in `OVERVIEW` and `CHARTS`, and a one-row table of ``findings``."""
+    """Publish all `CHARTS` and `SUMMARIES`, the ``column_profile`` and one row of ``findings``."""
     require_columns(catalog, ["class", TARGET])
     with publish(catalog.sparkSession, output) as release:
-        write_reports(release, catalog, OVERVIEW + CHARTS)
+        write_reports(release, catalog, CHARTS + SUMMARIES)
+        release.write("column_profile", _profile(release, catalog))
         release.write("findings", _findings(release))
     return release

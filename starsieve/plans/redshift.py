@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsieve.domain import BANDS, CATALOG_SCHEMA, FEATURES, ROW_ID, TARGET
+from starsieve.functions.numeric import TIE_DECIMALS
 from starsieve.functions.sql import number
 from starsieve.models.forest import DEFAULT_SETTINGS, Forest, ForestSettings
 from starsieve.models.linear import fit_lines
@@ -59,7 +60,8 @@ def compare_models(catalog: DataFrame, settings: ForestSettings = DEFAULT_SETTIN
         ],
     )
     # All lines saw the same rows, so the best fit has the least error. A constant band is flat.
-    best = max(lines, key=lambda line: (line.r2_train or 0.0, -BANDS.index(line.column_name)))
+    lines.sort(key=lambda line: BANDS.index(line.column_name))
+    best = max(lines, key=lambda line: round(line.r2_train or 0.0, TIE_DECIMALS))
     slope, intercept = (0.0, mean) if best.slope is None else (best.slope, best.intercept)
     return (
         forest.predict(held_out_side(split))

@@ -127,6 +127,12 @@ def mask_then_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     return segmentation.mask_then_crop(pictures.in_colour(images))
 
 
+def cleaning_gallery_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show four pictures from the twelfth on beside their masked and cropped versions."""
+    page = pictures.gallery_page(read_table(spark, data_dir, "galaxy_images"), offset=11, size=4)
+    return segmentation.clean_images(page)
+
+
 def crop_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the crop of each colour picture into 256 brightness values."""
     images = read_table(spark, data_dir, "galaxy_images")

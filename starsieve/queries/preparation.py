@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.domain import BANDS, CATALOG_SCHEMA, FEATURES, ROW_ID, TARGET
 from starsieve.operators import cleaning, scaling, splitting
+from starsieve.operators.profile import value_counts
 from starsieve.operators.scaling import Scaler
 from starsieve.operators.splitting import train_side
 from starsieve.plans import catalog as jobs
@@ -41,6 +42,12 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("dropped_columns")
 
 
+def encoded_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the clean rows of each class code, in order of the code."""
+    clean = cleaning.clean_catalog(read_table(spark, data_dir, "photometry"))
+    return value_counts(clean, "class_code").orderBy("class_code")
+
+
 def catalog_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each clean row to the training or the test side."""
     return jobs.split_catalog(read_table(spark, data_dir, "photometry"))

@@ -1,6 +1,7 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -23,6 +24,8 @@ DEFAULT_SETTINGS = {
 # need gigabytes in every task.
 PICTURE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
 
+_SETTINGS_LOCK = threading.RLock()
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``spark-submit``."""
@@ -71,18 +74,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Apply session settings for the length of a block. Other threads' overrides wait for it."""
+    with _SETTINGS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:

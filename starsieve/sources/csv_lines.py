@@ -110,21 +110,26 @@ def _line_matches(patterns: list[str]) -> str:
 
 def _typed(position: int, field: StructField) -> str:
     value = f"get(_fields, {position})"
-    converted = value if isinstance(field.dataType, NumericType) else f"replace({value}, '\"\"', '\"')"
-    return (
-        f"CASE WHEN {_has_value(position)} THEN"
-        f" try_cast({converted} AS {field.dataType.simpleString()}) END AS {quote(field.name)}"
-    )
-
-
-def _has_value(position: int) -> str:
-    return f"get(_fields, {position}) NOT IN ({', '.join(map(text, NULL_FIELDS))})"
+    if not isinstance(field.dataType, NumericType):
+        value = f"""replace({value}, '""', '"')"""
+    return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quote(field.name)}"
 
 
 def _out_of_range(position: int, field: StructField) -> str:
     if isinstance(field.dataType, DoubleType | FloatType):
         return f"abs({quote(field.name)}) = double('Infinity')"
-    return f"({quote(field.name)} IS NULL AND {_has_value(position)})"
+    return f"({quote(field.name)} IS NULL AND get(_fields, {position}) IS NOT NULL)"
+
+
+def _fields(schema: StructType) -> str:
+    """SQL for a line's fields without their quotes, or null unless each looks like its type."""
+    well_typed = _line_matches([_field_pattern(field.dataType) for field in schema])
+    split = f"""
+        CASE WHEN NOT {well_typed} THEN NULL
+             WHEN contains(line, '"') THEN regexp_extract_all(line || ',', {text(_NEXT_FIELD)}, 1)
+             ELSE split(line, ',') END"""
+    is_null = f"field IN ({', '.join(map(text, NULL_FIELDS))})"
+    return f"transform({split}, field -> if({is_null}, NULL, field))"
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -135,10 +140,6 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     trimmed. The work is one map stage, so it also runs on streams.
     """
     carried = [*map(quote, lines.columns)]
-    fields = f"""
-        CASE WHEN NOT {_line_matches([_field_pattern(field.dataType) for field in schema])} THEN NULL
-             WHEN contains(line, '"') THEN regexp_extract_all(line || ',', {text(_NEXT_FIELD)}, 1)
-             ELSE split(line, ',') END"""
     overflow = " OR ".join(_out_of_range(*item) for item in enumerate(schema))
     status = f"""
         CASE WHEN line_no <= 1 OR line = '' THEN 'skipped'
@@ -148,7 +149,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     # Exploding one element pins a result. Otherwise a later filter is pushed below these steps,
     # and splits the line again for every field that it mentions.
     return (
-        lines.selectExpr("*", f"explode(array({fields})) AS _fields")
+        lines.selectExpr("*", f"explode(array({_fields(schema)})) AS _fields")
         .selectExpr("*", *(_typed(*item) for item in enumerate(schema)))
         .selectExpr("*", f"explode(array({status})) AS status")
         .selectExpr(

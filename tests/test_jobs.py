@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from starsieve.domain import FEATURES
+from starsieve.operators.catalog_reports import column_profile
 from starsieve.operators.labels import asset_classes, spot_check
 from starsieve.operators.pictures import gallery_page
 from starsieve.plans import catalog, exploration, images, labels
@@ -79,7 +80,7 @@ def test_the_clean_catalogue_comes_with_its_codes_and_report(awkward, tmp_path):
 def test_exploration_stores_every_report(awkward, tmp_path):
     (photometry,) = awkward("photometry")
     release = exploration.explore_catalog(photometry, str(tmp_path))
-    for report in exploration.OVERVIEW + exploration.CHARTS:
+    for report in (column_profile, *exploration.SUMMARIES, *exploration.CHARTS):
         assert_rows(release.read(report.__name__), rows_of(report(photometry)))
 
 
