@@ -22,7 +22,7 @@ from starsieve.plans import exploration, morphology, redshift
 from starsieve.plans import images as image_jobs
 from starsieve.plans import labels as label_jobs
 from starsieve.queries import all_queries
-from starsieve.session import PICTURE_SETTINGS, get_session
+from starsieve.session import PICTURE_SETTINGS, get_session, overridden
 from starsieve.sources.csv_lines import read_csv, read_lines, schema_from_header
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import read_tables, stream_table
@@ -50,6 +50,10 @@ ClassifierName = Literal["svm", "convnet"]
 StreamName = Literal["clean", "moments", "nights", "intensity", "crops", "files"]
 
 
+def _catalog_schema(text_identifiers: bool) -> StructType:
+    return domain.TEXT_IDENTIFIER_SCHEMA if text_identifiers else domain.CATALOG_SCHEMA
+
+
 class Commands:
     """Each public method is a command, and its parameters are the command's arguments."""
 
@@ -80,13 +84,16 @@ class Commands:
         test_size: float = TEST_SIZE,
         seed: int = SEED,
         verbose: bool = False,
+        text_identifiers: bool = False,
     ) -> Release:
         """Clean, split and standardise catalogue CSV files for redshift regression."""
-        return catalog_jobs.prepare_from_files(self._spark, csv, output, test_size, seed, verbose)
+        return catalog_jobs.prepare_from_files(
+            self._spark, csv, output, test_size, seed, verbose, _catalog_schema(text_identifiers)
+        )
 
-    def ingest_catalog(self, csv: str, output: str) -> Release:
+    def ingest_catalog(self, csv: str, output: str, text_identifiers: bool = False) -> Release:
         """Load catalogue CSV files into a typed table and quarantine damaged lines."""
-        lines, schema = self._lines(csv, domain.CATALOG_SCHEMA)
+        lines, schema = self._lines(csv, _catalog_schema(text_identifiers))
         return catalog_jobs.ingest_catalog(lines, output, schema)
 
     def explore(self, catalog: str, output: str) -> Release:
@@ -104,9 +111,9 @@ class Commands:
         rules = CleaningRules(bands.split(","), sentinel)
         return catalog_jobs.publish_clean_catalog(self._table(catalog), output, rules)
 
-    def scale(self, csv: str, fitted: str, output: str) -> Release:
+    def scale(self, csv: str, fitted: str, output: str, text_identifiers: bool = False) -> Release:
         """Standardise new CSV files with the scaler that prepare stored."""
-        lines, schema = self._lines(csv, domain.CATALOG_SCHEMA)
+        lines, schema = self._lines(csv, _catalog_schema(text_identifiers))
         return self._publish(output, "scaled", catalog_jobs.scale_delivery(lines, fitted, schema))
 
     def train_forest(self, catalog: str, output: str) -> Release:
@@ -117,9 +124,9 @@ class Commands:
         """Train a redshift model that needs only the five magnitudes."""
         return redshift.train_photometric_model(self._table(catalog), output)
 
-    def score(self, csv: str, fitted: str, output: str) -> Release:
+    def score(self, csv: str, fitted: str, output: str, text_identifiers: bool = False) -> Release:
         """Estimate redshifts of new CSV files with the model that train-photometric stored."""
-        lines, schema = self._lines(csv, domain.CATALOG_SCHEMA)
+        lines, schema = self._lines(csv, _catalog_schema(text_identifiers))
         return self._publish(output, "scored", redshift.score_delivery(lines, fitted, schema))
 
     def profile_images(self, folder: str, output: str, pattern: str = "*.jpg") -> Release:
@@ -168,7 +175,7 @@ class Commands:
         return self._publish(output, "classes", classes)
 
     def stream(self, name: StreamName, data_dir: str, output: str, interval: str = "") -> None:
-        """Run or resume a stream; without an interval such as '1 minute' it stops when caught up."""
+        """Run or resume a stream, until it has caught up or at an interval such as '1 minute'."""
         table, schema, static, start = STREAMS[name]
         arriving = stream_table(self._spark, data_dir, table, schema)
         others = read_tables(self._spark, data_dir, *static)
@@ -201,7 +208,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
             )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsieve", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in vars(Commands).items():
@@ -215,11 +222,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and list the tables that it published."""
-    parser = build_parser()
+    parser = _build_parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
+    spark = get_session()
+    reads_only_numbers = {"csv", "catalog"} & set(options)
     try:
-        release = command(Commands(get_session(PICTURE_SETTINGS)), **options)
+        with overridden(spark, {} if reads_only_numbers else PICTURE_SETTINGS):
+            release = command(Commands(spark), **options)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"starsieve: {problem}\n")
     if release:

@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     IntegerType,
     LongType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
@@ -79,7 +80,15 @@ CATALOG_SCHEMA = (
     .add("fiber_id", LongType())
 )
 
-OBSERVATION_SCHEMA = StructType([*StructType().add(ROW_ID, LongType()), *CATALOG_SCHEMA])
+# For exports that spell identifiers like 1.2376e+18. Cleaning drops these columns anyway.
+TEXT_IDENTIFIER_SCHEMA = StructType(
+    [
+        StructField(field.name, StringType()) if field.name in IDENTIFIERS else field
+        for field in CATALOG_SCHEMA
+    ]
+)
+
+OBSERVATION_SCHEMA = StructType([StructField(ROW_ID, LongType()), *CATALOG_SCHEMA])
 
 LABEL_SCHEMA = (
     StructType()
@@ -114,4 +123,4 @@ PICTURE_SCHEMA = (
     .add("pixels", BinaryType())
 )
 
-IMAGE_SCHEMA = StructType([*StructType().add("asset_id", LongType()), *PICTURE_SCHEMA])
+IMAGE_SCHEMA = StructType([StructField("asset_id", LongType()), *PICTURE_SCHEMA])

@@ -41,7 +41,8 @@ def best_cuts(counts: np.ndarray) -> np.ndarray:
 
     def exact_score(at: tuple[int, int]) -> Fraction:
         below, above = int(dark[at]), int(light[at])
-        return Fraction((int(light_sum[at]) * below - int(dark_sum[at]) * above) ** 2, below * above)
+        exact_gap = int(light_sum[at]) * below - int(dark_sum[at]) * above
+        return Fraction(exact_gap**2, below * above)
 
     # Floating point cannot tell a tie from a near miss, so close calls are decided in fractions.
     close = score >= score.max(1, keepdims=True) * (1 - 1e-9)

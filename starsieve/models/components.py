@@ -11,6 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.functions.arrays import to_lists
 from starsieve.session import cached
 from starsieve.sources.releases import Release
 from starsieve.sources.tables import small_table
@@ -50,8 +51,7 @@ class Projection:
 
         def project(batch: pa.Array) -> pa.Array:
             centred = batch.flatten().to_numpy().reshape(-1, len(mean)) - mean
-            offsets = np.arange(len(batch) + 1) * len(loadings)
-            return pa.ListArray.from_arrays(offsets, (centred @ loadings.T).ravel())
+            return to_lists(centred @ loadings.T)
 
         return F.arrow_udf(project, "array<double>")(vectors)
 

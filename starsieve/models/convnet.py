@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain import SEED
+from starsieve.functions.arrays import from_binary, to_lists
 from starsieve.functions.categories import encode_category
 from starsieve.functions.sql import text
 from starsieve.models.classes import CLASSES, class_sizes, class_weights
@@ -93,7 +94,7 @@ def gradient(
 
 
 def _pictures(thumbnails: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(thumbnails.to_pylist()), np.uint8).reshape(-1, SIZE, SIZE, 3)
+    return from_binary(thumbnails).reshape(-1, SIZE, SIZE, 3)
 
 
 def _train_shard(
@@ -173,8 +174,7 @@ class ShapeConvnet:
 
         def classify(batch: pa.Array) -> pa.Array:
             portions = np.array_split(_pictures(batch), math.ceil(len(batch) / BATCH_ROWS))
-            values = np.concatenate([forward(weights, portion)[0] for portion in portions])
-            return pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(CLASSES), values.ravel())
+            return to_lists(np.concatenate([forward(weights, portion)[0] for portion in portions]))
 
         names = ", ".join(map(text, CLASSES))
         return (

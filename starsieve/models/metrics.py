@@ -40,9 +40,8 @@ def class_metrics(train: DataFrame, scored: DataFrame, classes: Sequence[str]) -
             count_if(predicted_class = {name} AND coarse_class = {name})"""
         for name in map(text, classes)
     )
-    return rows.selectExpr(
-        f"stack({len(classes)}, {counts}) AS (coarse_class, n_train, n_test, n_predicted, n_correct)"
-    ).selectExpr(
+    columns = "coarse_class, n_train, n_test, n_predicted, n_correct"
+    return rows.selectExpr(f"stack({len(classes)}, {counts}) AS ({columns})").selectExpr(
         "*",
         "try_divide(n_correct, n_predicted) AS precision",
         "try_divide(n_correct, n_test) AS recall",

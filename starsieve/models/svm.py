@@ -11,6 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.arrays import from_binary, to_lists
 from starsieve.functions.categories import encode_category
 from starsieve.functions.sql import number, text
 from starsieve.models.classes import class_sizes, class_weights
@@ -39,9 +40,7 @@ def _stretched(thumbnail: str) -> Column:
     """Take the square root of each byte, which lifts faint arms against the bright core."""
 
     def stretch(batch: pa.Array) -> pa.Array:
-        levels = np.frombuffer(b"".join(batch.to_pylist()), np.uint8)
-        offsets = np.linspace(0, len(levels), len(batch) + 1, dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.sqrt(levels / 255))
+        return to_lists(np.sqrt(from_binary(batch) / 255))
 
     return F.arrow_udf(stretch, "array<double>")(thumbnail)
 

@@ -47,10 +47,12 @@ def _with_class_name(report: DataFrame) -> DataFrame:
 
 
 def column_profile(catalog: DataFrame) -> DataFrame:
+    """Profile every column but the row key."""
     return profile.profile_table(catalog.drop(ROW_ID))
 
 
 def column_skewness(catalog: DataFrame) -> DataFrame:
+    """Rank the numeric columns but the row key by skewness."""
     return profile.column_skewness(catalog.drop(ROW_ID))
 
 
@@ -62,11 +64,13 @@ def column_frequencies(catalog: DataFrame) -> DataFrame:
 
 
 def band_range_and_mode(catalog: DataFrame) -> DataFrame:
+    """Give the extremes and the mode of each checked band; the sentinel counts as a value."""
     ranges = profile.range_and_mode(catalog, present_columns(catalog, CHECKED_BANDS))
     return _per_band(ranges).drop("n_distinct")
 
 
 def band_histograms_raw(catalog: DataFrame) -> DataFrame:
+    """Histogram each checked band with its failed measurements."""
     return _per_band(distributions.histogram(_checked_band_values(catalog)))
 
 
@@ -77,55 +81,66 @@ def band_histograms_valid(catalog: DataFrame) -> DataFrame:
 
 
 def column_box_stats(catalog: DataFrame) -> DataFrame:
+    """Give the box of every numeric column, without cleaning."""
     return distributions.column_box_stats(catalog, numeric_data_columns(catalog))
 
 
 def redshift_summary(catalog: DataFrame) -> DataFrame:
+    """Summarise the redshifts of all rows, without cleaning."""
     return profile.target_summary(catalog, TARGET)
 
 
 def star_redshift_summary(catalog: DataFrame) -> DataFrame:
+    """Count stars by the sign of their redshift and describe the positive values."""
     summary = profile.positive_target_summary(catalog.where("class = 'STAR'"), TARGET)
     return summary.withColumnRenamed("n_rows", "n_stars")
 
 
 def zero_redshift_classes(catalog: DataFrame) -> DataFrame:
+    """Count the classes among rows with a redshift of zero."""
     # The absolute value keeps the test away from Parquet's filters, which tell -0.0 from 0.0.
     return profile.value_counts(catalog.where(F.abs(TARGET) == 0), "class")
 
 
 def class_counts(catalog: DataFrame) -> DataFrame:
+    """Count each spelling of a class among the valid rows, beside its code."""
     counts = profile.value_counts(drop_sentinel_rows(catalog), "class")
     return counts.select("class", encode_category("class").alias("class_code"), "n")
 
 
 def clean_column_histograms(catalog: DataFrame) -> DataFrame:
+    """Histogram every column that cleaning leaves."""
     clean = clean_catalog(catalog)
     return distributions.histogram(to_series(clean, numeric_data_columns(clean)))
 
 
 def correlation_matrix(catalog: DataFrame) -> DataFrame:
+    """Correlate all columns that cleaning leaves."""
     clean = clean_catalog(catalog)
     return correlation.correlation_matrix(clean, numeric_data_columns(clean))
 
 
 def redshift_correlations(catalog: DataFrame) -> DataFrame:
+    """Rank the columns that cleaning leaves by their correlation with redshift."""
     clean = clean_catalog(catalog)
     correlations = correlation.target_correlations(clean, numeric_data_columns(clean), TARGET)
     return profile.rank_columns(correlations, by="corr")
 
 
 def band_redshift_grid(catalog: DataFrame) -> DataFrame:
+    """Count the valid rows on a grid of each band against redshift."""
     bands = present_columns(catalog, BANDS)
     grid = distributions.scatter_density(drop_sentinel_rows(catalog), bands, TARGET)
     return grid.toDF("band", "band_bin", "redshift_bin", "n")
 
 
 def redshift_box_by_class(catalog: DataFrame) -> DataFrame:
+    """Give the box of each coded class's redshifts."""
     return _with_class_name(distributions.box_stats(_redshifts_by_class(catalog)))
 
 
 def redshift_density_by_class(catalog: DataFrame) -> DataFrame:
+    """Give the exact density curve of each coded class's redshifts, with mean and median."""
     redshifts = _redshifts_by_class(catalog)
     # One row per class code.
     medians = F.broadcast(quantiles(redshifts, MEDIAN).drop("n"))
@@ -136,5 +151,6 @@ def redshift_density_by_class(catalog: DataFrame) -> DataFrame:
 
 
 def approx_redshift_density(catalog: DataFrame) -> DataFrame:
+    """Give the pooled density curve of each coded class's redshifts."""
     curves = _with_class_name(distributions.density(_redshifts_by_class(catalog), exact=False))
     return curves.selectExpr("class_name", "point", "n", f"value AS {TARGET}", "density")

@@ -5,8 +5,6 @@ describes objects. None of these keys is unique in practice, so each side is red
 keys first and the joins slice whatever is still hot. Null identifiers match nothing.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,7 +65,10 @@ def label_families(morphology: DataFrame) -> DataFrame:
     return (
         distinct_labels(morphology)
         .groupBy(label_family("gz2_class").alias("family"))
-        .agg(F.expr("count(*) AS n_labels"), F.expr("sort_array(collect_list(gz2_class)) AS labels"))
+        .agg(
+            F.expr("count(*) AS n_labels"),
+            F.expr("sort_array(collect_list(gz2_class)) AS labels"),
+        )
     )
 
 
@@ -103,43 +104,44 @@ def join_file_labels(files: DataFrame, asset_map: DataFrame, morphology: DataFra
     return joined.select("path", "asset_id", "objid", "gz2_class")
 
 
+def _dead_ends(
+    sources: DataFrame, links: DataFrame, targets: DataFrame, unlinked: str, unanswered: str
+) -> DataFrame:
+    """List the source keys that have no link, or only links that end at none of the targets."""
+    (key,) = sources.columns
+    followed = skew_join(links, targets.withColumn("hit", F.lit(1)), targets.columns, "left")
+    return (
+        followed.selectExpr(f"{key} AS id", "false AS is_source", "hit")
+        .union(sources.selectExpr(key, "true", "NULL"))
+        .groupBy("id")
+        .agg(
+            F.expr("any(is_source) AND count(hit) = 0 AS stuck"),
+            F.expr(f"if(every(is_source), {text(unlinked)}, {text(unanswered)}) AS problem"),
+        )
+        .where("stuck")
+        .select("problem", "id")
+    )
+
+
 def unmatched_assets(files: DataFrame, asset_map: DataFrame, morphology: DataFrame) -> DataFrame:
     """List pictures that reach no label and labels that reach no picture, and say where it ends."""
     links = _links(asset_map)
     pictured = picture_files(files.select("path")).select("asset_id").distinct()
     labelled = _object_labels(morphology).select("objid").distinct()
-
-    def dead_ends(sources: DataFrame, targets: DataFrame, source: str, target: str) -> DataFrame:
-        (key,) = sources.columns
-        followed = skew_join(links, targets.withColumn("hit", F.lit(1)), targets.columns, "left")
-        evidence = followed.selectExpr(f"{key} AS id", "false AS wanted", "1 AS link", "hit")
-        return (
-            evidence.union(sources.selectExpr(key, "true", "NULL", "NULL"))
-            .groupBy("id")
-            .agg(F.expr("any(wanted) AND count(hit) = 0 AS stuck"), F.expr("count(link) AS links"))
-            .where("stuck")
-            .selectExpr(
-                f"if(links = 0, '{source}_without_mapping', '{source}_without_{target}') AS problem",
-                "id",
-            )
-        )
-
-    return dead_ends(pictured, labelled, "image", "label").union(
-        dead_ends(labelled, pictured, "label", "image")
-    )
+    images = _dead_ends(pictured, links, labelled, "image_without_mapping", "image_without_label")
+    labels = _dead_ends(labelled, links, pictured, "label_without_mapping", "label_without_image")
+    return images.union(labels)
 
 
 def label_conflicts(asset_map: DataFrame, morphology: DataFrame) -> DataFrame:
     """List identifiers with more than one distinct partner. Plain repeats are no conflict."""
-    links = _links(asset_map)
-    pairs = {
-        "asset_with_many_objects": links.select("asset_id"),
-        "object_with_many_assets": links.select("objid"),
-        "object_with_many_labels": _object_labels(morphology).distinct().select("objid"),
-    }
-    tagged = (ids.toDF("id").selectExpr(f"{text(name)} AS problem", "id") for name, ids in pairs.items())
+    both_ends = _links(asset_map).selectExpr(
+        "stack(2, 'asset_with_many_objects', asset_id, 'object_with_many_assets', objid)"
+    )
+    labels = _object_labels(morphology).distinct().selectExpr("'object_with_many_labels'", "objid")
     return (
-        reduce(lambda first, second: first.union(second), tagged)
+        both_ends.union(labels)
+        .toDF("problem", "id")
         .groupBy("problem", "id")
         .agg(F.expr("count(*) AS n_partners"))
         .where("n_partners > 1")

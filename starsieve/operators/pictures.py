@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from starsieve.domain import PICTURE_SCHEMA
 from starsieve.functions import paths
+from starsieve.functions.arrays import to_lists
 from starsieve.functions.decoding import decode_picture
 from starsieve.functions.pixels import Stack
 from starsieve.functions.sql import quote
@@ -40,10 +41,12 @@ def colour_defect() -> Column:
 
 
 def readable(images: DataFrame) -> DataFrame:
+    """Keep the rows that pass `is_readable`."""
     return images.where(is_readable())
 
 
 def in_colour(images: DataFrame) -> DataFrame:
+    """Keep the readable RGB pictures."""
     return readable(images).where("channels = 3")
 
 
@@ -73,8 +76,7 @@ def _to_arrow(values: np.ndarray | list, data_type: pa.DataType) -> pa.Array:
     if pa.types.is_binary(data_type):
         return pa.array([value.tobytes() for value in values], data_type)
     if pa.types.is_list(data_type):
-        offsets = np.arange(len(values) + 1) * np.prod(values.shape[1:])
-        return pa.ListArray.from_arrays(offsets, values.ravel()).cast(data_type)
+        return to_lists(values).cast(data_type)
     return pa.array(values, data_type)
 
 

@@ -24,7 +24,7 @@ class FeatureScale(NamedTuple):
     scale: float | None
 
 
-def scaled_name(feature: str) -> str:
+def _scaled_name(feature: str) -> str:
     return f"{feature}_scaled"
 
 
@@ -63,13 +63,13 @@ class Scaler:
 
     @property
     def scaled_features(self) -> list[str]:
-        return [scaled_name(feature) for feature in self.features]
+        return [_scaled_name(feature) for feature in self.features]
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<feature>_scaled`` for each feature. Missing values stay missing."""
         scaled = (
             f"(nanvl(double({quote(feature)}), NULL) - {number(mean)}) / {number(scale)}"
-            f" AS {quote(scaled_name(feature))}"
+            f" AS {quote(_scaled_name(feature))}"
             for feature, _, mean, scale in self.parameters
         )
         return frame.selectExpr("*", *scaled)
@@ -78,7 +78,7 @@ class Scaler:
 def scaling_report(train: DataFrame, scaler: Scaler, decimals: int = 4) -> DataFrame:
     """Measure each feature's mean and sample deviation before and after scaling, in one scan."""
     pairs = ", ".join(
-        f"{text(feature)}, {quote(feature)}, {quote(scaled_name(feature))}"
+        f"{text(feature)}, {quote(feature)}, {quote(_scaled_name(feature))}"
         for feature in scaler.features
     )
     return (
@@ -93,7 +93,8 @@ def scaling_report(train: DataFrame, scaler: Scaler, decimals: int = 4) -> DataF
             F.expr("avg(after) AS mean_after"),
             F.expr(f"{SAMPLE_STD.format(x='after')} AS std_after"),
         )
-        .withColumns({name: round_half_even(name, decimals) for name in ("mean_after", "std_after")})
+        .withColumn("mean_after", round_half_even("mean_after", decimals))
+        .withColumn("std_after", round_half_even("std_after", decimals))
     )
 
 

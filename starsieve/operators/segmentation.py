@@ -68,7 +68,7 @@ def region_label_maps(images: DataFrame) -> DataFrame:
     )
 
 
-def _described(regions: Regions, chosen: np.ndarray | slice) -> dict:
+def _described(regions: Regions, chosen: np.ndarray | slice = slice(None)) -> dict:
     return {
         "picture": regions.picture[chosen],
         "n_regions": regions.count[regions.picture[chosen]],
@@ -80,7 +80,7 @@ def _described(regions: Regions, chosen: np.ndarray | slice) -> dict:
 
 def region_properties(images: DataFrame) -> DataFrame:
     """Give one row per bright region, with its area and its box, whose maxima are exclusive."""
-    return map_pictures(images, lambda stack: _described(stack.regions, slice(None)), _REGION_SCHEMA)
+    return map_pictures(images, lambda stack: _described(stack.regions), _REGION_SCHEMA)
 
 
 def largest_regions(images: DataFrame) -> DataFrame:
@@ -145,7 +145,8 @@ def crop_windows(images: DataFrame, factor: float = CROP_FACTOR) -> DataFrame:
     (the object is too small to have a window).
     """
     _check_factor(factor)
-    schema = "status string, start_row int, end_row int, start_col int, end_col int, clipped boolean"
+    edges = "start_row int, end_row int, start_col int, end_col int"
+    schema = f"status string, {edges}, clipped boolean"
     return map_pictures(images, lambda stack: _windows(stack, factor), schema)
 
 

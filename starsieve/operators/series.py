@@ -68,7 +68,7 @@ def to_series(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def against_target(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
-    """Give ``column_name``, ``x`` and ``y`` for each row in which a column and the target are known."""
+    """Give ``column_name``, ``x`` and ``y`` wherever a column and the target both have a value."""
     known = frame.selectExpr("*", f"nanvl(double({quote(target)}), NULL) AS _y")
     series = to_series(known.where("_y IS NOT NULL"), columns, by=["_y"])
     return series.selectExpr("column_name", "value AS x", "_y AS y")
@@ -116,5 +116,5 @@ def with_every_column(
 def column_statistics(frame: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:
     """Give ``n`` and SQL aggregates of ``{x}`` for each numeric column, taken as doubles."""
     aggregates = (F.expr(f"{sql.format(x='value')} AS {name}") for name, sql in statistics.items())
-    found = to_series(frame, columns).groupBy("column_name").agg(F.expr("count(*) AS n"), *aggregates)
-    return with_every_column(found, columns, ["n"])
+    grouped = to_series(frame, columns).groupBy("column_name")
+    return with_every_column(grouped.agg(F.expr("count(*) AS n"), *aggregates), columns, ["n"])

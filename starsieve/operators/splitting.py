@@ -82,10 +82,12 @@ def train_test_split(
 
 
 def train_side(frame: DataFrame) -> DataFrame:
+    """Keep the rows that a model may learn from."""
     return frame.where("split = 'train'")
 
 
 def held_out_side(frame: DataFrame) -> DataFrame:
+    """Keep the rows that are reserved for testing."""
     return frame.where("split = 'test'")
 
 

@@ -15,7 +15,12 @@ from starsieve.operators.cleaning import (
 from starsieve.operators.profile import table_shape
 from starsieve.operators.scaling import Scaler, scaling_report
 from starsieve.operators.series import numeric_columns, require_columns
-from starsieve.operators.splitting import feature_columns, split_report, train_side, train_test_split
+from starsieve.operators.splitting import (
+    feature_columns,
+    split_report,
+    train_side,
+    train_test_split,
+)
 from starsieve.plans.exploration import SUMMARIES, write_reports
 from starsieve.sources.csv_lines import parse_records, read_lines, schema_from_header, screen_lines
 from starsieve.sources.releases import Release, latest, publish

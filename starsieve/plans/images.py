@@ -40,7 +40,8 @@ def profile_corpus(files: DataFrame, output: str) -> Release:
 
 def ingest_images(files: DataFrame, output: str) -> Release:
     """Publish every decodable file as a row of ``images``, and the others in ``quarantine``."""
-    decoded = decode_files(files.select("path", paths.asset_id("path").alias("asset_id"), "content"))
+    asset_id = paths.asset_id("path").alias("asset_id")
+    decoded = decode_files(files.select("path", asset_id, "content"))
     with publish(files.sparkSession, output) as release:
         release.write_screened("images", _screen_decoded(decoded, ["path", "asset_id"]))
     return release
@@ -59,7 +60,9 @@ def publish_clean_images(files: DataFrame, output: str, factor: float = CROP_FAC
     return release
 
 
-def profile_folder(spark: SparkSession, folder: str, output: str, pattern: str = "*.jpg") -> Release:
+def profile_folder(
+    spark: SparkSession, folder: str, output: str, pattern: str = "*.jpg"
+) -> Release:
     """Run `profile_corpus` on the files of a folder tree whose names match a glob."""
     return profile_corpus(read_files(spark, folder, pattern), output)
 

@@ -18,8 +18,10 @@ from starsieve.sources.releases import Release, latest, publish
 Classifier = type[ShapeSvm] | type[ShapeConvnet]
 
 
-def publish_crop_components(images: DataFrame, output: str, components: int = COMPONENTS) -> Release:
-    """Publish the principal ``components`` and the ``mean_vector`` of the colour pictures' crops."""
+def publish_crop_components(
+    images: DataFrame, output: str, components: int = COMPONENTS
+) -> Release:
+    """Publish the principal ``components`` and the ``mean_vector`` of the colour crops."""
     projection = Projection.fit(crop_feature_vectors(in_colour(images)), "features", components)
     with publish(images.sparkSession, output) as release:
         release.write_all(**projection.tables(images.sparkSession))
@@ -50,9 +52,10 @@ def train_shape_classifier(
     examples = stage(thumbnails(images, kind.THUMBNAIL_SIZE).join(classes, "asset_id"), "examples")
     split = assign_split(examples, "asset_id", test_size, seed)
     classifier = kind.fit(train_side(split))
+    held_out = held_out_side(split).drop("split")
     with publish(images.sparkSession, output) as release:
         classifier.save(release)
-        scored = release.write("predictions", classifier.predict(held_out_side(split).drop("split")))
+        scored = release.write("predictions", classifier.predict(held_out))
         release.write_all(
             metrics=class_metrics(train_side(split), scored, CLASSES),
             confusion=confusion_matrix(scored),
@@ -61,7 +64,7 @@ def train_shape_classifier(
 
 
 def classify_pictures(kind: Classifier, images: DataFrame, fitted: str) -> DataFrame:
-    """Give every readable picture the ``predicted_class`` of the classifier stored in ``fitted``."""
+    """Give every readable picture a ``predicted_class`` with the model stored in ``fitted``."""
     classifier = kind.load(latest(images.sparkSession, fitted))
     return classifier.predict(thumbnails(images, kind.THUMBNAIL_SIZE))
 

@@ -40,10 +40,11 @@ _NEXT_FIELD = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read trusted CSV files with a header. Without a schema, types are inferred in an extra scan."""
-    return spark.read.csv(
+    """Read trusted CSV files with a header. Inferring the types takes an extra scan."""
+    table = spark.read.csv(
         path, schema, header=True, inferSchema=schema is None, nullValue="NA", escape='"'
     )
+    return table.replace(dict.fromkeys(NULL_FIELDS))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

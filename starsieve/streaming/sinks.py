@@ -29,7 +29,9 @@ def _tables(output: str) -> str:
 
 def _writer(rows: DataFrame, mode: str, output: str, interval: str | None) -> DataStreamWriter:
     writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    if interval:
+        return writer.trigger(processingTime=interval)
+    return writer.trigger(availableNow=True)
 
 
 def start_appending(

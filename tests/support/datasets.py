@@ -1,4 +1,4 @@
-"""Small tables full of edge cases. All values, damaged lines and files are made up for the tests."""
+"""Small tables of edge cases. All values, damaged lines and files are made up for the tests."""
 
 import random
 from datetime import UTC, datetime, timedelta
@@ -32,6 +32,9 @@ CATALOG_HEADER = (
     "obj_ID,alpha,delta,u,g,r,i,z,run_ID,rerun_ID,cam_col,field_ID,spec_obj_ID,class,redshift,"
     "plate,MJD,fiber_ID"
 )
+CATALOG_RECORD = (
+    "2101171000000007659,1.5,-2,21,20,19,18,17,7,301,1,2,12999000000099986167,STAR,0.5,3,4,5"
+)
 
 
 def table_of(rows: list[tuple], schema: StructType) -> pa.Table:
@@ -61,6 +64,7 @@ def photometry() -> pa.Table:
         usual = round(choose.expovariate(2) - 0.1, 3)
         return choose.choices([usual, None, NAN, 0.0, -0.0], [80, 5, 5, 5, 5])[0]
 
+    classes = ["GALAXY"] * 5 + ["STAR"] * 3 + ["star", "STAR ", "", "ＳＴＡＲ", None]
     rows = []
     for number in range(240):
         rows.append(
@@ -74,7 +78,7 @@ def photometry() -> pa.Table:
                 choose.randint(1, 6),
                 None,
                 choose.choice([Decimal(10**19 + choose.randrange(20) * 10**9), Decimal(5), None]),
-                choose.choice(["GALAXY"] * 5 + ["STAR"] * 3 + ["star", "STAR ", "", "ＳＴＡＲ", None]),
+                choose.choice(classes),
                 redshift(),
                 number % 7,
                 choose.choice([51700, 51701, 58900, None]),
@@ -82,16 +86,17 @@ def photometry() -> pa.Table:
             )
         )
     rows += rows[:10]
-    rows.append((1, 1.0, 0.1, 20.0, 20.0, 20.0, 20.0, 20.0, 7, 301, 1, None, None, "QSO", 2.5, 1, 1, 1))
-    rows[1] = (2, 1.0, 0.1, 21.0, 20.0, 19.0, 18.0, 17.0, 7, 301, 1, None, None, "STAR", 0.5, 1, 1, 1)
+    measured = (1.0, 0.1, 21.0, 20.0, 19.0, 18.0, 17.0, 7, 301, 1, None, None)
+    rows.append((1, *measured, "QSO", 2.5, 1, 1, 1))
+    rows[1] = (2, *measured, "STAR", 0.5, 1, 1, 1)
     numbers = choose.sample(range(-50, 5000), len(rows))
     return table_of([(n, *row) for n, row in zip(numbers, rows)], domain.OBSERVATION_SCHEMA)
 
 
 def catalog_line(**fields: str) -> str:
     """Give a valid catalogue line with some fields replaced."""
-    usual = "2101171000000007659,1.5,-2,21,20,19,18,17,7,301,1,2,12999000000099986167,STAR,0.5,3,4,5"
-    return ",".join((dict(zip(domain.CATALOG_SCHEMA.names, usual.split(","))) | fields).values())
+    usual = dict(zip(domain.CATALOG_SCHEMA.names, CATALOG_RECORD.split(",")))
+    return ",".join((usual | fields).values())
 
 
 def lines_table(**files: list[str]) -> pa.Table:
@@ -108,13 +113,14 @@ def catalog_lines() -> pa.Table:
     doubles += ["1e999", "1e-999", "Infinity", " 1", "1d", "0x1p3", '"1,5"', "１", "1\n", '"2.5"']
     integers = ["+7", "-0", "007", "1.0", "1e3", "9223372036854775807", "9223372036854775808"]
     spectra = ["9" * 20, "1" + "0" * 20, "0" * 30 + "1", "-" + "9" * 20, "NaN"]
-    classes = ["GALAXY", "QSO", '"QSO ""weak"""', '"a,b"', '""', '""""', '",""x"","', "N A", " STAR"]
-    classes += ['a"b', '"open', '"a"b', '"' + 'long "" remark, ' * 3000 + '"']
+    classes = ["GALAXY", "QSO", '"QSO ""weak"""', '"a,b"', '""', '""""', '",""x"","']
+    classes += ["N A", " STAR", 'a"b', '"open', '"a"b', '"' + 'long "" remark, ' * 3000 + '"']
     every_field_quoted = ",".join(f'"{field}"' for field in catalog_line().split(","))
     return lines_table(
         numbers=[
             CATALOG_HEADER,
-            *(catalog_line(alpha=str(n), g=str(15 + n % 7), r="-9999" if n == 3 else "19") for n in range(9)),
+            *(catalog_line(alpha=str(n), g=str(15 + n % 7)) for n in range(8)),
+            catalog_line(r="-9999"),
             *(catalog_line(u=value) for value in doubles),
             *(catalog_line(obj_id=value) for value in integers),
             *(catalog_line(spec_obj_id=value) for value in spectra),

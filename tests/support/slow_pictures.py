@@ -89,7 +89,8 @@ class Picture:
             _, _, top, left, bottom, right = self.largest().values()
             half = math.floor(factor * max(bottom - top, right - left)) // 2
             y, x = (top + bottom) // 2, (left + right) // 2
-            status, wanted = "ok" if half else "empty_crop", (y - half, y + half, x - half, x + half)
+            status = "ok" if half else "empty_crop"
+            wanted = (y - half, y + half, x - half, x + half)
         limits = (self.height, self.height, self.width, self.width)
         inside = tuple(min(max(edge, 0), limit) for edge, limit in zip(wanted, limits))
         edges = dict(zip(("start_row", "end_row", "start_col", "end_col"), inside))

@@ -1,5 +1,6 @@
 """The commands, chained as a user would chain them, from loose files to stored results."""
 
+import gzip
 from itertools import groupby
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from starsieve.queries import images, labels, preparation
 from starsieve.sources.releases import latest
 from starsieve.streaming.sinks import read_appended
 from tests.support.compare import assert_rows, rows_of
-from tests.support.datasets import read_rows
+from tests.support.datasets import CATALOG_HEADER, catalog_line, read_rows
 
 
 @pytest.fixture
@@ -65,12 +66,14 @@ def test_picture_and_label_commands(spark, run, source, tmp_path):
     assert_rows(cleaned, rows_of(images.image_folder_clean(spark, source)))
 
     run("store-labels", f"{source}/morphology.parquet", tmp_path / "store")
-    run("merge-labels", write_csv_files(source, "label_lines", tmp_path / "csv"), tmp_path / "store")
+    newer = write_csv_files(source, "label_lines", tmp_path / "csv")
+    run("merge-labels", newer, tmp_path / "store")
     merged = latest(spark, f"{tmp_path}/store").read("labels")
     assert_rows(merged, rows_of(labels.label_release_merge(spark, source)))
 
     run("ingest-images", tmp_path / "tree", tmp_path / "decoded")
-    inputs = [f"{tmp_path}/decoded#images", f"{source}/asset_map.parquet", f"{tmp_path}/store#labels"]
+    asset_map = f"{source}/asset_map.parquet"
+    inputs = [f"{tmp_path}/decoded#images", asset_map, f"{tmp_path}/store#labels"]
     run("crop-dataset", *inputs, tmp_path / "crops")
     assert latest(spark, f"{tmp_path}/crops").read("crops").count() > 10
     run("train-classifier", "svm", *inputs, tmp_path / "svm")
@@ -78,6 +81,21 @@ def test_picture_and_label_commands(spark, run, source, tmp_path):
     assert latest(spark, f"{tmp_path}/classes").read("classes").first().predicted_class
 
 
+def test_exports_with_rounded_identifiers_or_hundreds_of_columns(spark, run, tmp_path):
+    rounded = catalog_line(obj_id="1.2376609613303567e+18", spec_obj_id="6.5e+18")
+    (tmp_path / "catalog.csv").write_text("\n".join([CATALOG_HEADER, *[rounded] * 5]))
+    run("prepare", tmp_path / "catalog.csv", tmp_path / "prepared", "--text-identifiers")
+    assert latest(spark, f"{tmp_path}/prepared").read("prepared").count() == 5
+
+    header = ["dr7objid", "gz2_class", *(f"vote_{number}" for number in range(229))]
+    rows = [header, ["1", "Er", *"0" * 229], ["2", "Sb", *"1" * 229]]
+    text = "\n".join(map(",".join, rows))
+    (tmp_path / "labels.csv.gz").write_bytes(gzip.compress(text.encode()))
+    run("describe-labels", tmp_path / "labels.csv.gz", tmp_path / "labels")
+    assert latest(spark, f"{tmp_path}/labels").read("families").count() == 2
+    assert latest(spark, f"{tmp_path}/labels").read("columns").count() == 231
+
+
 def test_stream_and_query_commands(spark, run, source, tmp_path, capsys):
     run("stream", "crops", source, tmp_path / "crops")
     assert read_appended(spark, f"{tmp_path}/crops", "crops").count() > 10

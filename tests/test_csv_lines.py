@@ -50,7 +50,8 @@ def test_whatever_a_csv_writer_wrote_is_read_back(spark, quoting):
     def word() -> str | None:
         return "".join(choose.choices("\",\"',\\ aé𝑆", k=choose.randrange(6))) or None
 
-    records = [(word(), choose.uniform(-1, 1) * 10 ** choose.randint(-30, 30), word()) for _ in range(500)]
+    numbers = (choose.uniform(-1, 1) * 10 ** choose.randint(-30, 30) for _ in range(500))
+    records = [(word(), number, word()) for number in numbers]
     text = io.StringIO()
     csv.writer(text, quoting=quoting).writerows([("a", "x", "b"), *records])
     lines = spark.createDataFrame(lines_table(written=text.getvalue().splitlines()))
@@ -69,7 +70,8 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
 
 
 def test_the_header_chooses_and_orders_the_declared_columns(spark):
-    lines = spark.createDataFrame(lines_table(a=['"Redshift",obj_ID,note'], b=['"redshift",obj_id,note']))
+    headers = lines_table(a=['"Redshift",obj_ID,note'], b=['"redshift",obj_id,note'])
+    lines = spark.createDataFrame(headers)
     expected = "struct<redshift:double,obj_id:bigint,note:string>"
     assert schema_from_header(lines, CATALOG_SCHEMA).simpleString() == expected
     with pytest.raises(ValueError, match="one common header"):

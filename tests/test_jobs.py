@@ -10,7 +10,7 @@ from starsieve.operators.pictures import gallery_page
 from starsieve.plans import catalog, exploration, images, labels
 from starsieve.queries import images as image_queries
 from starsieve.sources.releases import latest
-from starsieve.sources.tables import read_table, read_tables
+from starsieve.sources.tables import read_tables
 from tests.support import datasets
 from tests.support.compare import assert_rows, rows_of
 from tests.support.slow_pictures import Picture
@@ -88,10 +88,9 @@ def test_ingested_pictures_are_the_ones_that_were_encoded(spark, data_folders):
     ingested = image_queries.image_folder_ingest(spark, data_folders["awkward"])
     rows, originals = {row["path"]: row for row in rows_of(ingested)}, datasets.picture_paths()
     assert len(rows) == datasets.image_files().num_rows
+    decoded = {path: ("ok", *array.shape, array.tobytes()) for path, array in originals.items()}
     for path, row in rows.items():
-        picture = originals.get(path)
-        expected = ("unreadable", *[None] * 4) if picture is None else ("ok", *picture.shape, picture.tobytes())
-        assert tuple(row.values())[2:] == expected
+        assert tuple(row.values())[2:] == decoded.get(path, ("unreadable", None, None, None, None))
     assets = {"batch/redo/001.jpg": 1, "a.b/77": 77, "batch/40.jpg": 40, "batch/5 (1).jpg": None}
     assets |= {"batch/6.tar.jpg": None, "batch/1234567890123456789.jpg": None}
     assert {path: rows[path]["asset_id"] for path in assets} == assets
@@ -155,7 +154,8 @@ def test_gallery_pages_tile_the_readable_pictures(awkward):
 
 
 def test_a_spot_check_depends_on_its_seed_alone(spark, data_folders):
-    pictures, *links = read_tables(spark, data_folders["sf0.01"], "galaxy_images", "asset_map", "morphology")
+    folder = data_folders["sf0.01"]
+    pictures, *links = read_tables(spark, folder, "galaxy_images", "asset_map", "morphology")
     classes = asset_classes(*links)
 
     def drawn(source, seed: int) -> set:
@@ -173,14 +173,16 @@ def test_label_files_are_described(awkward, tmp_path):
     assert release.read("columns").where("column_name = 'dr7objid'").first().n_null == 1
 
 
-def test_merging_twice_changes_nothing_and_a_stop_keeps_the_old_table(spark, data_folders, tmp_path, monkeypatch):
+def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, awkward, tmp_path, monkeypatch):
     store = str(tmp_path)
-    morphology = read_table(spark, data_folders["awkward"], "morphology")
-    lines = read_table(spark, data_folders["awkward"], "label_lines")
+    morphology, lines = awkward("morphology", "label_lines")
     labels.publish_labels(morphology, store)
 
+    def failing_upsert(table, *_arguments, **_options):
+        return table.where("raise_error('stopped') IS NULL")
+
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(labels, "upsert", lambda table, *_, **__: table.where("raise_error('stopped') IS NULL"))
+        patch.setattr(labels, "upsert", failing_upsert)
         labels.merge_label_files(lines, store)
     assert_rows(latest(spark, store).read("labels"), rows_of(morphology))
 
@@ -192,6 +194,7 @@ def test_merging_twice_changes_nothing_and_a_stop_keeps_the_old_table(spark, dat
 
 
 def test_reconciling_counts_every_problem(awkward, tmp_path):
-    release = labels.reconcile_assets(*awkward("image_files", "asset_map", "morphology"), str(tmp_path))
+    tables = awkward("image_files", "asset_map", "morphology")
+    release = labels.reconcile_assets(*tables, str(tmp_path))
     counts = dict(release.read("counts").collect())
     assert len(counts) == 4 and sum(counts.values()) == release.read("unmatched").count()

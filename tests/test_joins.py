@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 from starsieve.operators import joins
 from starsieve.session import overridden
 from tests.support.compare import assert_rows, rows_of
-
-PLAIN_SHUFFLE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+from tests.support.settings import AS_IF_LARGE
 
 
 @pytest.fixture(autouse=True)
@@ -16,11 +15,10 @@ def small_slices(monkeypatch):
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_slicing_hot_keys_changes_no_row(spark, how, nulls_match):
-    left = spark.range(600).selectExpr("elt(int(id % 3) + 1, 'hot', NULL, id) AS key", "id % 5 AS a")
-    right = spark.range(200).selectExpr(
-        "CASE WHEN id < 3 THEN 'hot' WHEN id < 130 THEN '2' WHEN id > 131 THEN string(id) END AS key",
-        "id AS b",
-    )
+    left_key = "CASE id % 3 WHEN 0 THEN -1 WHEN 2 THEN id END AS key"
+    right_key = "CASE WHEN id < 3 THEN -1 WHEN id < 130 THEN 2 WHEN id > 131 THEN id END AS key"
+    left = spark.range(600).selectExpr(left_key, "id % 5 AS a")
+    right = spark.range(200).selectExpr(right_key, "id AS b")
     if nulls_match:
         expected = joins.join_null_safe(left, right, ["key"], how)
     else:
@@ -30,7 +28,7 @@ def test_slicing_hot_keys_changes_no_row(spark, how, nulls_match):
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
     copies = spark.range(3200, numPartitions=32).selectExpr("7L AS key")
-    with overridden(spark, PLAIN_SHUFFLE):
+    with overridden(spark, AS_IF_LARGE):
         joined = joins.skew_join(copies, spark.range(10).toDF("key"), ["key"])
         sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 3200

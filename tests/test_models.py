@@ -102,9 +102,12 @@ def test_a_forest_of_a_constant_learns_nothing(spark, rows, feature):
 
 
 def test_components_are_the_eigenvectors_of_the_covariance(spark, data_dir):
-    pictures = readable_pictures(data_dir).items()
-    usable = {a: p.features() for a, p in pictures if p.channels == 3 and p.window()["status"] == "ok"}
-    rows = sorted(rows_of(models.crop_principal_components(spark, data_dir)), key=lambda r: r["component"])
+    usable = {
+        asset: picture.features()
+        for asset, picture in readable_pictures(data_dir).items()
+        if picture.channels == 3 and picture.window()["status"] == "ok"
+    }
+    rows = rows_of(models.crop_principal_components(spark, data_dir).orderBy("component"))
     scores = dict(models.crop_component_scores(spark, data_dir).collect())
     assert set(scores) == set(usable)
     if len(usable) < 2:
@@ -133,8 +136,11 @@ def picture_sides(data_dir: str) -> tuple[dict[int, str], dict[int, str]]:
 
 
 def galaxy_recall(rows: list[dict]) -> float:
-    hits = ([r["predicted_class"] == c for r in rows if r["coarse_class"] == c] for c in CLASSES[:2])
-    return np.mean([np.mean(hit) for hit in hits])
+    def recall(name: str) -> float:
+        members = [row for row in rows if row["coarse_class"] == name]
+        return np.mean([row["predicted_class"] == name for row in members])
+
+    return (recall("smooth") + recall("features_or_disk")) / 2
 
 
 def test_svm_labels_every_held_out_picture_and_its_metrics_count_them(spark, data_dir):
@@ -179,9 +185,10 @@ def test_proposals_cover_the_pictures_without_an_agreed_class(spark, data_folder
 
 
 @pytest.mark.parametrize("kind", [ShapeSvm, ShapeConvnet])
-def test_classifiers_generalise_and_repeat_themselves_once_stored(spark, data_folders, tmp_path, kind):
+def test_classifiers_generalise_and_survive_being_stored(spark, data_folders, tmp_path, kind):
     tables = read_tables(spark, data_folders["sf0.1"], "galaxy_images", "asset_map", "morphology")
-    predictions = morphology.train_shape_classifier(kind, *tables, str(tmp_path)).read("predictions")
+    release = morphology.train_shape_classifier(kind, *tables, str(tmp_path))
+    predictions = release.read("predictions")
     assert galaxy_recall(rows_of(predictions)) >= 0.85
     unlabelled = morphology.classify_pictures(kind, tables[0], str(tmp_path))
     columns = ["asset_id", "predicted_class"]
@@ -193,7 +200,8 @@ def test_an_svm_without_contrast_predicts_the_commonest_class(spark, classes):
     blank = bytes(ShapeSvm.THUMBNAIL_SIZE**2 * 3)
     columns = {"asset_id": [1, 2, 3], "thumbnail": [blank] * 3, "coarse_class": classes}
     train = spark.createDataFrame(pa.table(columns))
-    assert {row.predicted_class for row in ShapeSvm.fit(train).predict(train).collect()} == {"smooth"}
+    scored = ShapeSvm.fit(train).predict(train)
+    assert {row.predicted_class for row in scored.collect()} == {"smooth"}
 
 
 def test_the_networks_gradient_matches_finite_differences():
@@ -207,4 +215,5 @@ def test_the_networks_gradient_matches_finite_differences():
 
     slope = convnet.gradient(weights, pictures, labels, importance)
     for step in random.normal(0, 1e-7, (5, len(weights))):
-        assert (loss(weights + step) - loss(weights - step)) / 2 == pytest.approx(slope @ step, 1e-4)
+        change = (loss(weights + step) - loss(weights - step)) / 2
+        assert change == pytest.approx(slope @ step, 1e-4)

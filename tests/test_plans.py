@@ -11,6 +11,7 @@ from starsieve.queries import all_queries
 from starsieve.session import overridden
 from starsieve.sources.csv_lines import parse_records
 from starsieve.sources.tables import read_table
+from tests.support.settings import AS_IF_LARGE
 
 # HotSpot leaves a method of more bytes than this to its interpreter.
 LARGEST_COMPILED_METHOD = 8000
@@ -26,8 +27,7 @@ def plan(spark, data_folders, capsys):
     """Explain a frame or a named query as if no table were small enough to broadcast."""
 
     def explain(source, mode: str = "formatted") -> str:
-        large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-        with overridden(spark, large):
+        with overridden(spark, AS_IF_LARGE):
             if isinstance(source, str):
                 source = all_queries()[source](spark, data_folders["sf0.001"])
             source.explain(mode)

@@ -53,7 +53,13 @@ def test_codes_decode_to_their_classes(partial_catalog):
 
 @pytest.mark.parametrize(
     ("n", "test_size", "seed", "n_test"),
-    [(1, 0.2, 42, 1), (11, 0.2, 42, 3), (100, 0.07, 1, 7), (50, 0.99, -3, 50), (600_000, 0.5, 8, 300_000)],
+    [
+        (1, 0.2, 42, 1),
+        (11, 0.2, 42, 3),
+        (100, 0.07, 1, 7),
+        (50, 0.99, -3, 50),
+        (600_000, 0.5, 8, 300_000),
+    ],
 )
 def test_the_test_side_is_the_rows_with_the_smallest_digests(spark, n, test_size, seed, n_test):
     expected = sorted(range(n), key=lambda key: hashlib.md5(f"{seed}:{key}".encode()).digest())
@@ -83,8 +89,8 @@ def test_scaler_divides_by_the_population_deviation(spark):
     frame = spark.createDataFrame(pa.table(columns))
     scaler = Scaler.fit(frame, frame.columns)
     scaled = scaler.transform(frame.fillna(1.0, ["blank"])).toArrow().to_pydict()
-    assert scaled["x_scaled"][:4] == pytest.approx([-0.848528, -0.565685, -0.282843, 1.697056], 1e-5)
-    assert scaled["x_scaled"][4] is None
+    expected = [-0.848528, -0.565685, -0.282843, 1.697056, None]
+    assert scaled["x_scaled"] == pytest.approx(expected, 1e-5)
     assert scaled["flat_scaled"] == [0.0] * 5
     assert scaled["blank_scaled"] == [None] * 5
     assert Scaler.from_table(scaler.to_table(spark)) == scaler

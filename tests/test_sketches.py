@@ -3,6 +3,7 @@
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from starsieve.domain import CATALOG_SCHEMA, MEASUREMENTS
@@ -17,8 +18,9 @@ def catalog(request, data_folders) -> tuple[str, dict[str, list]]:
     """A data folder, and the non-missing values of each catalogue column."""
     folder = data_folders[request.param]
     rows = read_rows(folder, "photometry")
-    cells = {name: [row[name] for row in rows] for name in CATALOG_SCHEMA.names}
-    return folder, {n: [v for v in values if v is not None and v == v] for n, values in cells.items()}
+    return folder, {
+        name: [row[name] for row in rows if pd.notna(row[name])] for name in CATALOG_SCHEMA.names
+    }
 
 
 def check_quartiles(row: dict, values) -> None:
@@ -80,10 +82,12 @@ def test_guarantees_survive_merging_many_full_sketches(spark):
 
 
 def test_pooled_density_stays_near_the_exact_curve(spark, data_dir):
-    exact, pooled = (
-        query(spark, data_dir).toArrow().to_pandas().set_index(["class_name", "point"]).sort_index()
-        for query in (distributions.redshift_density_by_class, distributions.approx_redshift_density)
-    )
+    def curves(query) -> pd.DataFrame:
+        table = query(spark, data_dir).toArrow().to_pandas()
+        return table.set_index(["class_name", "point"]).sort_index()
+
+    exact = curves(distributions.redshift_density_by_class)
+    pooled = curves(distributions.approx_redshift_density)
     assert pooled[["n", "redshift"]].equals(exact[["n", "redshift"]])
     assert pooled.density.isna().equals(exact.density.isna())
     peak = exact.density.groupby("class_name").transform("max")

@@ -66,7 +66,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_interrupted_deliveries_give_the_result_of_one_batch(spark, data_folders, tmp_path, monkeypatch, name):
+def test_interrupted_deliveries_give_the_result_of_one_batch(
+    spark, data_folders, tmp_path, monkeypatch, name
+):
     monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 3)
     job, source, output = JOBS[name], data_folders["awkward"], tmp_path / "output"
     table = pq.read_table(f"{source}/{job.table}.parquet")
