@@ -22,7 +22,7 @@ from starsieve.plans import exploration, morphology, redshift
 from starsieve.plans import images as image_jobs
 from starsieve.plans import labels as label_jobs
 from starsieve.queries import all_queries
-from starsieve.session import PICTURE_SETTINGS, get_session, overridden
+from starsieve.session import get_session
 from starsieve.sources.csv_lines import read_csv, read_lines, schema_from_header
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import read_tables, stream_table
@@ -225,11 +225,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = _build_parser()
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
-    spark = get_session()
-    reads_only_numbers = {"csv", "catalog"} & set(options)
     try:
-        with overridden(spark, {} if reads_only_numbers else PICTURE_SETTINGS):
-            release = command(Commands(spark), **options)
+        release = command(Commands(get_session()), **options)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"starsieve: {problem}\n")
     if release:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.numeric import DOUBLE_BITS
 from starsieve.functions.sql import number, quote
 from starsieve.operators.joins import Lookup
 from starsieve.operators.quantiles import quantiles
@@ -16,12 +17,9 @@ DENSITY_POINTS = 100
 # Fences stand this many interquartile ranges outside the box.
 FENCE_DISTANCE = 1.5
 
-# Smaller densities are reported as zero.
+# An exact curve reports smaller densities as zero.
 DENSITY_FLOOR = 1e-12
 
-# Kernel tails that together stay under this cannot change a double above the floor.
-NEGLIGIBLE_DENSITY = DENSITY_FLOOR * 2.0**-54
-
 # Pooling values this finely moves no part of a curve by more than 0.2% of its peak.
 POOLS_PER_BANDWIDTH = 64
 
@@ -174,8 +172,10 @@ def density(series: DataFrame, points: int = DENSITY_POINTS, exact: bool = True)
             F.expr("low + avg(value - low) AS value"), F.expr("count(*) AS weight")
         )
 
+    # A kernel reaches until it has faded so far that it cannot change a double above the floor.
     peak = "1 / (bandwidth * sqrt(2 * pi()))"
-    reach = f"bandwidth * sqrt(2 * ln(greatest({peak} / {number(NEGLIGIBLE_DENSITY)}, 1D)))"
+    fading = f"greatest({peak} / {number(DENSITY_FLOOR)}, 1D) * pow(2, {DOUBLE_BITS + 1})"
+    reach = f"bandwidth * sqrt(2 * ln({fading}))"
     location = f"low + point * span / {last}"
     kernels = (
         masses.selectExpr("*", f"{reach} AS reach")
@@ -201,7 +201,7 @@ def density(series: DataFrame, points: int = DENSITY_POINTS, exact: bool = True)
             *names,
             "int(point) AS point",
             f"{location} AS value",
-            f"if(density < {number(DENSITY_FLOOR)}, 0D, density) AS density",
+            f"if(density < {number(DENSITY_FLOOR if exact else 0)}, 0D, density) AS density",
             "n",
             "mean",
         )

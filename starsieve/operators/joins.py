@@ -1,5 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -7,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.sql import quote
+from starsieve.operators.sketches import approx_frequent_values
 from starsieve.session import stage
+from starsieve.sources.tables import small_table
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
@@ -15,15 +19,26 @@ BROADCAST_BYTES = 32 * 2**20
 # A key that would give one task more rows than this is cut into slices.
 ROWS_PER_SLICE = 2_000_000
 
-# Only the heaviest keys are sliced, which bounds their broadcast list. Any other key holds less
-# than one part in this many of the work and is joined whole.
-SLICED_KEYS = 10_000
+# Only keys with at least this share of a side's rows are looked at, so that there are at most
+# 2,000 of them per side. All other keys are joined whole.
+HOT_SHARE = 0.001
 
 
 def _aliases(keys: Sequence[str]) -> dict[str, str]:
     return {key: f"_right_key_{position}" for position, key in enumerate(keys)}
 
 
+def _with_common_key_types(
+    left: DataFrame, right: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Widen the keys as a join would, because equal values of different types hash differently."""
+    if all(left.schema[key].dataType == right.schema[key].dataType for key in keys):
+        return left, right
+    common = left.select(*map(quote, keys)).union(right.select(*map(quote, keys))).schema
+    casts = {field.name: F.col(quote(field.name)).cast(field.dataType) for field in common}
+    return left.withColumns(casts), right.withColumns(casts)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -44,46 +59,47 @@ def skew_join(
     """Inner or left join of two large tables that spreads each hot key over many tasks.
 
     Adaptive execution cannot split a skewed partition when a side comes straight from an
-    aggregation, so the keys are counted first. A hot key's rows are dealt into slices and its
+    aggregation, so a sketch looks for hot keys first. Their rows are dealt into slices and their
     partners are repeated once per slice. Without hot keys this is a plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    join = join_null_safe if nulls_match else type(left).join
-    hot = _hot_keys(left, right, keys, slice_right=how == "inner")
-    if hot is None:
-        return join(left, right, list(keys), how)
+    left, right = _with_common_key_types(left, right, keys)
+    join = join_null_safe if nulls_match else _join_plainly
+    slices = _slices(left, right if how == "inner" else right.limit(0), keys)
+    if not slices:
+        return join(left, right, keys, how)
+    hot = small_table(left.sparkSession, slices, "_key int, _left_slices long, _right_slices long")
     left = _salted(left, hot, keys, own="_left", other="_right")
     right = _salted(right, hot, keys, own="_right", other="_left")
     return join(left, right, [*keys, "_left", "_right"], how).drop("_left", "_right")
 
 
-def _hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], slice_right: bool
-) -> DataFrame | None:
-    """List the keys that overload a task, with the number of slices for each side."""
-    names = [*map(quote, keys)]
-    rows = left.selectExpr(*names, "true AS is_left")
-    if slice_right:
-        rows = rows.union(right.selectExpr(*names, "false"))
-    heaviest = (
-        rows.groupBy(*names)
-        .agg(
-            F.expr("double(greatest(count_if(is_left), 1)) AS n_left"),
-            F.expr("double(greatest(count_if(NOT is_left), 1)) AS n_right"),
-        )
-        .selectExpr(
-            "*",
-            f"n_left * n_right / {ROWS_PER_SLICE} AS tasks",
-            f"ceil(n_right / {ROWS_PER_SLICE}) AS _right_slices",
-        )
-        .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .limit(SLICED_KEYS)
-        .selectExpr(*names, "ceil(tasks / _right_slices) AS _left_slices", "_right_slices")
+def _join_plainly(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, list(keys), how)
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    """SQL that stands for a key. A key that shares a hot key's hash is sliced too, harmlessly."""
+    return f"hash({', '.join(map(quote, keys))})"
+
+
+def _slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
+    """List the key hashes that would overload a task, with the number of slices for each side."""
+    hashes = left.selectExpr(f"{_key_hash(keys)} AS left", "NULL AS right").union(
+        right.selectExpr("NULL", _key_hash(keys))
     )
-    found = heaviest.toArrow()
-    return left.sparkSession.createDataFrame(found, heaviest.schema) if found.num_rows else None
+    sizes = defaultdict(lambda: {"left": 1, "right": 1})
+    for side, key, _, size in approx_frequent_values(hashes, hashes.columns, HOT_SHARE).collect():
+        sizes[int(key)][side] = size
+
+    slices = []
+    for key, size in sizes.items():
+        tasks = size["left"] * size["right"] / ROWS_PER_SLICE
+        right_slices = math.ceil(size["right"] / ROWS_PER_SLICE)
+        if tasks > 1:
+            slices.append((key, math.ceil(tasks / right_slices), right_slices))
+    return slices
 
 
 def _salted(
@@ -93,11 +109,11 @@ def _salted(
     columns = [*map(quote, side.columns)]
     # The partition number separates identical rows. Unlike a random salt, it comes out the same
     # when a lost task is run again.
-    salt = f"xxhash64({', '.join(columns)}, _partition)"
-    numbered = side.withColumn("_partition", F.spark_partition_id())
-    return join_null_safe(numbered, F.broadcast(hot), keys, "left").selectExpr(
+    salt = f"xxhash64({', '.join(columns)}, spark_partition_id()) AS _salt"
+    marked = side.selectExpr("*", f"{_key_hash(keys)} AS _key", salt)
+    return marked.join(F.broadcast(hot), "_key", "left").selectExpr(
         *columns,
-        f"pmod({salt}, coalesce({own}_slices, 1)) AS {own}",
+        f"pmod(_salt, coalesce({own}_slices, 1)) AS {own}",
         f"explode(sequence(0L, coalesce({other}_slices, 1) - 1)) AS {other}",
     )
 
@@ -130,6 +146,7 @@ class Lookup:
         """Inner-join the results to ``rows``. Null is a group like any other."""
         if not self.is_small:
             return skew_join(rows, self.frame, keys, nulls_match=True)
+        rows, results = _with_common_key_types(rows, self.frame, keys)
         # Spark probes a broadcast several times faster by one long than by any other key. The keys
         # themselves are still compared, inside ``least`` so that they stay out of the probe.
         aliases = _aliases(keys)
@@ -138,5 +155,5 @@ class Lookup:
             f"xxhash64({', '.join(map(quote, keys))}) = xxhash64({', '.join(aliases.values())})"
             f" AND least(true, {equal})"
         )
-        results = F.broadcast(self.frame.withColumnsRenamed(aliases))
+        results = F.broadcast(results.withColumnsRenamed(aliases))
         return rows.join(results, F.expr(condition)).drop(*aliases.values())

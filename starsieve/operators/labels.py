@@ -100,7 +100,8 @@ def asset_classes(asset_map: DataFrame, morphology: DataFrame) -> DataFrame:
 def join_file_labels(files: DataFrame, asset_map: DataFrame, morphology: DataFrame) -> DataFrame:
     """Give every distinct picture file, object and label that are linked. Content is not read."""
     labels = skew_join(_links(asset_map), _object_labels(morphology).distinct(), ["objid"])
-    joined = skew_join(picture_files(files.select("path")), labels, ["asset_id"])
+    # A skew join passes over its sides twice, which should not repeat the first join.
+    joined = skew_join(picture_files(files.select("path")), stage(labels, "labels"), ["asset_id"])
     return joined.select("path", "asset_id", "objid", "gz2_class")
 
 

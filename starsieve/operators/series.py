@@ -11,7 +11,7 @@ many columns are again faster as a series table; see `column_statistics`.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
@@ -79,10 +79,13 @@ def series_keys(series: DataFrame) -> list[str]:
     return [name for name in series.columns if name != "value"]
 
 
-def per_column(frame: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:
+def per_column(
+    frame: DataFrame, columns: Sequence[str], within: Sequence[Column] = (), **statistics: str
+) -> DataFrame:
     """Compute SQL aggregates of ``{x}`` for many columns in one scan, one result row per column.
 
-    Every column gets its row, even when the table is empty.
+    Every column gets its row, even when the table is empty. With ``within``, it gets one for each
+    group of those expressions instead.
     """
 
     def row(name: str, column: str) -> str:
@@ -92,7 +95,7 @@ def per_column(frame: DataFrame, columns: Sequence[str], **statistics: str) -> D
     if not columns:
         return frame.selectExpr(f"inline(array({row('', 'double(NULL)')}))").limit(0)
     rows = ", ".join(row(name, quote(name)) for name in columns)
-    return frame.selectExpr(f"inline(array({rows}))")
+    return frame.groupBy(*within).agg(F.expr(f"array({rows}) AS _rows")).selectExpr("inline(_rows)")
 
 
 def join_by_column(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -3,49 +3,69 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from starsieve.functions.sql import number
-from starsieve.operators.series import as_doubles, nan_to_null, per_column
+from starsieve.operators.series import as_doubles, nan_to_null, per_column, with_every_column
 
-# 2**15 registers give distinct counts a standard error of about 0.6%.
+# A scan can have a million tasks. Their sketches are first merged in this many groups, so that no
+# single task has to take them all.
+MERGE_GROUPS = 512
+
+# Gives distinct counts a standard error of about 0.6%.
 DISTINCT_REGISTER_BITS = 15
 
+# Keeps 99 of 100 quantiles within 0.02% of the rows of their true position.
+QUANTILE_SKETCH_SIZE = 16_384
 
-def approx_quartiles(
-    frame: DataFrame, columns: Sequence[str], rank_error: float = 0.001
-) -> DataFrame:
-    """Give exact counts and extremes, and quartiles within ``rank_error * n`` positions."""
-    # Merging many partial sketches costs accuracy, so they are built finer than asked for.
-    accuracy = math.ceil(5 / rank_error)
-    return per_column(
+
+def _sketched(frame: DataFrame, **partial_results: str) -> GroupedData:
+    """Aggregate every column within each merge group, and group the results by column."""
+    group = F.spark_partition_id() % MERGE_GROUPS
+    return per_column(frame, frame.columns, [group], **partial_results).groupBy("column_name")
+
+
+def approx_quartiles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give exact counts and extremes, and values that lie very near the quartiles."""
+    merged = _sketched(
         as_doubles(frame, columns),
-        columns,
         n="count({x})",
-        min_value="min({x})",
-        max_value="max({x})",
-        quartiles=f"percentile_approx({{x}}, array(0.25D, 0.5D, 0.75D), {accuracy})",
-    ).selectExpr(
+        low="min({x})",
+        high="max({x})",
+        sketch=f"kll_sketch_agg_double({{x}}, {QUANTILE_SKETCH_SIZE})",
+    ).agg(
+        F.expr("sum(n) AS n"),
+        F.expr("min(low) AS min_value"),
+        F.expr("max(high) AS max_value"),
+        F.expr(f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE}) AS sketch"),
+    )
+    estimates = merged.where("n > 0").selectExpr(
         "column_name",
         "n",
         "min_value",
-        "quartiles[0] AS q1",
-        "quartiles[1] AS median",
-        "quartiles[2] AS q3",
+        "kll_sketch_get_quantile_double(sketch, 0.25D) AS q1",
+        "kll_sketch_get_quantile_double(sketch, 0.5D) AS median",
+        "kll_sketch_get_quantile_double(sketch, 0.75D) AS q3",
         "max_value",
     )
+    return with_every_column(estimates, columns, ["n"])
 
 
 def approx_distinct_counts(frame: DataFrame) -> DataFrame:
     """Estimate every column's number of distinct values, and tell exactly which are constant."""
-    sketch = f"hll_sketch_agg(nvl2({{x}}, xxhash64({{x}}), NULL), {DISTINCT_REGISTER_BITS})"
-    return per_column(
+    estimates = _sketched(
         nan_to_null(frame),
-        frame.columns,
-        n_non_null="count({x})",
-        n_distinct=f"hll_sketch_estimate({sketch})",
-        is_constant="coalesce(min({x}) = max({x}), false)",
+        n="count({x})",
+        sketch=f"hll_sketch_agg(nvl2({{x}}, xxhash64({{x}}), NULL), {DISTINCT_REGISTER_BITS})",
+        varies="min({x}) < max({x})",
+        lowest="nvl2(min({x}), xxhash64(min({x})), NULL)",
+    ).agg(
+        F.expr("sum(n) AS n_non_null"),
+        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS n_distinct"),
+        F.expr("NOT any(varies) AND min(lowest) = max(lowest) AS is_constant"),
     )
+    return with_every_column(estimates, frame.columns, ["n_non_null", "n_distinct"]).fillna(False)
 
 
 def approx_frequent_values(
@@ -58,14 +78,14 @@ def approx_frequent_values(
     """
     tracked = math.ceil(14 / support)
     reported = math.ceil(2 / support) + 1
-    sketches = per_column(
+    merged = _sketched(
         as_doubles(frame, columns),
-        columns,
         n="count({x})",
-        items=f"approx_top_k({{x}} + 0D, {reported}, {tracked})",
-    )
+        sketch=f"approx_top_k_accumulate({{x}} + 0D, {tracked})",
+    ).agg(F.expr("sum(n) AS n"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    items = f"inline(approx_top_k_estimate(sketch, {reported})) AS (value, frequency)"
     return (
-        sketches.selectExpr("column_name", "n", "inline(items) AS (value, frequency)")
+        merged.selectExpr("column_name", "n", items)
         .where(f"value IS NOT NULL AND frequency > {number(0.75 * support)} * n")
         .select("column_name", "value", "n", "frequency")
     )

@@ -1,7 +1,6 @@
 """The Spark session, its shared working folder, and running independent jobs side by side."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -18,14 +17,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A full-size picture takes half a megabyte, so the default batches of 4,096 Parquet rows would
+    # need gigabytes in every task. Scans of numbers are no slower with small batches.
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
-# A full-size picture takes half a megabyte, so Parquet's default of 4,096 rows per batch would
-# need gigabytes in every task.
-PICTURE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "64"}
-
-_SETTINGS_LOCK = threading.RLock()
-
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The master and resources come from ``spark-submit``."""
@@ -74,19 +71,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block. Other threads' overrides wait for it."""
-    with _SETTINGS_LOCK:
-        previous = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in previous.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    """Apply session settings for the length of a block. Other threads see them too."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    changed = {name: value for name, value in settings.items() if value != previous[name]}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name in changed:
+            if previous[name] is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, previous[name])
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:

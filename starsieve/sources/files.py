@@ -2,11 +2,10 @@
 
 from urllib.parse import unquote, urlsplit
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.sources.filesystem import Location
+from starsieve.sources.filesystem import Location, listed_files
 
 _SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
@@ -37,7 +36,6 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
-    listing = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = listing.select(relative_path(spark, "uri", folder).alias("path"))
+    listed = listed_files(scan).select(relative_path(spark, "uri", folder).alias("path"))
     empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
     return files.unionByName(empty, allowMissingColumns=True)

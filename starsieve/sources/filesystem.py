@@ -1,6 +1,6 @@
 """Small files and folder listings on whatever file system the cluster is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Location:
@@ -43,3 +43,14 @@ class Location:
             stream.close()
         if not self._system.rename(partial, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """Give the ``uri`` of every file in the listing that Spark holds for a scan.
+
+    ``DataFrame.inputFiles`` would copy the listing into Python, one call per file.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")

@@ -21,9 +21,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsieve.session import concurrently
+from starsieve.session import concurrently, overridden
 from starsieve.sources.filesystem import Location
-from starsieve.sources.quarantine import TABLE, Screened
+from starsieve.sources.quarantine import TABLE, UNSORTED_WRITE, Screened
 
 MANIFEST = "_manifest.json"
 
@@ -60,7 +60,8 @@ class Release:
 
     def write_screened(self, name: str, screened: Screened) -> DataFrame:
         """Store the accepted rows as ``name`` and the others as ``quarantine``, in one pass."""
-        screened.routed(name).write.mode("append").partitionBy(TABLE).parquet(self.path)
+        with overridden(self.spark, UNSORTED_WRITE):
+            screened.routed(name).write.mode("append").partitionBy(TABLE).parquet(self.path)
         for table, schema in screened.schemas(name).items():
             Location(self.spark, self.table_path(table)).make_folder()
             self.schemas[table] = schema

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsieve.functions.sql import quote
-from starsieve.sources.quarantine import TABLE, Screened
+from starsieve.session import overridden
+from starsieve.sources.quarantine import TABLE, UNSORTED_WRITE, Screened
 from starsieve.sources.releases import history, latest, publish, read_manifest, write_manifest
 
 SNAPSHOT = "snapshot"
@@ -42,7 +43,8 @@ def start_appending(
     if read_manifest(spark, output) is None:
         write_manifest(spark, output, screened.schemas(name))
     writer = _writer(screened.routed(name), "append", output, interval)
-    return writer.partitionBy(TABLE).start(_tables(output), "parquet")
+    with overridden(spark, UNSORTED_WRITE):
+        return writer.partitionBy(TABLE).start(_tables(output), "parquet")
 
 
 def read_appended(spark: SparkSession, output: str, name: str) -> DataFrame:

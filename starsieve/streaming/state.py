@@ -1,7 +1,8 @@
 """Settings for the state of a running aggregate. A stream adopts them when it first starts."""
 
-# A few dozen groups arrive already folded by every task, and fit one state partition.
-FEW_GROUPS = {"spark.sql.shuffle.partitions": "1"}
+# Classes and nights are few, and arrive already folded by every task. The session's usual number
+# of partitions would only multiply the state files that each batch has to commit.
+FEW_GROUPS = {"spark.sql.shuffle.partitions": "4"}
 
 # State that grows with the archive is kept on disk, and only its changes are checkpointed.
 MANY_GROUPS = {

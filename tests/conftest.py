@@ -1,19 +1,29 @@
 import os
+from collections.abc import Callable
+from functools import cache, partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from starsieve.session import DEFAULT_SETTINGS
+from starsieve.queries import all_queries
+from starsieve.session import DEFAULT_SETTINGS, concurrently
 from tests.support import datasets
 
+CHECKED_FOLDERS = ("sf0.01", "awkward", "single", "empty")
+
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
         **DEFAULT_SETTINGS,
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
+        # Thousands of tiny jobs gain more from a quick start than from optimised machine code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
@@ -37,6 +47,25 @@ def data_folders(tmp_path_factory) -> dict[str, str]:
     return folders
 
 
-@pytest.fixture(params=["sf0.01", "awkward", "single", "empty"])
+@pytest.fixture(params=CHECKED_FOLDERS)
 def data_dir(request, data_folders) -> str:
     return data_folders[request.param]
+
+
+@pytest.fixture(scope="session")
+def answer(spark, data_folders) -> Callable[[str, str], pa.Table]:
+    """Give a named query's result on a data folder.
+
+    Queries on small tables mostly wait, so each one runs on all checked folders side by side.
+    """
+    folders = [data_folders[name] for name in CHECKED_FOLDERS]
+
+    def run(name: str, folder: str) -> pa.Table:
+        return all_queries()[name](spark, folder).toArrow()
+
+    @cache
+    def on_all_folders(name: str) -> dict[str, pa.Table]:
+        jobs = [partial(run, name, folder) for folder in folders]
+        return dict(zip(folders, concurrently(spark, jobs)))
+
+    return lambda name, folder: on_all_folders(name)[folder]

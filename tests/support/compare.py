@@ -3,6 +3,7 @@
 import math
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tests.support.datasets import TABLES
@@ -16,8 +17,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame) -> list[dict]:
-    return frame.toArrow().to_pylist()
+def rows_of(result: DataFrame | pa.Table) -> list[dict]:
+    return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
 def _order(row: dict) -> tuple:
@@ -34,9 +35,9 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_rows(frame: DataFrame, expected: list[dict]) -> None:
-    """Check that a frame has exactly these rows, with the columns in this order."""
-    actual = rows_of(frame)
+def assert_rows(result: DataFrame | pa.Table, expected: list[dict]) -> None:
+    """Check that a result has exactly these rows, with the columns in this order."""
+    actual = rows_of(result)
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert list(got) == list(wanted)

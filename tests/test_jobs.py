@@ -96,25 +96,25 @@ def test_ingested_pictures_are_the_ones_that_were_encoded(spark, data_folders):
     assert {path: rows[path]["asset_id"] for path in assets} == assets
 
 
-def decoded_files(spark, data_dir: str) -> dict[str, Picture]:
-    rows = rows_of(image_queries.image_folder_ingest(spark, data_dir).where("status = 'ok'"))
-    return {row["path"]: Picture(*list(row.values())[3:]) for row in rows}
+def decoded_files(answer, data_dir: str) -> dict[str, Picture]:
+    rows = (row.values() for row in rows_of(answer("image_folder_ingest", data_dir)))
+    return {path: Picture(*picture) for path, _, status, *picture in rows if status == "ok"}
 
 
-def test_cleaning_a_folder_masks_and_crops_each_colour_original(spark, data_dir):
+def test_cleaning_a_folder_masks_and_crops_each_colour_original(answer, data_dir):
     expected = [
         {"path": path, "height": picture.height, "width": picture.width, "pixels": picture.pixels}
         | {"masked": picture.masked().pixels, **picture.crop()}
-        for path, picture in decoded_files(spark, data_dir).items()
+        for path, picture in decoded_files(answer, data_dir).items()
         if picture.channels == 3
     ]
-    assert_rows(image_queries.image_folder_clean(spark, data_dir), expected)
+    assert_rows(answer("image_folder_clean", data_dir), expected)
 
 
-def test_the_corpus_profile_covers_the_files_named_jpg(spark, data_dir):
+def test_the_corpus_profile_covers_the_files_named_jpg(answer, data_dir):
     paths = [row["path"] for row in datasets.read_rows(data_dir, "image_files")]
-    pictures = [p for path, p in decoded_files(spark, data_dir).items() if path.endswith(".jpg")]
-    (profile,) = rows_of(image_queries.image_corpus_profile(spark, data_dir))
+    pictures = [p for path, p in decoded_files(answer, data_dir).items() if path.endswith(".jpg")]
+    (profile,) = rows_of(answer("image_corpus_profile", data_dir))
     assert profile.pop("n_files") == sum(path.endswith(".jpg") for path in paths)
     if not pictures:
         assert list(profile.values()) == [0, *[None] * 8, 0, None, None]

@@ -36,11 +36,18 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
 
 
 def test_keys_beyond_the_sliced_ones_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "SLICED_KEYS", 1)
-    left = spark.range(900).selectExpr("id % 3 AS key")
+    monkeypatch.setattr(joins, "HOT_SHARE", 0.4)
+    left = spark.range(900).selectExpr("least(id % 4, 2) AS key")
     assert joins.skew_join(left, spark.range(3).toDF("key"), ["key"]).count() == 900
 
 
+def test_keys_of_different_widths_still_meet(spark):
+    wide = spark.range(300).selectExpr("id % 2 AS key")
+    narrow = spark.range(2).selectExpr("int(id) AS key")
+    assert joins.skew_join(wide, narrow, ["key"]).count() == 300
+    assert joins.Lookup.of(narrow).attach_to(wide, ["key"]).count() == 300
+
+
 @pytest.mark.parametrize("limit", ["BROADCAST_ROWS", "BROADCAST_BYTES"])
 def test_a_lookup_is_broadcast_only_below_its_limits(spark, monkeypatch, limit):
     groups = spark.range(20).selectExpr("nullif(id, 0) AS key", "id * 2 AS twice")

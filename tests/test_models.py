@@ -29,9 +29,9 @@ def complete_sides(data_dir: str):
     return rows[rows.split == "train"], rows[rows.split == "test"]
 
 
-def test_forest_scores_every_complete_test_row(spark, data_dir):
+def test_forest_scores_every_complete_test_row(answer, data_dir):
     train, held_out = complete_sides(data_dir)
-    scored = models.redshift_forest(spark, data_dir).toArrow().to_pandas()
+    scored = answer("redshift_forest", data_dir).to_pandas()
     expected = zip(held_out.row_id, held_out.redshift) if len(train) else []
     assert sorted(zip(scored.row_id, scored.redshift)) == sorted(expected)
     assert scored.prediction.between(train.redshift.min(), train.redshift.max()).all()
@@ -39,9 +39,9 @@ def test_forest_scores_every_complete_test_row(spark, data_dir):
         assert ((scored.prediction - scored.redshift) ** 2).mean() < 0.3 * scored.redshift.var()
 
 
-def test_importances_point_to_class_and_bands(spark, data_dir):
+def test_importances_point_to_class_and_bands(answer, data_dir):
     train, _ = complete_sides(data_dir)
-    rows = rows_of(models.redshift_forest_importances(spark, data_dir))
+    rows = rows_of(answer("redshift_forest_importances", data_dir))
     share = {row["feature"]: row["importance"] for row in rows}
     assert list(share) == list(FEATURES) and {row["n_train"] for row in rows} == {len(train)}
     assert min(share.values()) >= 0 and sum(share.values()) == pytest.approx(min(len(train), 1))
@@ -50,9 +50,9 @@ def test_importances_point_to_class_and_bands(spark, data_dir):
         assert share["class_code"] > position and sum(share[band] for band in BANDS) > position
 
 
-def test_comparison_uses_the_best_line_and_the_forest_beats_the_mean(spark, data_dir):
+def test_comparison_uses_the_best_line_and_the_forest_beats_the_mean(answer, data_dir):
     train, held_out = complete_sides(data_dir)
-    rows = rows_of(models.redshift_model_comparison(spark, data_dir))
+    rows = rows_of(answer("redshift_model_comparison", data_dir))
     assert len(rows) == (held_out.class_code.nunique() if len(train) else 0)
     for row in rows:
         best = max(BANDS, key=lambda band: abs(train[band].corr(train.redshift)))
@@ -64,11 +64,11 @@ def test_comparison_uses_the_best_line_and_the_forest_beats_the_mean(spark, data
         assert len(train) < 5000 or row["rmse_forest"] < row["rmse_mean"]
 
 
-def test_magnitudes_alone_predict_new_records(spark, data_dir):
+def test_magnitudes_alone_predict_new_records(answer, data_dir):
     tables = duck(data_dir)
     train = tables.sql(sql.statement("catalog_clean")).df().dropna(subset=[*BANDS, "redshift"])
     usable = tables.sql(sql.statement("stream_catalog_clean")).df().dropna(subset=list(BANDS))
-    scored = models.photometric_redshift_scoring(spark, data_dir).toArrow().to_pandas()
+    scored = answer("photometric_redshift_scoring", data_dir).to_pandas()
     assert sorted(scored.line_id) == (sorted(usable.line_id) if len(train) else [])
     assert np.isfinite(scored.prediction).all()
     if len(train) >= 5000:
@@ -101,14 +101,14 @@ def test_a_forest_of_a_constant_learns_nothing(spark, rows, feature):
     assert forest.importances(spark).first().importance == 0
 
 
-def test_components_are_the_eigenvectors_of_the_covariance(spark, data_dir):
+def test_components_are_the_eigenvectors_of_the_covariance(answer, data_dir):
     usable = {
         asset: picture.features()
         for asset, picture in readable_pictures(data_dir).items()
         if picture.channels == 3 and picture.window()["status"] == "ok"
     }
-    rows = rows_of(models.crop_principal_components(spark, data_dir).orderBy("component"))
-    scores = dict(models.crop_component_scores(spark, data_dir).collect())
+    rows = rows_of(answer("crop_principal_components", data_dir).sort_by("component"))
+    scores = dict(row.values() for row in rows_of(answer("crop_component_scores", data_dir)))
     assert set(scores) == set(usable)
     if len(usable) < 2:
         assert rows == [] and not any(scores.values())
@@ -143,9 +143,9 @@ def galaxy_recall(rows: list[dict]) -> float:
     return (recall("smooth") + recall("features_or_disk")) / 2
 
 
-def test_svm_labels_every_held_out_picture_and_its_metrics_count_them(spark, data_dir):
+def test_svm_labels_every_held_out_picture_and_its_metrics_count_them(answer, data_dir):
     train, held_out = picture_sides(data_dir)
-    rows = rows_of(models.morphology_svm(spark, data_dir))
+    rows = rows_of(answer("morphology_svm", data_dir))
     assert {row["asset_id"]: row["coarse_class"] for row in rows} == held_out
     assert {row["predicted_class"] for row in rows} <= (set(train.values()) or {None})
     assert len(train) <= 150 or galaxy_recall(rows) >= 0.7
@@ -165,12 +165,12 @@ def test_svm_labels_every_held_out_picture_and_its_metrics_count_them(spark, dat
         }
         for name in CLASSES
     ]
-    assert_rows(models.morphology_svm_metrics(spark, data_dir), expected)
+    assert_rows(answer("morphology_svm_metrics", data_dir), expected)
 
 
-def test_convnet_gives_probabilities_for_every_held_out_picture(spark, data_dir):
+def test_convnet_gives_probabilities_for_every_held_out_picture(answer, data_dir):
     _, held_out = picture_sides(data_dir)
-    rows = rows_of(models.morphology_convnet(spark, data_dir))
+    rows = rows_of(answer("morphology_convnet", data_dir))
     assert {row["asset_id"]: row["coarse_class"] for row in rows} == held_out
     for row in rows:
         probabilities = [row[f"p_{name}"] for name in CLASSES]

@@ -89,8 +89,9 @@ def test_scaler_divides_by_the_population_deviation(spark):
     frame = spark.createDataFrame(pa.table(columns))
     scaler = Scaler.fit(frame, frame.columns)
     scaled = scaler.transform(frame.fillna(1.0, ["blank"])).toArrow().to_pydict()
-    expected = [-0.848528, -0.565685, -0.282843, 1.697056, None]
-    assert scaled["x_scaled"] == pytest.approx(expected, 1e-5)
+    expected = [-0.848528, -0.565685, -0.282843, 1.697056]
+    assert scaled["x_scaled"][:4] == pytest.approx(expected, 1e-5)
+    assert scaled["x_scaled"][4] is None
     assert scaled["flat_scaled"] == [0.0] * 5
     assert scaled["blank_scaled"] == [None] * 5
     assert Scaler.from_table(scaler.to_table(spark)) == scaler

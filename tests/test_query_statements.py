@@ -2,13 +2,13 @@
 
 import pytest
 
-from starsieve.queries import all_queries, sql
+from starsieve.queries import sql
 from tests.support.compare import assert_rows, duck
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_statement(spark, data_dir, name):
+def test_query_matches_its_statement(answer, data_dir, name):
     expected = duck(data_dir).sql(sql.statement(name)).to_arrow_table()
-    result = all_queries()[name](spark, data_dir)
-    assert result.columns == expected.column_names
+    result = answer(name, data_dir)
+    assert result.column_names == expected.column_names
     assert_rows(result, expected.to_pylist())

@@ -8,7 +8,7 @@ import pytest
 
 from starsieve.domain import CATALOG_SCHEMA, MEASUREMENTS
 from starsieve.operators import sketches
-from starsieve.queries import distributions, profiling
+from starsieve.queries import profiling
 from tests.support.compare import rows_of
 from tests.support.datasets import read_rows
 
@@ -81,13 +81,13 @@ def test_guarantees_survive_merging_many_full_sketches(spark):
     check_quartiles(rows_of(sketches.approx_quartiles(frame, ["x"]))[0], values)
 
 
-def test_pooled_density_stays_near_the_exact_curve(spark, data_dir):
-    def curves(query) -> pd.DataFrame:
-        table = query(spark, data_dir).toArrow().to_pandas()
+def test_pooled_density_stays_near_the_exact_curve(answer, data_dir):
+    def curves(query: str) -> pd.DataFrame:
+        table = answer(query, data_dir).to_pandas()
         return table.set_index(["class_name", "point"]).sort_index()
 
-    exact = curves(distributions.redshift_density_by_class)
-    pooled = curves(distributions.approx_redshift_density)
+    exact = curves("redshift_density_by_class")
+    pooled = curves("approx_redshift_density")
     assert pooled[["n", "redshift"]].equals(exact[["n", "redshift"]])
     assert pooled.density.isna().equals(exact.density.isna())
     peak = exact.density.groupby("class_name").transform("max")
