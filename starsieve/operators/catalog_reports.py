@@ -15,6 +15,7 @@ from starsieve.domain import (
 from starsieve.functions.categories import decode_category, encode_category
 from starsieve.operators import correlation, distributions, profile
 from starsieve.operators.cleaning import clean_catalog, drop_sentinel_rows
+from starsieve.operators.density import density
 from starsieve.operators.quantiles import MEDIAN, quantiles
 from starsieve.operators.series import numeric_columns, present_columns, to_series
 
@@ -144,7 +145,7 @@ def redshift_density_by_class(catalog: DataFrame) -> DataFrame:
     redshifts = _redshifts_by_class(catalog)
     # One row per class code.
     medians = F.broadcast(quantiles(redshifts, MEDIAN).drop("n"))
-    curves = _with_class_name(distributions.density(redshifts).join(medians, "class_code"))
+    curves = _with_class_name(density(redshifts).join(medians, "class_code"))
     return curves.selectExpr(
         "class_name", "point", f"value AS {TARGET}", "density", "n", "mean", "median"
     )
@@ -152,5 +153,5 @@ def redshift_density_by_class(catalog: DataFrame) -> DataFrame:
 
 def approx_redshift_density(catalog: DataFrame) -> DataFrame:
     """Give the pooled density curve of each coded class's redshifts."""
-    curves = _with_class_name(distributions.density(_redshifts_by_class(catalog), exact=False))
+    curves = _with_class_name(density(_redshifts_by_class(catalog), exact=False))
     return curves.selectExpr("class_name", "point", "n", f"value AS {TARGET}", "density")

@@ -1,30 +1,22 @@
-"""The numbers behind histograms, box plots, violin plots and scatter plots."""
+"""The numbers behind histograms, box plots and scatter plots."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.functions.numeric import DOUBLE_BITS
 from starsieve.functions.sql import number, quote
 from starsieve.operators.joins import Lookup
 from starsieve.operators.quantiles import quantiles
 from starsieve.operators.series import against_target, series_keys, to_series, with_every_column
 
 BINS = 50
-DENSITY_POINTS = 100
 
 # Fences stand this many interquartile ranges outside the box.
 FENCE_DISTANCE = 1.5
 
-# An exact curve reports smaller densities as zero.
-DENSITY_FLOOR = 1e-12
 
-# Pooling values this finely moves no part of a curve by more than 0.2% of its peak.
-POOLS_PER_BANDWIDTH = 64
-
-
-def _span(axis: str) -> list:
+def _span(axis: str) -> list[Column]:
     """Aggregates for the outer edges of an axis; a constant gets a range of width one."""
     margin = f"if(min({axis}) = max({axis}), 0.5D, 0D)"
     return [
@@ -134,75 +126,3 @@ def box_outliers(series: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
         .where("value < fence_low OR value > fence_high")
         .selectExpr(*map(quote, series.columns), "if(value < fence_low, 'low', 'high') AS side")
     )
-
-
-def density(series: DataFrame, points: int = DENSITY_POINTS, exact: bool = True) -> DataFrame:
-    """Evaluate each series' Gaussian kernel density at even steps from its minimum to its maximum.
-
-    Returns ``point``, its ``value`` and ``density``, and the series' ``n`` and ``mean``. The
-    bandwidth follows Scott's rule; a constant series has no density. A value is paired only with
-    the points that its kernel reaches, and these get fewer as the series grows. With
-    ``exact=False``, near neighbours are pooled first, so kernel work no longer grows with the rows.
-    """
-    if points < 2:
-        raise ValueError(f"points must be at least 2, not {points}")
-    keys = series_keys(series)
-    names = [*map(quote, keys)]
-    last = points - 1
-    shapes = Lookup.of(
-        series.groupBy(*names).agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(value) AS mean"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) - min(value) AS span"),
-            F.expr(
-                "if(min(value) < max(value),"
-                " nullif(stddev_samp(value) * pow(count(*), -0.2D), 0D), NULL) AS bandwidth"
-            ),
-        )
-    )
-    curve = [*names, "n", "mean", "low", "span", "bandwidth"]
-
-    masses = shapes.where("bandwidth IS NOT NULL").attach_to(series, keys)
-    if exact:
-        masses = masses.withColumn("weight", F.lit(1))
-    else:
-        pool = F.expr(f"floor((value - low) / bandwidth * {POOLS_PER_BANDWIDTH})")
-        masses = masses.groupBy(*curve, pool).agg(
-            F.expr("low + avg(value - low) AS value"), F.expr("count(*) AS weight")
-        )
-
-    # A kernel reaches until it has faded so far that it cannot change a double above the floor.
-    peak = "1 / (bandwidth * sqrt(2 * pi()))"
-    fading = f"greatest({peak} / {number(DENSITY_FLOOR)}, 1D) * pow(2, {DOUBLE_BITS + 1})"
-    reach = f"bandwidth * sqrt(2 * ln({fading}))"
-    location = f"low + point * span / {last}"
-    kernels = (
-        masses.selectExpr("*", f"{reach} AS reach")
-        .selectExpr(
-            "*",
-            f"greatest(ceil((value - low - reach) / span * {last}), 0) AS first_point",
-            f"least(floor((value - low + reach) / span * {last}), {last}) AS last_point",
-        )
-        .selectExpr(
-            "*",
-            "explode(if(first_point <= last_point, sequence(first_point, last_point), NULL))"
-            " AS point",
-        )
-        .selectExpr("*", f"({location} - value) / bandwidth AS distance")
-        .selectExpr(*curve, "point", "weight * exp(-distance * distance / 2) AS mass")
-    )
-    blanks = shapes.frame.selectExpr(*curve, f"explode(sequence(0L, {last})) AS point", "0D")
-    return (
-        kernels.union(blanks)
-        .groupBy(*curve, "point")
-        .agg(F.expr(f"sum(mass) / n * {peak} AS density"))
-        .selectExpr(
-            *names,
-            "int(point) AS point",
-            f"{location} AS value",
-            f"if(density < {number(DENSITY_FLOOR if exact else 0)}, 0D, density) AS density",
-            "n",
-            "mean",
-        )
-    )

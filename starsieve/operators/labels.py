@@ -5,7 +5,7 @@ describes objects. None of these keys is unique in practice, so each side is red
 keys first and the joins slice whatever is still hot. Null identifiers match nothing.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.domain import COARSE_CLASSES, SEED
@@ -46,7 +46,7 @@ def picture_files(files: DataFrame) -> DataFrame:
     return named.where("asset_id IS NOT NULL")
 
 
-def _usage() -> list:
+def _usage() -> list[Column]:
     return [F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT dr7objid) AS n_objects")]
 
 

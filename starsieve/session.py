@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     # need gigabytes in every task. Scans of numbers are no slower with small batches.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 

@@ -51,6 +51,6 @@ def listed_files(scan: DataFrame) -> DataFrame:
     ``DataFrame.inputFiles`` would copy the listing into Python, one call per file.
     """
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")

@@ -12,10 +12,6 @@ from starsieve.functions.sql import quote, text
 QUARANTINE = "quarantine"
 TABLE = "table"
 
-# Lets a task keep a file of each table open. Spark would otherwise sort its rows by table first,
-# pixels and all.
-UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
-
 
 @dataclass(frozen=True)
 class Screened:

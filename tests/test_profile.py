@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from starsieve.operators import correlation, distributions, profile
+from starsieve.operators.density import density
 from starsieve.operators.series import to_series
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import series_table
@@ -112,7 +113,7 @@ def test_density_agrees_with_summing_every_kernel(spark, exact):
         "between_points": np.concatenate([RANDOM.normal(0.3, 0.02, 20_000), [-10, 10]]),
     }
     frame = spark.createDataFrame(series_table(**series, constant=[0.1] * 9))
-    curves = distributions.density(frame, exact=exact).toArrow().to_pandas().sort_values("point")
+    curves = density(frame, exact=exact).toArrow().to_pandas().sort_values("point")
     assert curves[curves.name == "constant"].density.isna().sum() == 100
     for name, values in series.items():
         grid = np.linspace(values.min(), values.max(), 100)
