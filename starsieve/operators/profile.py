@@ -14,7 +14,6 @@ from starsieve.operators.series import (
     as_doubles,
     column_statistics,
     join_by_column,
-    melt,
     nan_to_null,
     numeric_columns,
     per_column,
@@ -68,8 +67,11 @@ def _counts_by_type(frame: DataFrame) -> Iterator[tuple[DataType, DataFrame]]:
         columns.setdefault(field.dataType, []).append(field.name)
     frame = nan_to_null(frame)
     for data_type, names in columns.items():
-        cells = melt(frame, names).groupBy("column_name", "value")
-        yield data_type, cells.agg(F.expr("count(*) AS n"))
+        # Nearly every cell is shuffled, so it carries its column's position instead of its name.
+        cells = frame.selectExpr(f"posexplode(array({', '.join(map(quote, names))}))")
+        counts = cells.where("col IS NOT NULL").groupBy("pos", "col").count()
+        name = f"elt(pos + 1, {', '.join(map(text, names))}) AS column_name"
+        yield data_type, counts.selectExpr(name, "col AS value", "count AS n")
 
 
 def _slot_for(data_type: DataType) -> str:

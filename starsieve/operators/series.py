@@ -54,17 +54,16 @@ def as_doubles(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ())
     return frame.selectExpr(*map(quote, by), *doubles)
 
 
-def melt(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Give one row of ``by``, ``column_name`` and ``value`` per non-null cell of like columns."""
-    if not columns:
-        return frame.selectExpr(*map(quote, by), "'' AS column_name", "0D AS value").limit(0)
-    cells = frame.unpivot([*map(quote, by)], [*map(quote, columns)], "column_name", "value")
-    return cells.where("value IS NOT NULL")
-
-
 def to_series(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Reshape numeric columns into a series table keyed by ``by`` and ``column_name``."""
-    return melt(as_doubles(frame, columns, by), columns, by)
+    groups = [*map(quote, by)]
+    if not columns:
+        return frame.selectExpr(*groups, "'' AS column_name", "0D AS value").limit(0)
+    return (
+        as_doubles(frame, columns, by)
+        .unpivot(groups, [*map(quote, columns)], "column_name", "value")
+        .where("value IS NOT NULL")
+    )
 
 
 def against_target(frame: DataFrame, columns: Sequence[str], target: str) -> DataFrame:

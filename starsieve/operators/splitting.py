@@ -8,7 +8,6 @@ the rule gets the same sides. The rows themselves are never sorted or shuffled.
 import math
 from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,8 @@ from starsieve.functions.numeric import round_to_bits
 from starsieve.functions.sql import number, quote
 from starsieve.operators.series import require_columns
 
-# Thirteen hexadecimal digits fit a double exactly.
+# Of the hexadecimal digits of a digest, thirteen fit a double exactly.
+DIGEST_DIGITS = 32
 LEADING_DIGITS = 13
 
 # Bounds the cells to 2**9 per binary order of magnitude, so fewer than 27,000 in all.
@@ -26,41 +26,56 @@ CELL_BITS = 9
 
 def seeded_digest(key: str, seed: int) -> Column:
     """Give a row's place in a repeatable random order."""
-    return F.expr(f"md5(concat('{seed:d}:', string({quote(key)})))")
+    return F.expr(f"md5(concat_ws(':', '{seed:d}', string({quote(key)})))")
 
 
-def _last_test_digest(digests: DataFrame, test_size: float) -> str | None:
-    """Find the greatest digest on the test side, in two scans of the key column.
+def _digest_cells(digests: DataFrame, test_size: float) -> list[dict]:
+    """Count digests into ordered cells, each with its ``size`` and its first and last prefix.
 
-    Digests are uniform, so the cut falls close to ``test_size`` of their range. They are counted
-    in cells that narrow towards that point. The cell with the cut holds about ``sqrt(n) / 1000``
-    rows, of which the second scan takes the first few.
+    Digests are uniform, so the cut falls close to ``test_size`` of their range. The cells narrow
+    towards that point, and the one with the cut holds about ``sqrt(n) / 1000`` rows.
     """
-    leading = f"double(bigint(conv(left(digest, {LEADING_DIGITS}), 16, 10)))"
-    expected = number(math.floor(test_size * 16**LEADING_DIGITS))
-    placed = digests.selectExpr("digest", f"{leading} - {expected} AS distance").withColumn(
-        "cell", round_to_bits("distance", CELL_BITS)
+    expected = math.floor(test_size * 16**LEADING_DIGITS)
+    return (
+        digests.selectExpr(f"bigint(conv(left(digest, {LEADING_DIGITS}), 16, 10)) AS prefix")
+        .selectExpr("prefix", f"double(prefix - {expected}) AS distance")
+        .groupBy(round_to_bits("distance", CELL_BITS).alias("cell"))
+        .agg(
+            F.expr("count(*) AS size"),
+            F.expr("min(prefix) AS first"),
+            F.expr("max(prefix) AS last"),
+        )
+        .toArrow()
+        .sort_by("cell")
+        .to_pylist()
     )
-    cells = placed.groupBy("cell").count().toArrow().sort_by("cell")
-    if not cells.num_rows:
-        return None
 
-    rows_before = np.concatenate([[0], np.cumsum(cells["count"].to_numpy())])
-    n_test = math.ceil(Fraction(str(test_size)) * int(rows_before[-1]))
-    cut = int(np.searchsorted(rows_before, n_test)) - 1
-    inside = placed.where(f"cell = {number(cells['cell'][cut].as_py())}").select("digest")
-    return inside.orderBy("digest").take(n_test - int(rows_before[cut]))[-1].digest
+
+def _cut_off(digests: DataFrame, test_size: float) -> str | None:
+    """Find the text up to which digests are on the test side, in at most two scans of the key."""
+    cells = _digest_cells(digests, test_size)
+    wanted = math.ceil(Fraction(str(test_size)) * sum(cell["size"] for cell in cells))
+    for cell in cells:
+        if wanted <= cell["size"]:
+            lowest = f"{cell['first']:0{LEADING_DIGITS}x}"
+            highest = f"{cell['last']:0{LEADING_DIGITS}x}".ljust(DIGEST_DIGITS, "f")
+            if wanted == cell["size"]:
+                return highest
+            inside = digests.where(f"digest <= '{highest}' AND digest >= '{lowest}'")
+            return inside.orderBy("digest").take(wanted)[-1].digest
+        wanted -= cell["size"]
+    return None
 
 
 def assign_split(
     frame: DataFrame, key: str = ROW_ID, test_size: float = TEST_SIZE, seed: int = SEED
 ) -> DataFrame:
-    """Add ``split``, which is ``train`` or ``test``. The key must be unique and never null."""
+    """Add ``split``, which is ``train`` or ``test``. Rows that share a key share a side."""
     if not 0 < test_size < 1:
         raise ValueError(f"test_size must lie strictly between 0 and 1, not {test_size}")
     digest = seeded_digest(key, seed)
-    last = _last_test_digest(frame.select(digest.alias("digest")), test_size)
-    return frame.withColumn("split", F.when(digest <= last, "test").otherwise("train"))
+    cut_off = _cut_off(frame.select(digest.alias("digest")), test_size)
+    return frame.withColumn("split", F.when(digest <= cut_off, "test").otherwise("train"))
 
 
 def feature_columns(frame: DataFrame, target: str = TARGET, key: str = ROW_ID) -> list[str]:
