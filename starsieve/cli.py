@@ -7,6 +7,7 @@ in another job's output folder.
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from functools import cached_property
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,8 +58,9 @@ def _catalog_schema(text_identifiers: bool) -> StructType:
 class Commands:
     """Each public method is a command, and its parameters are the command's arguments."""
 
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
+    @cached_property
+    def _spark(self) -> SparkSession:
+        return get_session()
 
     def _table(self, source: str) -> DataFrame:
         output, marker, name = source.rpartition("#")
@@ -181,11 +183,16 @@ class Commands:
         others = read_tables(self._spark, data_dir, *static)
         start(arriving, *others, output, interval or None).awaitTermination()
 
+    def queries(self) -> None:
+        """List the named queries and what each of them answers."""
+        for name, query in all_queries().items():
+            print(f"{name:32}{query.__doc__}")
+
     def query(self, name: str, data_dir: str, output: str = "") -> Release | None:
         """Run a named query on a data folder, and show its first rows or store all of them."""
         queries = all_queries()
         if name not in queries:
-            raise ValueError(f"No query {name!r}; choose from {', '.join(sorted(queries))}")
+            raise ValueError(f"No query {name!r}; 'starsieve queries' lists them")
         result = queries[name](self._spark, data_dir)
         return self._publish(output, name, result) if output else result.show()
 
@@ -226,7 +233,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     try:
-        release = command(Commands(get_session()), **options)
+        release = command(Commands(), **options)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"starsieve: {problem}\n")
     if release:

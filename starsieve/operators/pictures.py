@@ -1,4 +1,4 @@
-"""Picture tables: decoding, selection, shapes, and the bridge to pixel arithmetic.
+"""Picture tables: decoding, filtering, shapes, and the bridge to pixel arithmetic.
 
 A picture table has ``height``, ``width``, ``channels`` and ``pixels``. Its other columns identify
 the picture and are carried through every operator. Pixel work happens in the stage that scans the
@@ -19,7 +19,6 @@ from starsieve.functions import paths
 from starsieve.functions.arrays import to_lists
 from starsieve.functions.decoding import decode_picture
 from starsieve.functions.pixels import Stack
-from starsieve.functions.sql import quote
 
 SHAPE = ("height", "width", "channels")
 
@@ -138,21 +137,3 @@ def shape_statistics() -> list[Column]:
     extremes = [f"{end}({name}) AS {end}_{name}" for name in SHAPE[:2] for end in ("min", "max")]
     uniform = " AND ".join(f"min({name}) = max({name})" for name in SHAPE)
     return [F.expr(sql) for sql in (*means, *extremes, f"{uniform} AS same_shape")]
-
-
-def fetch_pictures(images: DataFrame, wanted: DataFrame, key: str = "asset_id") -> DataFrame:
-    """Attach pictures to a handful of keys. The scan skips row groups that hold none of them."""
-    rows = wanted.toArrow()
-    handful = F.broadcast(images.sparkSession.createDataFrame(rows, wanted.schema))
-    found = images.where(F.col(quote(key)).isin(rows[key].to_pylist())).join(handful, key)
-    return found.select(*map(quote, dict.fromkeys([*wanted.columns, *images.columns])))
-
-
-def gallery_page(images: DataFrame, offset: int, size: int, key: str = "asset_id") -> DataFrame:
-    """Fetch ``size`` readable pictures from position ``offset`` in key order, with ``ordinal``.
-
-    Only keys are ranked, and each task keeps no more than ``offset + size`` of them.
-    """
-    page = readable(images).select(quote(key)).orderBy(quote(key)).offset(offset).limit(size)
-    ordinal = f"{offset:d}L + row_number() OVER (ORDER BY {quote(key)}) - 1 AS ordinal"
-    return fetch_pictures(images, page.selectExpr(ordinal, quote(key)), key)

@@ -103,15 +103,13 @@ def _value_at(position: str) -> str:
     return f"max(if({position} >= below AND {position} < below + size, value, NULL))"
 
 
-def quantiles(series: DataFrame, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:
-    """Give each series' size ``n`` and one column per named probability.
+def order_statistics(series: DataFrame, positions: Mapping[str, str]) -> DataFrame:
+    """Give each series' size ``n`` and its value at each named, zero-based sorted position.
 
-    A quantile is interpolated linearly at the zero-based sorted position ``p * (n - 1)``.
+    A position is a SQL expression of ``n``. A fractional one is interpolated linearly.
     """
-    if not all(0 <= p <= 1 for p in probabilities.values()):
-        raise ValueError(f"Probabilities must lie between 0 and 1: {dict(probabilities)}")
     keys = [*map(quote, series_keys(series))]
-    positions = {name: f"{number(p)} * (n - 1)" for name, p in probabilities.items()}
+    positions = {name: f"({position})" for name, position in positions.items()}
     brackets, candidates = _brackets(series, positions.values())
 
     mixed = _members(candidates, brackets.where("low < high"))
@@ -130,3 +128,11 @@ def quantiles(series: DataFrame, probabilities: Mapping[str, float] = QUARTILES)
         return F.expr(f"{lower} + ({upper} - {lower}) * ({fraction}) AS {quote(name)}")
 
     return placed.groupBy(*keys, "n").agg(*(interpolated(*item) for item in positions.items()))
+
+
+def quantiles(series: DataFrame, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:
+    """Give each series' size ``n`` and, per named probability, its value at ``p * (n - 1)``."""
+    if not all(0 <= p <= 1 for p in probabilities.values()):
+        raise ValueError(f"Probabilities must lie between 0 and 1: {dict(probabilities)}")
+    positions = {name: f"{number(p)} * (n - 1)" for name, p in probabilities.items()}
+    return order_statistics(series, positions)

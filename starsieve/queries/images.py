@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.domain import PICTURE_SCHEMA
-from starsieve.operators import intensity, pictures, segmentation
+from starsieve.operators import gallery, intensity, pictures, segmentation
 from starsieve.plans import images as jobs
 from starsieve.session import scratch_path
 from starsieve.sources.quarantine import QUARANTINE
@@ -46,7 +46,7 @@ def image_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_gallery_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch eight pictures to look at, starting with the fifteenth."""
-    return pictures.gallery_page(read_table(spark, data_dir, "galaxy_images"), offset=14, size=8)
+    return gallery.gallery_page(read_table(spark, data_dir, "galaxy_images"), offset=14, size=8)
 
 
 def image_intensity_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def mask_then_crop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_gallery_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show four pictures from the twelfth on beside their masked and cropped versions."""
-    page = pictures.gallery_page(read_table(spark, data_dir, "galaxy_images"), offset=11, size=4)
+    page = gallery.gallery_page(read_table(spark, data_dir, "galaxy_images"), offset=11, size=4)
     return segmentation.clean_images(page)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsieve.operators import labels
+from starsieve.operators import gallery, labels
 from starsieve.operators.profile import schema_info
 from starsieve.plans import labels as jobs
 from starsieve.plans.images import publish_labelled_crops
@@ -59,7 +59,7 @@ def unmatched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw eight pictures per class, so that a person can check the mapping by eye."""
     images, *links = read_tables(spark, data_dir, "galaxy_images", "asset_map", "morphology")
-    return labels.spot_check(images, labels.asset_classes(*links))
+    return gallery.spot_check(images, labels.asset_classes(*links))
 
 
 def object_size_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

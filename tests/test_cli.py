@@ -99,13 +99,15 @@ def test_exports_with_rounded_identifiers_or_hundreds_of_columns(spark, run, tmp
 def test_stream_and_query_commands(spark, run, source, tmp_path, capsys):
     run("stream", "crops", source, tmp_path / "crops")
     assert read_appended(spark, f"{tmp_path}/crops", "crops").count() > 10
+    run("queries")
+    assert "class_balance" in capsys.readouterr().out
     run("query", "class_balance", source)
     assert "features_or_disk" in capsys.readouterr().out
 
 
 def test_mistakes_end_with_a_message_instead_of_a_traceback(run, source, tmp_path, capsys):
     for arguments, message in [
-        (("query", "no_such_query", source), "choose from"),
+        (("query", "no_such_query", source), "No query"),
         (("show", f"{tmp_path}#clean"), "No finished release"),
     ]:
         with pytest.raises(SystemExit, match="1"):

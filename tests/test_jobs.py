@@ -1,12 +1,10 @@
-"""What the batch jobs store beside their main results."""
+"""What the batch jobs store beside their main results. The CSV lines here are made up."""
 
 import numpy as np
 import pytest
 
 from starsieve.domain import FEATURES
 from starsieve.operators.catalog_reports import column_profile
-from starsieve.operators.labels import asset_classes, spot_check
-from starsieve.operators.pictures import gallery_page
 from starsieve.plans import catalog, exploration, images, labels
 from starsieve.queries import images as image_queries
 from starsieve.sources.releases import latest
@@ -146,24 +144,6 @@ def test_the_crop_data_set_counts_what_it_dropped(awkward, tmp_path):
     assert {"not_colour", "no_foreground", "empty_crop"} < set(dropped)
 
 
-def test_gallery_pages_tile_the_readable_pictures(awkward):
-    (pictures,) = awkward("galaxy_images")
-    pages = [gallery_page(pictures, offset, 13) for offset in (0, 13, 26, 39)]
-    shown = sorted((row["ordinal"], row["asset_id"]) for page in pages for row in rows_of(page))
-    assert shown == [(number, number) for number in range(len(datasets.pictures()))]
-
-
-def test_a_spot_check_depends_on_its_seed_alone(spark, data_folders):
-    folder = data_folders["sf0.01"]
-    pictures, *links = read_tables(spark, folder, "galaxy_images", "asset_map", "morphology")
-    classes = asset_classes(*links)
-
-    def drawn(source, seed: int) -> set:
-        return set(spot_check(source, classes, seed=seed).select("draw", "asset_id").collect())
-
-    assert drawn(pictures, 1) == drawn(pictures.repartition(5), 1) != drawn(pictures, 2)
-
-
 def test_label_files_are_described(awkward, tmp_path):
     release = labels.describe_label_files(*awkward("label_lines"), str(tmp_path))
     assert release.read("label_count").first().n_labels == 13

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from starsieve.domain import CATALOG_SCHEMA
+from starsieve.operators import gallery
 from starsieve.operators.cleaning import clean_catalog
+from starsieve.operators.labels import asset_classes
 from starsieve.operators.pictures import decode_files, in_colour
 from starsieve.queries import all_queries
 from starsieve.session import overridden
@@ -62,6 +64,12 @@ def test_joining_files_to_labels_reads_no_content(plan):
     assert "content" not in plan("image_label_join")
 
 
+def test_a_spot_check_thins_each_class_before_the_shuffle(plan, table, monkeypatch):
+    monkeypatch.setattr(gallery, "_with_pictures", lambda chosen, _images: chosen)
+    classes = asset_classes(table("asset_map"), table("morphology"))
+    assert "row_number(), 8, Partial" in plan(gallery.spot_check(table("galaxy_images"), classes))
+
+
 def test_group_results_are_probed_by_a_single_long(plan):
     assert re.search(r"Left keys \[1\]: \[xxhash64\(run_id", plan("run_band_box_stats"))
 

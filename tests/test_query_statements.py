@@ -1,14 +1,19 @@
 """Every query that SQL can state returns what DuckDB computes from that statement."""
 
+import pyarrow as pa
 import pytest
 
 from starsieve.queries import sql
 from tests.support.compare import assert_rows, duck
 
 
+def layout(table: pa.Table) -> list[tuple[str, int]]:
+    return [(field.name, field.type.id) for field in table.schema]
+
+
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_its_statement(answer, data_dir, name):
     expected = duck(data_dir).sql(sql.statement(name)).to_arrow_table()
     result = answer(name, data_dir)
-    assert result.column_names == expected.column_names
+    assert layout(result) == layout(expected)
     assert_rows(result, expected.to_pylist())
