@@ -14,6 +14,7 @@ CONCURRENT_JOBS = 8
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -9,8 +9,9 @@ from starsieve.operators.intensity import corpus_intensity
 from starsieve.operators.labels import asset_classes, picture_files
 from starsieve.operators.pictures import colour_defect
 from starsieve.operators.segmentation import CROP_COLUMNS, crop_to_object
-from starsieve.session import overridden, stage
+from starsieve.session import overridden
 from starsieve.sources.quarantine import Screened
+from starsieve.sources.releases import publish
 from starsieve.streaming.sinks import start_appending, start_snapshots, start_upserts
 from starsieve.streaming.state import FEW_GROUPS, MANY_GROUPS
 
@@ -43,9 +44,10 @@ def start_file_index(
     """Upsert each asset's newest picture file and its class by ``asset_id``.
 
     The newest file is a running maximum, so an older file that arrives late never replaces it.
-    Classes are resolved once per start instead of in every batch.
+    Classes are resolved once per start, and kept beside the table for as long as the stream runs.
     """
-    classes = stage(asset_classes(asset_map, morphology), "asset-classes")
+    with publish(files.sparkSession, f"{output}/classes") as release:
+        classes = release.write("classes", asset_classes(asset_map, morphology))
     newest = (
         picture_files(files)
         .groupBy("asset_id")
