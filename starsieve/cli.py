@@ -6,6 +6,7 @@ in another job's output folder.
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 from functools import cached_property
 from typing import Literal, get_args
@@ -18,6 +19,7 @@ from starsieve.domain import CROP_FACTOR, SEED, TEST_SIZE
 from starsieve.models.convnet import ShapeConvnet
 from starsieve.models.svm import ShapeSvm
 from starsieve.operators.cleaning import CleaningRules
+from starsieve.operators.profile import value_counts
 from starsieve.plans import catalog as catalog_jobs
 from starsieve.plans import exploration, morphology, redshift
 from starsieve.plans import images as image_jobs
@@ -25,6 +27,7 @@ from starsieve.plans import labels as label_jobs
 from starsieve.queries import all_queries
 from starsieve.session import get_session
 from starsieve.sources.csv_lines import read_csv, read_lines, schema_from_header
+from starsieve.sources.quarantine import QUARANTINE
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import read_tables, stream_table
 from starsieve.streaming import catalog as catalog_streams
@@ -227,6 +230,14 @@ def _build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _describe(release: Release) -> None:
+    for name in sorted(release.schemas):
+        print(f"{name}\t{release.table_path(name)}")
+    if QUARANTINE in release.schemas:
+        for reason, n in sorted(value_counts(release.read(QUARANTINE), "reason").collect()):
+            print(f"{n} quarantined as {reason}", file=sys.stderr)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and list the tables that it published."""
     parser = _build_parser()
@@ -237,5 +248,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"starsieve: {problem}\n")
     if release:
-        for name in sorted(release.schemas):
-            print(f"{name}\t{release.table_path(name)}")
+        _describe(release)

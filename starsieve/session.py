@@ -12,25 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
-DEFAULT_SETTINGS = {
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+TUNING = {
     # A full-size picture takes half a megabyte, so the default batches of 4,096 Parquet rows would
     # need gigabytes in every task. Scans of numbers are no slower with small batches.
     "spark.sql.parquet.columnarReaderBatchSize": "128",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Gives a task some hundred loose picture files instead of thirty.
+    "spark.sql.files.openCostInBytes": "512k",
     # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
 }
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The master and resources come from ``spark-submit``."""
+    """Start a session or take the running one, and apply the `TUNING` that it leaves unset."""
     builder = SparkSession.builder.appName("starsieve")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

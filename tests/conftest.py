@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
 
 from starsieve.queries import all_queries
-from starsieve.session import DEFAULT_SETTINGS, concurrently
+from starsieve.session import concurrently, get_session
 from tests.support import datasets
 
 CHECKED_FOLDERS = ("sf0.01", "awkward", "single", "empty")
@@ -17,7 +16,7 @@ CHECKED_FOLDERS = ("sf0.01", "awkward", "single", "empty")
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        **DEFAULT_SETTINGS,
+        "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         # Thousands of tiny jobs gain more from a quick start than from optimised machine code.
@@ -26,7 +25,7 @@ def spark():
         "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = get_session(settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -35,7 +35,8 @@ def write_csv_files(source: str, table: str, folder: Path) -> Path:
 def test_catalogue_commands(spark, run, source, tmp_path, capsys):
     files = write_csv_files(source, "catalog_lines", tmp_path / "csv")
     run("prepare", files, tmp_path / "prepared", "--test-size", 0.2, "--seed", 42)
-    assert "scaler\t" in capsys.readouterr().out
+    printed = capsys.readouterr()
+    assert "scaler\t" in printed.out and "quarantined as bad_shape" in printed.err
     prepared = latest(spark, f"{tmp_path}/prepared").read("prepared")
     assert_rows(prepared, rows_of(preparation.redshift_prepare(spark, source)))
 
