@@ -48,6 +48,8 @@ class Projection:
     def scores(self, vectors: Column | str) -> Column:
         """Give the coordinates of an array column along the components."""
         mean, loadings = self.mean, self.loadings
+        if not len(loadings):
+            return F.array().cast("array<double>")
 
         def project(batch: pa.Array) -> pa.Array:
             centred = batch.flatten().to_numpy().reshape(-1, len(mean)) - mean

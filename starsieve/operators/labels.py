@@ -20,7 +20,7 @@ from starsieve.functions.sql import quote, text
 from starsieve.operators.joins import skew_join
 from starsieve.operators.quantiles import MEDIAN, quantiles
 from starsieve.operators.segmentation import object_sizes
-from starsieve.operators.series import to_series
+from starsieve.operators.series import require_columns, to_series
 from starsieve.session import stage
 
 CLASS_NUMBERS = {name: number for number, name in enumerate(COARSE_CLASSES.values())}
@@ -169,6 +169,7 @@ def upsert(table: DataFrame, updates: DataFrame, key: str, sequence: str) -> Dat
 
     Adds ``outcome``: ``updated``, ``inserted`` or ``kept``. Updates without a key are ignored.
     """
+    require_columns(updates, [*table.columns, sequence])
     columns = [*map(quote, table.columns)]
     winners = (
         updates.dropna(subset=[quote(key)])

@@ -11,7 +11,7 @@ from starsieve.functions.numeric import round_half_even
 from starsieve.functions.sql import number, quote, text
 from starsieve.operators.distributions import column_box_stats
 from starsieve.operators.profile import SAMPLE_STD
-from starsieve.operators.series import as_doubles, join_by_column, per_column
+from starsieve.operators.series import as_doubles, join_by_column, per_column, require_columns
 from starsieve.sources.tables import small_table
 
 
@@ -67,6 +67,7 @@ class Scaler:
 
     def transform(self, frame: DataFrame) -> DataFrame:
         """Add ``<feature>_scaled`` for each feature. Missing values stay missing."""
+        require_columns(frame, self.features)
         scaled = (
             f"(nanvl(double({quote(feature)}), NULL) - {number(mean)}) / {number(scale)}"
             f" AS {quote(_scaled_name(feature))}"

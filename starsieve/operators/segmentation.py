@@ -1,6 +1,6 @@
 """Separating objects from the sky: thresholds, masks, regions and crops.
 
-Every picture is judged on its own, so a blank one never affects another.
+Every picture is treated on its own, so a blank one never affects another.
 """
 
 from collections.abc import Mapping

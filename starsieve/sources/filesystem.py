@@ -1,5 +1,7 @@
 """Small files and folder listings on whatever file system the cluster is configured for."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,7 +37,7 @@ class Location:
 
     def create(self, content: bytes) -> None:
         """Write a new file that appears whole or not at all."""
-        partial = self._path.suffix(".partial")
+        partial = self._path.suffix(f".partial-{uuid.uuid4().hex}")
         stream = self._system.create(partial, False)
         try:
             stream.write(content)

@@ -8,7 +8,8 @@ Every run of a job writes plain Parquet tables into a new numbered folder and ad
 
 Readers take the newest folder that has a manifest. A stopped run is therefore invisible, a rerun
 never doubles rows, and tables that belong together always come from the same run. Nothing is
-overwritten or removed; expiring old releases is left to the owner of the folder.
+overwritten or removed; expiring old releases is left to the owner of the folder. Runs that build
+on the previous release, such as merges, must not overlap.
 """
 
 import json

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from starsieve.domain import FEATURES
+from starsieve.domain import CATALOG_SCHEMA, FEATURES
 from starsieve.operators.catalog_reports import column_profile
 from starsieve.plans import catalog, exploration, images, labels
 from starsieve.queries import images as image_queries
+from starsieve.sources.csv_lines import schema_from_header
 from starsieve.sources.releases import latest
 from starsieve.sources.tables import read_tables
 from tests.support import datasets
@@ -68,6 +69,13 @@ def test_a_delivery_is_scaled_exactly_like_the_prepared_rows(awkward, tmp_path):
     assert_rows(catalog.scale_delivery(lines, str(tmp_path)), rows_of(expected))
 
 
+def test_a_delivery_that_lacks_a_scaled_feature_is_refused(spark, awkward, tmp_path):
+    catalog.publish_scaler(*awkward("photometry"), str(tmp_path))
+    lines = spark.createDataFrame(datasets.lines_table(late=["u,class", "20,STAR"]))
+    with pytest.raises(ValueError, match="alpha"):
+        catalog.scale_delivery(lines, str(tmp_path), schema_from_header(lines, CATALOG_SCHEMA))
+
+
 def test_the_clean_catalogue_comes_with_its_codes_and_report(awkward, tmp_path):
     release = catalog.publish_clean_catalog(*awkward("photometry"), str(tmp_path))
     assert dict(release.read("class_mapping").collect()) == {"GALAXY": 0, "STAR": 1, "QSO": 2}

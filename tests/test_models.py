@@ -1,4 +1,4 @@
-"""The models are judged on rows that they have not seen, and cope with having nothing to learn."""
+"""The models are scored on rows that they have not seen, and cope with having nothing to learn."""
 
 import hashlib
 import math

@@ -69,10 +69,10 @@ def test_windows_of_known_scenes(boxes, areas, window):
 
 
 def test_a_tie_goes_to_the_darkest_cut_and_a_near_tie_to_the_best():
-    counts = np.zeros((2, 256), np.int64)
-    counts[:, [0, 100, 200]] = [[10**9, 7, 10**9], [10**9 - 1, 7, 10**9]]
-    assert best_cuts(counts)[0] == 0
-    assert best_cuts(counts)[1] != best_cuts(counts[:, np.r_[200:-1:-1, 201:256]])[1]
+    counts = np.zeros((3, 256), np.int64)
+    many = 10**9
+    counts[:, [0, 100, 200]] = [[many, 7, many], [many - 1, 7, many], [many, 7, many - 1]]
+    assert best_cuts(counts).tolist() == [0, 100, 0]
 
 
 def test_grey_weights():
