@@ -68,6 +68,7 @@ class Projection:
 
     @classmethod
     def load(cls, release: Release) -> "Projection":
+        """Restore a projection from a release that holds its `tables`."""
         mean = np.array(release.read("mean_vector").first().mean)
         table = release.read("components").toArrow().sort_by("component")
         loadings = np.array(table["loadings"].to_pylist()).reshape(table.num_rows, len(mean))

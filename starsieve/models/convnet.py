@@ -188,9 +188,11 @@ class ShapeConvnet:
         )
 
     def save(self, release: Release) -> None:
+        """Store the weights as the table ``network``."""
         rows = enumerate(self.weights.tolist())
         release.write("network", small_table(release.spark, rows, "position bigint, weight float"))
 
     @classmethod
     def load(cls, release: Release) -> "ShapeConvnet":
+        """Restore what `save` stored."""
         return cls(_gathered(release.read("network")))

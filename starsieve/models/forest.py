@@ -23,6 +23,8 @@ MOST_ROWS_PER_TASK = 1_000_000
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """The size of a forest. Larger ones gain little on the catalogue and cost in proportion."""
+
     trees: int = 12
     depth: int = 9
     bins: int = 32
@@ -119,6 +121,7 @@ class Forest:
 
     @classmethod
     def load(cls, release: Release) -> "Forest":
+        """Restore what `save` stored."""
         description = release.read("forest").first()
         path = release.model_path("forest")
         model = RandomForestRegressionModel.load(path) if description.n_train else None

@@ -102,6 +102,7 @@ class ShapeSvm:
         return scored.drop("thumbnail", "_features")
 
     def save(self, release: Release) -> None:
+        """Store the ``boundaries`` and the tables of the projection."""
         schema = "coarse_class string, intercept double, weights array<double>"
         release.write_all(
             boundaries=small_table(release.spark, self.boundaries, schema),
@@ -110,5 +111,6 @@ class ShapeSvm:
 
     @classmethod
     def load(cls, release: Release) -> "ShapeSvm":
+        """Restore what `save` stored."""
         boundaries = [Boundary(*row) for row in release.read("boundaries").collect()]
         return cls(Projection.load(release), boundaries)

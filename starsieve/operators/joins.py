@@ -131,15 +131,18 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
+        """Compute a frame now, and keep it locally or staged according to its size."""
         head = frame.limit(BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
             return cls(frame.sparkSession.createDataFrame(head, frame.schema), is_small=True)
         return cls(stage(frame, "lookup"), is_small=False)
 
     def where(self, condition: str) -> "Lookup":
+        """Keep the results that meet a SQL condition."""
         return replace(self, frame=self.frame.where(condition))
 
     def any(self, condition: str) -> bool:
+        """Tell whether any result meets a SQL condition."""
         return not self.frame.where(condition).isEmpty()
 
     def attach_to(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

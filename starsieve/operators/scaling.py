@@ -39,6 +39,7 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str]) -> "Scaler":
+        """Measure all features in one scan of the training rows."""
         statistics = per_column(
             as_doubles(train, features),
             features,
@@ -54,15 +55,18 @@ class Scaler:
         return cls(tuple(FeatureScale(**row.asDict()) for row in table.collect()))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
+        """Give the parameters as a table that can be stored."""
         schema = "feature string, n bigint, mean double, scale double"
         return small_table(spark, self.parameters, schema)
 
     @property
     def features(self) -> list[str]:
+        """The columns that `transform` reads."""
         return [parameter.feature for parameter in self.parameters]
 
     @property
     def scaled_features(self) -> list[str]:
+        """The columns that `transform` adds."""
         return [_scaled_name(feature) for feature in self.features]
 
     def transform(self, frame: DataFrame) -> DataFrame:

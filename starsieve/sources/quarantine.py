@@ -32,6 +32,7 @@ class Screened:
         return replace(self, rows=self.rows.withColumn("reason", combined))
 
     def accepted_rows(self) -> DataFrame:
+        """Give the usable rows as they would be stored."""
         return self.rows.where("reason IS NULL").select(*map(quote, self.accepted))
 
     def schemas(self, name: str) -> dict[str, StructType]:

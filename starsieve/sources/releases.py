@@ -38,6 +38,7 @@ class Release:
     schemas: dict[str, StructType] = field(default_factory=dict)
 
     def table_path(self, name: str) -> str:
+        """Return the folder of a table, which any Parquet reader can open."""
         return f"{self.path}/{TABLE}={name}"
 
     def model_path(self, name: str) -> str:
@@ -45,6 +46,7 @@ class Release:
         return f"{self.path}/model={name}"
 
     def read(self, name: str) -> DataFrame:
+        """Read a table with the schema that it was stored with."""
         if name not in self.schemas:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.schemas)}")
         return self.spark.read.schema(self.schemas[name]).parquet(self.table_path(name))
