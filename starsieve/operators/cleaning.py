@@ -32,7 +32,9 @@ DEFAULT_RULES = CleaningRules()
 def has_sentinel(frame: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Column:
     """Tell whether any checked band holds the sentinel. A missing value is not a failure."""
     bands = present_columns(frame, rules.bands)
-    failures = [f"{quote(band)} <=> {number(rules.sentinel)}" for band in bands]
+    # Parquet statistics may leave NaN out. A bare comparison would be pushed down to them, and
+    # would then discard a row group of sentinels together with its NaN rows.
+    failures = [f"nanvl({quote(band)}, NULL) <=> {number(rules.sentinel)}" for band in bands]
     return F.expr(" OR ".join(failures) or "false")
 
 

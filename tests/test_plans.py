@@ -54,10 +54,15 @@ def test_row_by_row_results_are_never_shuffled(plan, name):
     assert "Exchange" not in plan(name)
 
 
-def test_cleaning_reaches_the_scan(plan, table):
-    explained = plan(clean_catalog(table("photometry")))
-    assert "Not(EqualNullSafe(u,-9999.0))" in explained
-    assert "obj_id" not in explained
+def test_cleaning_is_one_stage_that_reads_no_identifiers(plan, table):
+    clean = clean_catalog(table("photometry"))
+    assert "Found 1 WholeStageCodegen" in plan(clean, "codegen")
+    assert "obj_id" not in plan(clean)
+
+
+def test_selective_filters_reach_the_scan(plan):
+    explained = plan("receding_stars")
+    assert "EqualTo(class,STAR)" in explained and "GreaterThan(redshift,0.0)" in explained
 
 
 def test_joining_files_to_labels_reads_no_content(plan):

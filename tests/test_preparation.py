@@ -11,8 +11,9 @@ from starsieve.operators import cleaning
 from starsieve.operators.cleaning import CleaningRules
 from starsieve.operators.scaling import Scaler
 from starsieve.operators.splitting import assign_split, held_out_side, train_side, train_test_split
+from starsieve.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of
-from tests.support.datasets import NAN
+from tests.support.datasets import NAN, write_tables
 
 
 @pytest.fixture
@@ -40,6 +41,11 @@ def test_cleaning_skips_absent_columns_and_keeps_missing_values(partial_catalog)
     assert (report["rows_removed"], report["dropped_columns"]) == (1, ["obj_ID", "MJD"])
 
 
+def test_nan_survives_in_a_file_whose_only_other_value_is_the_sentinel(spark, tmp_path):
+    folder = write_tables(tmp_path, bands=pa.table({"u": [-9999.0, NAN, -9999.0]}))
+    assert cleaning.drop_sentinel_rows(read_table(spark, folder, "bands")).count() == 1
+
+
 def test_cleaning_rules_can_be_replaced(partial_catalog):
     rules = CleaningRules(["r"], -1, identifiers=["u", "r", "mjd"], class_codes={"star": 9})
     expected = [{"obj_ID": n, "class_code": code} for n, code in ((1, None), (3, None), (4, 9))]
