@@ -31,9 +31,13 @@ TUNING = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session or take the running one, and apply the `TUNING` that it leaves unset."""
+    """Start a session or take the running one, and tune it."""
     builder = SparkSession.builder.appName("starsieve")
-    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply the `TUNING` that a session leaves unset. Every reader of the library does this."""
     for name, value in TUNING.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -63,7 +67,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 def stage(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into the shared folder, so that it outlives any executor."""
-    spark = frame.sparkSession
+    spark = tuned(frame.sparkSession)
     path = scratch_path(spark, label)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

@@ -22,7 +22,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsieve.session import concurrently
+from starsieve.session import concurrently, tuned
 from starsieve.sources.filesystem import Location
 from starsieve.sources.quarantine import TABLE, Screened
 
@@ -49,7 +49,7 @@ class Release:
         """Read a table with the schema that it was stored with."""
         if name not in self.schemas:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.schemas)}")
-        return self.spark.read.schema(self.schemas[name]).parquet(self.table_path(name))
+        return tuned(self.spark).read.schema(self.schemas[name]).parquet(self.table_path(name))
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Store a table and return the stored copy."""

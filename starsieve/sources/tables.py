@@ -7,12 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starsieve.session import tuned
+from starsieve.sources.filesystem import Location
+
 FILES_PER_BATCH = 10_000
 
+# A table of up to this size is often a single row group, which only one task can read.
+ONE_TASK_BYTES = 64 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return tuned(spark).read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Read a Parquet table for costly work per row, dealing a small one out over all cores."""
+    table = tuned(spark).read.parquet(path)
+    if Location(spark, path).size() > ONE_TASK_BYTES:
+        return table
+    return table.repartition(spark.sparkContext.defaultParallelism, key)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -28,7 +42,7 @@ def stream_table(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Follow ``<data_dir>/<name>.parquet`` as files arrive, working off a backlog in portions."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = tuned(spark).readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A stream rejects the plain path of a single file but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

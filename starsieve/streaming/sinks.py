@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsieve.functions.sql import quote
+from starsieve.session import tuned
 from starsieve.sources.quarantine import TABLE, Screened
 from starsieve.sources.releases import history, latest, publish, read_manifest, write_manifest
 
@@ -51,7 +52,7 @@ def read_appended(spark: SparkSession, output: str, name: str) -> DataFrame:
     if schemas is None:
         raise FileNotFoundError(f"No stream has written to {output}")
     columns = [*map(quote, schemas[name].names)]
-    stored = spark.read.schema(schemas[name].add(TABLE, "string")).parquet(_tables(output))
+    stored = tuned(spark).read.schema(schemas[name].add(TABLE, "string")).parquet(_tables(output))
     return stored.where(F.col(TABLE) == name).select(*columns)
 
 
