@@ -5,36 +5,14 @@ truncated JPEG for a picture. ``ImageDecoder.java`` calls the same decoders as a
 files are decoded in the stage that scans them, whether they are loose or packed into a table.
 """
 
-import io
-import zipfile
-from importlib import resources
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain import PICTURE_SCHEMA
-from starsieve.session import scratch_path
-from starsieve.sources.filesystem import Location
+from starsieve.functions.java import java_instance
+from starsieve.session import tuned
 
 FUNCTION = "starsieve_decode_picture"
-JAVA_CLASS = "starsieve.ImageDecoder"
-
-
-def _register(spark: SparkSession) -> None:
-    """Ship the decoder to the executors. Spark bundles Janino, so no build step is needed."""
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(resources.files(__package__).joinpath("ImageDecoder.java").read_text())
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as jar:
-        for name, bytecode in compiler.getBytecodes().items():
-            jar.writestr(name.replace(".", "/") + ".class", bytes(bytecode))
-    jar_file = Location(spark, scratch_path(spark, "decoder") + ".jar")
-    jar_file.create(archive.getvalue())
-    spark.sql(f'ADD JAR "{jar_file.uri()}"')
-
-    session = spark._jsparkSession
-    decoder = compiler.getClassLoader().loadClass(JAVA_CLASS).newInstance()
-    session.udf().register(FUNCTION, decoder, session.parseDataType(PICTURE_SCHEMA.json()))
 
 
 def decode_picture(spark: SparkSession, content: Column | str) -> Column:
@@ -42,6 +20,7 @@ def decode_picture(spark: SparkSession, content: Column | str) -> Column:
 
     The content decides the format, not the file name. Transparency is dropped.
     """
-    if not spark.catalog.functionExists(FUNCTION):
-        _register(spark)
+    if not tuned(spark).catalog.functionExists(FUNCTION):
+        session, decoder = spark._jsparkSession, java_instance(spark, "ImageDecoder")
+        session.udf().register(FUNCTION, decoder, session.parseDataType(PICTURE_SCHEMA.json()))
     return F.call_function(FUNCTION, content)

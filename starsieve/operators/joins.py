@@ -1,7 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -9,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.sql import quote
-from starsieve.operators.sketches import approx_frequent_values
-from starsieve.session import stage
+from starsieve.session import cached, stage
 from starsieve.sources.tables import small_table
 
 BROADCAST_ROWS = 100_000
@@ -19,9 +17,9 @@ BROADCAST_BYTES = 32 * 2**20
 # A key that would give one task more rows than this is cut into slices.
 ROWS_PER_SLICE = 2_000_000
 
-# Only keys with at least this share of a side's rows are looked at, so that there are at most
-# 2,000 of them per side. All other keys are joined whole.
-HOT_SHARE = 0.001
+# The heaviest keys are sliced, up to this many. Any other key is light, or else makes less than a
+# 100,000th of the join's work, which no cluster could spread further.
+MOST_HOT_KEYS = 100_000
 
 
 def _aliases(keys: Sequence[str]) -> dict[str, str]:
@@ -49,6 +47,14 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def join_spreading_nulls(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
+    """Left or anti join on an integer key, spreading the left rows that lack it over all tasks."""
+    stand_in = f"xxhash64({', '.join(map(quote, left.columns))})"
+    condition = f"coalesce({quote(key)}, {stand_in}) = _right_key AND {quote(key)} IS NOT NULL"
+    partners = right.withColumnRenamed(key, "_right_key")
+    return left.join(partners, F.expr(condition), how).drop("_right_key")
+
+
 def skew_join(
     left: DataFrame,
     right: DataFrame,
@@ -59,8 +65,9 @@ def skew_join(
     """Inner or left join of two large tables that spreads each hot key over many tasks.
 
     Adaptive execution cannot split a skewed partition when a side comes straight from an
-    aggregation, so a sketch looks for hot keys first. Their rows are dealt into slices and their
-    partners are repeated once per slice. Without hot keys this is a plain join.
+    aggregation, so the keys are counted first. The rows of hot ones are dealt into slices and their
+    partners are repeated once per slice. Without hot keys this is a plain join. Both sides are read
+    twice, so `stage` one that is costly to compute.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -69,7 +76,7 @@ def skew_join(
     slices = _slices(left, right if how == "inner" else right.limit(0), keys)
     if not slices:
         return join(left, right, keys, how)
-    hot = small_table(left.sparkSession, slices, "_key int, _left_slices long, _right_slices long")
+    hot = small_table(left.sparkSession, slices, "_key long, _left_slices long, _right_slices long")
     left = _salted(left, hot, keys, own="_left", other="_right")
     right = _salted(right, hot, keys, own="_right", other="_left")
     return join(left, right, [*keys, "_left", "_right"], how).drop("_left", "_right")
@@ -81,24 +88,26 @@ def _join_plainly(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 def _key_hash(keys: Sequence[str]) -> str:
     """SQL that stands for a key. A key that shares a hot key's hash is sliced too, harmlessly."""
-    return f"hash({', '.join(map(quote, keys))})"
+    return f"xxhash64({', '.join(map(quote, keys))})"
 
 
 def _slices(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[tuple[int, int, int]]:
     """List the key hashes that would overload a task, with the number of slices for each side."""
-    hashes = left.selectExpr(f"{_key_hash(keys)} AS left", "NULL AS right").union(
-        right.selectExpr("NULL", _key_hash(keys))
+    hashes = left.selectExpr(f"{_key_hash(keys)} AS key", "true AS is_left").union(
+        right.selectExpr(_key_hash(keys), "false")
+    )
+    sizes = hashes.groupBy("key").agg(
+        F.expr("greatest(count_if(is_left), 1) AS n_left"),
+        F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
     )
-    sizes = defaultdict(lambda: {"left": 1, "right": 1})
-    for side, key, _, size in approx_frequent_values(hashes, hashes.columns, HOT_SHARE).collect():
-        sizes[int(key)][side] = size
+    work = F.expr("double(n_left) * n_right")
+    hot = sizes.where(work > ROWS_PER_SLICE).orderBy(work.desc(), "key").limit(MOST_HOT_KEYS)
 
     slices = []
-    for key, size in sizes.items():
-        tasks = size["left"] * size["right"] / ROWS_PER_SLICE
-        right_slices = math.ceil(size["right"] / ROWS_PER_SLICE)
-        if tasks > 1:
-            slices.append((key, math.ceil(tasks / right_slices), right_slices))
+    for key, n_left, n_right in hot.collect():
+        right_slices = math.ceil(n_right / ROWS_PER_SLICE)
+        tasks = n_left * n_right / ROWS_PER_SLICE
+        slices.append((key, math.ceil(tasks / right_slices), right_slices))
     return slices
 
 
@@ -131,11 +140,12 @@ class Lookup:
 
     @classmethod
     def of(cls, frame: DataFrame) -> "Lookup":
-        """Compute a frame now, and keep it locally or staged according to its size."""
-        head = frame.limit(BROADCAST_ROWS + 1).toArrow()
-        if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-            return cls(frame.sparkSession.createDataFrame(head, frame.schema), is_small=True)
-        return cls(stage(frame, "lookup"), is_small=False)
+        """Compute a frame now and once, and keep it locally or staged according to its size."""
+        with cached(frame):
+            head = frame.limit(BROADCAST_ROWS + 1).toArrow()
+            if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+                return cls(stage(frame, "lookup"), is_small=False)
+        return cls(frame.sparkSession.createDataFrame(head, frame.schema), is_small=True)
 
     def where(self, condition: str) -> "Lookup":
         """Keep the results that meet a SQL condition."""

@@ -4,7 +4,8 @@ Whatever survives a removal is a contiguous stretch of the sorted series, so the
 be played on a table of counted cells. Where a quartile or a fence falls into a cell of several
 values, the play goes on with an estimate and notes the cell. One scan then splits all noted cells,
 and the play is repeated until it needed no estimate. The result is exact, and takes a handful of
-scans where recomputing the quartiles would take three for every removal.
+scans where recomputing the quartiles would take three for every removal. After each play the cells
+far from any quartile or fence are merged again, so that they do not pile up from scan to scan.
 """
 
 import numpy as np
@@ -23,6 +24,9 @@ from starsieve.session import stage
 # Estimates drift, so a play pauses for a scan once it has noted this many cells.
 CELLS_PER_SCAN = 64
 
+# So many cells on either side of one that a play looked at stay apart, for the next play's drift.
+SPARED_NEIGHBOURS = 256
+
 
 class _SortedSeries:
     """Answers questions about a sorted series from its cells, noting where it had to estimate."""
@@ -32,9 +36,11 @@ class _SortedSeries:
         self.start = np.cumsum(self.size) - self.size
         self.n = int(self.size.sum())
         self.estimated: set[int] = set()
+        self.consulted: set[int] = set()
 
     def value_at(self, rank: int) -> float:
         cell = np.searchsorted(self.start, rank, "right") - 1
+        self.consulted.add(cell)
         if self.low[cell] == self.high[cell]:
             return self.low[cell]
         self.estimated.add(cell)
@@ -50,6 +56,7 @@ class _SortedSeries:
     def rank_of(self, value: float, side: str) -> int:
         """Count the values below ``value``; for side ``right``, equal ones too."""
         cell = np.searchsorted(self.high, value, side)
+        self.consulted.add(cell)
         if cell == len(self.high):
             return self.n
         if cell == np.searchsorted(self.low, value, side):
@@ -59,6 +66,20 @@ class _SortedSeries:
         return int(self.start[cell] + share * self.size[cell])
 
 
+def _merge_settled(cells: pd.DataFrame, consulted: set[int]) -> pd.DataFrame:
+    """Within each zone, merge the runs of sorted cells that lie far from all consulted ones."""
+    zone = cells["zone"].to_numpy()
+    begins_run = np.append(True, zone[1:] != zone[:-1])
+    for cell in consulted:
+        begins_run[max(cell - SPARED_NEIGHBOURS, 0) : cell + SPARED_NEIGHBOURS + 2] = True
+    firsts = np.flatnonzero(begins_run)
+    return cells.iloc[firsts].assign(
+        high=np.maximum.reduceat(cells["high"].to_numpy(), firsts),
+        size=np.add.reduceat(cells["size"].to_numpy(), firsts),
+        total=np.add.reduceat(cells["total"].to_numpy(), firsts),
+    )
+
+
 def _play(cells: pd.DataFrame) -> pd.DataFrame:
     """Trim one series on its cells; mark those that are kept and those that must be split."""
     cells = cells.sort_values("low")
@@ -78,11 +99,12 @@ def _play(cells: pd.DataFrame) -> pd.DataFrame:
 
     # An estimate may be one cell off, so splitting the neighbours too usually saves a scan.
     nearby = [cell + step for cell in series.estimated for step in (-1, 0, 1)]
-    return cells.assign(
+    marked = cells.assign(
         unsure=np.isin(np.arange(len(cells)), nearby) & (series.low < series.high),
         kept=(series.start >= first) & (series.start < end),
         removals=removals,
     )
+    return _merge_settled(marked, series.consulted)
 
 
 def trim_outliers(series: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Lets adaptive execution merge the small partitions of a cached result, as of any other.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

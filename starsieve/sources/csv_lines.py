@@ -5,9 +5,11 @@ takes ``1d`` and ``Inf`` as doubles and cannot say which line was bad. So files
 and checked with SQL expressions. A record may not span lines.
 """
 
-import csv
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -16,62 +18,73 @@ from pyspark.sql.types import (
     FloatType,
     IntegralType,
     NumericType,
-    StringType,
     StructField,
     StructType,
 )
 
-from starsieve.functions.sql import quote, text
+from starsieve.functions.sql import quote
 from starsieve.operators.joins import Lookup
 from starsieve.session import stage
-from starsieve.sources.files import relative_path
+from starsieve.sources.csv_syntax import (
+    ANY_FIELD,
+    INTEGER,
+    MISSING,
+    REAL,
+    matches,
+    split_well_formed,
+    undoubled,
+    unless_missing,
+)
+from starsieve.sources.filesystem import Location
 from starsieve.sources.quarantine import Screened
 
-# Fields that mean "no value", with or without quotes.
-NULL_FIELDS = ("", "NA", "NaN")
 
-# All repetitions are possessive, so a long damaged line costs linear time and no stack.
-_INTEGER = r"[+-]?[0-9]++"
-_REAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_BARE_TEXT = r'[^,"]*+'
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
-_NEXT_FIELD = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+def _relative_path(spark: SparkSession, uri: str, folder: str) -> Column:
+    """Turn a column of file URIs into plain paths below a folder; others stay absolute."""
+    root = unquote(urlsplit(Location(spark, folder).uri()).path).rstrip("/") + "/"
+    # url_decode is meant for web forms and would read a plus sign as a space.
+    local = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
+    path = F.url_decode(F.replace(local, F.lit("+"), F.lit("%2B")))
+    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
+
 
+def _numbered_blocks(lines: DataFrame) -> DataFrame:
+    """Give the position, ``line_no`` and ``line_id`` of the last line of each block of a file.
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read trusted CSV files with a header. Inferring the types takes an extra scan."""
-    table = spark.read.csv(
-        path, schema, header=True, inferSchema=schema is None, nullValue="NA", escape='"'
+    The blocks are sorted into parts, each of which adds up its own. Only the parts' totals, one row
+    per shuffle partition, meet in one place.
+    """
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.expr("count(*) AS n"), F.expr("max(position) AS last_position")
+    )
+    parts = blocks.repartitionByRange("file_name").withColumn("part", F.spark_partition_id())
+    parts = stage(parts, "blocks")
+    earlier = parts.groupBy("part").agg(F.expr("sum(sum(n)) OVER (ORDER BY part) - sum(n) earlier"))
+    return parts.join(F.broadcast(earlier), "part").selectExpr(
+        "file_name",
+        "block",
+        "last_position",
+        "earlier + sum(n) OVER (PARTITION BY part ORDER BY file_name, block) - 1 AS last_line_id",
+        "sum(n) OVER (PARTITION BY part, file_name ORDER BY block) AS last_line_no",
     )
-    return table.replace(dict.fromkeys(NULL_FIELDS))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Give ``line_id``, ``file_name``, ``line_no`` and ``line`` for a file, folder or glob.
 
     ``line_no`` counts from 1 in each file and ``line_id`` from 0 over all files in name order.
-    Large files are read by many tasks, each numbering its own block; only the blocks' line counts
-    are summed up in one place. The lines are staged so that both steps see the same blocks.
+    Large files are read by many tasks, each numbering its own block. The lines are staged so that
+    counting and numbering see the same blocks.
     """
     scan = spark.read.text(path, recursiveFileLookup=True).select(
-        relative_path(spark, "_metadata.file_path", path).alias("file_name"),
+        _relative_path(spark, "_metadata.file_path", path).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line"),
     )
     lines = stage(scan, "lines")
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.expr("count(*) AS n"), F.expr("max(position) AS last_position"))
-        .selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY file_name ORDER BY block) AS last_line_no",
-            "sum(n) OVER (ORDER BY file_name, block) - 1 AS last_line_id",
-        )
-    )
     return (
-        Lookup.of(blocks)
+        Lookup.of(_numbered_blocks(lines))
         .attach_to(lines, ["file_name", "block"])
         .selectExpr(
             "last_line_id - (last_position - position) AS line_id",
@@ -82,37 +95,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def schema_from_header(lines: DataFrame, declared: StructType) -> StructType:
-    """Give the columns that the files' common header names, in its order and in lower case.
-
-    Types come from ``declared``; a column that it does not know is read as text.
-    """
-    headers = lines.where("line_no = 1").selectExpr("lower(line)").distinct().take(2)
-    if len(headers) != 1:
-        raise ValueError(f"Expected one common header, found {[row[0] for row in headers]}")
-    known = {field.name.lower(): field for field in declared}
-    names = next(csv.reader([headers[0][0]]))
-    return StructType([known.get(name, StructField(name, StringType())) for name in names])
-
-
-def _field_pattern(data_type: DataType) -> str:
+def _field_pattern(data_type: DataType, missing: Sequence[str]) -> str:
     if not isinstance(data_type, NumericType):
-        return _ANY_FIELD
+        return ANY_FIELD
     whole = isinstance(data_type, IntegralType) or (
         isinstance(data_type, DecimalType) and data_type.scale == 0
     )
-    value = "|".join([_INTEGER if whole else _REAL, *NULL_FIELDS])
-    return f'(?:{value}|"(?:{value})")'
 
+    def value_or(markers: Sequence[str]) -> str:
+        return "|".join([INTEGER if whole else REAL, *map(re.escape, markers)])
 
-def _line_matches(patterns: list[str]) -> str:
-    return "line RLIKE " + text(r"\A" + ",".join(patterns) + r"\z")
+    bare = [marker for marker in missing if not set(marker) & set(',"')]
+    return f'(?:{value_or(bare)}|"(?:{value_or(missing)})")'
 
 
 def _typed(position: int, field: StructField) -> str:
     value = f"get(_fields, {position})"
     if not isinstance(field.dataType, NumericType):
-        value = f"""replace({value}, '""', '"')"""
+        value = undoubled(value)
     return f"try_cast({value} AS {field.dataType.simpleString()}) AS {quote(field.name)}"
 
 
@@ -122,35 +122,35 @@ def _out_of_range(position: int, field: StructField) -> str:
     return f"({quote(field.name)} IS NULL AND get(_fields, {position}) IS NOT NULL)"
 
 
-def _fields(schema: StructType) -> str:
+def _fields(schema: StructType, missing: Sequence[str]) -> str:
     """SQL for a line's fields without their quotes, or null unless each looks like its type."""
-    well_typed = _line_matches([_field_pattern(field.dataType) for field in schema])
-    split = f"""
-        CASE WHEN NOT {well_typed} THEN NULL
-             WHEN contains(line, '"') THEN regexp_extract_all(line || ',', {text(_NEXT_FIELD)}, 1)
-             ELSE split(line, ',') END"""
-    is_null = f"field IN ({', '.join(map(text, NULL_FIELDS))})"
-    return f"transform({split}, field -> if({is_null}, NULL, field))"
+    missing = [marker.replace('"', '""') for marker in missing]
+    # Atomic groups, or else a marker that is also a number would be tried both ways in every field.
+    patterns = (rf"(?>{_field_pattern(field.dataType, missing)}(?=,|\z))" for field in schema)
+    split = f"if({matches('line', ','.join(patterns))}, {split_well_formed('line')}, NULL)"
+    return f"transform({split}, field -> {unless_missing('field', missing)})"
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, schema: StructType, missing: Sequence[str] = MISSING
+) -> DataFrame:
     """Add ``status`` and the schema's columns, which are null unless the status is ``ok``.
 
     Headers and empty lines are ``skipped``. A line is ``bad_shape`` without exactly one
-    well-formed field per column, and ``bad_value`` if a field does not fit its type. Nothing is
-    trimmed. The work is one map stage, so it also runs on streams.
+    well-formed field per column, and ``bad_value`` if a field neither fits its type nor is one of
+    the ``missing`` markers. Nothing is trimmed. The work is one map stage, so it runs on streams.
     """
     carried = [*map(quote, lines.columns)]
     overflow = " OR ".join(_out_of_range(*item) for item in enumerate(schema))
     status = f"""
         CASE WHEN line_no <= 1 OR line = '' THEN 'skipped'
              WHEN _fields IS NOT NULL THEN if({overflow}, 'bad_value', 'ok')
-             WHEN {_line_matches([_ANY_FIELD] * len(schema))} THEN 'bad_value'
+             WHEN {matches("line", ",".join([ANY_FIELD] * len(schema)))} THEN 'bad_value'
              ELSE 'bad_shape' END"""
     # Exploding one element pins a result. Otherwise a later filter is pushed below these steps,
     # and splits the line again for every field that it mentions.
     return (
-        lines.selectExpr("*", f"explode(array({_fields(schema)})) AS _fields")
+        lines.selectExpr("*", f"explode(array({_fields(schema, missing)})) AS _fields")
         .selectExpr("*", *(_typed(*item) for item in enumerate(schema)))
         .selectExpr("*", f"explode(array({status})) AS status")
         .selectExpr(
@@ -161,14 +161,18 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
-def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_records(
+    lines: DataFrame, schema: StructType, missing: Sequence[str] = MISSING
+) -> DataFrame:
     """Give ``line_id`` and the typed columns of the valid lines only."""
-    valid = parse_lines(lines, schema).where("status = 'ok'")
+    valid = parse_lines(lines, schema, missing).where("status = 'ok'")
     return valid.select("line_id", *map(quote, schema.names))
 
 
-def screen_lines(lines: DataFrame, schema: StructType, key: str = "line_id") -> Screened:
+def screen_lines(
+    lines: DataFrame, schema: StructType, key: str = "line_id", missing: Sequence[str] = MISSING
+) -> Screened:
     """Accept records, with their ``line_id`` as ``key``; reject damaged lines with their text."""
-    parsed = parse_lines(lines, schema).where("status != 'skipped'")
+    parsed = parse_lines(lines, schema, missing).where("status != 'skipped'")
     rows = parsed.withColumns({key: F.col("line_id"), "reason": F.expr("nullif(status, 'ok')")})
     return Screened(rows, accepted=[key, *schema.names], evidence=lines.columns)

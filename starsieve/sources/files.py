@@ -1,41 +1,62 @@
-"""A folder tree as a table of files."""
+"""A folder tree as a table of files.
 
-from urllib.parse import unquote, urlsplit
+Spark's own file sources hold the whole listing in one process, and pass over empty files and names
+that start with a dot or an underscore. Here tasks list the tree, level by level, into a table, and
+other tasks read what that table names. Both use the session's Hadoop settings and credentials.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.sources.filesystem import Location, listed_files
+from starsieve.functions.java import java_instance
+from starsieve.session import stage
+from starsieve.sources.filesystem import Location
+from starsieve.sources.tables import small_table
 
-_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
+# A task reads about this much, counting the opening of a file as so many bytes.
+BYTES_PER_TASK = 128 * 2**20
+BYTES_PER_OPENING = 64 * 2**10
 
+_ENTRY_SCHEMA = (
+    "location string, path string, is_folder boolean, matches boolean, length long, modified long"
+)
 
-def relative_path(spark: SparkSession, uri: str, folder: str) -> Column:
-    """Turn a column of file URIs into plain paths below a folder; others stay absolute."""
-    root = unquote(urlsplit(Location(spark, folder).uri()).path).rstrip("/") + "/"
-    # url_decode is meant for web forms and would read a plus sign as a space.
-    escaped = F.replace(F.regexp_replace(uri, _SCHEME_AND_HOST, ""), F.lit("+"), F.lit("%2B"))
-    path = F.url_decode(escaped)
-    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
 
+def _flat_map(rows: DataFrame, java_class: str, schema: str) -> DataFrame:
+    spark, jvm = rows.sparkSession, rows.sparkSession._jvm.org.apache.spark
+    function = java_instance(spark, java_class)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    function.configure(jvm.util.SerializableConfiguration(settings))
+    encoder = jvm.sql.Encoders.row(jvm.sql.types.StructType.fromDDL(schema))
+    return DataFrame(rows._jdf.flatMap(function, encoder), spark)
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """Give ``path``, ``modified_at`` and ``content`` of every file whose name matches a glob.
 
-    Spark lists empty files but leaves them out of the scan. They are added back from the listing,
-    without a time, so that jobs can report them. Names that start with a dot or an underscore are
-    hidden, as everywhere in Spark.
+def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """List the files below a folder whose names match a glob, without reading them.
 
-    Spark holds the listing of a scan in memory. An archive of more than some millions of files
-    should be packed into a Parquet table of this shape folder by folder; all jobs accept either.
+    Gives the full ``location``, the ``path`` below the folder, ``length`` and ``modified_at``.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan = reader.option("pathGlobFilter", pattern).load(folder)
-    files = scan.select(
-        relative_path(spark, "_metadata.file_path", folder).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-    listed = listed_files(scan).select(relative_path(spark, "uri", folder).alias("path"))
-    empty = listed.join(files, "path", "left_anti").withColumn("content", F.lit(b""))
-    return files.unionByName(empty, allowMissingColumns=True)
+    root = Location(spark, folder)
+    if not root.exists():
+        raise FileNotFoundError(f"No folder {folder}")
+    folders = small_table(spark, [(root.qualified(), "")], "location string, prefix string")
+    levels = []
+    while not levels or not folders.isEmpty():
+        dealt = folders.repartition(spark.sparkContext.defaultParallelism, "location")
+        asked = (dealt if levels else folders).withColumn("pattern", F.lit(pattern))
+        levels.append(stage(_flat_map(asked, "FolderLister", _ENTRY_SCHEMA), "listing"))
+        folders = levels[-1].where("is_folder").selectExpr("location", "path || '/' AS prefix")
+    files = reduce(DataFrame.union, levels).where("matches AND NOT is_folder")
+    return files.selectExpr("location", "path", "length", "timestamp_millis(modified) modified_at")
+
+
+def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """Give ``path``, ``modified_at`` and ``content`` of every file whose name matches a glob."""
+    listed = list_files(spark, folder, pattern)
+    work = listed.agg(F.sum(F.col("length") + BYTES_PER_OPENING)).first()[0] or 0
+    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    dealt = listed.repartition(tasks, "location").select("location", "path", "modified_at")
+    return _flat_map(dealt, "FileLoader", "path string, modified_at timestamp, content binary")

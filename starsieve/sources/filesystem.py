@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Location:
@@ -16,6 +16,10 @@ class Location:
         """Return the absolute, percent-encoded form of the path."""
         return self._system.makeQualified(self._path).toUri().toString()
 
+    def qualified(self) -> str:
+        """Return the absolute form of the path, spelled as Hadoop takes it."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -23,11 +27,9 @@ class Location:
         """Return the bytes of this file, or of all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
-    def children(self) -> list[str]:
-        """Return the names directly inside this folder; a missing folder has none."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+    def claim(self) -> bool:
+        """Create an empty file unless the path is taken, and tell whether that succeeded."""
+        return self._system.createNewFile(self._path)
 
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
@@ -49,14 +51,3 @@ class Location:
             stream.close()
         if not self._system.rename(partial, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
-
-
-def listed_files(scan: DataFrame) -> DataFrame:
-    """Give the ``uri`` of every file in the listing that Spark holds for a scan.
-
-    ``DataFrame.inputFiles`` would copy the listing into Python, one call per file.
-    """
-    spark = scan.sparkSession
-    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
-    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")

@@ -2,18 +2,22 @@
 
 Every run of a job writes plain Parquet tables into a new numbered folder and adds a manifest last::
 
-    <output>/000002-1f6c09ab/table=prepared/part-*.parquet
-    <output>/000002-1f6c09ab/table=scaler/part-*.parquet
-    <output>/000002-1f6c09ab/_manifest.json
+    <output>/_runs/000002
+    <output>/000002/table=prepared/part-*.parquet
+    <output>/000002/table=scaler/part-*.parquet
+    <output>/000002/_manifest.json
 
 Readers take the newest folder that has a manifest. A stopped run is therefore invisible, a rerun
-never doubles rows, and tables that belong together always come from the same run. Nothing is
-overwritten or removed; expiring old releases is left to the owner of the folder. Runs that build
+never doubles rows, and tables that belong together always come from the same run. Runs that build
 on the previous release, such as merges, must not overlap.
+
+The empty files in ``_runs`` claim the numbers without gaps, so the newest is found by bisection,
+without listing a folder that a stream adds to with every batch. Nothing is overwritten or removed.
+The owner of the folder may expire old releases, but must leave ``_runs`` alone.
 """
 
 import json
-import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -27,6 +31,7 @@ from starsieve.sources.filesystem import Location
 from starsieve.sources.quarantine import TABLE, Screened
 
 MANIFEST = "_manifest.json"
+CLAIMS = "_runs"
 
 
 @dataclass
@@ -51,9 +56,9 @@ class Release:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.schemas)}")
         return tuned(self.spark).read.schema(self.schemas[name]).parquet(self.table_path(name))
 
-    def write(self, name: str, frame: DataFrame) -> DataFrame:
+    def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store a table and return the stored copy."""
-        frame.write.parquet(self.table_path(name))
+        frame.write.parquet(self.table_path(name), partitionBy=partition_by)
         self.schemas[name] = frame.schema
         return self.read(name)
 
@@ -84,25 +89,37 @@ def read_manifest(spark: SparkSession, folder: str) -> dict[str, StructType] | N
     return {name: StructType.fromJson(spec) for name, spec in json.loads(manifest.read()).items()}
 
 
-def _attempts(spark: SparkSession, output: str) -> list[tuple[int, str]]:
-    """Number and path of every run, finished or not, newest first."""
-    numbered = ((name.partition("-")[0], name) for name in Location(spark, output).children())
-    runs = [(int(number), f"{output}/{name}") for number, name in numbered if number.isdecimal()]
-    return sorted(runs, reverse=True)
+def _claim(spark: SparkSession, output: str, number: int) -> Location:
+    return Location(spark, f"{output}/{CLAIMS}/{number:06d}")
+
+
+def _count_runs(spark: SparkSession, output: str) -> int:
+    """Give the number of the newest run, finished or not, or 0."""
+
+    def is_free(number: int) -> bool:
+        return not _claim(spark, output, number).exists()
+
+    free = 1
+    while not is_free(free):
+        free *= 2
+    return bisect_left(range(free), True, lo=free // 2 + 1, key=is_free) - 1
 
 
 @contextmanager
 def publish(spark: SparkSession, output: str) -> Iterator[Release]:
     """Open a new release, which becomes visible when the block ends without an error."""
-    number = 1 + max((number for number, _ in _attempts(spark, output)), default=0)
-    release = Release(spark, f"{output}/{number:06d}-{uuid.uuid4().hex[:8]}")
+    number = _count_runs(spark, output) + 1
+    while not _claim(spark, output, number).claim():
+        number += 1
+    release = Release(spark, f"{output}/{number:06d}")
     yield release
     write_manifest(spark, release.path, release.schemas)
 
 
 def history(spark: SparkSession, output: str) -> Iterator[Release]:
     """Yield the finished releases of an output folder, newest first."""
-    for _, path in _attempts(spark, output):
+    for number in range(_count_runs(spark, output), 0, -1):
+        path = f"{output}/{number:06d}"
         schemas = read_manifest(spark, path)
         if schemas is not None:
             yield Release(spark, path, schemas)

@@ -1,5 +1,8 @@
 """Continuous processing of pictures as they are delivered."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,12 +12,15 @@ from starsieve.operators.intensity import corpus_intensity
 from starsieve.operators.labels import asset_classes, picture_files
 from starsieve.operators.pictures import colour_defect
 from starsieve.operators.segmentation import CROP_COLUMNS, crop_to_object
-from starsieve.session import overridden
+from starsieve.session import overridden, stage
 from starsieve.sources.quarantine import Screened
 from starsieve.sources.releases import publish
 from starsieve.streaming.sinks import start_appending, start_snapshots, start_upserts
 from starsieve.streaming.state import FEW_GROUPS, MANY_GROUPS
 
+CLASSES_PER_BUCKET = 100_000
+MOST_BUCKETS = 65_536
+
 
 def start_corpus_intensity(
     images: DataFrame, output: str, interval: str | None = None
@@ -34,6 +40,26 @@ def start_cropping(
     return start_appending(screened, "crops", output, interval)
 
 
+def class_lookup(classes: DataFrame, output: str) -> Callable[[DataFrame], DataFrame]:
+    """Store classes in buckets of a hash of ``asset_id``; the result adds them to a batch.
+
+    A batch reads only the buckets that its own assets fall into.
+    """
+    classes = stage(classes, "classes")
+    n_buckets = min(math.ceil(classes.count() / CLASSES_PER_BUCKET), MOST_BUCKETS) or 1
+    bucket = F.pmod(F.xxhash64(F.col("asset_id").cast("long")), F.lit(n_buckets))
+    with publish(classes.sparkSession, output) as release:
+        dealt = classes.withColumn("bucket", bucket).repartition("bucket")
+        stored = release.write("classes", dealt, partition_by="bucket")
+
+    def with_classes(batch: DataFrame) -> DataFrame:
+        touched = [row[0] for row in batch.select(bucket).distinct().collect()]
+        nearby = stored.where(F.col("bucket").isin(touched)).drop("bucket")
+        return batch.join(nearby, "asset_id", "left")
+
+    return with_classes
+
+
 def start_file_index(
     files: DataFrame,
     asset_map: DataFrame,
@@ -46,18 +72,11 @@ def start_file_index(
     The newest file is a running maximum, so an older file that arrives late never replaces it.
     Classes are resolved once per start, and kept beside the table for as long as the stream runs.
     """
-    with publish(files.sparkSession, f"{output}/classes") as release:
-        classes = release.write("classes", asset_classes(asset_map, morphology))
+    with_classes = class_lookup(asset_classes(asset_map, morphology), f"{output}/classes")
     newest = (
         picture_files(files)
         .groupBy("asset_id")
         .agg(F.expr("max(struct(modified_at, path)).path AS path"), F.expr("count(*) AS n_files"))
     )
     with overridden(files.sparkSession, MANY_GROUPS):
-        return start_upserts(
-            newest,
-            ["asset_id"],
-            output,
-            interval,
-            enrich=lambda changed: changed.join(classes, "asset_id", "left"),
-        )
+        return start_upserts(newest, ["asset_id"], output, interval, enrich=with_classes)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsieve.functions.sql import quote
-from starsieve.session import tuned
+from starsieve.session import cached, tuned
 from starsieve.sources.quarantine import TABLE, Screened
 from starsieve.sources.releases import history, latest, publish, read_manifest, write_manifest
 
@@ -107,9 +107,9 @@ def start_upserts(
     """
 
     def store(batch: DataFrame, _batch_id: int) -> None:
-        changes = enrich(batch) if enrich else batch
         layers = _layers(batch.sparkSession, output)
-        with publish(batch.sparkSession, _tables(output)) as release:
+        with cached(batch), publish(batch.sparkSession, _tables(output)) as release:
+            changes = enrich(batch) if enrich else batch
             if 0 < len(layers) < BATCHES_PER_SNAPSHOT:
                 release.write(CHANGES, changes)
             else:

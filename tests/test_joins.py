@@ -36,7 +36,7 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
 
 
 def test_keys_beyond_the_sliced_ones_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_SHARE", 0.4)
+    monkeypatch.setattr(joins, "MOST_HOT_KEYS", 1)
     left = spark.range(900).selectExpr("least(id % 4, 2) AS key")
     assert joins.skew_join(left, spark.range(3).toDF("key"), ["key"]).count() == 900
 
@@ -56,3 +56,31 @@ def test_a_lookup_is_broadcast_only_below_its_limits(spark, monkeypatch, limit):
     lookup = joins.Lookup.of(groups)
     assert not lookup.is_small
     assert_rows(lookup.attach_to(groups.select("key"), ["key"]), rows_of(groups))
+
+
+def test_a_key_is_sliced_by_its_size_however_small_its_share(spark):
+    left = spark.range(400_000).selectExpr("if(id < 120, -1, id) AS key")
+    assert [row[1:] for row in joins._slices(left, left.limit(0), ["key"])] == [(3, 1)]
+
+
+def test_a_large_lookup_is_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    lookup = joins.Lookup.of(spark.range(100, numPartitions=2).mapInArrow(counting, "id long"))
+    assert (lookup.is_small, lookup.frame.count(), computed.value) == (False, 100, 100)
+
+
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_rows_without_a_key_are_spread_and_match_nothing(spark, how):
+    left = spark.range(1600).selectExpr("if(id < 1500, NULL, id) AS key", "id")
+    right = spark.range(1550, 1700).selectExpr("id AS key", "-id AS partner")
+    with overridden(spark, AS_IF_LARGE):
+        joined = joins.join_spreading_nulls(left, right, "key", how)
+        assert_rows(joined, rows_of(left.join(right, "key", how)))
+        assert max(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 400

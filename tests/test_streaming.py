@@ -104,3 +104,17 @@ def test_unused_rows_are_quarantined_with_a_reason(spark, data_folders, tmp_path
     JOBS[name].catch_up(spark, source, source, str(tmp_path))
     quarantine = sinks.read_appended(spark, str(tmp_path), "quarantine")
     assert {row["reason"] for row in rows_of(quarantine)} == reasons
+
+
+def test_a_batch_reads_only_the_class_buckets_of_its_own_assets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(images, "CLASSES_PER_BUCKET", 50)
+    classes = spark.range(1000).selectExpr("id AS asset_id", "string(id % 3) AS coarse_class")
+    with_classes = images.class_lookup(classes, str(tmp_path))
+    files = list(tmp_path.glob("*/*/bucket=*/*.parquet"))
+    assert len(files) == 20
+    # The other buckets are corrupted on purpose, so that reading one would fail.
+    for file in files:
+        if not {7, 8} & set(pq.ParquetFile(file).read()["asset_id"].to_pylist()):
+            file.write_bytes(bytes(file.stat().st_size))
+    batch = spark.range(7, 9).toDF("asset_id")
+    assert sorted(with_classes(batch).collect()) == [(7, "1"), (8, "2")]
