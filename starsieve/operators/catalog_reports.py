@@ -1,4 +1,8 @@
-"""The standard reports of an exploratory study, each computed from the raw catalogue."""
+"""The standard reports of an exploratory study, each computed from the raw catalogue.
+
+To share scans, reports of single columns also accept the result of `count_values`, and reports of
+failures, classes and redshifts that of `count_redshifts`.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +18,12 @@ from starsieve.domain import (
 )
 from starsieve.functions.categories import decode_category, encode_category
 from starsieve.operators import correlation, distributions, profile
-from starsieve.operators.cleaning import clean_catalog, drop_sentinel_rows
+from starsieve.operators.cleaning import clean_catalog, drop_sentinel_rows, has_sentinel
 from starsieve.operators.density import density
+from starsieve.operators.frequencies import Frequencies, Source, series_of
 from starsieve.operators.quantiles import MEDIAN, quantiles
-from starsieve.operators.series import numeric_columns, present_columns, to_series
+from starsieve.operators.series import merge_equal_rows, numeric_columns, present_columns, to_series
+from starsieve.session import stage
 
 
 def numeric_data_columns(frame: DataFrame) -> list[str]:
@@ -30,12 +36,30 @@ def known_classes(catalog: DataFrame) -> DataFrame:
     return drop_sentinel_rows(catalog).where(F.col("class").isin(*CLASS_CODES))
 
 
+def count_values(catalog: DataFrame) -> Frequencies:
+    """Store the counts of every column's values, with the valid rows as their subset."""
+    return Frequencies.of(catalog.drop(ROW_ID), subset=~has_sentinel(catalog)).staged()
+
+
+def count_redshifts(catalog: DataFrame) -> DataFrame:
+    """Store the catalogue as a weighted table that is null but for class, redshift and failures."""
+    bands = present_columns(catalog, CHECKED_BANDS)
+    failures = [F.when(F.col(band) == SENTINEL, F.col(band)).alias(band) for band in bands]
+    kept = catalog.select(*present_columns(catalog, ["class", TARGET]), *failures)
+    counted = stage(merge_equal_rows(kept), "redshifts")
+    return catalog.limit(0).unionByName(counted, allowMissingColumns=True)
+
+
+def _without_key(catalog: Source) -> Source:
+    return catalog if isinstance(catalog, Frequencies) else catalog.drop(ROW_ID)
+
+
 def _per_band(report: DataFrame) -> DataFrame:
     return report.withColumnRenamed("column_name", "band")
 
 
-def _checked_band_values(catalog: DataFrame) -> DataFrame:
-    return to_series(catalog, present_columns(catalog, CHECKED_BANDS))
+def _checked_band_values(catalog: Source) -> DataFrame:
+    return series_of(catalog, present_columns(catalog, CHECKED_BANDS))
 
 
 def _redshifts_by_class(catalog: DataFrame) -> DataFrame:
@@ -47,43 +71,43 @@ def _with_class_name(report: DataFrame) -> DataFrame:
     return report.select(decode_category("class_code").alias("class_name"), "*")
 
 
-def column_profile(catalog: DataFrame) -> DataFrame:
+def column_profile(catalog: Source) -> DataFrame:
     """Profile every column but the row key."""
-    return profile.profile_table(catalog.drop(ROW_ID))
+    return profile.profile_table(_without_key(catalog))
 
 
-def column_skewness(catalog: DataFrame) -> DataFrame:
+def column_skewness(catalog: Source) -> DataFrame:
     """Rank the numeric columns but the row key by skewness."""
-    return profile.column_skewness(catalog.drop(ROW_ID))
+    return profile.column_skewness(_without_key(catalog))
 
 
-def column_frequencies(catalog: DataFrame) -> DataFrame:
+def column_frequencies(catalog: Source) -> DataFrame:
     """Leave out the sentinel in each checked band; the row's other cells still count."""
-    bands = present_columns(catalog, CHECKED_BANDS)
-    blanked = catalog.withColumns({band: F.nullif(band, F.lit(SENTINEL)) for band in bands})
-    return profile.column_frequencies(blanked.drop(ROW_ID))
+    is_band = F.col("column_name").isin(present_columns(catalog, CHECKED_BANDS))
+    is_sentinel = F.coalesce("double_value", "integer_value").eqNullSafe(SENTINEL)
+    return Frequencies.of(_without_key(catalog)).present_values().where(~(is_band & is_sentinel))
 
 
-def band_range_and_mode(catalog: DataFrame) -> DataFrame:
+def band_range_and_mode(catalog: Source) -> DataFrame:
     """Give the extremes and the mode of each checked band; the sentinel counts as a value."""
     ranges = profile.range_and_mode(catalog, present_columns(catalog, CHECKED_BANDS))
     return _per_band(ranges).drop("n_distinct")
 
 
-def band_histograms_raw(catalog: DataFrame) -> DataFrame:
+def band_histograms_raw(catalog: Source) -> DataFrame:
     """Histogram each checked band with its failed measurements."""
     return _per_band(distributions.histogram(_checked_band_values(catalog)))
 
 
-def band_histograms_valid(catalog: DataFrame) -> DataFrame:
+def band_histograms_valid(catalog: Source) -> DataFrame:
     """Filter each band on its own, so that one band's failure does not cost the others a value."""
     credible = _checked_band_values(catalog).where(F.col("value") > CREDIBLE_FLOOR)
     return _per_band(distributions.histogram(credible))
 
 
-def column_box_stats(catalog: DataFrame) -> DataFrame:
+def column_box_stats(catalog: Source) -> DataFrame:
     """Give the box of every numeric column, without cleaning."""
-    return distributions.column_box_stats(catalog, numeric_data_columns(catalog))
+    return distributions.column_box_stats(catalog, numeric_columns(_without_key(catalog)))
 
 
 def redshift_summary(catalog: DataFrame) -> DataFrame:

@@ -5,14 +5,23 @@ Listed band and identifier columns that a table lacks are skipped.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.domain import CHECKED_BANDS, CLASS_CODES, IDENTIFIERS, ROW_ID, SENTINEL
+from starsieve.domain import CHECKED_BANDS, CLASS_CODES, IDENTIFIERS, ROW_ID, SENTINEL, TARGET
 from starsieve.functions.categories import encode_category
 from starsieve.functions.sql import number, quote
-from starsieve.operators.series import nan_to_null, per_column, present_columns, require_columns
+from starsieve.operators.series import (
+    WEIGHT,
+    count_rows,
+    nan_to_null,
+    per_column,
+    present_columns,
+    require_columns,
+    weight_column,
+)
 from starsieve.sources.tables import small_table
 
 
@@ -43,7 +52,7 @@ def sentinel_counts(frame: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> D
     counts = per_column(
         frame,
         present_columns(frame, rules.bands),
-        n_sentinel=f"count_if({{x}} = {number(rules.sentinel)})",
+        n_sentinel=count_rows(frame, f"{{x}} = {number(rules.sentinel)}"),
     )
     return counts.withColumnRenamed("column_name", "band")
 
@@ -71,6 +80,22 @@ def clean_catalog(frame: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
     return encode_class(nan_to_null(kept), rules)
 
 
+def with_roles(columns: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add to rows of ``column_name`` and ``data_type`` the ``role`` that preparation gives them.
+
+    It is ``target``, ``dropped`` for an identifier, ``feature`` for the class and all other numeric
+    columns, and ``left_out`` for other text.
+    """
+    name = F.translate("column_name", ascii_uppercase, ascii_lowercase)
+    role = (
+        F.when(name == TARGET, "target")
+        .when(name.isin([identifier.lower() for identifier in rules.identifiers]), "dropped")
+        .when((name == "class") | (F.col("data_type") != "string"), "feature")
+        .otherwise("left_out")
+    )
+    return columns.withColumn("role", role)
+
+
 def class_mapping(spark: SparkSession, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Give the class codes as a table, to be stored beside encoded data."""
     return small_table(spark, rules.class_codes.items(), "class string, class_code int")
@@ -78,18 +103,19 @@ def class_mapping(spark: SparkSession, rules: CleaningRules = DEFAULT_RULES) ->
 
 def cleaning_report(frame: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Report in one row what cleaning removes. The row key does not count as a column."""
-    before = len(frame.drop(ROW_ID).columns)
+    before = len(frame.drop(ROW_ID, WEIGHT).columns)
     dropped = present_columns(frame, rules.identifiers)
     flags = frame.select(
         has_sentinel(frame, rules).alias("failed"),
         encode_category("class", rules.class_codes).alias("code"),
+        *weight_column(frame),
     )
     return flags.selectExpr(
-        "count(*) AS rows_before",
-        "count_if(failed) AS rows_removed",
-        "count_if(NOT failed) AS rows_after",
+        f"{count_rows(flags)} AS rows_before",
+        f"{count_rows(flags, 'failed')} AS rows_removed",
+        f"{count_rows(flags, 'NOT failed')} AS rows_after",
         f"{before} AS columns_before",
         f"{len(dropped)} AS columns_removed",
         f"{before - len(dropped)} AS columns_after",
-        "count_if(NOT failed AND code IS NULL) AS rows_without_code",
+        f"{count_rows(flags, 'NOT failed AND code IS NULL')} AS rows_without_code",
     ).withColumn("dropped_columns", F.lit(dropped).cast("array<string>"))

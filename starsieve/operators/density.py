@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starsieve.functions.numeric import DOUBLE_BITS
 from starsieve.functions.sql import number, quote
 from starsieve.operators.joins import Lookup
-from starsieve.operators.series import series_keys
+from starsieve.operators.moments import moments
+from starsieve.operators.series import WEIGHT, series_keys, weight_of
 
 POINTS = 100
 
@@ -26,14 +27,9 @@ def _curve_shapes(series: DataFrame) -> DataFrame:
     # A kernel reaches until it has faded so far that it cannot change a double above the floor.
     fading = f"greatest(peak / {number(DENSITY_FLOOR)}, 1D) * pow(2, {DOUBLE_BITS + 1})"
     return (
-        series.groupBy(*map(quote, series_keys(series)))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(value) AS mean"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) - min(value) AS span"),
-            F.expr("stddev_samp(value) AS std"),
-        )
+        moments(series)
+        .selectExpr("*", "min_value AS low", "max_value - min_value AS span")
+        .drop("skewness", "min_value", "max_value")
         .withColumn("bandwidth", F.expr("if(span > 0 AND std > 0, std * pow(n, -0.2D), NULL)"))
         .withColumn("peak", F.expr("1 / (bandwidth * sqrt(2 * pi()))"))
         .withColumn("reach", F.expr(f"bandwidth * sqrt(2 * ln({fading}))"))
@@ -41,10 +37,12 @@ def _curve_shapes(series: DataFrame) -> DataFrame:
 
 
 def _pooled(values: DataFrame) -> DataFrame:
-    """Replace near neighbours by their mean, with their number as ``weight``."""
+    """Replace near neighbours by their mean, weighted by their number."""
     pool = F.expr(f"floor((value - low) / bandwidth * {POOLS_PER_BANDWIDTH})")
+    weight = weight_of(values)
     return values.groupBy(*map(quote, series_keys(values)), pool).agg(
-        F.expr("low + avg(value - low) AS value"), F.expr("count(*) AS weight")
+        F.expr(f"low + sum({weight} * (value - low)) / sum({weight}) AS value"),
+        F.expr(f"sum({weight}) AS {WEIGHT}"),
     )
 
 
@@ -52,18 +50,18 @@ def _location(last: int) -> str:
     return f"low + point * span / {last}"
 
 
-def _kernels(weighted: DataFrame, last: int) -> DataFrame:
+def _kernels(values: DataFrame, last: int) -> DataFrame:
     """Give each value's ``mass`` at every ``point`` within its reach."""
     reached = "if(first_point <= last_point, sequence(first_point, last_point), NULL)"
     return (
-        weighted.selectExpr(
+        values.selectExpr(
             "*",
             f"greatest(ceil((value - low - reach) / span * {last}), 0) AS first_point",
             f"least(floor((value - low + reach) / span * {last}), {last}) AS last_point",
         )
         .selectExpr("*", f"explode({reached}) AS point")
         .selectExpr("*", f"({_location(last)} - value) / bandwidth AS distance")
-        .selectExpr("*", "weight * exp(-distance * distance / 2) AS mass")
+        .selectExpr("*", f"{weight_of(values)} * exp(-distance * distance / 2) AS mass")
     )
 
 
@@ -81,10 +79,9 @@ def density(series: DataFrame, points: int = POINTS, exact: bool = True) -> Data
     shapes = Lookup.of(_curve_shapes(series))
 
     values = shapes.where("bandwidth IS NOT NULL").attach_to(series, keys)
-    weighted = values.withColumn("weight", F.lit(1)) if exact else _pooled(values)
     blanks = shapes.frame.selectExpr(*names, f"explode(sequence(0L, {last}))", "0D")
     masses = (
-        _kernels(weighted, last)
+        _kernels(values if exact else _pooled(values), last)
         .select(*names, "point", "mass")
         .union(blanks)
         .groupBy(*names, "point")

@@ -6,15 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.sql import number, quote
+from starsieve.operators.frequencies import Source, series_of
 from starsieve.operators.joins import Lookup
 from starsieve.operators.quantiles import quantiles
-from starsieve.operators.series import against_target, series_keys, to_series, with_every_column
+from starsieve.operators.series import (
+    against_target,
+    count_rows,
+    series_keys,
+    weight_of,
+    with_every_column,
+)
 
 BINS = 50
 
 # Fences stand this many interquartile ranges outside the box.
 FENCE_DISTANCE = 1.5
 
+_IS_OUTLIER = "value < fence_low OR value > fence_high"
+
 
 def _span(axis: str) -> list[Column]:
     """Aggregates for the outer edges of an axis; a constant gets a range of width one."""
@@ -57,7 +66,7 @@ def histogram(series: DataFrame, bins: int = BINS) -> DataFrame:
     hits = _with_bin(spans.attach_to(series, keys), "value", bins)
     blanks = spans.frame.selectExpr(*cell, f"explode(sequence(0, {bins - 1})) AS bin", "0L AS n")
     return (
-        blanks.union(hits.selectExpr(*cell, "value_bin", "1L"))
+        blanks.union(hits.selectExpr(*cell, "value_bin", weight_of(series)))
         .groupBy(*cell, "bin")
         .agg(F.expr("sum(n) AS n"))
         .selectExpr(
@@ -100,20 +109,20 @@ def box_stats(series: DataFrame) -> DataFrame:
         _with_fences(series, series)
         .groupBy(*map(quote, series_keys(series)))
         .agg(
-            F.expr("count(*) AS n"),
+            F.expr(f"{count_rows(series)} AS n"),
             F.expr("max(q1) AS q1"),
             F.expr("max(median) AS median"),
             F.expr("max(q3) AS q3"),
             F.expr("min(if(value >= fence_low, least(value, q1), q1)) AS whisker_low"),
             F.expr("max(if(value <= fence_high, greatest(value, q3), q3)) AS whisker_high"),
-            F.expr("count_if(value < fence_low OR value > fence_high) AS n_outliers"),
+            F.expr(f"{count_rows(series, _IS_OUTLIER)} AS n_outliers"),
         )
     )
 
 
-def column_box_stats(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def column_box_stats(source: Source, columns: Sequence[str]) -> DataFrame:
     """Give `box_stats` for each listed column, also for one without values."""
-    return with_every_column(box_stats(to_series(frame, columns)), columns, ["n", "n_outliers"])
+    return with_every_column(box_stats(series_of(source, columns)), columns, ["n", "n_outliers"])
 
 
 def box_outliers(series: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
@@ -123,6 +132,6 @@ def box_outliers(series: DataFrame, identity: Sequence[str] = ()) -> DataFrame:
     """
     return (
         _with_fences(series.drop(*identity), series)
-        .where("value < fence_low OR value > fence_high")
+        .where(_IS_OUTLIER)
         .selectExpr(*map(quote, series.columns), "if(value < fence_low, 'low', 'high') AS side")
     )

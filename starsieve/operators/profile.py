@@ -1,25 +1,29 @@
 """Exact column profiles of any table. NaN counts as missing throughout."""
 
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import TIE_DECIMALS, round_half_even
 from starsieve.functions.sql import number, quote, text
-from starsieve.operators.quantiles import MEDIAN, QUARTILES, quantiles
+from starsieve.operators.frequencies import HAS_VALUE, Frequencies, Source, series_of
+from starsieve.operators.moments import moments
+from starsieve.operators.quantiles import QUARTILES, quantiles
 from starsieve.operators.series import (
+    WEIGHT,
     as_doubles,
-    column_statistics,
+    count_rows,
     join_by_column,
+    merge_equal_rows,
     nan_to_null,
     numeric_columns,
     per_column,
-    to_series,
+    weight_column,
     with_every_column,
 )
+from starsieve.session import stage
 
 # Absolute skewness under the first limit is called symmetric, and over the second high.
 SYMMETRIC_BELOW = 0.5
@@ -28,108 +32,68 @@ HIGH_ABOVE = 1.0
 # Merging partial aggregates leaves rounding noise, so a constant is recognised by its extremes.
 SAMPLE_STD = "if(min({x}) = max({x}) AND count({x}) > 1, 0D, stddev_samp({x}))"
 
-_VALUE_SLOTS = {"integer_value": "decimal(20,0)", "double_value": "double", "text_value": "string"}
-
 
 def table_shape(frame: DataFrame) -> DataFrame:
     """Count rows and columns."""
     return frame.selectExpr("count(*) AS n_rows", f"{len(frame.columns)} AS n_columns")
 
 
+def _with_schema(counts: DataFrame, schema: StructType) -> DataFrame:
+    """Add position, type and ``n_null`` to each column's ``n_rows`` and ``n_non_null``."""
+    names = ", ".join(text(field.name) for field in schema)
+    types = ", ".join(text(field.dataType.simpleString()) for field in schema)
+    ordinal = f"int(array_position(array({names}), column_name))"
+    return counts.selectExpr(
+        "column_name",
+        f"{ordinal} AS ordinal",
+        f"elt({ordinal}, {types}) AS data_type",
+        "n_rows",
+        "n_rows - n_non_null AS n_null",
+        "* EXCEPT (column_name, n_rows)",
+    )
+
+
 def schema_info(frame: DataFrame) -> DataFrame:
     """Give each column's position and type, and how many of its values are missing."""
-    names = ", ".join(text(field.name) for field in frame.schema)
-    types = ", ".join(text(field.dataType.simpleString()) for field in frame.schema)
-    return (
-        per_column(nan_to_null(frame), frame.columns, n_rows="count(*)", n_non_null="count({x})")
-        .selectExpr("*", f"int(array_position(array({names}), column_name)) AS ordinal")
-        .selectExpr(
-            "column_name",
-            "ordinal",
-            f"elt(ordinal, {types}) AS data_type",
-            "n_rows",
-            "n_rows - n_non_null AS n_null",
-            "n_non_null",
-        )
-    )
+    statistics = {"n_rows": "count(*)", "n_non_null": "count({x})"}
+    return _with_schema(per_column(nan_to_null(frame), frame.columns, **statistics), frame.schema)
 
 
 def value_counts(frame: DataFrame, column: str) -> DataFrame:
     """Count each non-missing value of one column."""
-    values = nan_to_null(frame.select(quote(column))).dropna()
-    return values.groupBy(quote(column)).agg(F.expr("count(*) AS n"))
-
-
-def _counts_by_type(frame: DataFrame) -> Iterator[tuple[DataType, DataFrame]]:
-    """Count values among columns of one type at a time, so that long identifiers stay exact."""
-    columns: dict[DataType, list[str]] = {}
-    for field in frame.schema:
-        columns.setdefault(field.dataType, []).append(field.name)
-    frame = nan_to_null(frame)
-    for data_type, names in columns.items():
-        # Nearly every cell is shuffled, so it carries its column's position instead of its name.
-        cells = frame.selectExpr(f"posexplode(array({', '.join(map(quote, names))}))")
-        counts = cells.where("col IS NOT NULL").groupBy("pos", "col").count()
-        name = f"elt(pos + 1, {', '.join(map(text, names))}) AS column_name"
-        yield data_type, counts.selectExpr(name, "col AS value", "count AS n")
-
-
-def _slot_for(data_type: DataType) -> str:
-    if isinstance(data_type, DoubleType | FloatType):
-        return "double_value"
-    whole = isinstance(data_type, DecimalType) and data_type.scale == 0
-    if isinstance(data_type, IntegralType) or (whole and data_type.precision <= 20):
-        return "integer_value"
-    return "text_value"
-
+    values = nan_to_null(frame.select(quote(column), *weight_column(frame))).dropna()
+    return merge_equal_rows(values).withColumnRenamed(WEIGHT, "n")
 
-def column_frequencies(frame: DataFrame) -> DataFrame:
-    """Count every value of every column. A value stands in the one slot that suits its type."""
-    tables = []
-    for data_type, counts in _counts_by_type(frame):
-        slots = (
-            f"CAST({'value' if slot == _slot_for(data_type) else 'NULL'} AS {slot_type}) AS {slot}"
-            for slot, slot_type in _VALUE_SLOTS.items()
-        )
-        tables.append(counts.selectExpr("column_name", *slots, "n"))
-    return reduce(lambda first, second: first.union(second), tables)
 
-
-def count_distinct_values(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Count the rows per ``column_name`` of a table that has one for each distinct value."""
-    counts = frequencies.groupBy("column_name").agg(F.expr("count(*) AS n_distinct"))
-    return with_every_column(counts, columns, ["n_distinct"])
-
-
-def distinct_counts(frame: DataFrame) -> DataFrame:
-    """Count the distinct non-missing values of every column."""
-    return count_distinct_values(column_frequencies(frame), frame.columns)
+def distinct_counts(source: Source) -> DataFrame:
+    """Give `schema_info` and the number of distinct non-missing values of every column."""
+    counts = {
+        "n_rows": F.sum("n"),
+        "n_non_null": F.expr(f"sum(if({HAS_VALUE}, n, 0L))"),
+        "n_distinct": F.expr(f"count_if({HAS_VALUE})"),
+    }
+    by_column = Frequencies.of(source).table.groupBy("column_name")
+    totals = by_column.agg(*(count.alias(name) for name, count in counts.items()))
+    return _with_schema(with_every_column(totals, source.columns, list(counts)), source.schema)
 
 
-def describe_numeric(frame: DataFrame, quartiles: DataFrame | None = None) -> DataFrame:
+def describe_numeric(source: Source) -> DataFrame:
     """Give count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
-    columns = numeric_columns(frame)
-    moments = column_statistics(
-        frame, columns, mean="avg({x})", std=SAMPLE_STD, min_value="min({x})", max_value="max({x})"
-    )
-    if quartiles is None:
-        quartiles = quantiles(to_series(frame, columns))
-    return join_by_column(moments, quartiles.select("column_name", *QUARTILES)).select(
+    columns = numeric_columns(source)
+    series = series_of(source, columns)
+    measured = with_every_column(moments(series), columns, ["n"])
+    return join_by_column(measured, quantiles(series).drop("n")).select(
         "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
-def profile_table(
-    frame: DataFrame, distinct: DataFrame | None = None, quartiles: DataFrame | None = None
-) -> DataFrame:
-    """Give `schema_info`, `distinct_counts` and `describe_numeric` as one row per column.
+def profile_table(source: Source) -> DataFrame:
+    """Give `distinct_counts` and `describe_numeric` as one row per column.
 
-    Distinct counts and quartiles are the costly parts; pass them if they are already known.
+    Each column is read once, to count its values. All statistics come from those counts.
     """
-    if distinct is None:
-        distinct = distinct_counts(frame)
-    numeric = describe_numeric(frame, quartiles).drop("n")
-    return join_by_column(schema_info(frame), distinct, numeric)
+    counted = source if isinstance(source, Frequencies) else Frequencies.of(source).staged()
+    return join_by_column(distinct_counts(counted), describe_numeric(counted).drop("n"))
 
 
 def rank_columns(statistics: DataFrame, by: str) -> DataFrame:
@@ -138,32 +102,32 @@ def rank_columns(statistics: DataFrame, by: str) -> DataFrame:
     return statistics.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS place")
 
 
-def column_skewness(frame: DataFrame, decimals: int = 3) -> DataFrame:
+def column_skewness(source: Source, decimals: int = 3) -> DataFrame:
     """Rank the numeric columns by bias-corrected sample skewness and put it in words."""
-    moments = column_statistics(
-        frame, numeric_columns(frame), skewness="if(min({x}) = max({x}), 0D, skewness({x}))"
-    )
+    columns = numeric_columns(source)
+    measured = moments(series_of(source, columns)).select("column_name", "n", "skewness")
     corrected = "CASE WHEN n >= 3 THEN skewness * sqrt(double(n) * (n - 1)) / (n - 2) END"
     verdict = f"""
         CASE WHEN abs(skewness) < {number(SYMMETRIC_BELOW)} THEN 'symmetric'
              WHEN abs(skewness) > {number(HIGH_ABOVE)} THEN 'high'
              WHEN skewness IS NOT NULL THEN 'moderate' END"""
     return rank_columns(
-        moments.withColumn("skewness", F.expr(corrected))
+        with_every_column(measured, columns, ["n"])
+        .withColumn("skewness", F.expr(corrected))
         .withColumn("skewness", round_half_even("skewness", decimals))
         .withColumn("verdict", F.expr(verdict)),
         by="skewness",
     )
 
 
-def range_and_mode(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+def range_and_mode(source: Source, columns: Sequence[str]) -> DataFrame:
     """Give each column's extremes, most frequent value (the smallest of equals) and variety."""
-    counts = to_series(frame, columns).groupBy("column_name", "value").count()
+    counts = merge_equal_rows(series_of(source, columns))
     modes = counts.groupBy("column_name").agg(
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
-        F.expr("min(struct(-count, value)).value AS mode_value"),
-        F.expr("max(count) AS mode_count"),
+        F.expr(f"min(struct(-{WEIGHT}, value)).value AS mode_value"),
+        F.expr(f"max({WEIGHT}) AS mode_count"),
         F.expr("count(*) AS n_distinct"),
     )
     return with_every_column(modes, columns, ["mode_count", "n_distinct"])
@@ -171,23 +135,30 @@ def range_and_mode(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def sign_shares(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count zero, negative and positive values, also as percentages of all rows."""
-    signs = {"zero": "{x} = 0", "negative": "{x} < 0", "positive": "{x} > 0"}
-    counts = {f"n_{sign}": f"count_if({test})" for sign, test in signs.items()}
-    shares = {
-        f"pct_{sign}": f"try_divide(100D * count_if({test}), count(*))"
-        for sign, test in signs.items()
-    }
-    return per_column(as_doubles(frame, columns), columns, n_rows="count(*)", **counts, **shares)
+    tests = {"zero": "{x} = 0", "negative": "{x} < 0", "positive": "{x} > 0"}
+    n_rows, counts = count_rows(frame), {sign: count_rows(frame, tests[sign]) for sign in tests}
+    return per_column(
+        as_doubles(frame, columns),
+        columns,
+        n_rows=n_rows,
+        **{f"n_{sign}": n for sign, n in counts.items()},
+        **{f"pct_{sign}": f"try_divide(100D * {n}, {n_rows})" for sign, n in counts.items()},
+    )
+
+
+def _counted_target(frame: DataFrame, target: str) -> DataFrame:
+    """Read one column into a stored weighted table, unless it comes from a weighted one."""
+    values = as_doubles(frame, [target])
+    return values if WEIGHT in values.columns else stage(merge_equal_rows(values), "target")
 
 
 def target_summary(frame: DataFrame, target: str) -> DataFrame:
     """Summarise a regression target in one row: its range, centre, spread and signs."""
-    columns = [target]
+    counted = _counted_target(frame, target)
     return join_by_column(
-        sign_shares(frame, columns),
-        per_column(as_doubles(frame, columns), columns, mean="avg({x})", std=SAMPLE_STD),
-        range_and_mode(frame, columns),
-        quantiles(to_series(frame, columns), MEDIAN),
+        sign_shares(counted, [target]),
+        describe_numeric(counted).select("column_name", "mean", "std", "median"),
+        range_and_mode(counted, [target]),
     ).select(
         *("n_rows", "min_value", "max_value", "mean", "median", "mode_value", "std", "n_distinct"),
         *("n_zero", "n_negative", "n_positive", "pct_zero", "pct_negative", "pct_positive"),
@@ -196,8 +167,9 @@ def target_summary(frame: DataFrame, target: str) -> DataFrame:
 
 def positive_target_summary(frame: DataFrame, target: str) -> DataFrame:
     """Count rows by the sign of the target and describe its positive values, in one row."""
-    positive = describe_numeric(as_doubles(frame, [target]).where(f"{quote(target)} > 0"))
-    return join_by_column(sign_shares(frame, [target]), positive).selectExpr(
+    counted = _counted_target(frame, target)
+    positive = describe_numeric(counted.where(f"{quote(target)} > 0"))
+    return join_by_column(sign_shares(counted, [target]), positive).selectExpr(
         *("n_rows", "n_positive", "n_zero", "n_negative", "pct_positive"),
         "min_value AS min_positive",
         "max_value AS max_positive",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.numeric import round_to_bits
 from starsieve.functions.sql import number, quote
 from starsieve.operators.joins import Lookup
-from starsieve.operators.series import series_keys
+from starsieve.operators.series import series_keys, weight_column, weight_of
 from starsieve.session import stage
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -31,19 +31,19 @@ def _zoned(series: DataFrame) -> DataFrame:
     return series.withColumn("zone", round_to_bits("value", ZONE_BITS))
 
 
-def _cell_statistics() -> list[Column]:
+def _cell_statistics(series: DataFrame) -> list[Column]:
     return [
         F.expr("min(value) AS low"),
         F.expr("max(value) AS high"),
-        F.expr("count(*) AS size"),
-        F.expr("sum(value) AS total"),
+        F.expr(f"sum({weight_of(series)}) AS size"),
+        F.expr(f"sum(value * {weight_of(series)}) AS total"),
     ]
 
 
 def coarse_cells(series: DataFrame) -> DataFrame:
     """Count each series into disjoint cells: ``zone``, ``low``, ``high``, ``size``, ``total``."""
     keys = map(quote, series_keys(series))
-    return _zoned(series).groupBy(*keys, "zone").agg(*_cell_statistics())
+    return _zoned(series).groupBy(*keys, "zone").agg(*_cell_statistics(series))
 
 
 def _members(series: DataFrame, cells: Lookup) -> DataFrame:
@@ -57,11 +57,12 @@ def finer_cells(series: DataFrame, cells: Lookup) -> DataFrame:
     parts = _members(series, cells).selectExpr(
         *inherited,
         "value",
+        *weight_column(series),
         "low AS parent",
         f"if(size <= {PARTS_PER_CELL}, value,"
         f" floor((value - low) / (high - low) * {PARTS_PER_CELL})) AS part",
     )
-    counted = parts.groupBy(*inherited, "parent", "part").agg(*_cell_statistics())
+    counted = parts.groupBy(*inherited, "parent", "part").agg(*_cell_statistics(series))
     return counted.drop("parent", "part")
 
 
@@ -114,12 +115,12 @@ def order_statistics(series: DataFrame, positions: Mapping[str, str]) -> DataFra
 
     mixed = _members(candidates, brackets.where("low < high"))
     uniform = brackets.frame.where("low = high")
-    place = f"row_number() OVER (PARTITION BY {', '.join(keys)}, below ORDER BY value) - 1"
+    in_cell = f"PARTITION BY {', '.join(keys)}, below ORDER BY value ROWS UNBOUNDED PRECEDING"
     placed = (
-        mixed.selectExpr(*keys, "n", "below", "1L AS size", "value")
+        mixed.selectExpr(*keys, "n", "below", f"{weight_of(series)} AS size", "value")
         .union(uniform.select(*keys, "n", "below", "size", "low"))
         .repartition(*keys)
-        .withColumn("below", F.expr(f"below + {place}"))
+        .withColumn("below", F.expr(f"below + sum(size) OVER ({in_cell}) - size"))
     )
 
     def interpolated(name: str, position: str) -> Column:

@@ -4,9 +4,13 @@ A *series table* has one non-null double per row in ``value``; all its other col
 the series that the value belongs to. One operator thus serves a single column, every column of a
 table, or every column within every group, always in the same number of scans.
 
+A table is *weighted* if it has the column `WEIGHT`, which says for how many equal rows each of its
+rows stands. Reshaping keeps the weights and the statistics honour them, so that many reports can be
+drawn from one table of counts.
+
 A few statistics that need no grouping are cheaper side by side in one aggregate; see `per_column`.
 Spark stops generating code for an aggregate of more than a hundred fields, so many statistics of
-many columns are again faster as a series table; see `column_statistics`.
+many columns are again faster as a series table.
 """
 
 from collections.abc import Iterable, Sequence
@@ -17,10 +21,34 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from starsieve.functions.sql import quote, text
 
+WEIGHT = "_weight"
+
+
+def weight_column(frame: DataFrame) -> list[str]:
+    """Name `WEIGHT` if the table has it."""
+    return [WEIGHT] if WEIGHT in frame.columns else []
+
+
+def weight_of(frame: DataFrame) -> str:
+    """SQL for the number of rows that a row stands for."""
+    return WEIGHT if WEIGHT in frame.columns else "1L"
+
+
+def count_rows(frame: DataFrame, condition: str = "true") -> str:
+    """SQL that counts the rows which meet a condition, by their weights."""
+    return f"coalesce(sum(if({condition}, {weight_of(frame)}, 0L)), 0L)"
+
+
+def merge_equal_rows(frame: DataFrame) -> DataFrame:
+    """Give the weighted table of a table's distinct rows."""
+    groups = frame.groupBy(*map(quote, frame.drop(WEIGHT).columns))
+    return groups.agg(F.expr(f"{count_rows(frame)} AS {WEIGHT}"))
+
 
 def numeric_columns(frame: DataFrame) -> list[str]:
     """Name the numeric columns, decimals included, in table order."""
-    return [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
+    names = [field.name for field in frame.schema if isinstance(field.dataType, NumericType)]
+    return [name for name in names if name != WEIGHT]
 
 
 def present_columns(frame: DataFrame, names: Iterable[str]) -> list[str]:
@@ -51,12 +79,12 @@ def nan_to_null(frame: DataFrame) -> DataFrame:
 def as_doubles(frame: DataFrame, columns: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
     """Keep the ``by`` columns as they are and the others as doubles, with null for NaN."""
     doubles = (f"nanvl(double({quote(name)}), NULL) AS {quote(name)}" for name in columns)
-    return frame.selectExpr(*map(quote, by), *doubles)
+    return frame.selectExpr(*map(quote, by), *doubles, *weight_column(frame))
 
 
 def to_series(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Reshape numeric columns into a series table keyed by ``by`` and ``column_name``."""
-    groups = [*map(quote, by)]
+    groups = [*map(quote, by), *weight_column(frame)]
     if not columns:
         return frame.selectExpr(*groups, "'' AS column_name", "0D AS value").limit(0)
     return (
@@ -75,7 +103,7 @@ def against_target(frame: DataFrame, columns: Sequence[str], target: str) -> Dat
 
 def series_keys(series: DataFrame) -> list[str]:
     """Name the columns that tell the series apart."""
-    return [name for name in series.columns if name != "value"]
+    return [name for name in series.columns if name not in ("value", WEIGHT)]
 
 
 def per_column(
@@ -113,10 +141,3 @@ def with_every_column(
         f"SELECT explode(CAST(array({names}) AS array<string>)) AS column_name"
     )
     return join_by_column(wanted, statistics).fillna(0, list(counts))
-
-
-def column_statistics(frame: DataFrame, columns: Sequence[str], **statistics: str) -> DataFrame:
-    """Give ``n`` and SQL aggregates of ``{x}`` for each numeric column, taken as doubles."""
-    aggregates = (F.expr(f"{sql.format(x='value')} AS {name}") for name, sql in statistics.items())
-    grouped = to_series(frame, columns).groupBy("column_name")
-    return with_every_column(grouped.agg(F.expr("count(*) AS n"), *aggregates), columns, ["n"])

@@ -1,16 +1,19 @@
 """From catalogue deliveries to clean, split and standardised tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from starsieve.domain import CATALOG_SCHEMA, ROW_ID, SEED, TARGET, TEST_SIZE
-from starsieve.operators.catalog_reports import column_profile
+from starsieve.functions.sql import quote
 from starsieve.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     class_mapping,
     clean_catalog,
     cleaning_report,
+    with_roles,
 )
 from starsieve.operators.profile import table_shape
 from starsieve.operators.scaling import Scaler, scaling_report
@@ -22,18 +25,27 @@ from starsieve.operators.splitting import (
     train_test_split,
 )
 from starsieve.plans.exploration import SUMMARIES, write_reports
-from starsieve.sources.csv_lines import parse_records, read_lines, schema_from_header, screen_lines
+from starsieve.sources.csv_lines import parse_records, read_lines, screen_lines
+from starsieve.sources.csv_schema import schema_from_header
+from starsieve.sources.csv_syntax import MISSING
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import small_table
 
+_COLUMN_TYPES = "column_name string, data_type string"
+
 
-def ingest_catalog(lines: DataFrame, output: str, schema: StructType = CATALOG_SCHEMA) -> Release:
+def ingest_catalog(
+    lines: DataFrame,
+    output: str,
+    schema: StructType = CATALOG_SCHEMA,
+    missing: Sequence[str] = MISSING,
+) -> Release:
     """Publish valid CSV lines as the typed ``catalog``, with its ``shape`` and a ``quarantine``.
 
     A record's ``row_id`` is the ``line_id`` of its line.
     """
     with publish(lines.sparkSession, output) as release:
-        catalog = release.write_screened("catalog", screen_lines(lines, schema, key=ROW_ID))
+        catalog = release.write_screened("catalog", screen_lines(lines, schema, ROW_ID, missing))
         release.write("shape", table_shape(catalog.drop(ROW_ID)))
     return release
 
@@ -82,13 +94,25 @@ def publish_scaler(
     return release
 
 
-def scale_delivery(lines: DataFrame, fitted: str, schema: StructType = CATALOG_SCHEMA) -> DataFrame:
+def scale_delivery(
+    lines: DataFrame,
+    fitted: str,
+    schema: StructType = CATALOG_SCHEMA,
+    missing: Sequence[str] = MISSING,
+) -> DataFrame:
     """Clean and standardise new CSV lines with the scaler and class codes stored in ``fitted``."""
     release = latest(lines.sparkSession, fitted)
     scaler = Scaler.from_table(release.read("scaler"))
     rules = CleaningRules(class_codes=dict(release.read("class_mapping").collect()))
-    clean = clean_catalog(parse_records(lines, schema), rules)
-    return scaler.transform(clean).select("line_id", *scaler.scaled_features)
+    # A feature stays a number even if a damaged line of this delivery made it look like text.
+    fields = [
+        StructField(field.name, DoubleType())
+        if field.name in scaler.features and field.dataType == StringType()
+        else field
+        for field in schema
+    ]
+    clean = clean_catalog(parse_records(lines, StructType(fields), missing), rules)
+    return scaler.transform(clean).select("line_id", *map(quote, scaler.scaled_features))
 
 
 def prepare_training_data(
@@ -98,15 +122,17 @@ def prepare_training_data(
     seed: int = SEED,
     verbose: bool = False,
     schema: StructType = CATALOG_SCHEMA,
+    missing: Sequence[str] = MISSING,
 ) -> Release:
     """Turn catalogue CSV lines into training and test data for redshift regression.
 
     ``prepared`` holds the raw features, the scaled features and the target of both sides. Beside
-    it lie the typed ``catalog``, the ``quarantine`` and the tables of `publish_scaler`. With
-    ``verbose``, the profile, correlation, split and scaling reports are added.
+    it lie the typed ``catalog``, the ``quarantine``, the tables of `publish_scaler`, and
+    ``column_roles``, which says what became of each column. With ``verbose``, the profile,
+    correlation, split and scaling reports are added.
     """
     spark = lines.sparkSession
-    screened = screen_lines(lines, schema, key=ROW_ID)
+    screened = screen_lines(lines, schema, ROW_ID, missing)
     require_columns(screened.accepted_rows(), ["class", TARGET])
     with publish(spark, output) as release:
         # The steps below scan several times, so they read the typed copy instead of the text.
@@ -114,10 +140,14 @@ def prepare_training_data(
         split = split_catalog(catalog, test_size=test_size, seed=seed)
         scaler = Scaler.fit(train_side(split), feature_columns(split))
         layout = [ROW_ID, "split", *scaler.features, *scaler.scaled_features, TARGET]
-        prepared = scaler.transform(split).select(*layout)
-        release.write_all(prepared=prepared, **_encoding_tables(spark, scaler))
+        types = [(field.name, field.dataType.simpleString()) for field in schema]
+        release.write_all(
+            prepared=scaler.transform(split).select(*map(quote, layout)),
+            column_roles=with_roles(small_table(spark, types, _COLUMN_TYPES)),
+            **_encoding_tables(spark, scaler),
+        )
         if verbose:
-            write_reports(release, catalog, [column_profile, *SUMMARIES])
+            write_reports(release, catalog, SUMMARIES)
             release.write_all(
                 split_report=split_report(split),
                 scaling_report=scaling_report(train_side(split), scaler),
@@ -133,8 +163,12 @@ def prepare_from_files(
     seed: int = SEED,
     verbose: bool = False,
     declared: StructType = CATALOG_SCHEMA,
+    missing: Sequence[str] = MISSING,
 ) -> Release:
-    """Run `prepare_training_data` on CSV files, whose header says which columns are present."""
+    """Run `prepare_training_data` on CSV files, whose header says which columns are present.
+
+    A column that is not ``declared`` becomes a feature if it holds only numbers.
+    """
     lines = read_lines(spark, path)
-    schema = schema_from_header(lines, declared)
-    return prepare_training_data(lines, output, test_size, seed, verbose, schema)
+    schema = schema_from_header(lines, declared, missing)
+    return prepare_training_data(lines, output, test_size, seed, verbose, schema, missing)

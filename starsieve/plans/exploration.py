@@ -1,23 +1,29 @@
-"""The exploratory study of a catalogue: the numbers behind every chart, and the main findings."""
+"""The exploratory study of a catalogue: the numbers behind every chart, and the main findings.
 
-from collections.abc import Callable, Iterable
+The catalogue is condensed into two tables of counts, from which sixteen of the nineteen reports are
+drawn. Only the correlations and the scatter grids need whole rows, and read it again.
+"""
+
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.domain import FEATURES, ROW_ID, TARGET
+from starsieve.domain import FEATURES, TARGET
 from starsieve.functions.numeric import TIE_DECIMALS
 from starsieve.operators import catalog_reports as reports
-from starsieve.operators.cleaning import cleaning_report, sentinel_counts
-from starsieve.operators.profile import count_distinct_values, profile_table
-from starsieve.operators.series import require_columns
+from starsieve.operators.cleaning import clean_catalog, cleaning_report, sentinel_counts
+from starsieve.operators.distributions import histogram
+from starsieve.operators.profile import rank_columns
+from starsieve.operators.series import require_columns, to_series
 from starsieve.session import concurrently
 from starsieve.sources.releases import Release, publish
 
 Report = Callable[[DataFrame], DataFrame]
 
 SUMMARIES: tuple[Report, ...] = (
+    reports.column_profile,
     reports.redshift_summary,
     reports.star_redshift_summary,
     reports.correlation_matrix,
@@ -41,24 +47,63 @@ CHARTS: tuple[Report, ...] = (
     reports.zero_redshift_classes,
 )
 
+_OF_VALUES = (
+    reports.column_box_stats,
+    reports.column_profile,
+    reports.band_histograms_raw,
+    reports.band_histograms_valid,
+    reports.column_frequencies,
+    reports.column_skewness,
+    reports.band_range_and_mode,
+)
+
+_OF_REDSHIFTS = (
+    reports.redshift_density_by_class,
+    reports.redshift_box_by_class,
+    reports.redshift_summary,
+    reports.star_redshift_summary,
+    reports.class_counts,
+    reports.zero_redshift_classes,
+    sentinel_counts,
+    cleaning_report,
+)
 
-def write_reports(release: Release, catalog: DataFrame, chosen: Iterable[Report]) -> None:
-    """Compute reports side by side, and store each under its function's name."""
 
-    def write(report: Report) -> None:
-        release.write(report.__name__, report(catalog))
+def write_reports(release: Release, catalog: DataFrame, chosen: Collection[Report]) -> None:
+    """Compute reports side by side from shared scans, and store each under its function's name."""
 
-    concurrently(release.spark, [partial(write, report) for report in chosen])
+    def store(*makers: tuple[Report, Callable[[], DataFrame]]) -> None:
+        def write(report: Report, make: Callable[[], DataFrame]) -> None:
+            release.write(report.__name__, make())
 
+        concurrently(release.spark, [partial(write, *pair) for pair in makers if pair[0] in chosen])
 
-def _profile(release: Release, catalog: DataFrame) -> DataFrame:
-    """Profile the columns, taking distinct values and quartiles from the stored charts."""
-    data = catalog.drop(ROW_ID)
-    # The frequency table leaves the sentinel out, but the profile counts it as a value.
-    sentinels = release.read("sentinel_counts").where("n_sentinel > 0").select("band")
-    values = release.read("column_frequencies").select("column_name").union(sentinels)
-    distinct = count_distinct_values(values, data.columns)
-    return profile_table(data, distinct, quartiles=release.read("column_box_stats"))
+    def of_counts(count: Callable, derived: Collection[Report]):
+        counted = count(catalog)
+        store(*((report, partial(report, counted)) for report in derived))
+        return counted
+
+    def ranked_correlations() -> DataFrame:
+        with_target = release.read("correlation_matrix").where(F.col("column_y") == TARGET)
+        return rank_columns(with_target.selectExpr("column_x AS column_name", "n", "corr"), "corr")
+
+    def clean_histograms() -> DataFrame:
+        measured = values.in_subset().series(reports.numeric_data_columns(clean_catalog(catalog)))
+        return histogram(measured.unionByName(to_series(clean_catalog(redshifts), ["class_code"])))
+
+    of_rows = reports.band_redshift_grid, reports.correlation_matrix
+    values, redshifts, _ = concurrently(
+        release.spark,
+        [
+            partial(of_counts, reports.count_values, _OF_VALUES),
+            partial(of_counts, reports.count_redshifts, _OF_REDSHIFTS),
+            partial(store, *((report, partial(report, catalog)) for report in of_rows)),
+        ],
+    )
+    store(
+        (reports.clean_column_histograms, clean_histograms),
+        (reports.redshift_correlations, ranked_correlations),
+    )
 
 
 def _findings(release: Release) -> DataFrame:
@@ -97,10 +142,9 @@ def _findings(release: Release) -> DataFrame:
 
 
 def explore_catalog(catalog: DataFrame, output: str) -> Release:
-    """Publish all `CHARTS` and `SUMMARIES`, the ``column_profile`` and one row of ``findings``."""
+    """Publish all `CHARTS` and `SUMMARIES`, and one row of ``findings``."""
     require_columns(catalog, ["class", TARGET])
     with publish(catalog.sparkSession, output) as release:
         write_reports(release, catalog, CHARTS + SUMMARIES)
-        release.write("column_profile", _profile(release, catalog))
         release.write("findings", _findings(release))
     return release

@@ -10,16 +10,13 @@ import pytest
 from pyspark.sql.types import StructType
 
 from starsieve.domain import CATALOG_SCHEMA
+from starsieve.operators.cleaning import with_roles
 from starsieve.session import overridden
-from starsieve.sources.csv_lines import (
-    parse_lines,
-    parse_records,
-    read_csv,
-    read_lines,
-    schema_from_header,
-)
+from starsieve.sources.csv_lines import parse_lines, parse_records, read_lines
+from starsieve.sources.csv_schema import discover_columns, read_csv, schema_from_header
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import catalog_line, lines_table
+from tests.support.settings import AS_IF_LARGE
 
 
 def test_each_kind_of_damage_gets_its_status(spark):
@@ -64,13 +61,13 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     (tmp_path / "sub").mkdir()
     (tmp_path / "a b+c.csv").write_text("\n".join(files["a b+c"]) + "\n")
     (tmp_path / "sub/a.csv").write_bytes("\r\n".join(files["sub/a"]).encode("utf-8-sig"))
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000", **AS_IF_LARGE}):
         lines = read_lines(spark, str(tmp_path))
     assert_rows(lines, lines_table(**files).to_pylist())
 
 
 def test_the_header_chooses_and_orders_the_declared_columns(spark):
-    headers = lines_table(a=['"Redshift",obj_ID,note'], b=['"redshift",obj_id,note'])
+    headers = lines_table(a=['"Redshift",obj_ID,note'], b=['redshift,"obj_id","note"', "1,2,faint"])
     lines = spark.createDataFrame(headers)
     expected = "struct<redshift:double,obj_id:bigint,note:string>"
     assert schema_from_header(lines, CATALOG_SCHEMA).simpleString() == expected
@@ -86,3 +83,44 @@ def test_trusted_files_can_have_their_types_inferred(spark, tmp_path):
         {"id": 2, "x": 1.5, "label": None},
     ]
     assert_rows(read_csv(spark, str(path)), expected)
+
+
+def test_trusted_files_turn_nan_and_chosen_markers_into_null(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("x,y\nNaN,--\n1.5, 2\n")
+    path = str(tmp_path / "in.csv")
+    assert read_csv(spark, path).collect() == [(None, "--"), (1.5, " 2")]
+    assert read_csv(spark, path, missing=["--", "NaN"]).collect() == [(None, None), (1.5, 2)]
+    declared = StructType.fromDDL("a double, b int")
+    assert read_csv(spark, path, declared, missing=[]).collect() == [(None, None), (1.5, 2)]
+
+
+def test_the_missing_value_markers_can_be_chosen(spark):
+    records = ['n/a?,"n/a?"', '"a,b",NA', "-1,", "NA,x", "n/,x", "a,b,x", "-12,x"]
+    lines = spark.createDataFrame(lines_table(delivery=["x,note", *records]))
+    schema = StructType.fromDDL("x double, note string")
+    parsed = parse_records(lines, schema, missing=["n/a?", "a,b", "-1"]).orderBy("line_id")
+    assert parsed.collect() == [(1, None, None), (2, None, "NA"), (3, None, ""), (7, -12.0, "x")]
+
+
+def test_columns_are_discovered_from_each_files_own_header(spark):
+    header = 'MJD,"a ""b""",RedShift,Class,note,blank,huge'
+    records = [
+        f'+1,{2**63},1e3,STAR,1e999,NA,{10**20}',
+        f'"2",-5,7,"",1,--,{10**400}',
+        '"MJD","a ""b""",RedShift,Class,note,blank,huge',
+        "too,short",
+        'x,x,x,x,x,x,"open',
+        "",
+    ]
+    files = lines_table(full=[header, *records], bare=["x"], empty=["", "1"], broken=['a"b', "1"])
+    found = with_roles(discover_columns(spark.createDataFrame(files), ["", "NA", "--"]))
+    assert sorted(found.collect()) == [
+        ("bare.csv", 1, "x", 0, 0, "double", "feature"),
+        ("full.csv", 1, "MJD", 2, 0, "bigint", "dropped"),
+        ("full.csv", 2, 'a "b"', 2, 0, "decimal(20,0)", "feature"),
+        ("full.csv", 3, "RedShift", 2, 0, "double", "target"),
+        ("full.csv", 4, "Class", 2, 1, "string", "feature"),
+        ("full.csv", 5, "note", 2, 0, "string", "left_out"),
+        ("full.csv", 6, "blank", 2, 2, "double", "feature"),
+        ("full.csv", 7, "huge", 2, 0, "string", "left_out"),
+    ]

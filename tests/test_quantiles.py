@@ -1,9 +1,13 @@
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starsieve.functions.numeric import round_to_bits
 from starsieve.operators import joins, quantiles, trimming
+from starsieve.operators.moments import moments
+from starsieve.operators.series import WEIGHT
 from tests.support.compare import assert_rows
 from tests.support.datasets import series_table
 
@@ -48,6 +52,25 @@ def test_quantiles_equal_those_of_a_full_sort(series):
     assert medians["neighbouring_doubles"] == np.median(SERIES["neighbouring_doubles"])
 
 
+def test_a_weighted_series_counts_like_its_repeated_values(series):
+    weight = F.pmod(F.hash("value"), 40) + 1
+    weighted = series.where("name != 'extremes'").withColumn(WEIGHT, weight)
+    repeated = {
+        name: pd.Series(np.repeat(rows.value.to_numpy(), rows[WEIGHT]))
+        for name, rows in weighted.toArrow().to_pandas().groupby("name")
+    }
+    expected = [
+        {"name": name, "n": len(values)}
+        | {label: values.quantile(p) for label, p in quantiles.QUARTILES.items()}
+        for name, values in repeated.items()
+    ]
+    assert_rows(quantiles.quantiles(weighted), expected)
+    for row in moments(weighted).where("name IN ('normal', 'heavy_tails', 'pair')").collect():
+        values = repeated[row.name]
+        skewness = ((values - values.mean()) ** 3).mean() / values.std(ddof=0) ** 3
+        assert row[2:5] == pytest.approx((values.mean(), values.std(), skewness), rel=1e-9)
+
+
 def trimmed(values: np.ndarray) -> dict:
     kept, removals = values, 0
     while True:
@@ -72,6 +95,16 @@ def test_trimming_equals_removing_outliers_one_step_at_a_time(series):
     assert_rows(trimming.trim_outliers(series), expected)
 
 
+def test_trimming_merges_the_cells_that_no_quartile_or_fence_is_near():
+    values = RANDOM.uniform(0, 4, 200_000)
+    cells = pd.DataFrame(dict(zone=values.round(), low=values, high=values, size=1, total=values))
+    played = trimming._play(cells)
+    assert len(played) < 8 * trimming.SPARED_NEIGHBOURS
+    assert played["size"].sum() == len(values) and played.total.sum() == pytest.approx(values.sum())
+    assert (played.low.round() == played.high.round()).all()
+    assert not trimming._play(played).unsure.any()
+
+
 def test_a_null_key_is_a_series_of_its_own(spark):
     frame = spark.createDataFrame(pa.table({"odd key": [None, None, 1], "value": [1.0, 2.0, 9.0]}))
     expected = [{"odd key": None, "n": 2, "median": 1.5}, {"odd key": 1, "n": 1, "median": 9.0}]
