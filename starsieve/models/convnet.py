@@ -1,14 +1,12 @@
 """A small convolutional shape classifier, trained by local descent with averaging.
 
-The training rows are hashed into shards. In each epoch every task improves the current weights on
-its own shard, and Spark averages the results (McMahan et al., 2017). Pictures never leave their
-task, and a lost task repeats exactly the same steps.
+The training rows are hashed into small shards. In each epoch the current weights are improved on
+every shard by itself, and Spark averages the results (McMahan et al., 2017). Pictures never leave
+their task, and the result does not depend on which task takes which shard.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -31,14 +29,28 @@ SIZE = 24
 # Kernel size, stride, input and output channels. The last layer's outputs are averaged to logits.
 LAYERS = ((4, 2, 3, 16), (3, 2, 16, 24), (3, 1, 24, 24), (1, 1, 24, len(CLASSES)))
 
-EPOCHS = 5
-BATCH_ROWS = 32
-LEARNING_RATE = 0.008
+PREDICTION_ROWS = 32
 
-# A shard is held in memory. A small one is passed over repeatedly, so that an epoch achieves more
-# than it costs to schedule.
-MOST_ROWS_PER_SHARD = 16_384
-FEWEST_STEPS_PER_EPOCH = 100
+# Weights are averaged as whole multiples of this, so that the order of adding does not matter.
+WEIGHT_UNIT = 2.0**-20
+
+
+@dataclass(frozen=True)
+class TrainingSettings:
+    """How a network is trained. Every picture is seen ``epochs * passes`` times, at any size.
+
+    In an epoch, each shard of about ``rows_per_shard`` pictures is passed over ``passes`` times.
+    """
+
+    epochs: int = 6
+    passes: int = 6
+    rows_per_shard: int = 128
+    batch_rows: int = 16
+    learning_rate: float = 0.008
+    seed: int = SEED
+
+
+DEFAULT_SETTINGS = TrainingSettings()
 
 
 def _matrices(weights: np.ndarray) -> list[np.ndarray]:
@@ -97,33 +109,45 @@ def _pictures(thumbnails: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return from_binary(thumbnails).reshape(-1, SIZE, SIZE, 3)
 
 
+def shard_batches(size: int, settings: TrainingSettings, random: np.random.Generator) -> list:
+    """Give the row numbers of one epoch's batches, which hold every row once per pass."""
+    order = np.concatenate([random.permutation(size) for _ in range(settings.passes)])
+    return np.array_split(order, math.ceil(len(order) / settings.batch_rows))
+
+
 def _train_shard(
-    start: np.ndarray, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Run Adam over one shard, and emit the weights with the shard's size."""
-    batches = list(batches)
-    if not batches:
-        return
-    shard = pa.Table.from_batches(batches).sort_by("asset_id")
+    shard: pa.Table, start: np.ndarray, epoch: int, settings: TrainingSettings
+) -> np.ndarray:
+    """Run Adam over one shard, at a rate that falls from epoch to epoch."""
+    shard = shard.sort_by("asset_id")
     pictures = _pictures(shard["thumbnail"])
     labels, importance = shard["label"].to_numpy(), shard["weight"].to_numpy()
-    random = np.random.default_rng(seed)
-    steps = max(math.ceil(len(shard) / BATCH_ROWS), FEWEST_STEPS_PER_EPOCH)
+    random = np.random.default_rng([settings.seed, epoch, shard["shard"][0].as_py()])
+    rate = settings.learning_rate * (1 - epoch / settings.epochs)
     weights, momentum, energy = start.copy(), np.zeros_like(start), np.zeros_like(start)
-    for step, rows in enumerate(np.resize(random.permutation(len(shard)), (steps, BATCH_ROWS)), 1):
+    for step, rows in enumerate(shard_batches(len(shard), settings, random), 1):
         # The sky has no up or left, so every turn and mirror image is an example too.
         seen = np.rot90(pictures[rows], random.integers(4), (1, 2))[:, :: random.choice([1, -1])]
         slope = gradient(weights, seen, labels[rows], importance[rows])
         momentum += 0.1 * (slope - momentum)
         energy += 0.01 * (slope**2 - energy)
         weights -= rate * momentum / (np.sqrt(energy / (1 - 0.99**step)) + 1e-7)
-    yield pa.record_batch(
-        {
-            "position": np.arange(len(weights)),
-            "weight": weights,
-            "n": np.full(len(weights), len(shard)),
-        }
-    )
+    return weights
+
+
+def _train_epoch(
+    examples: DataFrame, start: np.ndarray, epoch: int, settings: TrainingSettings
+) -> np.ndarray:
+    """Train on every shard from the same start, and average the results by the shards' sizes."""
+
+    def propose(shard: pa.Table) -> pa.Table:
+        units = np.rint(_train_shard(shard, start, epoch, settings) / WEIGHT_UNIT).astype(np.int64)
+        sizes = np.full(len(units), len(shard))
+        return pa.table({"position": np.arange(len(units)), "units": units, "n": sizes})
+
+    proposals = examples.groupBy("shard").applyInArrow(propose, "position long, units long, n long")
+    average = F.expr("double(sum(CAST(units * n AS decimal(20, 0)))) / sum(n)") * WEIGHT_UNIT
+    return _gathered(proposals.groupBy("position").agg(average.alias("weight")))
 
 
 def _gathered(table: DataFrame) -> np.ndarray:
@@ -140,32 +164,27 @@ class ShapeConvnet:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, train: DataFrame, epochs: int = EPOCHS, seed: int = SEED) -> "ShapeConvnet":
+    def fit(cls, train: DataFrame, settings: TrainingSettings = DEFAULT_SETTINGS) -> "ShapeConvnet":
         """Fit on rows of ``asset_id``, ``thumbnail`` and ``coarse_class``."""
-        weights = initial_weights(seed)
+        weights = initial_weights(settings.seed)
         sizes = class_sizes(train)
         if not sizes:
             return cls(weights)
 
-        # More data buys both more shards and more steps per shard, until shards reach their limit.
-        n_train = sum(sizes.values())
-        shards = math.ceil(max(math.sqrt(n_train) / 20, n_train / MOST_ROWS_PER_SHARD))
+        shards = math.ceil(sum(sizes.values()) / settings.rows_per_shard)
         numbers = {name: CLASSES.index(name) for name in sizes}
-        examples = train.repartition(shards, "asset_id").select(
+        examples = train.select(
             "asset_id",
             "thumbnail",
+            F.pmod(F.xxhash64("asset_id"), F.lit(shards)).alias("shard"),
             encode_category("coarse_class", numbers).alias("label"),
             encode_category("coarse_class", class_weights(sizes)).alias("weight"),
         )
-        with cached(examples.dropna()) as examples:
-            for epoch in range(epochs):
-                rate = LEARNING_RATE * (1 - epoch / epochs)
-                proposals = examples.mapInArrow(
-                    partial(_train_shard, weights, rate, seed + epoch),
-                    "position bigint, weight float, n bigint",
-                )
-                average = F.expr("sum(weight * n) / sum(n) AS weight")
-                weights = _gathered(proposals.groupBy("position").agg(average))
+        # A stated number keeps adaptive execution from merging partitions that are small but slow.
+        tasks = min(shards, int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        with cached(examples.dropna().repartition(tasks, "shard")) as examples:
+            for epoch in range(settings.epochs):
+                weights = _train_epoch(examples, weights, epoch, settings)
         return cls(weights)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -173,7 +192,7 @@ class ShapeConvnet:
         weights = self.weights
 
         def classify(batch: pa.Array) -> pa.Array:
-            portions = np.array_split(_pictures(batch), math.ceil(len(batch) / BATCH_ROWS))
+            portions = np.array_split(_pictures(batch), math.ceil(len(batch) / PREDICTION_ROWS))
             return to_lists(np.concatenate([forward(weights, portion)[0] for portion in portions]))
 
         names = ", ".join(map(text, CLASSES))

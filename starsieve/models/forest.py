@@ -1,8 +1,7 @@
 """Random forest regression on named columns."""
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -15,15 +14,15 @@ from starsieve.session import concurrently
 from starsieve.sources.releases import Release
 from starsieve.sources.tables import small_table
 
-# Every level of the trees is a pass whose tasks each send a full set of split histograms, so
-# tasks should be neither tiny nor larger than an executor can cache.
-FEWEST_ROWS_PER_TASK = 10_000
-MOST_ROWS_PER_TASK = 1_000_000
-
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Larger ones gain little on the catalogue and cost in proportion."""
+    """The size of a forest. Larger ones gain little on the catalogue and cost in proportion.
+
+    The training rows are hashed into ``partitions``, each of which draws its own bootstrap samples.
+    Like the seed, that number is thus part of the model: the same rows and settings give the same
+    forest on any cluster. Allow a partition for every million rows or so.
+    """
 
     trees: int = 12
     depth: int = 9
@@ -31,10 +30,16 @@ class ForestSettings:
     rows_per_leaf: int = 5
     features_per_split: float = 0.6
     seed: int = SEED
+    partitions: int = 8
 
 
 DEFAULT_SETTINGS = ForestSettings()
 
+_SETTINGS_TYPE = (
+    "struct<trees: int, depth: int, bins: int, rows_per_leaf: int, features_per_split: double,"
+    " seed: bigint, partitions: int>"
+)
+
 
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     values = ", ".join(f"double({quote(feature)})" for feature in features)
@@ -50,6 +55,7 @@ class Forest:
     n_train: int
     lowest: float | None
     highest: float | None
+    settings: ForestSettings
 
     @classmethod
     def fit(
@@ -66,14 +72,11 @@ class Forest:
             "count(*)", f"min({quote(target)})", f"max({quote(target)})"
         ).first()
         if not n_train:
-            return cls(None, list(features), 0, None, None)
+            return cls(None, list(features), 0, None, None, settings)
 
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        tasks = max(
-            min(cores, n_train // FEWEST_ROWS_PER_TASK), math.ceil(n_train / MOST_ROWS_PER_TASK)
-        )
         # Bootstrap draws follow row order. Fixing it makes a recomputed partition draw the same.
-        ordered = complete.repartition(tasks, quote(key)).sortWithinPartitions(quote(key))
+        dealt = complete.repartition(settings.partitions, quote(key))
+        ordered = dealt.sortWithinPartitions(quote(key))
         learner = RandomForestRegressor(
             featuresCol="_vector",
             labelCol=target,
@@ -85,7 +88,7 @@ class Forest:
             seed=settings.seed,
         )
         model = learner.fit(_with_vector(ordered, features))
-        return cls(model, list(features), n_train, lowest, highest)
+        return cls(model, list(features), n_train, lowest, highest, settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to the rows that have every feature."""
@@ -108,11 +111,12 @@ class Forest:
         return small_table(spark, rows, "feature string, n_train bigint, importance double")
 
     def save(self, release: Release) -> None:
-        """Store the trees, and a ``forest`` table with their feature names and target range."""
+        """Store the trees, and a ``forest`` table of feature names, target range and settings."""
         description = small_table(
             release.spark,
-            [(self.features, self.n_train, self.lowest, self.highest)],
-            "features array<string>, n_train bigint, lowest double, highest double",
+            [(self.features, self.n_train, self.lowest, self.highest, asdict(self.settings))],
+            "features array<string>, n_train bigint, lowest double, highest double,"
+            f" settings {_SETTINGS_TYPE}",
         )
         jobs = [lambda: release.write("forest", description)]
         if self.model:
@@ -125,4 +129,5 @@ class Forest:
         description = release.read("forest").first()
         path = release.model_path("forest")
         model = RandomForestRegressionModel.load(path) if description.n_train else None
-        return cls(model, **description.asDict())
+        settings = ForestSettings(**description.settings.asDict())
+        return cls(model, **description.asDict() | {"settings": settings})

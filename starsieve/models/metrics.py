@@ -1,6 +1,7 @@
 """Scores of predictions against the truth."""
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,6 +49,14 @@ def class_metrics(train: DataFrame, scored: DataFrame, classes: Sequence[str]) -
     )
 
 
-def confusion_matrix(scored: DataFrame) -> DataFrame:
-    """Count the scored rows by true and predicted class."""
-    return scored.groupBy("coarse_class", "predicted_class").agg(F.expr("count(*) AS n"))
+def confusion_matrix(scored: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """Count the rows for every true and predicted class, also as a share of the true one."""
+    counts = ", ".join(
+        f"""{truth}, {guess},
+            count_if(coarse_class = {truth} AND predicted_class = {guess}),
+            count_if(coarse_class = {truth})"""
+        for truth, guess in product(map(text, classes), repeat=2)
+    )
+    columns = "coarse_class, predicted_class, n, n_test"
+    cells = scored.selectExpr(f"stack({len(classes) ** 2}, {counts}) AS ({columns})")
+    return cells.selectExpr("*", "try_divide(n, n_test) AS share")

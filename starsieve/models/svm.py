@@ -24,9 +24,6 @@ COMPONENTS = 20
 REGULARISATION = 0.03
 ITERATIONS = 25
 
-# The optimiser makes a pass per step over a few numbers per row, so tasks should not be tiny.
-ROWS_PER_TASK = 100_000
-
 
 class Boundary(NamedTuple):
     """The hyperplane between one class and the rest."""
@@ -69,7 +66,7 @@ class ShapeSvm:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "ShapeSvm":
-        """Fit on rows of ``asset_id``, ``thumbnail`` and ``coarse_class``."""
+        """Fit on rows of ``thumbnail`` and ``coarse_class``, in the partitions they come in."""
         sizes = class_sizes(train)
         vectors = train.select(_stretched("thumbnail").alias("levels"))
         projection = Projection.fit(vectors, "levels", COMPONENTS)
@@ -77,13 +74,11 @@ class ShapeSvm:
             return cls(projection, [Boundary(name, float(n), []) for name, n in sizes.items()])
 
         examples = _with_features(train, projection).select(
-            "asset_id",
             "coarse_class",
             array_to_vector(F.col("_features")).alias("features"),
             encode_category("coarse_class", class_weights(sizes)).alias("weight"),
         )
-        tasks = 1 + sum(sizes.values()) // ROWS_PER_TASK
-        with cached(examples.repartition(tasks, "asset_id")) as examples:
+        with cached(examples):
             fits = [partial(_fit_boundary, examples, name) for name in sizes]
             return cls(projection, concurrently(train.sparkSession, fits))
 
