@@ -1,7 +1,7 @@
 """Run a job from the command line.
 
 A table argument is a Parquet path, a CSV file, or OUTPUT#TABLE for a table of the newest release
-in another job's output folder.
+in another job's output folder. --missing lists the CSV fields that mean "no value".
 """
 
 import argparse
@@ -17,8 +17,10 @@ from pyspark.sql.types import StructType
 from starsieve import domain
 from starsieve.domain import CROP_FACTOR, SEED, TEST_SIZE
 from starsieve.models.convnet import ShapeConvnet
+from starsieve.models.forest import ForestSettings
 from starsieve.models.svm import ShapeSvm
-from starsieve.operators.cleaning import CleaningRules
+from starsieve.operators.cleaning import CleaningRules, with_roles
+from starsieve.operators.pictures import require_one_per_asset
 from starsieve.operators.profile import value_counts
 from starsieve.plans import catalog as catalog_jobs
 from starsieve.plans import exploration, morphology, redshift
@@ -26,13 +28,16 @@ from starsieve.plans import images as image_jobs
 from starsieve.plans import labels as label_jobs
 from starsieve.queries import all_queries
 from starsieve.session import get_session
-from starsieve.sources.csv_lines import read_csv, read_lines, schema_from_header
+from starsieve.sources.csv_lines import read_lines
+from starsieve.sources.csv_schema import discover_columns, read_csv, schema_from_header
+from starsieve.sources.csv_syntax import MISSING
 from starsieve.sources.quarantine import QUARANTINE
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import read_tables, stream_table
 from starsieve.streaming import catalog as catalog_streams
 from starsieve.streaming import images as image_streams
 
+MARKERS = ",".join(MISSING)
 CLASSIFIERS = {"svm": ShapeSvm, "convnet": ShapeConvnet}
 
 # The table that each stream follows, its schema, its static tables and its starter.
@@ -73,9 +78,14 @@ class Commands:
             return read_csv(self._spark, source)
         return self._spark.read.parquet(source)
 
-    def _lines(self, path: str, declared: StructType) -> tuple[DataFrame, StructType]:
+    def _labelled(self, images: str, asset_map: str, labels: str) -> list[DataFrame]:
+        return [require_one_per_asset(self._table(images)), *map(self._table, (asset_map, labels))]
+
+    def _lines(
+        self, path: str, declared: StructType, missing: str = MARKERS
+    ) -> tuple[DataFrame, StructType]:
         lines = read_lines(self._spark, path)
-        return lines, schema_from_header(lines, declared)
+        return lines, schema_from_header(lines, declared, missing.split(","))
 
     def _publish(self, output: str, name: str, frame: DataFrame) -> Release:
         with publish(self._spark, output) as release:
@@ -90,16 +100,25 @@ class Commands:
         seed: int = SEED,
         verbose: bool = False,
         text_identifiers: bool = False,
+        missing: str = MARKERS,
     ) -> Release:
         """Clean, split and standardise catalogue CSV files for redshift regression."""
+        declared = _catalog_schema(text_identifiers)
         return catalog_jobs.prepare_from_files(
-            self._spark, csv, output, test_size, seed, verbose, _catalog_schema(text_identifiers)
+            self._spark, csv, output, test_size, seed, verbose, declared, missing.split(",")
         )
 
-    def ingest_catalog(self, csv: str, output: str, text_identifiers: bool = False) -> Release:
+    def discover_columns(self, csv: str, output: str, missing: str = MARKERS) -> Release:
+        """Infer the column types of any CSV files, and say which columns would be features."""
+        columns = discover_columns(read_lines(self._spark, csv), missing.split(","))
+        return self._publish(output, "columns", with_roles(columns))
+
+    def ingest_catalog(
+        self, csv: str, output: str, text_identifiers: bool = False, missing: str = MARKERS
+    ) -> Release:
         """Load catalogue CSV files into a typed table and quarantine damaged lines."""
-        lines, schema = self._lines(csv, _catalog_schema(text_identifiers))
-        return catalog_jobs.ingest_catalog(lines, output, schema)
+        lines, schema = self._lines(csv, _catalog_schema(text_identifiers), missing)
+        return catalog_jobs.ingest_catalog(lines, output, schema, missing.split(","))
 
     def explore(self, catalog: str, output: str) -> Release:
         """Store the numbers behind every chart of the exploratory study."""
@@ -116,23 +135,59 @@ class Commands:
         rules = CleaningRules(bands.split(","), sentinel)
         return catalog_jobs.publish_clean_catalog(self._table(catalog), output, rules)
 
-    def scale(self, csv: str, fitted: str, output: str, text_identifiers: bool = False) -> Release:
+    def scale(
+        self,
+        csv: str,
+        fitted: str,
+        output: str,
+        text_identifiers: bool = False,
+        missing: str = MARKERS,
+    ) -> Release:
         """Standardise new CSV files with the scaler that prepare stored."""
-        lines, schema = self._lines(csv, _catalog_schema(text_identifiers))
-        return self._publish(output, "scaled", catalog_jobs.scale_delivery(lines, fitted, schema))
+        lines, schema = self._lines(csv, _catalog_schema(text_identifiers), missing)
+        scaled = catalog_jobs.scale_delivery(lines, fitted, schema, missing.split(","))
+        return self._publish(output, "scaled", scaled)
 
-    def train_forest(self, catalog: str, output: str) -> Release:
+    def train_forest(
+        self, catalog: str, output: str, partitions: int = ForestSettings.partitions
+    ) -> Release:
         """Train and evaluate a random forest of redshift on all features."""
-        return redshift.train_forest(self._table(catalog), output)
+        settings = ForestSettings(partitions=partitions)
+        return redshift.train_forest(self._table(catalog), output, settings)
+
+    def tune_forest(
+        self,
+        catalog: str,
+        output: str,
+        depths: str = ",".join(map(str, redshift.DEPTHS)),
+        folds: int = redshift.FOLDS,
+        seed: int = SEED,
+        partitions: int = ForestSettings.partitions,
+    ) -> Release:
+        """Choose the forest's depth by cross-validation, then train and evaluate that forest."""
+        candidates = list(map(int, depths.split(",")))
+        settings = ForestSettings(partitions=partitions)
+        return redshift.tune_forest(self._table(catalog), output, candidates, folds, seed, settings)
 
-    def train_photometric(self, catalog: str, output: str) -> Release:
+    def train_photometric(
+        self, catalog: str, output: str, partitions: int = ForestSettings.partitions
+    ) -> Release:
         """Train a redshift model that needs only the five magnitudes."""
-        return redshift.train_photometric_model(self._table(catalog), output)
+        settings = ForestSettings(partitions=partitions)
+        return redshift.train_photometric_model(self._table(catalog), output, settings)
 
-    def score(self, csv: str, fitted: str, output: str, text_identifiers: bool = False) -> Release:
+    def score(
+        self,
+        csv: str,
+        fitted: str,
+        output: str,
+        text_identifiers: bool = False,
+        missing: str = MARKERS,
+    ) -> Release:
         """Estimate redshifts of new CSV files with the model that train-photometric stored."""
-        lines, schema = self._lines(csv, _catalog_schema(text_identifiers))
-        return self._publish(output, "scored", redshift.score_delivery(lines, fitted, schema))
+        lines, schema = self._lines(csv, _catalog_schema(text_identifiers), missing)
+        scored = redshift.score_delivery(lines, fitted, schema, missing.split(","))
+        return self._publish(output, "scored", scored)
 
     def profile_images(self, folder: str, output: str, pattern: str = "*.jpg") -> Release:
         """Report the number, dimensions and brightness of the pictures in a folder tree."""
@@ -142,6 +197,10 @@ class Commands:
         """Decode a folder tree into a picture table and quarantine other files."""
         return image_jobs.ingest_folder(self._spark, folder, output)
 
+    def newest_images(self, folders: str, output: str) -> Release:
+        """Store each asset's newest readable picture from folder trees, separated by commas."""
+        return image_jobs.ingest_newest(self._spark, folders.split(","), output)
+
     def clean_images(self, folder: str, output: str, factor: float = CROP_FACTOR) -> Release:
         """Store a background-free version and a crop of every picture in a folder tree."""
         return image_jobs.clean_folder(self._spark, folder, output, factor)
@@ -164,14 +223,14 @@ class Commands:
         self, images: str, asset_map: str, labels: str, output: str, factor: float = CROP_FACTOR
     ) -> Release:
         """Pair each picture's crop with its coarse class."""
-        tables = map(self._table, (images, asset_map, labels))
+        tables = self._labelled(images, asset_map, labels)
         return image_jobs.publish_labelled_crops(*tables, output, factor)
 
     def train_classifier(
         self, kind: ClassifierName, images: str, asset_map: str, labels: str, output: str
     ) -> Release:
         """Train and evaluate a classifier of galaxy shape."""
-        tables = map(self._table, (images, asset_map, labels))
+        tables = self._labelled(images, asset_map, labels)
         return morphology.train_shape_classifier(CLASSIFIERS[kind], *tables, output)
 
     def classify(self, kind: ClassifierName, images: str, fitted: str, output: str) -> Release:

@@ -3,11 +3,19 @@
 from collections.abc import Sequence
 from itertools import chain, combinations_with_replacement
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.sql import quote, text
 from starsieve.operators.series import as_doubles
+from starsieve.sources.tables import small_table
+
+# Beyond this R squared a column counts as an exact combination of others, without an inflation.
+EXACT_FIT = 0.999999
+
+# Combinations of standardised columns with less than this share of the variance are rounding noise.
+NOISE_VARIANCE = 1e-13
 
 
 def pair_moments(
@@ -81,3 +89,38 @@ def target_correlations(
     """Correlate each column with the target, over the whole table or within groups."""
     correlations = _correlations(frame, [(column, target) for column in columns], by)
     return correlations.drop("column_y").withColumnRenamed("column_x", "column_name")
+
+
+def _explained_shares(covariance: np.ndarray) -> list[float | None]:
+    """Give each column's R squared on all the others, or None if it does not vary."""
+    varying = np.flatnonzero(covariance.diagonal() > 0)
+    spread = np.sqrt(covariance.diagonal()[varying])
+    correlation = covariance[np.ix_(varying, varying)] / np.outer(spread, spread)
+    shares = [None] * len(covariance)
+    for own, column in enumerate(varying):
+        others = np.arange(len(varying)) != own
+        with_own = correlation[others, own]
+        slopes = np.linalg.lstsq(correlation[np.ix_(others, others)], with_own, NOISE_VARIANCE)[0]
+        shares[column] = float(np.clip(slopes @ with_own, 0, 1))
+    return shares
+
+
+def collinearity(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Regress each column on all the others, over the rows that have all of them, in one scan.
+
+    Gives ``n``, ``r2`` and the variance inflation factor ``vif``. Both are null for a constant.
+    Constant and redundant other columns add nothing. Only the covariances leave the cluster.
+    """
+    pairs = list(combinations_with_replacement(columns, 2))
+    moments = pair_moments(as_doubles(frame, columns).dropna(), pairs).collect()
+    covariance = np.zeros((len(columns), len(columns)))
+    for pair in moments:
+        x, y = columns.index(pair.column_x), columns.index(pair.column_y)
+        if pair.variance_x and pair.variance_y:
+            covariance[x, y] = covariance[y, x] = pair.covariance
+    rows = [
+        (name, moments[0].n, r2, None if r2 is None or r2 > EXACT_FIT else 1 / (1 - r2))
+        for name, r2 in zip(columns, _explained_shares(covariance))
+    ]
+    schema = "column_name string, n bigint, r2 double, vif double"
+    return small_table(frame.sparkSession, rows, schema)

@@ -18,6 +18,7 @@ from starsieve.functions.categories import (
 )
 from starsieve.functions.sql import quote, text
 from starsieve.operators.joins import skew_join
+from starsieve.operators.pictures import readable
 from starsieve.operators.quantiles import MEDIAN, quantiles
 from starsieve.operators.segmentation import object_sizes
 from starsieve.operators.series import require_columns, to_series
@@ -77,15 +78,21 @@ def class_balance(morphology: DataFrame) -> DataFrame:
     return classes.withColumn("share", F.expr("n_rows / sum(n_rows) OVER ()"))
 
 
+def _object_classes(morphology: DataFrame) -> DataFrame:
+    """Store each labelled object's ``lowest`` and ``highest`` class number, for a skew join."""
+    number = encode_category(coarse_class("gz2_class"), CLASS_NUMBERS).alias("number")
+    numbers = _object_labels(morphology).select("objid", number).dropna()
+    extremes = F.min("number").alias("lowest"), F.max("number").alias("highest")
+    return stage(numbers.groupBy("objid").agg(*extremes), "objects")
+
+
 def asset_verdicts(asset_map: DataFrame, morphology: DataFrame) -> DataFrame:
     """Give each labelled asset its ``coarse_class``, which is null if its labels disagree."""
-    number = encode_category(coarse_class("gz2_class"), CLASS_NUMBERS).alias("number")
-    objects = _object_labels(morphology).select("objid", number).dropna().distinct()
     links = asset_map.select("asset_id", "objid").dropna()
     return (
-        skew_join(links, objects, ["objid"])
+        skew_join(links, _object_classes(morphology), ["objid"])
         .groupBy("asset_id")
-        .agg(F.expr("if(min(number) = max(number), min(number), NULL) AS agreed"))
+        .agg(F.expr("if(min(lowest) = max(highest), min(lowest), NULL) AS agreed"))
         .select("asset_id", decode_category("agreed", CLASS_NUMBERS).alias("coarse_class"))
     )
 
@@ -132,6 +139,42 @@ def unmatched_assets(files: DataFrame, asset_map: DataFrame, morphology: DataFra
     return images.union(labels)
 
 
+def missing_picture_bias(
+    images: DataFrame, asset_map: DataFrame, morphology: DataFrame
+) -> DataFrame:
+    """Give each subsample's class shares before and after objects without a picture are dropped.
+
+    Only objects whose labels agree count, once in each of their subsamples or else in ``unknown``.
+    An object has a picture if any of its assets has a readable one, in whichever subsample.
+    """
+    objects = _object_classes(morphology).where("lowest = highest").select("objid", "lowest")
+    usable = readable(images).select("asset_id").dropna().distinct()
+    pictured = skew_join(_links(asset_map), stage(usable, "usable"), ["asset_id"])
+    pictured = pictured.selectExpr("objid", "true AS has_picture").distinct()
+    objects = stage(objects.join(pictured, "objid", "left"), "objects")
+    samples = asset_map.selectExpr("objid", "coalesce(sample, 'unknown') AS sample").dropna()
+    return (
+        skew_join(samples.distinct(), objects, ["objid"])
+        .unionByName(
+            objects.join(samples.select("objid").distinct(), "objid", "left_anti"),
+            allowMissingColumns=True,
+        )
+        .groupBy(
+            F.expr("coalesce(sample, 'unknown') AS sample"),
+            decode_category("lowest", CLASS_NUMBERS).alias("coarse_class"),
+        )
+        .agg(F.expr("count(*) AS n_objects"), F.expr("count(has_picture) AS n_kept"))
+        .selectExpr(
+            "sample",
+            "coarse_class",
+            "n_objects",
+            "n_objects - n_kept AS n_missing",
+            "n_objects / sum(n_objects) OVER (PARTITION BY sample) AS share_before",
+            "try_divide(n_kept, sum(n_kept) OVER (PARTITION BY sample)) AS share_after",
+        )
+    )
+
+
 def label_conflicts(asset_map: DataFrame, morphology: DataFrame) -> DataFrame:
     """List identifiers with more than one distinct partner. Plain repeats are no conflict."""
     both_ends = _links(asset_map).selectExpr(

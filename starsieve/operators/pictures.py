@@ -19,6 +19,7 @@ from starsieve.functions import paths
 from starsieve.functions.arrays import to_lists
 from starsieve.functions.decoding import decode_picture
 from starsieve.functions.pixels import Stack
+from starsieve.session import tuned
 
 SHAPE = ("height", "width", "channels")
 
@@ -49,6 +50,16 @@ def in_colour(images: DataFrame) -> DataFrame:
     return readable(images).where("channels = 3")
 
 
+def require_one_per_asset(images: DataFrame) -> DataFrame:
+    """Pass a table on unless it repeats an asset, which would then count twice in training."""
+    counts = images.where("asset_id IS NOT NULL").groupBy("asset_id").count()
+    if repeated := counts.where("count > 1").first():
+        raise ValueError(
+            f"Asset {repeated.asset_id} has {repeated['count']} pictures; newest-images picks one"
+        )
+    return images
+
+
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the picture columns, which are null if it does not fully decode."""
     picture = decode_picture(files.sparkSession, "content")
@@ -109,6 +120,7 @@ def map_pictures(
                 identity = [batch[name].take(rows) for name in carried.names]
                 yield pa.record_batch([*identity, *columns], names=[*carried.names, *fields.names])
 
+    tuned(images.sparkSession)
     source = images if keep_unreadable else readable(images)
     flagged = source.withColumn("_readable", is_readable())
     return flagged.mapInArrow(run, StructType([*carried, *added]))

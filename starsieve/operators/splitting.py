@@ -7,6 +7,7 @@ the rule gets the same sides. The rows themselves are never sorted or shuffled.
 
 import math
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from starsieve.domain import ROW_ID, SEED, TARGET, TEST_SIZE
 from starsieve.functions.numeric import round_to_bits
 from starsieve.functions.sql import quote
 from starsieve.operators.series import require_columns
+from starsieve.session import concurrently
 
 # Of the hexadecimal digits of a digest, thirteen fit a double exactly.
 DIGEST_DIGITS = 32
@@ -29,7 +31,7 @@ def seeded_digest(key: str, seed: int) -> Column:
     return F.expr(f"md5(concat_ws(':', '{seed:d}', string({quote(key)})))")
 
 
-def _digest_cells(digests: DataFrame, test_size: float) -> list[dict]:
+def _digest_cells(digests: DataFrame, test_size: float | Fraction) -> list[dict]:
     """Count digests into ordered cells, each with its ``size`` and its first and last prefix.
 
     Digests are uniform, so the cut falls close to ``test_size`` of their range. The cells narrow
@@ -51,7 +53,7 @@ def _digest_cells(digests: DataFrame, test_size: float) -> list[dict]:
     )
 
 
-def _cut_off(digests: DataFrame, test_size: float) -> str | None:
+def _cut_off(digests: DataFrame, test_size: float | Fraction) -> str | None:
     """Find the text up to which digests are on the test side, in at most two scans of the key."""
     cells = _digest_cells(digests, test_size)
     wanted = math.ceil(Fraction(str(test_size)) * sum(cell["size"] for cell in cells))
@@ -78,6 +80,18 @@ def assign_split(
     return frame.withColumn("split", F.when(digest <= cut_off, "test").otherwise("train"))
 
 
+def assign_folds(frame: DataFrame, folds: int, key: str = ROW_ID, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, counted from 0. With unique keys, the folds' sizes differ by at most one."""
+    if folds < 2:
+        raise ValueError(f"folds must be at least 2, not {folds}")
+    # Hashing again spreads the rows of one side of a split over the whole range.
+    digest = F.md5(seeded_digest(key, seed))
+    digests = frame.select(digest.alias("digest"))
+    searches = [partial(_cut_off, digests, Fraction(fold, folds)) for fold in range(1, folds)]
+    passed = [(digest > cut).cast("int") for cut in concurrently(frame.sparkSession, searches)]
+    return frame.withColumn("fold", sum(passed))
+
+
 def feature_columns(frame: DataFrame, target: str = TARGET, key: str = ROW_ID) -> list[str]:
     """Name the features: every column but the key, the side of the split and the target."""
     return frame.drop(key, "split", target).columns

@@ -1,11 +1,16 @@
 """From picture files to profiles, decoded tables, cleaned pictures and a labelled data set."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.domain import CROP_FACTOR, PICTURE_SCHEMA
+from starsieve.domain import CROP_FACTOR, IMAGE_SCHEMA, PICTURE_SCHEMA
 from starsieve.functions import paths
+from starsieve.functions.decoding import decode_picture
 from starsieve.operators.intensity import grey_sums, intensity_statistics
+from starsieve.operators.joins import join_spreading_nulls
 from starsieve.operators.labels import asset_verdicts
 from starsieve.operators.pictures import colour_defect, decode_files, shape_statistics
 from starsieve.operators.profile import value_counts
@@ -47,6 +52,40 @@ def ingest_images(files: DataFrame, output: str) -> Release:
     return release
 
 
+def publish_newest_images(deliveries: Sequence[DataFrame], output: str) -> Release:
+    """Publish ``images`` with one picture per asset, from its newest readable file of any delivery.
+
+    Among equally new files the greatest path wins, and then the later delivery. Files that are not
+    named after an asset or do not decode go to ``quarantine``. Every task keeps only its own newest
+    file of an asset, and that is shuffled still compressed, to be decoded again if it wins.
+    """
+    numbered = (
+        files.select("modified_at", "path", F.lit(number).alias("delivery"), "content")
+        for number, files in enumerate(deliveries)
+    )
+    files = reduce(DataFrame.union, numbered).withColumn("asset_id", paths.asset_id("path"))
+    spark = files.sparkSession
+    reason = F.when(F.col("asset_id").isNull(), "no_asset_id").when(
+        decode_picture(spark, "content").isNull(), "unreadable"
+    )
+    candidate = "struct(modified_at, path, delivery, if(reason IS NULL, content, NULL) AS content)"
+    newest = (
+        files.withColumn("reason", F.explode(F.array(reason)))
+        # A rejected file is a group of its own.
+        .groupBy("asset_id", "reason", F.expr("nvl2(reason, struct(path, delivery), NULL)"))
+        .agg(F.expr(f"max({candidate}) AS file"))
+        .select("asset_id", "reason", "file.*")
+    )
+    screened = Screened(
+        decode_files(newest),
+        accepted=["asset_id", "path", "modified_at", *PICTURE_SCHEMA.names],
+        evidence=["delivery", "path"],
+    )
+    with publish(spark, output) as release:
+        release.write_screened("images", screened)
+    return release
+
+
 def publish_clean_images(files: DataFrame, output: str, factor: float = CROP_FACTOR) -> Release:
     """Publish ``images`` with the original, a background-free version and a crop of each file.
 
@@ -72,6 +111,11 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> Release:
     return ingest_images(read_files(spark, folder), output)
 
 
+def ingest_newest(spark: SparkSession, folders: Sequence[str], output: str) -> Release:
+    """Run `publish_newest_images` on every file of several folder trees."""
+    return publish_newest_images([read_files(spark, folder) for folder in folders], output)
+
+
 def clean_folder(
     spark: SparkSession, folder: str, output: str, factor: float = CROP_FACTOR
 ) -> Release:
@@ -91,15 +135,16 @@ def publish_labelled_crops(
     ``quarantine`` lists the pictures that were left out and ``dropped`` counts them by reason.
     Cropping comes before the join, so that crops are shuffled instead of whole pictures.
     """
-    flagged = images.withColumn("reason", colour_defect())
+    flagged = images.select(*IMAGE_SCHEMA.names).withColumn("reason", colour_defect())
     crops = crop_to_object(flagged, factor, keep_unreadable=True)
     verdicts = asset_verdicts(asset_map, morphology).withColumn("labelled", F.lit(True))
     screened = (
         Screened(
-            crops.join(verdicts, "asset_id", "left"),
+            join_spreading_nulls(crops, verdicts, "asset_id", "left"),
             accepted=["asset_id", "coarse_class", "crop_height", "crop_width", "crop"],
             evidence=["asset_id"],
         )
+        .reject(F.expr("asset_id IS NULL"), "no_asset_id")
         .reject(F.expr("labelled IS NULL"), "no_label")
         .reject(F.expr("coarse_class IS NULL"), "conflicting_labels")
         .reject(F.expr("status = 'no_foreground'"), "no_foreground")

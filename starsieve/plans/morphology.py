@@ -8,6 +8,7 @@ from starsieve.models.components import COMPONENTS, Projection
 from starsieve.models.convnet import ShapeConvnet
 from starsieve.models.metrics import class_metrics, confusion_matrix
 from starsieve.models.svm import ShapeSvm
+from starsieve.operators.joins import join_spreading_nulls
 from starsieve.operators.labels import asset_classes
 from starsieve.operators.pictures import in_colour
 from starsieve.operators.segmentation import crop_feature_vectors, thumbnails
@@ -58,7 +59,7 @@ def train_shape_classifier(
         scored = release.write("predictions", classifier.predict(held_out))
         release.write_all(
             metrics=class_metrics(train_side(split), scored, CLASSES),
-            confusion=confusion_matrix(scored),
+            confusion=confusion_matrix(scored, CLASSES),
         )
     return release
 
@@ -78,4 +79,5 @@ def propose_labels(
     shuffling pixels to drop them first.
     """
     proposals = classify_pictures(kind, images, fitted)
-    return proposals.join(asset_classes(asset_map, morphology), "asset_id", "left_anti")
+    classes = asset_classes(asset_map, morphology)
+    return join_spreading_nulls(proposals, classes, "asset_id", "left_anti")

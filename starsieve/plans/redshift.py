@@ -1,12 +1,16 @@
 """Training, comparing and applying redshift regressors."""
 
-from itertools import pairwise
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+from itertools import pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starsieve.domain import BANDS, CATALOG_SCHEMA, FEATURES, ROW_ID, TARGET
+from starsieve.domain import BANDS, CATALOG_SCHEMA, FEATURES, ROW_ID, SEED, TARGET
 from starsieve.functions.numeric import TIE_DECIMALS
 from starsieve.functions.sql import number
 from starsieve.models.forest import DEFAULT_SETTINGS, Forest, ForestSettings
@@ -14,11 +18,16 @@ from starsieve.models.linear import fit_lines
 from starsieve.models.metrics import regression_metrics, rmse
 from starsieve.operators.cleaning import drop_sentinel_rows
 from starsieve.operators.series import nan_to_null
-from starsieve.operators.splitting import held_out_side, train_side
+from starsieve.operators.splitting import assign_folds, held_out_side, train_side
 from starsieve.plans.catalog import split_catalog
-from starsieve.session import concurrently
+from starsieve.session import concurrently, stage
 from starsieve.sources.csv_lines import parse_records
+from starsieve.sources.csv_syntax import MISSING
 from starsieve.sources.releases import Release, latest, publish
+from starsieve.sources.tables import small_table
+
+DEPTHS = (4, 8, 12)
+FOLDS = 3
 
 # Redshift shows in the differences between neighbouring bands, which trees cannot form themselves.
 COLOURS = {f"{blue}_minus_{red}": f"{blue} - {red}" for blue, red in pairwise(BANDS)}
@@ -33,17 +42,63 @@ def train_forest(
     catalog: DataFrame, output: str, settings: ForestSettings = DEFAULT_SETTINGS
 ) -> Release:
     """Publish a forest on all features, with test ``predictions``, ``metrics``, ``importances``."""
-    spark = catalog.sparkSession
-    split = complete_split(catalog)
+    with publish(catalog.sparkSession, output) as release:
+        _fit_and_evaluate(release, complete_split(catalog), settings)
+    return release
+
+
+def _fit_and_evaluate(release: Release, split: DataFrame, settings: ForestSettings) -> None:
     forest = Forest.fit(train_side(split), FEATURES, TARGET, settings)
     scored = forest.predict(held_out_side(split)).select(ROW_ID, TARGET, "prediction")
-    with publish(spark, output) as release:
 
-        def evaluate() -> None:
-            release.write_all(predictions=scored, importances=forest.importances(spark))
-            release.write("metrics", regression_metrics(release.read("predictions"), TARGET))
+    def evaluate() -> None:
+        release.write_all(predictions=scored, importances=forest.importances(release.spark))
+        release.write("metrics", regression_metrics(release.read("predictions"), TARGET))
 
-        concurrently(spark, [lambda: forest.save(release), evaluate])
+    concurrently(release.spark, [lambda: forest.save(release), evaluate])
+
+
+def _squared_error(folded: DataFrame, fold: int, settings: ForestSettings) -> float:
+    """Sum the squared errors in one fold of a forest that was fitted on the others."""
+    forest = Forest.fit(folded.where(F.col("fold") != fold), FEATURES, TARGET, settings)
+    scored = forest.predict(folded.where(F.col("fold") == fold))
+    return scored.selectExpr(f"sum(pow(prediction - {TARGET}, 2))").first()[0]
+
+
+def tune_forest(
+    catalog: DataFrame,
+    output: str,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    settings: ForestSettings = DEFAULT_SETTINGS,
+) -> Release:
+    """Choose a depth by cross-validation on the training rows, then publish as `train_forest` does.
+
+    ``tuning`` gives each depth's ``cv_rmse``, marks the least (the shallowest of equals) as
+    ``chosen``, and gives only that one a ``test_r2``. ``seed`` decides the folds and the forests,
+    not the test side. With fewer training rows than folds, only an empty ``tuning`` is published.
+    """
+    spark, depths = catalog.sparkSession, sorted(set(depths))
+    split = stage(complete_split(catalog), "split")
+    n_train = train_side(split).count()
+    rows = []
+    with publish(spark, output) as release:
+        if n_train >= folds:
+            folded = assign_folds(train_side(split), folds, seed=seed)
+            candidates = {depth: replace(settings, depth=depth, seed=seed) for depth in depths}
+            trials = list(product(reversed(depths), range(folds)))
+            jobs = [partial(_squared_error, folded, fold, candidates[d]) for d, fold in trials]
+            totals = dict.fromkeys(depths, 0.0)
+            for (depth, _), error in zip(trials, concurrently(spark, jobs)):
+                totals[depth] += error
+            errors = {depth: math.sqrt(total / n_train) for depth, total in totals.items()}
+            best = min(depths, key=errors.get)
+            _fit_and_evaluate(release, split, candidates[best])
+            r2 = release.read("metrics").first().r2
+            rows = [(d, n_train, errors[d], d == best, r2 if d == best else None) for d in depths]
+        schema = "max_depth int, n_train bigint, cv_rmse double, chosen boolean, test_r2 double"
+        release.write("tuning", small_table(spark, rows, schema))
     return release
 
 
@@ -96,7 +151,12 @@ def train_photometric_model(
     return release
 
 
-def score_delivery(lines: DataFrame, fitted: str, schema: StructType = CATALOG_SCHEMA) -> DataFrame:
+def score_delivery(
+    lines: DataFrame,
+    fitted: str,
+    schema: StructType = CATALOG_SCHEMA,
+    missing: Sequence[str] = MISSING,
+) -> DataFrame:
     """Add the ``prediction`` of the photometric model in ``fitted`` to new, usable records."""
     forest = Forest.load(latest(lines.sparkSession, fitted))
-    return forest.predict(_with_colours(parse_records(lines, schema))).drop(*COLOURS)
+    return forest.predict(_with_colours(parse_records(lines, schema, missing))).drop(*COLOURS)

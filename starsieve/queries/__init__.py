@@ -1,9 +1,9 @@
 """Ready-made questions about a data folder, each a function of ``(spark, data_dir)``.
 
 The folder holds ``<table>.parquet`` for the tables ``photometry``, ``catalog_lines``,
-``image_files``, ``galaxy_images``, ``morphology``, ``label_lines`` and ``asset_map``. A query that
-runs a storing job puts its output in a new place under the session's shared folder; call the job
-in `starsieve.plans` or `starsieve.streaming` to choose the place yourself.
+``image_files``, ``image_redeliveries``, ``galaxy_images``, ``morphology``, ``label_lines`` and
+``asset_map``. A query that runs a storing job puts its output in a new place under the session's
+shared folder; call the job in `starsieve.plans` or `starsieve.streaming` to choose the place.
 """
 
 import inspect

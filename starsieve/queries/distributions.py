@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsieve.domain import BANDS, COORDINATES, ROW_ID, TARGET
+from starsieve.domain import BANDS, COORDINATES, FEATURES, ROW_ID, TARGET
 from starsieve.operators import catalog_reports as reports
 from starsieve.operators import distributions
-from starsieve.operators.cleaning import drop_sentinel_rows
-from starsieve.operators.correlation import target_correlations
+from starsieve.operators.cleaning import clean_catalog, drop_sentinel_rows
+from starsieve.operators.correlation import collinearity, target_correlations
 from starsieve.operators.series import to_series
 from starsieve.operators.trimming import trim_outliers
 from starsieve.sources.tables import read_table
@@ -87,3 +87,9 @@ def class_redshift_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     catalog = reports.known_classes(read_table(spark, data_dir, "photometry"))
     correlations = target_correlations(catalog, [*COORDINATES, *BANDS], TARGET, by=["class"])
     return correlations.withColumnRenamed("column_name", "feature")
+
+
+def feature_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far the other features explain each one, which can rule out a linear model."""
+    clean = clean_catalog(read_table(spark, data_dir, "photometry"))
+    return collinearity(clean, FEATURES).withColumnRenamed("column_name", "feature")

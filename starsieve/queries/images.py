@@ -7,7 +7,7 @@ from starsieve.operators import gallery, intensity, pictures, segmentation
 from starsieve.plans import images as jobs
 from starsieve.session import scratch_path
 from starsieve.sources.quarantine import QUARANTINE
-from starsieve.sources.tables import read_table
+from starsieve.sources.tables import read_table, read_tables
 
 
 def image_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +32,12 @@ def image_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.unionByName(rejected, allowMissingColumns=True)
 
 
+def newest_asset_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one picture per asset, from its newest readable file of the archive or a redelivery."""
+    deliveries = read_tables(spark, data_dir, "image_files", "image_redeliveries")
+    return jobs.publish_newest_images(deliveries, scratch_path(spark, "newest")).read("images")
+
+
 def image_folder_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a background-free version and a crop of every colour picture in the archive."""
     files = read_table(spark, data_dir, "image_files")

@@ -56,6 +56,12 @@ def unmatched_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.reconcile_assets(*tables, scratch_path(spark, "reconciled")).read("unmatched")
 
 
+def missing_picture_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how dropping the objects without a usable picture shifts each subsample's classes."""
+    tables = read_tables(spark, data_dir, "galaxy_images", "asset_map", "morphology")
+    return labels.missing_picture_bias(*tables)
+
+
 def label_spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw eight pictures per class, so that a person can check the mapping by eye."""
     images, *links = read_tables(spark, data_dir, "galaxy_images", "asset_map", "morphology")

@@ -1,6 +1,9 @@
 """Models of redshift and of galaxy shape, scored on rows that they have not seen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsieve.domain import BANDS, FEATURES, TARGET
 from starsieve.models.convnet import ShapeConvnet
@@ -10,7 +13,7 @@ from starsieve.models.svm import ShapeSvm
 from starsieve.operators.splitting import train_side
 from starsieve.plans import morphology, redshift
 from starsieve.plans.catalog import split_catalog
-from starsieve.session import scratch_path
+from starsieve.session import concurrently, scratch_path
 from starsieve.sources.releases import Release
 from starsieve.sources.tables import read_table, read_tables
 
@@ -27,6 +30,12 @@ def redshift_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return redshift.train_forest(catalog, scratch_path(spark, "forest")).read("predictions")
 
 
+def redshift_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the forest's depth by cross-validation, store the winner and give its test score."""
+    catalog = read_table(spark, data_dir, "photometry")
+    return redshift.tune_forest(catalog, scratch_path(spark, "tuned")).read("tuning")
+
+
 def redshift_forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each feature's share of what the redshift forest has learned."""
     train = train_side(redshift.complete_split(read_table(spark, data_dir, "photometry")))
@@ -81,6 +90,18 @@ def morphology_convnet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(ShapeConvnet, spark, data_dir, scratch_path(spark, "convnet")).read("predictions")
 
 
+def morphology_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count true against predicted class on the held-out pictures, for both shape classifiers."""
+
+    def confusion(name: str, kind: morphology.Classifier) -> DataFrame:
+        release = _train(kind, spark, data_dir, scratch_path(spark, name))
+        return release.read("confusion").select(F.lit(name).alias("model"), "*")
+
+    jobs = [partial(confusion, "svm", ShapeSvm), partial(confusion, "convnet", ShapeConvnet)]
+    of_svm, of_convnet = concurrently(spark, jobs)
+    return of_svm.union(of_convnet)
+
+
 def unlabelled_image_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a class, from the stored network, for pictures with no or contradictory labels."""
     fitted = scratch_path(spark, "convnet")

@@ -9,6 +9,8 @@ from starsieve.operators.scaling import Scaler
 from starsieve.operators.splitting import train_side
 from starsieve.plans import catalog as jobs
 from starsieve.session import scratch_path
+from starsieve.sources.csv_schema import discover_columns
+from starsieve.sources.csv_syntax import MISSING
 from starsieve.sources.quarantine import QUARANTINE
 from starsieve.sources.tables import read_table
 
@@ -30,6 +32,12 @@ def catalog_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded.unionByName(rejected, allowMissingColumns=True)
 
 
+def csv_feature_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Infer each delivered file's column types, and say which columns would become features."""
+    lines = read_table(spark, data_dir, "catalog_lines")
+    return cleaning.with_roles(discover_columns(lines, missing=(*MISSING, "--")))
+
+
 def catalog_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the catalogue without failed rows and identifiers, and with a coded class."""
     catalog = read_table(spark, data_dir, "photometry")

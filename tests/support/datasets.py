@@ -18,11 +18,13 @@ TABLES = (
     "photometry",
     "catalog_lines",
     "image_files",
+    "image_redeliveries",
     "galaxy_images",
     "morphology",
     "label_lines",
     "asset_map",
 )
+FILE_TABLES = ("image_files", "image_redeliveries")
 NAN = float("nan")
 
 # Neighbouring identifiers above 2**53, which a detour through a double would merge.
@@ -93,6 +95,13 @@ def photometry() -> pa.Table:
     return table_of([(n, *row) for n, row in zip(numbers, rows)], domain.OBSERVATION_SCHEMA)
 
 
+def catalog_of(rows: list[dict]) -> pa.Table:
+    """Give a catalogue, numbered from 0, of ordinary observations with some values replaced."""
+    usual = dict.fromkeys(domain.CATALOG_SCHEMA.names, 1) | {"class": "STAR"}
+    filled = [{"row_id": number} | usual | row for number, row in enumerate(rows)]
+    return pa.Table.from_pylist(filled, to_arrow_schema(domain.OBSERVATION_SCHEMA))
+
+
 def catalog_line(**fields: str) -> str:
     """Give a valid catalogue line with some fields replaced."""
     usual = dict(zip(domain.CATALOG_SCHEMA.names, CATALOG_RECORD.split(",")))
@@ -162,7 +171,8 @@ def asset_map() -> pa.Table:
     links += [links[0], (OBJECT + 4, 5), (OBJECT + 6, 700), (None, 9), (OBJECT + 38, None)]
     links += [(OBJECT + 50, 40), (OBJECT + 52, 41), (OBJECT + 999, 42), (None, None)]
     objects, assets = zip(*links)
-    return pa.table({"objid": objects, "sample": ["original"] * len(links), "asset_id": assets})
+    samples = (["original", "original", "extra", None, "unknown", "Extra"] * 8)[: len(links)]
+    return pa.table({"objid": objects, "sample": samples, "asset_id": assets})
 
 
 def blocks(*boxes: tuple[int, int, int, int], channels: int = 3) -> np.ndarray:
@@ -243,11 +253,33 @@ def image_files() -> pa.Table:
     return table_of(rows, domain.FILE_SCHEMA)
 
 
+def image_redeliveries() -> pa.Table:
+    """Files that are newer than, as new as and older than those of `image_files`, some damaged."""
+    again = png(blocks((2, 9, 3, 12)))
+    deliveries = [
+        ("_late/0.PNG", 5, again),
+        (".sync/0003", 5, again),
+        ("batch/6.png", 0, again),
+        ("a/7.jpg", 0, again),
+        ("z/8.jpg", 0, again),
+        ("z/10.jpg", -5, again),
+        ("z/11.png", 5, again[:-1]),
+        ("z/40.jpg", -5, again),
+        ("z/41.jpg", 5, b""),
+        ("z/_DSC12.jpg", 5, again),
+        ("notes.txt", 0, b"sent again"),
+    ]
+    start = datetime(2024, 3, 1, tzinfo=UTC)
+    rows = [(path, start + timedelta(seconds=delay), data) for path, delay, data in deliveries]
+    return table_of(rows, domain.FILE_SCHEMA)
+
+
 def awkward_tables() -> dict[str, pa.Table]:
     builders = (
         photometry,
         catalog_lines,
         image_files,
+        image_redeliveries,
         galaxy_images,
         morphology,
         label_lines,

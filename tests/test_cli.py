@@ -1,6 +1,7 @@
 """The commands, chained as a user would chain them, from loose files to stored results."""
 
 import gzip
+import shutil
 from itertools import groupby
 from pathlib import Path
 
@@ -43,6 +44,10 @@ def test_catalogue_commands(spark, run, source, tmp_path, capsys):
     run("scale", files, tmp_path / "prepared", tmp_path / "scaled")
     assert latest(spark, f"{tmp_path}/scaled").read("scaled").count() == prepared.count()
 
+    run("discover-columns", files, tmp_path / "columns", "--missing=,NA,NaN,--")
+    columns = latest(spark, f"{tmp_path}/columns").read("columns")
+    assert_rows(columns, rows_of(preparation.csv_feature_discovery(spark, source)))
+
     run("ingest-catalog", files, tmp_path / "typed")
     run("clean-catalog", f"{tmp_path}/typed#catalog", tmp_path / "clean", "--bands", "u,g,z")
     assert latest(spark, f"{tmp_path}/clean").read("clean").count() == prepared.count()
@@ -72,11 +77,18 @@ def test_picture_and_label_commands(spark, run, source, tmp_path):
     merged = latest(spark, f"{tmp_path}/store").read("labels")
     assert_rows(merged, rows_of(labels.label_release_merge(spark, source)))
 
+    shutil.copytree(shutil.copytree(tmp_path / "tree", tmp_path / "copy"), tmp_path / "tree/_again")
     run("ingest-images", tmp_path / "tree", tmp_path / "decoded")
     asset_map = f"{source}/asset_map.parquet"
-    inputs = [f"{tmp_path}/decoded#images", asset_map, f"{tmp_path}/store#labels"]
+    links = [asset_map, f"{tmp_path}/store#labels"]
+    with pytest.raises(SystemExit, match="1"):
+        run("crop-dataset", f"{tmp_path}/decoded#images", *links, tmp_path / "crops")
+
+    run("newest-images", f"{tmp_path}/tree,{tmp_path}/tree/_again", tmp_path / "newest")
+    inputs = [f"{tmp_path}/newest#images", *links]
     run("crop-dataset", *inputs, tmp_path / "crops")
-    assert latest(spark, f"{tmp_path}/crops").read("crops").count() > 10
+    assets = [row.asset_id for row in latest(spark, f"{tmp_path}/crops").read("crops").collect()]
+    assert len(assets) == len(set(assets)) > 10
     run("train-classifier", "svm", *inputs, tmp_path / "svm")
     run("classify", "svm", inputs[0], tmp_path / "svm", tmp_path / "classes")
     assert latest(spark, f"{tmp_path}/classes").read("classes").first().predicted_class

@@ -1,13 +1,18 @@
 """What the batch jobs store beside their main results. The CSV lines here are made up."""
 
+import re
+from functools import partial
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starsieve.domain import CATALOG_SCHEMA, FEATURES
-from starsieve.operators.catalog_reports import column_profile
+from starsieve.operators.pictures import decode_files
 from starsieve.plans import catalog, exploration, images, labels
 from starsieve.queries import images as image_queries
-from starsieve.sources.csv_lines import schema_from_header
+from starsieve.session import concurrently
+from starsieve.sources.csv_schema import schema_from_header
 from starsieve.sources.releases import latest
 from starsieve.sources.tables import read_tables
 from tests.support import datasets
@@ -40,7 +45,8 @@ def test_prepare_works_from_files_that_lack_bands_and_identifiers(spark, tmp_pat
 
     first = catalog.prepare_from_files(spark, source, output, test_size=0.3, seed=7)
     assert set(first.schemas) == {
-        *("catalog", "quarantine", "prepared", "scaler", "class_mapping", "feature_names")
+        *("catalog", "quarantine", "prepared", "scaler", "class_mapping", "feature_names"),
+        "column_roles",
     }
     assert [row.feature for row in first.read("feature_names").collect()] == ["u", "class_code"]
     assert first.read("quarantine").select("line_no", "line").collect() == [(13, "too,short")]
@@ -54,6 +60,29 @@ def test_prepare_works_from_files_that_lack_bands_and_identifiers(spark, tmp_pat
     assert rerun.read("column_profile").count() == 5
 
 
+def test_an_undeclared_numeric_column_becomes_a_scaled_feature(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("u,sky.level,class,redshift,note\n20,1,STAR,0.5,clear\n")
+    records = "".join(f"21,{level},QSO,1,\n" for level in ("3", "--", "5.5", "7"))
+    (tmp_path / "in/b.csv").write_text('"u","sky.level","class","redshift","note"\n' + records)
+    output = str(tmp_path / "out")
+    release = catalog.prepare_from_files(spark, str(tmp_path / "in"), output, missing=["", "--"])
+
+    prepared = release.read("prepared").toArrow().to_pandas()
+    level, train = prepared["sky.level"], prepared["sky.level"][prepared.split == "train"]
+    assert sorted(level.dropna()) == [1, 3, 5.5, 7] and len(level) == 5
+    expected = (level - train.mean()) / train.std(ddof=0)
+    np.testing.assert_allclose(prepared["sky.level_scaled"], expected)
+    roles = dict(release.read("column_roles").select("column_name", "role").collect())
+    assert (roles["sky.level"], roles["note"]) == ("feature", "left_out")
+
+    late = datasets.lines_table(late=["u,sky.level,class", "20,3,QSO", "20,cloudy,QSO"])
+    lines = spark.createDataFrame(late)
+    scaled = catalog.scale_delivery(lines, output, schema_from_header(lines, CATALOG_SCHEMA))
+    (row,) = rows_of(scaled)
+    assert row["sky.level_scaled"] == pytest.approx(expected[level == 3].item())
+
+
 @pytest.mark.parametrize(("header", "missing"), [("u,class", "redshift"), ("u,redshift", "class")])
 def test_prepare_names_a_missing_column_before_it_writes(spark, tmp_path, header, missing):
     (tmp_path / "in.csv").write_text(f"{header}\n1,2\n")
@@ -83,12 +112,16 @@ def test_the_clean_catalogue_comes_with_its_codes_and_report(awkward, tmp_path):
     assert (report.rows_after, len(report.dropped_columns)) == (release.read("clean").count(), 9)
 
 
-def test_exploration_stores_every_report(awkward, tmp_path):
-    (photometry,) = awkward("photometry")
+def test_exploration_stores_every_report_as_it_is_computed_alone(spark, data_dir, tmp_path):
+    (photometry,) = read_tables(spark, data_dir, "photometry")
     release = exploration.explore_catalog(photometry, str(tmp_path))
-    for report in (column_profile, *exploration.SUMMARIES, *exploration.CHARTS):
+
+    def compare(report: exploration.Report) -> None:
         assert_rows(release.read(report.__name__), rows_of(report(photometry)))
 
+    reports = (*exploration.SUMMARIES, *exploration.CHARTS)
+    concurrently(spark, [partial(compare, report) for report in reports])
+
 
 def test_ingested_pictures_are_the_ones_that_were_encoded(spark, data_folders):
     ingested = image_queries.image_folder_ingest(spark, data_folders["awkward"])
@@ -102,6 +135,45 @@ def test_ingested_pictures_are_the_ones_that_were_encoded(spark, data_folders):
     assert {path: rows[path]["asset_id"] for path in assets} == assets
 
 
+def test_each_asset_gets_its_newest_readable_file(awkward, tmp_path):
+    deliveries = awkward("image_files", "image_redeliveries")
+    release = images.publish_newest_images(deliveries, str(tmp_path))
+    stored = rows_of(release.read("images"))
+    rows = {row["asset_id"]: row for row in stored}
+    assert len(stored) == len(rows) and set(rows) == {*range(30), 40, 77}
+
+    again = {0: "_late/0.PNG", 3: ".sync/0003", 6: "batch/6.png", 8: "z/8.jpg", 40: "z/40.jpg"}
+    first = {1: "batch/redo/001.jpg", 2: "batch/2.jpg", 7: "batch/7.jpg", 11: "batch/11.jpg"}
+    assert {asset: rows[asset]["path"] for asset in again | first} == again | first
+    for asset, row in rows.items():
+        resent = asset in again
+        array = datasets.blocks((2, 9, 3, 12)) if resent else datasets.picture_paths()[row["path"]]
+        assert tuple(row.values())[3:] == (*array.shape, array.tobytes())
+
+    quarantine = release.read("quarantine").collect()
+    assert len(quarantine) == 13
+    assert {(1, "z/11.png", "unreadable"), (1, "z/_DSC12.jpg", "no_asset_id")} < set(quarantine)
+    assert {(0, "notes.txt", "no_asset_id"), (1, "notes.txt", "no_asset_id")} < set(quarantine)
+
+
+def test_newest_pictures_equal_a_choice_among_all_decoded_files(spark, answer, data_dir):
+    candidates = []
+    for delivery, files in enumerate(read_tables(spark, data_dir, *datasets.FILE_TABLES)):
+        for row in rows_of(decode_files(files)):
+            named = re.fullmatch(r"(?:.*/)?([0-9]{1,18})(?:\.[^./]*)?", row["path"])
+            if named and row["pixels"]:
+                candidates.append((row["modified_at"], row["path"], delivery, int(named[1]), row))
+    newest = {asset: {"asset_id": asset, **row} for *_, asset, row in sorted(candidates)}
+    assert_rows(answer("newest_asset_images", data_dir), list(newest.values()))
+
+
+def test_pictures_without_an_asset_are_quarantined_by_the_crop_job(awkward, tmp_path):
+    pictures, *links = awkward("galaxy_images", "asset_map", "morphology")
+    nameless = pictures.where("asset_id = 0").withColumn("asset_id", F.lit(None).cast("long"))
+    release = images.publish_labelled_crops(nameless, *links, str(tmp_path))
+    assert release.read("quarantine").collect() == [(None, "no_asset_id")]
+
+
 def decoded_files(answer, data_dir: str) -> dict[str, Picture]:
     rows = (row.values() for row in rows_of(answer("image_folder_ingest", data_dir)))
     return {path: Picture(*picture) for path, _, status, *picture in rows if status == "ok"}

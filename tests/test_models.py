@@ -1,24 +1,29 @@
 """The models are scored on rows that they have not seen, and cope with having nothing to learn."""
 
 import hashlib
+import itertools
 import math
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.domain import BANDS, FEATURES
+from starsieve.domain import BANDS, COARSE_CLASSES, FEATURES
 from starsieve.models import convnet
 from starsieve.models.classes import CLASSES
 from starsieve.models.convnet import ShapeConvnet
 from starsieve.models.forest import Forest, ForestSettings
 from starsieve.models.svm import ShapeSvm
+from starsieve.operators.splitting import assign_folds, train_side
 from starsieve.plans import morphology, redshift
 from starsieve.queries import models, sql
+from starsieve.session import overridden
 from starsieve.sources.tables import read_table, read_tables
 from tests.support.compare import assert_rows, duck, rows_of
+from tests.support.datasets import catalog_of
 from tests.support.slow_pictures import agreed_classes, readable_pictures
 
 SMALL_FOREST = ForestSettings(trees=3, depth=3)
@@ -93,6 +98,38 @@ def test_held_out_redshifts_do_not_move_predictions_and_the_stored_forest_repeat
     assert_rows(rescored.select("row_id", "prediction"), expected)
 
 
+def test_tuning_chooses_the_least_error_and_scores_only_the_winner(answer, data_dir):
+    train, _ = complete_sides(data_dir)
+    rows = rows_of(answer("redshift_forest_tuning", data_dir).sort_by("max_depth"))
+    assert [row["max_depth"] for row in rows] == ([4, 8, 12] if len(train) >= 3 else [])
+    for row in rows:
+        assert row["n_train"] == len(train)
+        assert row["chosen"] == (row is min(rows, key=lambda each: each["cv_rmse"]))
+        assert (row["test_r2"] is not None) == row["chosen"]
+        if len(train) >= 5000 and row["chosen"]:
+            assert row["test_r2"] > 0.7 and row["cv_rmse"] ** 2 < 0.3 * train.redshift.var()
+
+
+def test_tuning_predicts_each_row_from_the_others_and_stores_the_settings(spark, tmp_path):
+    table = catalog_of([{"redshift": float(2**number)} for number in range(4)])
+    catalog = spark.createDataFrame(table)
+    train = np.array(train_side(redshift.complete_split(catalog)).toArrow()["redshift"])
+    # So many unsplit trees together predict nearly the mean of the rows that they have seen.
+    settings = ForestSettings(trees=150, partitions=1)
+    release = redshift.tune_forest(catalog, str(tmp_path), [2, 1], seed=5, settings=settings)
+    shallow, deep = release.read("tuning").orderBy("max_depth").collect()
+    assert shallow.chosen and not deep.chosen and shallow.cv_rmse == deep.cv_rmse
+    left_out = np.sqrt(np.mean((train - (train.sum() - train) / 2) ** 2))
+    assert shallow.cv_rmse == pytest.approx(left_out, rel=0.15)
+    assert Forest.load(release).settings == replace(settings, depth=1, seed=5)
+
+
+@pytest.mark.parametrize(("rows", "folds"), [(3, 3), (1000, 3), (11, 4)])
+def test_folds_differ_by_at_most_one_row(spark, rows, folds):
+    sizes = Counter(row.fold for row in assign_folds(spark.range(rows), folds, "id").collect())
+    assert set(sizes) == set(range(folds)) and max(sizes.values()) - min(sizes.values()) <= 1
+
+
 @pytest.mark.parametrize(("rows", "feature"), [(1, "id"), (40, "id"), (40, "5")])
 def test_a_forest_of_a_constant_learns_nothing(spark, rows, feature):
     train = spark.range(rows).selectExpr("id AS row_id", f"{feature} AS x", "0.1D AS y")
@@ -178,6 +215,41 @@ def test_convnet_gives_probabilities_for_every_held_out_picture(answer, data_dir
         assert row["predicted_class"] == CLASSES[np.argmax(probabilities)]
 
 
+def test_the_confusion_cells_count_the_predictions_of_both_classifiers(answer, data_dir):
+    tested, expected = Counter(picture_sides(data_dir)[1].values()), []
+    for model, truth, guess in itertools.product(["svm", "convnet"], CLASSES, CLASSES):
+        rows = rows_of(answer(f"morphology_{model}", data_dir))
+        n = sum((row["coarse_class"], row["predicted_class"]) == (truth, guess) for row in rows)
+        expected.append(
+            {"model": model, "coarse_class": truth, "predicted_class": guess, "n": n}
+            | {"n_test": tested[truth], "share": n / tested[truth] if tested[truth] else None}
+        )
+    assert_rows(answer("morphology_confusion", data_dir), expected)
+
+
+@pytest.mark.parametrize(("model", "kind"), [("svm", ShapeSvm), ("convnet", ShapeConvnet)])
+def test_held_out_labels_move_no_prediction(spark, answer, data_folders, tmp_path, model, kind):
+    folder = data_folders["sf0.01"]
+    train, held_out = picture_sides(folder)
+    letters = {name: letter for letter, name in COARSE_CLASSES.items()}
+    labels = {asset: letters[name] for asset, name in train.items()} | dict.fromkeys(held_out, "A")
+    altered = spark.createDataFrame(pa.table({"dr7objid": [*labels], "gz2_class": labels.values()}))
+    links = altered.selectExpr("dr7objid AS objid", "dr7objid AS asset_id")
+    images = read_table(spark, folder, "galaxy_images")
+    with overridden(spark, {"spark.sql.shuffle.partitions": "1"}):
+        release = morphology.train_shape_classifier(kind, images, links, altered, str(tmp_path))
+    expected = answer(f"morphology_{model}", folder).drop_columns("coarse_class")
+    assert_rows(release.read("predictions").drop("coarse_class"), rows_of(expected))
+
+
+@pytest.mark.parametrize("size", [1, 50, 128, 1000])
+def test_the_network_sees_every_picture_equally_often_in_a_shard_of_any_size(size):
+    settings = convnet.TrainingSettings(passes=3)
+    batches = convnet.shard_batches(size, settings, np.random.default_rng(0))
+    assert np.bincount(np.concatenate(batches)).tolist() == [3] * size
+    assert max(map(len, batches)) <= settings.batch_rows
+
+
 def test_proposals_cover_the_pictures_without_an_agreed_class(spark, data_folders):
     folder = data_folders["awkward"]
     proposed = [row["asset_id"] for row in rows_of(models.unlabelled_image_classes(spark, folder))]
@@ -194,6 +266,12 @@ def test_classifiers_generalise_and_survive_being_stored(spark, data_folders, tm
     columns = ["asset_id", "predicted_class"]
     assert set(predictions.select(columns).collect()) < set(unlabelled.select(columns).collect())
 
+    truth = predictions.select("asset_id", "coarse_class")
+    unlinked = tables[1].join(truth, "asset_id", "left_anti")
+    proposed = morphology.propose_labels(kind, tables[0], unlinked, tables[2], str(tmp_path))
+    recovered = rows_of(proposed.join(truth, "asset_id"))
+    assert len(recovered) == truth.count() and galaxy_recall(recovered) >= 0.85
+
 
 @pytest.mark.parametrize("classes", [["smooth"] * 3, ["smooth", "smooth", "star_or_artifact"]])
 def test_an_svm_without_contrast_predicts_the_commonest_class(spark, classes):

@@ -5,10 +5,12 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from starsieve.domain import FEATURES
 from starsieve.operators import correlation, distributions, profile
 from starsieve.operators.density import density
 from starsieve.operators.series import to_series
-from tests.support.compare import assert_rows, rows_of
+from starsieve.queries import sql
+from tests.support.compare import assert_rows, duck, rows_of
 from tests.support.datasets import series_table
 
 RANDOM = np.random.default_rng(4)
@@ -63,6 +65,32 @@ def test_correlations_use_the_rows_that_each_pair_shares(sales):
     np.testing.assert_allclose(matrix, SALES[NUMERIC].corr())
 
 
+def test_collinearity_ignores_constants_copies_shifts_and_scales(spark):
+    a, b, noise = RANDOM.normal(size=(3, 200))
+    columns = {"a": a, "copy": 1e6 - 3e3 * a, "b": b, "mix": 1e-6 * (a + b + noise)}
+    columns["flat"] = [0.1] * 200
+    frame = spark.createDataFrame(pa.table(columns))
+    result = by_column(correlation.collinearity(frame, list(columns)))
+    r2 = 1 - np.linalg.lstsq(np.c_[a, b, np.ones(200)], noise)[1][0] / 200 / np.var(a + b + noise)
+    assert list(result.loc["mix"]) == pytest.approx([200, r2, 1 / (1 - r2)])
+    assert list(result.r2[["a", "copy"]]) == pytest.approx([1, 1])
+    assert result.vif[["a", "copy", "flat"]].isna().all() and np.isnan(result.r2["flat"])
+
+
+def test_feature_collinearity_equals_a_regression_on_the_rows(answer, data_dir):
+    clean = duck(data_dir).sql(sql.statement("catalog_clean")).df()
+    rows = clean[list(FEATURES)].dropna().astype(float)
+    centred, expected = rows - rows.mean(), []
+    for name in FEATURES:
+        r2 = None
+        if rows[name].nunique() > 1:
+            others = centred.drop(columns=name)
+            residuals = centred[name] - others @ np.linalg.lstsq(others, centred[name])[0]
+            r2 = 1 - residuals.var() / centred[name].var()
+        expected.append({"feature": name, "n": len(rows), "r2": r2, "vif": r2 and 1 / (1 - r2)})
+    assert_rows(answer("feature_collinearity", data_dir), expected)
+
+
 def test_the_smallest_of_equally_frequent_values_is_the_mode(spark):
     frame = spark.createDataFrame(pa.table({"x": [5, 5, 1, 1, 9, 9, 0]}))
     (row,) = rows_of(profile.range_and_mode(frame, ["x"]))
