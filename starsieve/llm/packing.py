@@ -154,17 +154,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
 
 
-def pack_documents(
-    documents: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, pad_id: int = 0
-) -> DataFrame:
-    """Give the training sequences of a corpus, with every token of every row exactly once.
+def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
+    """Join placed pieces into one row per sequence.
 
     A sequence has ``sequence_id``, ``n_tokens``, its ``ids`` padded to the capacity, and the
-    ``pieces`` that tell where each document lies. Null and empty texts give just ``end_id``, long
-    ones span several sequences, and repeated rows are packed as often as they occur. Other columns
-    are ignored, and an empty table gives no sequences.
+    ``pieces`` that tell where each document lies.
     """
-    placed = place_pieces(cut_documents(documents, tokenizer, end_id, capacity), capacity)
     piece = F.struct("offset", "length", "doc_id", "start", "ids")
     sequences = placed.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
@@ -177,3 +172,16 @@ def pack_documents(
         F.rpad(ids, capacity * ID_TYPE.itemsize, padding).alias("ids"),
         F.transform("pieces", lambda each: each.dropFields("ids")).alias("pieces"),
     )
+
+
+def pack_documents(
+    documents: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, pad_id: int = 0
+) -> DataFrame:
+    """Cut, place and assemble a corpus, so that every token of every row lies in one sequence.
+
+    Null and empty texts give just ``end_id``, long ones span several sequences, and repeated rows
+    and null ids are packed as often as they occur. Other columns are ignored, and an empty table
+    gives no sequences.
+    """
+    pieces = cut_documents(documents, tokenizer, end_id, capacity)
+    return assemble_sequences(place_pieces(pieces, capacity), capacity, pad_id)

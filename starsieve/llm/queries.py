@@ -46,13 +46,14 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
     return train_toxicity(documents, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """Pack documents, and give each piece's place with a checksum in the stead of its ids."""
-    vocabulary = tokenizer_path(PACKING_VOCABULARY)
+def packing_layout(documents: DataFrame, with_ids: bool = False) -> DataFrame:
+    """Pack documents, and give each piece's place and checksum, and if wanted its ``ids``."""
+    vocabulary, ids = tokenizer_path(PACKING_VOCABULARY), ["ids"] if with_ids else []
     pieces = cut_documents(documents, vocabulary, END_OF_DOCUMENT, CONTEXT_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids
     )
-    return place_pieces(pieces, CONTEXT_TOKENS)
+    placed = place_pieces(pieces, CONTEXT_TOKENS)
+    return placed.select(*placed.drop("ids").columns, *ids)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

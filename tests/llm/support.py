@@ -76,7 +76,7 @@ def assert_same(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Check that a result has exactly these rows, each as often, in any order."""
     got, wanted = Counter(tuples(result)), Counter(expected)
     surplus, missing = str(list(got - wanted))[:800], str(list(wanted - got))[:800]
-    assert (surplus, missing) == ("[]", "[]")
+    assert got == wanted, f"surplus {surplus}, missing {missing}"
 
 
 def ascii_lower(text: str | None) -> str:
