@@ -61,8 +61,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay all tokens of every row out in sequences; a null or empty text gives one end mark."""
-    return queries.packing_layout(docs)
+    """Give all token ids of every row in pieces, each with its place in a training sequence.
+
+    A null or empty text gives one end mark, and a long one several pieces.
+    """
+    return queries.packing_layout(docs, with_ids=True)
 
 
 # All stages but the last return the columns that they are given, further ones included.
@@ -76,7 +79,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run all stages in the session's shared folder, and give the layout of the sequences."""
+    """Run all stages in the session's shared folder, and give the packed pieces."""
     return run_into(spark, sf_dir, scratch_path(spark, "corpus"))
 
 
