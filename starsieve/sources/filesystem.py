@@ -23,10 +23,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """Return the bytes of this file, or of all files below this folder."""
-        return self._system.getContentSummary(self._path).getLength()
-
     def claim(self) -> bool:
         """Create an empty file unless the path is taken, and tell whether that succeeded."""
         return self._system.createNewFile(self._path)

@@ -8,7 +8,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsieve.session import tuned
-from starsieve.sources.filesystem import Location
 
 FILES_PER_BATCH = 10_000
 
@@ -24,7 +23,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, path: str, key: str) -> DataFrame:
     """Read a Parquet table for costly work per row, dealing a small one out over all cores."""
     table = tuned(spark).read.parquet(path)
-    if Location(spark, path).size() > ONE_TASK_BYTES:
+    if int(str(table._jdf.queryExecution().analyzed().stats().sizeInBytes())) > ONE_TASK_BYTES:
         return table
     return table.repartition(spark.sparkContext.defaultParallelism, key)
 
