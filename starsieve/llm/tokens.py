@@ -33,8 +33,9 @@ REMEMBERED_LENGTH = 32
 # A tokenizer must give the same ids for this made-up text in parts and whole, or no text is cut.
 PROBE = " It's 12 345 o'clock,  isn't it ?\n\n Ça va .  a ́b 日本 語\t x  \n y "
 
-_WIDE_SPACES = [char.encode() for char in map(chr, range(0x80, 0x3001)) if char.isspace()]
-_WIDE_SPACE_ENDINGS = [int.from_bytes(space[-2:]) for space in _WIDE_SPACES]
+# White space beyond ASCII, and the character by which SentencePiece writes a space.
+_WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
+_WIDE_SPACE_ENDINGS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import AddedToken, Tokenizer, normalizers
@@ -35,6 +35,7 @@ def encoder(name: str) -> Encoder:
 
 @pytest.mark.parametrize("name", VOCABULARIES)
 @settings(deadline=None, max_examples=400)
+@example(["▁  ", "a\u3000  b", "a "])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5))
 def test_cutting_never_changes_the_ids(name, texts):
     expected = list(map(whole_text_ids(name), texts))
