@@ -6,9 +6,9 @@ encodes each of the common ones only once.
 """
 
 import os
-import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -30,8 +30,13 @@ BYTES_PER_CALL = 2**16
 REMEMBERED_PARTS = 650_000
 REMEMBERED_LENGTH = 32
 
-# A tokenizer must give the same ids for this made-up text in parts and whole, or no text is cut.
-PROBE = " It's 12 345 o'clock,  isn't it ?\n\n Ça va .  a ́b 日本 語\t x  \n y "
+# The characters before which a text may be cut, in the order of trying. A tokenizer gets the first
+# choice that changes neither the ids of this made-up text nor those of any of its own tokens.
+CUT_CHOICES = (b" \n.,", b" ", b"")
+PROBE = (
+    " It's 12 345.6 o'clock,  no.\nOh, a.b,c...\n\n\nisn't it ?\n\n"
+    " Ça va\xa0.  a \u0301b 日本 語\t x  \n y "
+)
 
 # White space beyond ASCII, and the character by which SentencePiece writes a space.
 _WIDE_SPACES = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), "▁"]
@@ -43,13 +48,21 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 
-def safe_boundaries(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Give the offsets of all text bounds, and of inner spaces that follow a visible character."""
+def safe_boundaries(data: np.ndarray, bounds: np.ndarray, before: bytes) -> np.ndarray:
+    """Give the offsets of all text bounds, and of the inner places where a text may be cut.
+
+    A cut precedes one of the characters ``before``. White space must follow a visible character for
+    that, and punctuation an ASCII letter.
+    """
+    is_mark = data.tobytes().translate(bytes(byte in before for byte in range(256)))
+    places = np.flatnonzero(np.frombuffer(is_mark, bool)[1:]) + 1
+    last = data[places - 1]
+    endings = data[places - 2].astype(np.uint16) << 8 | last
+    after_visible = (last > SPACE) & ~np.isin(endings, _WIDE_SPACE_ENDINGS, kind="table")
+    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = (data[1:] == SPACE) & (data[:-1] > SPACE)
-    after_wide = np.flatnonzero(cut[2:-1] & (data[1:-1] >= 0x80)) + 2
-    endings = data[after_wide - 2].astype(int) << 8 | data[after_wide - 1]
-    cut[after_wide[np.isin(endings, _WIDE_SPACE_ENDINGS)]] = False
+    cut[places] = np.where(data[places] > SPACE, after_letter, after_visible)
     cut[bounds[1:] - 1] = False
     cut[bounds] = True
     return np.flatnonzero(cut)
@@ -66,11 +79,18 @@ class Encoder:
         # SentencePiece puts a space in front of its input, so a part must come without its own.
         self._supplies_space = is_sentencepiece
         load = _load_sentencepiece if is_sentencepiece else _load_tokenizer
-        self._encode, risky_tokens = load(definition)
-        probe = " ".join([PROBE, *risky_tokens, PROBE])
-        self.cuts_texts = True
-        self.cuts_texts = self.ids(pa.array([probe]))[0].tolist() == self._encode([probe])[0]
-        self._known.clear()
+        self._encode, spelled_tokens = load(definition)
+        for self.cuts_before in CUT_CHOICES:
+            if self._is_faithful(spelled_tokens):
+                break
+            self._known.clear()
+
+    def _is_faithful(self, spelled_tokens: list[str]) -> bool:
+        """Tell whether cutting keeps the ids of `PROBE` and of the tokens that it would divide."""
+        data, bounds = bytes_of(pa.array([f"{token}x" for token in spelled_tokens]))
+        n_parts = np.diff(np.searchsorted(safe_boundaries(data, bounds, self.cuts_before), bounds))
+        probe = " ".join([PROBE, *compress(spelled_tokens, n_parts > 1), PROBE])
+        return self.ids(pa.array([probe]))[0].tolist() == self._encode([probe])[0]
 
     def counts(self, texts: pa.Array) -> np.ndarray:
         """Give the number of tokens of each text."""
@@ -88,11 +108,11 @@ class Encoder:
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Give the parts of all texts, and the offsets that delimit each text's parts."""
         data, bounds = bytes_of(texts)
-        if not self.cuts_texts:
+        if not self.cuts_before:
             return slices_of(data, bounds), np.arange(len(bounds))
         if self._supplies_space:
             data, bounds = np.insert(data, bounds[:-1], SPACE), bounds + np.arange(len(bounds))
-        cuts = safe_boundaries(data, bounds)
+        cuts = safe_boundaries(data, bounds, self.cuts_before)
         return slices_of(data, cuts), np.searchsorted(cuts, bounds)
 
     def _encoded(self, parts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -108,7 +128,7 @@ class Encoder:
             yield pa.array(ids, pa.large_binary()), coded.indices.to_numpy()
 
     def _learn(self, parts: np.ndarray) -> np.ndarray:
-        skip = int(self.cuts_texts and self._supplies_space)
+        skip = 1 if self.cuts_before and self._supplies_space else 0
         lists = self._encode([part[skip:].decode(errors="replace") for part in parts])
         encoded = np.fromiter((array("I", ids).tobytes() for ids in lists), object, len(parts))
         if len(self._known) < REMEMBERED_PARTS:
@@ -125,13 +145,8 @@ def _totals(counts: list[np.ndarray], firsts: np.ndarray) -> np.ndarray:
     return np.diff(ragged.offsets(np.concatenate([np.zeros(0, int), *counts]))[firsts])
 
 
-def _has_inner_space(token: str) -> bool:
-    """Look for a space in any of the spellings that vocabularies use."""
-    return re.search("[ ▁Ġ]", token.lstrip(" ▁Ġ")) is not None
-
-
 def _load_tokenizer(definition: bytes) -> tuple[Callable, list[str]]:
-    """Give a function that encodes a list of texts, and the tokens that might cross a space."""
+    """Give a function that encodes a list of texts, and the text of every token."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     model = tokenizers.Tokenizer.from_buffer(definition)
@@ -141,16 +156,16 @@ def _load_tokenizer(definition: bytes) -> tuple[Callable, list[str]]:
     def encode(texts: list[str]) -> list[list[int]]:
         return [each.ids for each in model.encode_batch_fast(texts, add_special_tokens=False)]
 
-    spaced = sorted([code] for token, code in model.get_vocab().items() if _has_inner_space(token))
-    added = [token.content for token in model.get_added_tokens_decoder().values()]
-    return encode, model.decode_batch(spaced) + added
+    # An added token may swallow the white space beside it, so it is tried with some.
+    added = [f"a {token.content} a" for token in model.get_added_tokens_decoder().values()]
+    return encode, model.decode_batch([[code] for code in range(model.get_vocab_size())]) + added
 
 
 def _load_sentencepiece(definition: bytes) -> tuple[Callable, list[str]]:
-    """Give a function that encodes a list of texts, and the tokens that might cross a space."""
+    """Give a function that encodes a list of texts, and the text of every token."""
     model = sentencepiece.SentencePieceProcessor(model_proto=definition)
-    tokens = filter(_has_inner_space, model.id_to_piece(list(range(len(model)))))
-    return lambda texts: model.encode(texts, num_threads=1), [t.replace("▁", " ") for t in tokens]
+    spelled = [token.replace("▁", " ") for token in model.id_to_piece(list(range(len(model))))]
+    return lambda texts: model.encode(texts, num_threads=1), spelled
 
 
 def shared_encoder(spark: SparkSession, path: str) -> Callable[[], Encoder]:

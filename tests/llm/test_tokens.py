@@ -16,7 +16,8 @@ VOCABULARIES = ("word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model")
 
 FRAGMENTS = [
     *"   \n\t\r\x0b\x1c\x00\x85\xa0 ᠎ ​ 　́▁ĠaZ7.'Σİé語😀",
-    *["  ", "'s", "'ll", "the", "ΟΔΟΣ", "<|endoftext|>", "<|startoftext|>", "<s>", "<|"],
+    *["  ", ",", "...", ".\n", "\n\n", "\r\n"],
+    *["'s", "'ll", "the", "ΟΔΟΣ", "<|endoftext|>", "<|startoftext|>", "<s>", "<|"],
 ]
 
 
@@ -41,7 +42,7 @@ def test_cutting_never_changes_the_ids(name, texts):
     expected = list(map(whole_text_ids(name), texts))
     array = pa.array(texts, pa.string())
     ids, counts = encoder(name).ids(array)
-    assert encoder(name).cuts_texts
+    assert encoder(name).cuts_before == (b" " if name.endswith(".model") else b" \n.,")
     assert ids.tolist() == sum(expected, [])
     assert counts.tolist() == encoder(name).counts(array).tolist() == list(map(len, expected))
 
@@ -70,10 +71,18 @@ def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(change):
     expected = model.encode(text).ids
     model.enable_truncation(2)
     changed = Encoder(model.to_str().encode(), is_sentencepiece=False)
-    assert not changed.cuts_texts
+    assert not changed.cuts_before
     assert changed.ids(pa.array([text]))[0].tolist() == expected
 
 
+def test_a_token_with_inner_punctuation_leaves_only_the_cuts_at_spaces():
+    model = Tokenizer.from_file(tokenizer_path(VOCABULARIES[1]))
+    model.add_tokens(["example.org"])
+    changed, text = Encoder(model.to_str().encode(), is_sentencepiece=False), "see example.org, now"
+    assert changed.cuts_before == b" "
+    assert changed.ids(pa.array([text]))[0].tolist() == model.encode(text).ids
+
+
 def test_counts_of_odd_rows_and_at_the_limit(spark, tmp_path):
     rows = [*odd_rows(), (1, "a " * 2048), (2, "a " * 2049), (3, "x<|endoftext|>y")]
     folder = data_folder(tmp_path, documents=documents(spark, rows))
