@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starsieve.llm import ragged
@@ -29,6 +29,10 @@ MAX_DRIFT = 6
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _TEMPLATE_COLUMNS = ("template", "label", "template_words", "min_score")
+_GRAM_SCHEMA = (
+    "template int, label string, template_words int, min_score double,"
+    " offset int, gram long, expected string"
+)
 
 
 def _words_and_grams(texts: pa.Array, k: int) -> tuple[pa.Array, pa.Array]:
@@ -47,8 +51,8 @@ def _words_and_grams(texts: pa.Array, k: int) -> tuple[pa.Array, pa.Array]:
     )
 
 
-def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int) -> DataFrame:
-    """Give a row per k-gram of each template, to be broadcast unless there are too many."""
+def _template_grams(templates: Sequence[Template], k: int) -> list[tuple]:
+    """Give a row of `_GRAM_SCHEMA` for each k-gram of each template."""
     words, grams = _words_and_grams(pa.array([each.text for each in templates], pa.string()), k)
     rows = []
     for number, (template, spelled) in enumerate(zip(templates, words.to_pylist())):
@@ -57,12 +61,7 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], k: int)
         about = number, template.label, len(spelled), float(template.min_score)
         hashes = enumerate(grams[number].as_py())
         rows += [(*about, at, gram, " ".join(spelled[at : at + k])) for at, gram in hashes]
-    schema = (
-        "template int, label string, template_words int, min_score double,"
-        " offset int, gram long, expected string"
-    )
-    table = small_table(spark, rows, schema)
-    return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
+    return rows
 
 
 def _hits(documents: DataFrame, templates: Sequence[Template], k: int) -> DataFrame:
@@ -73,21 +72,27 @@ def _hits(documents: DataFrame, templates: Sequence[Template], k: int) -> DataFr
 
     schema = "doc_id long, words array<string>, grams array<long>"
     texts = map_texts(id_and_text(documents), hashed, schema)
+    texts = texts.withColumn("row", F.monotonically_increasing_id())
+    rows = _template_grams(templates, k)
+    known = small_table(documents.sparkSession, rows, _GRAM_SCHEMA)
+    if len(rows) <= BROADCAST_ROWS:
+        known = F.broadcast(known)
+    else:
+        # Row numbers must be stored before a shuffle, or a repeated task could change them.
+        texts = stage(texts, "words")
+
     # The null that is appended stands for the document itself.
-    grams = texts.withColumn("row", F.monotonically_increasing_id()).select(
+    each_gram = F.posexplode(F.array_append("grams", F.lit(None).cast("long")))
+    grams = texts.select("*", each_gram.alias("position", "gram")).select(
         "row",
         "doc_id",
-        "words",
-        F.posexplode(F.array_append("grams", F.lit(None).cast("long"))).alias("position", "gram"),
-    )
-    joined = grams.join(_template_grams(documents.sparkSession, templates, k), "gram", "left")
-    hits = joined.where("template IS NOT NULL OR gram IS NULL").withColumns(
-        {
-            "n_words": F.size("words").cast("long"),
-            "seen": F.array_join(F.slice("words", F.col("position") + 1, k), " "),
-        }
+        "position",
+        "gram",
+        F.size("words").cast("long").alias("n_words"),
+        F.array_join(F.slice("words", F.col("position") + 1, k), " ").alias("seen"),
     )
-    return stage(hits.drop("words", "gram"), "hits")
+    hits = grams.join(known, "gram", "left").where("template IS NOT NULL OR gram IS NULL")
+    return stage(hits.drop("gram"), "hits")
 
 
 def _runs(rows: DataFrame, window: WindowSpec, begins_run: Column, name: str) -> DataFrame:
