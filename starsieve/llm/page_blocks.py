@@ -39,8 +39,8 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# A class like "has-sidebar" tells what stands beside an element, not what it is.
-_ABOUT_NEIGHBOURS = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+# A class like "has-sidebar" or "tag-search" tells of an element's neighbours or topic, not its kind.
+_DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -135,7 +135,7 @@ class _Segmenter(HTMLParser):
 
     def _enter(self, tag: str, attributes: dict) -> _Place:
         _, block_tag, zone, furniture, may_hold_title, is_link, is_unseen = self._places[-1]
-        words = _words_of(attributes) if attributes and tag not in ("html", "body") else set()
+        words = _words_of(tag, attributes) if attributes else set()
         marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
         if marks and tag in BLOCKS:
             may_hold_title = marks == {"header"} and zone > Zone.UNMARKED and not furniture
@@ -155,9 +155,13 @@ class _Segmenter(HTMLParser):
         return _Place(tag, block_tag, zone, furniture, may_hold_title, is_link, is_unseen)
 
 
-def _words_of(attributes: dict) -> set[str]:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "itemprop", "role"))
-    return {word.lower() for word in _NAME_WORDS.findall(_ABOUT_NEIGHBOURS.sub("", names))}
+def _words_of(tag: str, attributes: dict) -> set[str]:
+    """Give the words that name an element's kind. The id of a heading only repeats its text."""
+    if tag in ("html", "body"):
+        return set()
+    telling = ("class", "itemprop", "role", *(() if tag in HEADINGS else ("id",)))
+    names = " ".join(attributes.get(name) or "" for name in telling)
+    return {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIONS.sub("", names))}
 
 
 def _is_hidden(attributes: dict) -> bool:

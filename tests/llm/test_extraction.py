@@ -55,6 +55,11 @@ def test_furniture_goes_however_much_it_reads_like_prose():
     assert main_text(source).splitlines() == expected
 
 
+def test_the_topic_of_an_article_or_a_heading_does_not_make_it_furniture():
+    source = '<article class="post tag-cookies"><h2 id="search">Search</h2><p>Try it.</article>'
+    assert main_text(source).splitlines() == ["Search", "Try it."]
+
+
 def test_a_form_around_the_whole_page_and_an_article_for_a_teaser_do_not_hide_the_text():
     source = f"<form><h1>Title</h1><p>{GOOD}</p><nav>{GOOD[:90]}</nav></form><article>Ad</article>"
     assert main_text(source).splitlines() == ["Title", GOOD]
