@@ -5,9 +5,10 @@ shows it to be clearly commoner in toxic texts, and is scaled by that ratio. Wei
 negative, so no choice of harmless words can cancel an insult.
 """
 
+import json
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,8 @@ from starsieve.llm import logistic, ragged
 from starsieve.llm.batches import arrow_schema, balanced, id_and_text, text_or_empty, to_batch
 from starsieve.llm.joins import narrow_side
 from starsieve.session import stage
+from starsieve.sources.releases import Release
+from starsieve.sources.tables import small_table
 
 THRESHOLD = 0.7
 
@@ -92,6 +95,23 @@ class ToxicityModel:
 
         return F.arrow_udf(score, "double")(text_or_empty(column))
 
+    def save(self, release: Release) -> None:
+        """Store the model as the one row of the table ``toxicity_model``."""
+        arrays = (each.tolist() for each in (self.buckets, self.ratios, self.weights))
+        schema = (
+            "settings string, buckets array<long>, ratios array<double>, weights array<double>,"
+            " bias double"
+        )
+        row = json.dumps(asdict(self.settings)), *arrays, self.bias
+        release.write("toxicity_model", small_table(release.spark, [row], schema))
+
+    @classmethod
+    def load(cls, release: Release) -> "ToxicityModel":
+        """Restore what `save` stored."""
+        settings, buckets, ratios, weights, bias = release.read("toxicity_model").first()
+        arrays = np.array(buckets, int), np.array(ratios), np.array(weights)
+        return cls(ToxicitySettings(**json.loads(settings)), *arrays, bias)
+
 
 def count_ngrams(
     texts: pa.Array, settings: ToxicitySettings, feature_of: np.ndarray | None = None

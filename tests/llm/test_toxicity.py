@@ -15,6 +15,7 @@ from starsieve.llm.toxicity import (
     score_toxicity,
     train_toxicity,
 )
+from starsieve.sources.releases import publish
 from starsieve.sources.tables import read_table, small_table
 from tests.llm.support import assert_same, data_folder, documents, odd_rows, prose, supplied, tuples
 
@@ -94,6 +95,13 @@ def test_null_and_empty_texts_get_the_lowest_score_and_the_threshold_is_inclusiv
     assert_same(score_toxicity(documents(spark, []), model), [])
 
 
+def test_a_stored_model_gives_the_same_scores(spark, training, model, tmp_path):
+    with publish(spark, str(tmp_path)) as release:
+        model.save(release)
+    loaded = toxicity.ToxicityModel.load(release)
+    assert_same(score_toxicity(training[0], loaded), tuples(score_toxicity(training[0], model)))
+
+
 def test_a_small_sample_changes_the_weights_but_not_the_counts(training, model):
     sampled = train_toxicity(*training, ToxicitySettings(max_sample_values=1500))
     assert np.array_equal(sampled.ratios, model.ratios)
