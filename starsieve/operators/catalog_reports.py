@@ -12,17 +12,29 @@ from starsieve.domain import (
     CHECKED_BANDS,
     CLASS_CODES,
     CREDIBLE_FLOOR,
+    IDENTIFIERS,
     ROW_ID,
     SENTINEL,
     TARGET,
 )
 from starsieve.functions.categories import decode_category, encode_category
 from starsieve.operators import correlation, distributions, profile
-from starsieve.operators.cleaning import clean_catalog, drop_sentinel_rows, has_sentinel
+from starsieve.operators.cleaning import (
+    clean_catalog,
+    drop_sentinel_rows,
+    encode_class,
+    has_sentinel,
+)
 from starsieve.operators.density import density
 from starsieve.operators.frequencies import Frequencies, Source, series_of
 from starsieve.operators.quantiles import MEDIAN, quantiles
-from starsieve.operators.series import merge_equal_rows, numeric_columns, present_columns, to_series
+from starsieve.operators.series import (
+    WEIGHT,
+    merge_equal_rows,
+    numeric_columns,
+    present_columns,
+    to_series,
+)
 from starsieve.session import stage
 
 
@@ -133,10 +145,21 @@ def class_counts(catalog: DataFrame) -> DataFrame:
     return counts.select("class", encode_category("class").alias("class_code"), "n")
 
 
-def clean_column_histograms(catalog: DataFrame) -> DataFrame:
+def _clean_values(catalog: Source) -> DataFrame:
+    """Give the numeric columns that cleaning leaves as a series table."""
+    if not isinstance(catalog, Frequencies):
+        clean = clean_catalog(catalog)
+        return to_series(clean, numeric_data_columns(clean))
+    valid, identifiers = catalog.in_subset(), present_columns(catalog, IDENTIFIERS)
+    measured = valid.series([name for name in numeric_columns(valid) if name not in identifiers])
+    classes = valid.present_values().where("lower(column_name) = 'class'")
+    coded = encode_class(classes.selectExpr("text_value AS class", f"n AS {WEIGHT}"))
+    return measured.unionByName(to_series(coded, ["class_code"]))
+
+
+def clean_column_histograms(catalog: Source) -> DataFrame:
     """Histogram every column that cleaning leaves."""
-    clean = clean_catalog(catalog)
-    return distributions.histogram(to_series(clean, numeric_data_columns(clean)))
+    return distributions.histogram(_clean_values(catalog))
 
 
 def correlation_matrix(catalog: DataFrame) -> DataFrame:

@@ -6,7 +6,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, StructType
+from pyspark.sql.types import (
+    DataType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    NumericType,
+    StructType,
+)
 
 from starsieve.functions.sql import quote, text
 from starsieve.operators.series import WEIGHT, nan_to_null, to_series
@@ -15,8 +23,6 @@ from starsieve.session import stage
 # A value stands in the one slot that suits its type, so that long identifiers stay exact.
 SLOTS = {"integer_value": "decimal(20,0)", "double_value": "double", "text_value": "string"}
 
-HAS_VALUE = " OR ".join(f"{slot} IS NOT NULL" for slot in SLOTS)
-
 
 def _slot_for(data_type: DataType) -> str:
     if isinstance(data_type, DoubleType | FloatType):
@@ -43,15 +49,16 @@ def _counts_by_type(frame: DataFrame, subset: Column | None) -> Iterator[DataFra
             for slot, slot_type in SLOTS.items()
         )
         name = f"elt(pos + 1, {', '.join(map(text, names))}) AS column_name"
-        yield counted.selectExpr(name, *slots, *counts)
+        value = f"double({'col' if isinstance(data_type, NumericType) else 'NULL'}) AS value"
+        yield counted.selectExpr(name, *slots, value, "col IS NULL AS is_missing", *counts)
 
 
 @dataclass(frozen=True)
 class Frequencies:
     """The values of a table that has the columns of ``schema``.
 
-    ``table`` has ``column_name``, the `SLOTS` and ``n``. A row with no slot filled counts the
-    column's missing values, NaN included.
+    ``table`` has ``column_name``, the `SLOTS`, a number's ``value`` as a double, and ``n``. A row
+    with ``is_missing`` counts the column's missing values, NaN included.
     """
 
     table: DataFrame
@@ -72,6 +79,10 @@ class Frequencies:
         """Compute the counts now, so that using them does not read the table again."""
         return replace(self, table=stage(self.table, "frequencies"))
 
+    def without_slots(self) -> "Frequencies":
+        """Drop the exact values, which only `present_values` needs."""
+        return replace(self, table=self.table.drop(*SLOTS))
+
     def in_subset(self) -> "Frequencies":
         """Give the counts among the rows that were named as ``subset``."""
         table = self.table.where("n_subset > 0").withColumn("n", F.col("n_subset"))
@@ -79,13 +90,12 @@ class Frequencies:
 
     def present_values(self) -> DataFrame:
         """Give the counts without those of missing values."""
-        return self.table.where(HAS_VALUE).select("column_name", *SLOTS, "n")
+        return self.table.where("NOT is_missing").select("column_name", *SLOTS, "n")
 
     def series(self, columns: Sequence[str]) -> DataFrame:
         """Give numeric columns as a weighted series table."""
-        value = "coalesce(double_value, double(integer_value), try_cast(text_value AS double))"
-        chosen = self.present_values().where(F.col("column_name").isin(list(columns)))
-        return chosen.selectExpr("column_name", f"{value} AS value", f"n AS {WEIGHT}")
+        chosen = self.table.where(F.col("column_name").isin(list(columns)) & F.isnotnull("value"))
+        return chosen.selectExpr("column_name", "value", f"n AS {WEIGHT}")
 
 
 # Statistics of single columns can be had from a table's rows, or from its counted values.

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starsieve.functions.numeric import TIE_DECIMALS, round_half_even
 from starsieve.functions.sql import number, quote, text
-from starsieve.operators.frequencies import HAS_VALUE, Frequencies, Source, series_of
+from starsieve.operators.frequencies import Frequencies, Source, series_of
 from starsieve.operators.moments import moments
 from starsieve.operators.quantiles import QUARTILES, quantiles
 from starsieve.operators.series import (
@@ -69,31 +69,35 @@ def distinct_counts(source: Source) -> DataFrame:
     """Give `schema_info` and the number of distinct non-missing values of every column."""
     counts = {
         "n_rows": F.sum("n"),
-        "n_non_null": F.expr(f"sum(if({HAS_VALUE}, n, 0L))"),
-        "n_distinct": F.expr(f"count_if({HAS_VALUE})"),
+        "n_non_null": F.expr("sum(if(is_missing, 0L, n))"),
+        "n_distinct": F.expr("count_if(NOT is_missing)"),
     }
     by_column = Frequencies.of(source).table.groupBy("column_name")
     totals = by_column.agg(*(count.alias(name) for name, count in counts.items()))
     return _with_schema(with_every_column(totals, source.columns, list(counts)), source.schema)
 
 
-def describe_numeric(source: Source) -> DataFrame:
+def describe_numeric(source: Source, quartiles: DataFrame | None = None) -> DataFrame:
     """Give count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = numeric_columns(source)
     series = series_of(source, columns)
     measured = with_every_column(moments(series), columns, ["n"])
-    return join_by_column(measured, quantiles(series).drop("n")).select(
+    if quartiles is None:
+        quartiles = quantiles(series)
+    return join_by_column(measured, quartiles.select("column_name", *QUARTILES)).select(
         "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
 
-def profile_table(source: Source) -> DataFrame:
+def profile_table(source: Source, quartiles: DataFrame | None = None) -> DataFrame:
     """Give `distinct_counts` and `describe_numeric` as one row per column.
 
-    Each column is read once, to count its values. All statistics come from those counts.
+    Each column is read once, to count its values, and all statistics come from those counts. Pass
+    the quartiles if they are already known.
     """
-    counted = source if isinstance(source, Frequencies) else Frequencies.of(source).staged()
-    return join_by_column(distinct_counts(counted), describe_numeric(counted).drop("n"))
+    if not isinstance(source, Frequencies):
+        source = Frequencies.of(source).without_slots().staged()
+    return join_by_column(distinct_counts(source), describe_numeric(source, quartiles).drop("n"))
 
 
 def rank_columns(statistics: DataFrame, by: str) -> DataFrame:

@@ -4,7 +4,7 @@ The catalogue is condensed into two tables of counts, from which sixteen of the
 drawn. Only the correlations and the scatter grids need whole rows, and read it again.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from starsieve.domain import FEATURES, TARGET
 from starsieve.functions.numeric import TIE_DECIMALS
 from starsieve.operators import catalog_reports as reports
-from starsieve.operators.cleaning import clean_catalog, cleaning_report, sentinel_counts
-from starsieve.operators.distributions import histogram
-from starsieve.operators.profile import rank_columns
-from starsieve.operators.series import require_columns, to_series
+from starsieve.operators.cleaning import cleaning_report, sentinel_counts
+from starsieve.operators.profile import profile_table, rank_columns
+from starsieve.operators.series import require_columns
 from starsieve.session import concurrently
 from starsieve.sources.releases import Release, publish
 
@@ -47,9 +46,11 @@ CHARTS: tuple[Report, ...] = (
     reports.zero_redshift_classes,
 )
 
+_OF_ROWS = (reports.band_redshift_grid, reports.correlation_matrix)
+
 _OF_VALUES = (
     reports.column_box_stats,
-    reports.column_profile,
+    reports.clean_column_histograms,
     reports.band_histograms_raw,
     reports.band_histograms_valid,
     reports.column_frequencies,
@@ -72,38 +73,31 @@ _OF_REDSHIFTS = (
 def write_reports(release: Release, catalog: DataFrame, chosen: Collection[Report]) -> None:
     """Compute reports side by side from shared scans, and store each under its function's name."""
 
-    def store(*makers: tuple[Report, Callable[[], DataFrame]]) -> None:
-        def write(report: Report, make: Callable[[], DataFrame]) -> None:
-            release.write(report.__name__, make())
+    def store(makers: Mapping[Report, Callable[[], DataFrame]]) -> None:
+        def write(report: Report) -> None:
+            release.write(report.__name__, makers[report]())
 
-        concurrently(release.spark, [partial(write, *pair) for pair in makers if pair[0] in chosen])
-
-    def of_counts(count: Callable, derived: Collection[Report]):
-        counted = count(catalog)
-        store(*((report, partial(report, counted)) for report in derived))
-        return counted
+        concurrently(release.spark, [partial(write, each) for each in makers if each in chosen])
 
     def ranked_correlations() -> DataFrame:
         with_target = release.read("correlation_matrix").where(F.col("column_y") == TARGET)
         return rank_columns(with_target.selectExpr("column_x AS column_name", "n", "corr"), "corr")
 
-    def clean_histograms() -> DataFrame:
-        measured = values.in_subset().series(reports.numeric_data_columns(clean_catalog(catalog)))
-        return histogram(measured.unionByName(to_series(clean_catalog(redshifts), ["class_code"])))
-
-    of_rows = reports.band_redshift_grid, reports.correlation_matrix
-    values, redshifts, _ = concurrently(
-        release.spark,
-        [
-            partial(of_counts, reports.count_values, _OF_VALUES),
-            partial(of_counts, reports.count_redshifts, _OF_REDSHIFTS),
-            partial(store, *((report, partial(report, catalog)) for report in of_rows)),
-        ],
-    )
-    store(
-        (reports.clean_column_histograms, clean_histograms),
-        (reports.redshift_correlations, ranked_correlations),
-    )
+    def from_rows() -> None:
+        store({report: partial(report, catalog) for report in _OF_ROWS})
+        store({reports.redshift_correlations: ranked_correlations})
+
+    def from_redshifts() -> None:
+        redshifts = reports.count_redshifts(catalog)
+        store({report: partial(report, redshifts) for report in _OF_REDSHIFTS})
+
+    def from_values() -> None:
+        values = reports.count_values(catalog)
+        store({report: partial(report, values) for report in _OF_VALUES})
+        boxes = release.read("column_box_stats") if reports.column_box_stats in chosen else None
+        store({reports.column_profile: partial(profile_table, values, boxes)})
+
+    concurrently(release.spark, [from_values, from_rows, from_redshifts])
 
 
 def _findings(release: Release) -> DataFrame:
