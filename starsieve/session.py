@@ -21,7 +21,9 @@ START_SETTINGS = {
 TUNING = {
     # A full-size picture takes half a megabyte, so the default batches of 4,096 Parquet rows would
     # need gigabytes in every task. Scans of numbers are no slower with small batches.
-    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.parquet.columnarReaderBatchSize": "32",
+    # Likewise the writer, which by default fills a page with at least 100 rows.
+    "parquet.page.size.row.check.min": "8",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # Gives a task some hundred loose picture files instead of thirty.
     "spark.sql.files.openCostInBytes": "512k",
