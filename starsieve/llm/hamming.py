@@ -7,7 +7,7 @@ fingerprint may choose its own thresholds, and so avoid the partitions in which
 lookalikes.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
@@ -49,7 +49,7 @@ def _partition_values(fingerprints: np.ndarray, partitions: np.ndarray) -> np.nd
     return (_bits(fingerprints)[:, partitions] << np.arange(PARTITION_BITS)).sum(2).T
 
 
-def _summed(fingerprints: DataFrame, tally, shape: tuple[int, int]) -> np.ndarray:
+def _summed(fingerprints: DataFrame, tally: Callable, shape: tuple[int, int]) -> np.ndarray:
     """Add up over all batches the array of counts that ``tally`` makes of their fingerprints."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from starsieve.session import stage
 WINDOW_WORDS = 10
 
 # Items are searched for in blocks of about this much text. Only a block is ever broadcast.
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 8 * 2**20
 ITEM_BYTES = 32
 
 CANDIDATES_PER_STEP = 2**20

@@ -80,7 +80,8 @@ class Encoder:
         self._supplies_space = is_sentencepiece
         load = _load_sentencepiece if is_sentencepiece else _load_tokenizer
         self._encode, spelled_tokens = load(definition)
-        for self.cuts_before in CUT_CHOICES:
+        for choice in CUT_CHOICES:
+            self.cuts_before = choice
             if self._is_faithful(spelled_tokens):
                 break
             self._known.clear()
