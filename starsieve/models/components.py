@@ -1,11 +1,15 @@
-"""Principal components of equally long feature vectors."""
+"""Principal components of equally long feature vectors.
 
+Tasks add up the covariance matrix and NumPy decomposes it. MLlib's own decomposition has returned
+directions without any variance for fewer vectors than dimensions.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +23,23 @@ from starsieve.sources.tables import small_table
 COMPONENTS = 16
 
 
+def _scatter(vectors: DataFrame, mean: np.ndarray) -> np.ndarray:
+    """Sum the outer products of the centred vectors. Only the lower triangle is filled."""
+    lower = np.tril_indices(len(mean))
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(mean), len(mean)))
+        for batch in batches:
+            centred = batch["vector"].flatten().to_numpy().reshape(-1, len(mean)) - mean
+            total += centred.T @ centred
+        yield pa.record_batch({"cell": np.arange(len(lower[0])), "total": total[lower]})
+
+    cells = vectors.mapInArrow(fold, "cell long, total double").groupBy("cell").sum("total")
+    scatter = np.zeros((len(mean), len(mean)))
+    scatter[lower] = cells.toArrow().sort_by("cell")[1].to_numpy()
+    return scatter
+
+
 @dataclass(frozen=True)
 class Projection:
     """The mean vector and the unit directions of greatest variance, largest first.
@@ -34,16 +55,22 @@ class Projection:
     @classmethod
     def fit(cls, rows: DataFrame, column: str, components: int = COMPONENTS) -> "Projection":
         """Fit on an array column. Only a covariance matrix leaves each task."""
-        with cached(rows.select(array_to_vector(F.col(column)).alias("vector"))) as vectors:
-            metrics = Summarizer.metrics("mean", "variance", "min", "max").summary(vectors.vector)
+        with cached(rows.select(F.col(column).alias("vector"))) as vectors:
+            metrics = Summarizer.metrics("mean", "count", "min", "max")
+            summary = metrics.summary(array_to_vector(vectors.vector)).alias("of")
             # The summary fails on no rows; grouping by a constant gives no result instead.
-            found = vectors.groupBy(F.lit(True)).agg(metrics.alias("of")).select("of.*").first()
+            found = vectors.groupBy(F.lit(True)).agg(summary).select("of.*").first()
             mean = found.mean.toArray() if found else np.empty(0)
             if not found or found.min == found.max:
                 return cls(mean, np.empty((0, len(mean))), np.empty(0), np.empty(0))
-            model = PCA(k=min(components, len(mean)), inputCol="vector").fit(vectors)
-        shares = model.explainedVariance.toArray()
-        return cls(mean, model.pc.toArray().T, shares * found.variance.toArray().sum(), shares)
+            covariance = _scatter(vectors, mean) / (found["count"] - 1)
+
+        variances, directions = np.linalg.eigh(covariance)
+        variances = np.maximum(variances[::-1][:components], 0)
+        loadings = directions.T[::-1][:components]
+        # A direction's sign is free. Fixing it keeps runs comparable.
+        loadings *= np.sign(np.take_along_axis(loadings, np.abs(loadings).argmax(1)[:, None], 1))
+        return cls(mean, loadings, variances, variances / covariance.trace())
 
     def scores(self, vectors: Column | str) -> Column:
         """Give the coordinates of an array column along the components."""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starsieve.domain import BANDS, COARSE_CLASSES, FEATURES
 from starsieve.models import convnet
 from starsieve.models.classes import CLASSES
+from starsieve.models.components import Projection
 from starsieve.models.convnet import ShapeConvnet
 from starsieve.models.forest import Forest, ForestSettings
 from starsieve.models.svm import ShapeSvm
@@ -162,6 +163,15 @@ def test_components_are_the_eigenvectors_of_the_covariance(answer, data_dir):
     np.testing.assert_allclose(np.var(list(scores.values()), axis=0, ddof=1), variances, atol=1e-9)
 
 
+def test_components_of_fewer_vectors_than_dimensions_carry_their_variance(spark):
+    vectors = np.random.default_rng(0).random((143, 100)).repeat(3, axis=1) + 1e6
+    table = spark.createDataFrame(pa.table({"x": vectors.tolist()})).repartition(3)
+    projection = Projection.fit(table, "x")
+    expected = np.linalg.eigvalsh(np.cov(vectors.T))[::-1][:16]
+    assert projection.variances == pytest.approx(expected)
+    assert (vectors @ projection.loadings.T).var(0, ddof=1) == pytest.approx(expected)
+
+
 def picture_sides(data_dir: str) -> tuple[dict[int, str], dict[int, str]]:
     classes = agreed_classes(data_dir)
     assets = sorted(
