@@ -39,7 +39,7 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
-# A class like "has-sidebar" or "tag-search" tells of an element's neighbours or topic, not its kind.
+# A class like "has-sidebar" or "tag-search" names an element's neighbours or topic, not its kind.
 _DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
