@@ -4,7 +4,10 @@
 
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage works on all
 that the one before it kept, and is written as Parquet before the next one reads it, so a lost
-executor costs only its own tasks. No documents give no sequences.
+executor costs only its own tasks.
+
+Every stage reads whole texts however long they are, and turns an empty table into an empty result.
+All but the last return the columns that they are given, whatever their names and nulls included.
 """
 
 import argparse
@@ -25,7 +28,8 @@ from starsieve.sources.tables import read_table
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the labelled ones rejects.
 
-    Each row is judged by its whole text alone, null as empty. Without labels every row stays.
+    Each row is judged by its whole text alone, null as empty, so repeated rows fare alike. A score
+    right at the threshold rejects. Null labels are ignored, and without labels every row stays.
     """
     return drop_toxic(docs, queries.toxicity_model(spark, docs, sf_dir))
 
@@ -63,12 +67,12 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give all token ids of every row in pieces, each with its place in a training sequence.
 
-    A null or empty text gives one end mark, and a long one several pieces.
+    A null or empty text gives one end mark, and a long one several pieces. Repeated rows and null
+    ids are packed as often as they occur, and other columns are ignored.
     """
     return queries.packing_layout(docs, with_ids=True)
 
 
-# All stages but the last return the columns that they are given, further ones included.
 STAGES = [
     ("toxicity", remove_toxic),
     ("near_duplicates", remove_near_duplicates),
