@@ -256,7 +256,8 @@ def score_toxicity(
     """Give ``doc_id``, ``score`` and ``predicted``, which is 1 from the threshold up, else 0.
 
     The score depends on the whole text and nothing else, so repeated rows and null ids are scored
-    like any other. An empty table gives no rows.
+    like any other, and other columns are ignored. Null and empty texts get the lowest score. An
+    empty table gives no rows.
     """
     scored = documents.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
