@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.llm.joins import without_ids
+from starsieve.llm.joins import without_rows
 from starsieve.llm.phrases import WINDOW_WORDS, find_passages
 from starsieve.llm.postings import PositionalIndex, build_index
-from starsieve.session import scratch_path
+from starsieve.session import scratch_path, stage
 
 
 def _index(documents: DataFrame) -> PositionalIndex:
@@ -52,6 +52,9 @@ def drop_contaminated(
 ) -> DataFrame:
     """Keep the documents in which no window of the benchmark occurs, with all their columns.
 
-    Rows that share an id, null included, stay or go together.
+    Each row is judged by its own text, even if it shares its id or has none.
     """
-    return without_ids(documents, find_passages(_index(documents), benchmark, window_words, slop))
+    index = _index(documents)
+    matches = find_passages(index, benchmark, window_words, slop)
+    hit = index.documents.join(matches, ["segment", "ordinal"], "left_semi")
+    return without_rows(documents, stage(hit.select("doc_id", "text_hash").distinct(), "leaks"))

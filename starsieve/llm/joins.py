@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.llm.batches import text_or_empty
+
 # A side of a few numbers per row is broadcast up to this many rows, which is some tens of MB.
 BROADCAST_ROWS = 500_000
 
@@ -23,19 +25,25 @@ def narrow_side(table: DataFrame) -> DataFrame:
     return table.hint("broadcast" if table.count() <= BROADCAST_ROWS else "shuffle_hash")
 
 
-def with_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """Keep the documents whose ``doc_id`` is in a stored table. Null is an id like any other."""
-    return _by_id(documents, listed, "left_semi")
+def text_hash() -> Column:
+    """Tell apart, by their texts, the rows that share an id or have none."""
+    return F.xxhash64(text_or_empty())
+
+
+def with_rows(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep the documents that a stored table lists by ``doc_id``, null too, and ``text_hash``."""
+    return _by_row(documents, listed, "left_semi")
 
 
-def without_ids(documents: DataFrame, listed: DataFrame) -> DataFrame:
-    """Drop the documents whose ``doc_id`` is in a stored table. Null is an id like any other."""
-    return _by_id(documents, listed, "left_anti")
+def without_rows(documents: DataFrame, listed: DataFrame) -> DataFrame:
+    """Drop the documents that a stored table lists by ``doc_id``, null too, and ``text_hash``."""
+    return _by_row(documents, listed, "left_anti")
 
 
-def _by_id(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    ids = narrow_side(listed.select(F.col("doc_id").alias("listed_id")))
-    return documents.join(ids, documents["doc_id"].eqNullSafe(ids["listed_id"]), how)
+def _by_row(documents: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    keys = narrow_side(listed.selectExpr("doc_id AS listed_id", "text_hash AS listed_hash"))
+    same_id = documents["doc_id"].eqNullSafe(keys["listed_id"])
+    return documents.join(keys, same_id & (text_hash() == keys["listed_hash"]), how)
 
 
 def look_up(rows: DataFrame, answers: DataFrame, key: str, spread_by: str) -> DataFrame:

@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.llm import ragged
 from starsieve.llm.batches import arrow_schema, balanced, id_and_text, to_batch
+from starsieve.llm.joins import text_hash
 from starsieve.llm.words import AT_PUNCTUATION, split_words
 
 SEGMENT_BYTES = 8 * 2**20
 
 # A row describes either the document at an ordinal, or a term. A term's positions are stored as the
 # gaps between them, the first counted from 0, because small numbers compress well.
-SCHEMA = "segment long, ordinal int, doc_id long, n_words long, term string, gaps array<int>"
+SCHEMA = (
+    "segment long, ordinal int, doc_id long, text_hash long, n_words long, term string,"
+    " gaps array<int>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,10 +77,11 @@ def build_index(
         first_segment = TaskContext.get().partitionId() << 32
         for segment, batch in enumerate(balanced(batches, segment_bytes), first_segment):
             words, n_words = split_words(batch["text"], AT_PUNCTUATION)
-            ordinals = np.arange(len(batch))
-            yield rows(segment, len(batch), ordinal=ordinals, doc_id=batch[0], n_words=n_words)
+            keys = {name: batch[name] for name in ("doc_id", "text_hash")}
+            yield rows(segment, len(batch), ordinal=np.arange(len(batch)), n_words=n_words, **keys)
             terms, gaps = _invert(words)
             yield rows(segment, len(terms), term=terms, gaps=gaps)
 
-    id_and_text(documents).mapInArrow(index, SCHEMA).write.parquet(path, compression="zstd")
+    texts = id_and_text(documents).withColumn("text_hash", text_hash())
+    texts.mapInArrow(index, SCHEMA).write.parquet(path, compression="zstd")
     return PositionalIndex.load(documents.sparkSession, path)

@@ -10,7 +10,7 @@ from starsieve.llm import ragged
 from starsieve.llm.batches import Columns, id_and_text, map_texts
 from starsieve.llm.components import with_component_ids
 from starsieve.llm.hamming import BITS, close_fingerprints
-from starsieve.llm.joins import with_ids, without_ids
+from starsieve.llm.joins import text_hash, with_rows, without_rows
 from starsieve.llm.words import AT_WHITE_SPACE, hash_each, split_words
 from starsieve.session import stage
 
@@ -51,6 +51,26 @@ def fingerprints_of(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
+def _fingerprinted(texts: DataFrame, key: str, shingle_words: int) -> DataFrame:
+    """Turn rows of a key and a ``text`` into rows of that key and a ``fingerprint``."""
+    if shingle_words < 1:
+        raise ValueError(f"shingle_words must be positive, not {shingle_words}")
+
+    def compute(batch: pa.RecordBatch) -> Columns:
+        return batch[key], fingerprints_of(batch["text"], shingle_words)
+
+    schema = f"{key} {texts.schema[key].dataType.simpleString()}, fingerprint long"
+    return map_texts(texts, compute, schema, BATCH_BYTES)
+
+
+def _grouped(fingerprints: DataFrame, key: str, max_distance: int) -> DataFrame:
+    """Add ``component_id``, the smallest key among each row's near copies."""
+    rows = stage(fingerprints.toDF(key, "node"), "fingerprints")
+    memberships = close_fingerprints(rows.select(F.col("node").alias("fingerprint")), max_distance)
+    grouped = with_component_ids(rows, key, memberships)
+    return grouped.select(key, F.col("node").alias("fingerprint"), "component_id")
+
+
 def fingerprint_documents(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Give ``doc_id`` and the 64-bit ``fingerprint`` of every document.
 
@@ -58,13 +78,7 @@ def fingerprint_documents(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     than half of the XXH64 hashes of the space-joined shingles, repeats included, so a tie gives 0.
     A text shorter than a shingle is one shingle, and a text without words has the fingerprint 0.
     """
-    if shingle_words < 1:
-        raise ValueError(f"shingle_words must be positive, not {shingle_words}")
-
-    def compute(batch: pa.RecordBatch) -> Columns:
-        return batch["doc_id"], fingerprints_of(batch["text"], shingle_words)
-
-    return map_texts(id_and_text(documents), compute, "doc_id long, fingerprint long", BATCH_BYTES)
+    return _fingerprinted(id_and_text(documents), "doc_id", shingle_words)
 
 
 def group_near_duplicates(
@@ -78,28 +92,35 @@ def group_near_duplicates(
     searched for once, however many rows have them. Other columns are ignored, and an empty table
     gives no rows.
     """
-    rows = fingerprint_documents(documents, shingle_words).toDF("doc_id", "node")
-    rows = stage(rows, "fingerprints")
-    memberships = close_fingerprints(rows.select(F.col("node").alias("fingerprint")), max_distance)
-    grouped = with_component_ids(rows, "doc_id", memberships)
-    return grouped.select("doc_id", F.col("node").alias("fingerprint"), "component_id")
+    return _grouped(fingerprint_documents(documents, shingle_words), "doc_id", max_distance)
 
 
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Keep the document with the smallest id of each group, with all its columns.
+    """Keep exactly one row of each group of near copies, with all its columns.
 
-    Of the rows that share such an id, null included, one stays.
+    It is the row with the smallest id, a null id counting as the largest. Ties are settled by a
+    hash of the rows, so the choice does not depend on their order. Unlike texts all stay, even if
+    they share an id or have none.
     """
+    identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", text_hash().alias("text_hash"))
+    texts = id_and_text(documents).select(identity.alias("identity"), "text")
     verdicts = (
-        group_near_duplicates(documents, shingle_words, max_distance)
-        .groupBy("doc_id")
-        .agg(F.expr("bool_or(doc_id <=> component_id) AS stays"), F.expr("count(*) AS n_rows"))
+        _grouped(_fingerprinted(texts, "identity", shingle_words), "identity", max_distance)
+        .selectExpr("identity.*", "identity <=> component_id AS stays")
+        .groupBy("doc_id", "text_hash", "stays")
+        .agg(F.count("*").alias("n_rows"))
     )
     affected = stage(verdicts.where("NOT stays OR n_rows > 1"), "duplicates")
-    untouched = without_ids(documents, affected)
+    untouched = without_rows(documents, affected)
     repeated = affected.where("stays")
     if repeated.isEmpty():
         return untouched
-    return untouched.union(with_ids(documents, repeated).dropDuplicates(["doc_id"]))
+    return untouched.union(_one_per_id_and_text(with_rows(documents, repeated)))
+
+
+def _one_per_id_and_text(documents: DataFrame) -> DataFrame:
+    rows = documents.select("doc_id", text_hash().alias("text_hash"), F.struct("*").alias("row"))
+    chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    return rows.groupBy("doc_id", "text_hash").agg(chosen).select("row.*")

@@ -15,8 +15,8 @@ Rows = Sequence[tuple[int | None, str | None]]
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "cell count fingerprint group key length listed_id node original range rank row salt score"
-    " segment size spans start toxic words"
+    "cell count fingerprint group identity key length listed_hash listed_id node original range"
+    " rank row salt score segment size spans start text_hash toxic words"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé ñu".split()

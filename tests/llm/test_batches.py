@@ -50,13 +50,14 @@ def test_groups_arrive_whole_across_batch_borders(spark):
 
 def test_a_list_of_ids_is_broadcast_only_while_it_is_short(spark, monkeypatch):
     table = documents(spark, [(1, "a"), (2, "b"), (None, "c")])
-    listed = small_table(spark, [(2,), (None,), (7,)], "doc_id long")
+    listed = documents(spark, [(2, "b"), (None, "c"), (7, "a"), (1, "b")])
+    listed = listed.select("doc_id", joins.text_hash().alias("text_hash"))
     with overridden(spark, AS_IF_LARGE):
-        assert "Broadcast" in plan_of(joins.without_ids(table, listed))
+        assert "Broadcast" in plan_of(joins.without_rows(table, listed))
         monkeypatch.setattr(joins, "BROADCAST_ROWS", 2)
-        assert "Broadcast" not in plan_of(joins.without_ids(table, listed))
-        assert_same(joins.without_ids(table, listed).select("text"), [("a",)])
-        assert_same(joins.with_ids(table, listed).select("text"), [("b",), ("c",)])
+        assert "Broadcast" not in plan_of(joins.without_rows(table, listed))
+        assert_same(joins.without_rows(table, listed).select("text"), [("a",)])
+        assert_same(joins.with_rows(table, listed).select("text"), [("b",), ("c",)])
 
 
 def test_a_lookup_spreads_a_hot_key_over_all_tasks(spark):

@@ -129,3 +129,11 @@ def test_contaminated_documents_go_and_a_passage_cannot_span_two(spark):
 def test_nothing_on_either_side_gives_no_hits(spark, rows, items):
     report = measure_overlap(documents(spark, rows), benchmark(spark, items))
     assert tuples(report) == [(doc_id, len(text), 0, []) for doc_id, text in rows]
+
+
+def test_a_clean_text_stays_beside_a_leak_with_the_same_id(spark):
+    passage = prose(12, 0)
+    clean = [(None, prose(30, 1)), (4, prose(30, 2)), (4, prose(30, 2)), (4, None)]
+    leaking = [(None, f"{prose(9, 3)} {passage}"), (4, passage), (4, passage)]
+    kept = drop_contaminated(documents(spark, clean + leaking), benchmark(spark, [(1, passage)]))
+    assert_same(kept.select("doc_id", "text"), clean)

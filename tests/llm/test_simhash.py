@@ -112,3 +112,18 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_no_documents_give_no_groups(spark):
     assert_same(group_near_duplicates(documents(spark, [])), [])
+
+
+def test_unlike_texts_stay_when_they_share_an_id_or_have_none(spark):
+    unlike = [(doc_id, prose(40, seed)) for seed, doc_id in enumerate([None, None, 1, 5, 5, 7])]
+    copies = [(None, unlike[5][1]), (5, unlike[2][1]), unlike[0], unlike[3]]
+    kept = drop_near_duplicates(documents(spark, unlike + copies))
+    assert_same(kept.select("doc_id", "text"), unlike)
+
+
+def test_the_row_that_stays_does_not_depend_on_the_order_of_the_rows(spark):
+    rows = [(1, prose(40, 0) + " " * (n % 3), f"source {n}") for n in range(12)]
+    schema = "doc_id long, text string, source string"
+    tables = [small_table(spark, each, schema) for each in (rows, rows[::-1])]
+    forwards, backwards = (drop_near_duplicates(table).collect() for table in tables)
+    assert forwards == backwards and len(forwards) == 1
