@@ -37,7 +37,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near copies, one with the smallest id.
 
-    Repeated rows are copies, and so are all texts that are null, empty or blank.
+    Repeated rows are copies, and so are all texts that are null, empty or blank. A null id counts
+    as the largest, and unlike texts stay even if they share an id.
     """
     return drop_near_duplicates(docs)
 
@@ -45,7 +46,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat ten words of a benchmark item, or a shorter item whole.
 
-    Null and empty texts stay. Rows that share an id, null included, stay or go together.
+    Null and empty texts stay. Each row is judged by its own text, whatever its id.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
