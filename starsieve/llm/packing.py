@@ -1,16 +1,20 @@
 """Packing tokenised documents into training sequences by minimum bin slack.
 
-A document is cut into full sequences and one remainder, and no further. The plan needs only the
-number of pieces of each length, so its size depends on the capacity and not on the corpus. The
-n-th piece of a length then takes the n-th place that the plan has for that length.
+A document is cut into full sequences and one remainder. The plan needs only the number of pieces of
+each length, so its size depends on the capacity and not on the corpus. The n-th piece of a length
+then takes the n-th place that the plan has for that length.
+
+Some lengths fit no plan: pieces of just over half the capacity leave nearly half of it empty. Bins
+that stay so slack are closed up, end to end, which costs at most one more cut per sequence.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsieve.llm import ragged
@@ -24,12 +28,23 @@ from starsieve.sources.tables import small_table
 CAPACITY = 2048
 ID_TYPE = np.dtype("<u4")
 
-# The pieces of one length that have the ranks from first_rank up to end_rank go, `copies` at a
-# time, into consecutive sequences from first_sequence on, where they begin at first_offset.
-PLACES_SCHEMA = (
-    "length long, first_rank long, end_rank long, copies long, first_sequence long,"
-    " first_offset long"
-)
+# A bin that leaves more than this share of the capacity empty is closed up.
+MAX_PADDING = 0.02
+
+
+class Place(NamedTuple):
+    """Where the pieces of one length go that have the ranks from ``first_rank`` up to ``end_rank``.
+
+    Positions run through all sequences. The pieces lie ``copies`` at a time in bins that are
+    ``stride`` positions apart, the first of them at ``first_position``.
+    """
+
+    length: int
+    first_rank: int
+    end_rank: int
+    copies: int
+    first_position: int
+    stride: int
 
 
 def cut_documents(
@@ -104,53 +119,95 @@ def plan_patterns(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[Co
         yield pattern, repeats
 
 
-def _places(counts: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
-    """Spell the plan out as rows of `PLACES_SCHEMA`."""
-    placed, sequence = Counter(), 0
-    for pattern, repeats in plan_patterns(counts, capacity):
-        offset = 0
+def _places(counts: Mapping[int, int], capacity: int, max_padding: float) -> Iterator[Place]:
+    """Lay the planned bins out: first the tight ones, a sequence each, then the rest end to end."""
+
+    def stride(pattern: Counter) -> int:
+        fill = sum(length * copies for length, copies in pattern.items())
+        return capacity if capacity - fill <= max_padding * capacity else fill
+
+    plan = sorted(plan_patterns(counts, capacity), key=lambda planned: -stride(planned[0]))
+    placed, first_position = Counter(), 0
+    for pattern, repeats in plan:
+        position = first_position
         for length, copies in sorted(pattern.items(), reverse=True):
             first_rank = placed[length]
             placed[length] += copies * repeats
-            yield length, first_rank, placed[length], copies, sequence, offset
-            offset += length * copies
-        sequence += repeats
+            yield Place(length, first_rank, placed[length], copies, position, stride(pattern))
+            position += length * copies
+        first_position += repeats * stride(pattern)
 
 
 def _ranked(pieces: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0, in salted parts so that no length is one task."""
-    salted = pieces.select(
-        F.struct("*").alias("piece"), "length", salt("doc_id", "start").alias("salt")
-    )
+    """Add a piece's ``rank`` within its length, in salted parts so that no length is one task."""
+    salted = pieces.withColumn("salt", salt("draw"))
     through_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     parts = salted.groupBy("length", "salt").count()
     parts = parts.select("length", "salt", (through_salt - F.col("count")).alias("before"))
-    in_part = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
+    in_part = Window.partitionBy("length", "salt").orderBy("draw", "doc_id", "start", "doc_tokens")
     rank = F.col("before") + F.row_number().over(in_part) - 1
-    return salted.join(parts, ["length", "salt"]).select("piece", "length", rank.alias("rank"))
+    return salted.join(parts, ["length", "salt"]).withColumn("rank", rank)
+
+
+def _positioned(pieces: DataFrame, places: list[Place], capacity: int) -> DataFrame:
+    """Add ``position``, and give a piece a row for each of the one or two sequences that it is in.
 
+    The row stands for ``size`` ids, which follow the first ``skipped`` ones of the piece.
+    """
+    schema = ", ".join(f"{name} long" for name in Place._fields)
+    position = "first_position + nth div copies * stride + nth % copies * length"
+    head = F.least("length", capacity - F.col("position") % capacity)
+    first = F.struct(F.lit(0).cast("long").alias("skipped"), head.alias("size"))
+    second = F.struct(head.alias("skipped"), (F.col("length") - head).alias("size"))
+    parts = F.when(head < F.col("length"), F.array(first, second)).otherwise(F.array(first))
+    return (
+        _ranked(pieces)
+        .join(F.broadcast(small_table(pieces.sparkSession, places, schema)), "length")
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("nth", F.col("rank") - F.col("first_rank"))
+        .withColumn("position", F.expr(position))
+        .select("*", F.inline(parts))
+    )
 
-def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``start`` and ``length``.
 
-    Sequences are numbered from 0 and filled from offset 0, both without gaps. Pieces of equal
-    length take their places in an order that their ids and starts decide.
+def place_pieces(
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    max_padding: float = MAX_PADDING,
+    digest: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to the pieces of `cut_documents`.
+
+    Sequences are numbered from 0 and filled from offset 0, both without gaps. All but the last have
+    at most a share of ``max_padding`` left, for which some pieces may be cut in two; at 1, none is.
+    Pieces of equal length take their places in an order that their contents decide.
+
+    A caller that needs only a ``digest`` of each piece's ``ids`` gets that in their place, and the
+    ids of the lengths that are never cut are then not shuffled.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"), "pieces")
+    if not 0 <= max_padding <= 1:
+        raise ValueError(f"max_padding must be from 0 to 1, not {max_padding}")
+    pieces = stage(pieces.withColumn("draw", F.xxhash64("doc_id", "start", "ids")), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(pieces.groupBy(fitting).count().collect())
     if None in counts:
         raise ValueError(f"{counts[None]} pieces do not have a length from 1 to {capacity}")
-    places = small_table(pieces.sparkSession, _places(counts, capacity), PLACES_SCHEMA)
-    return (
-        _ranked(pieces)
-        .join(F.broadcast(places), "length")
-        .where("rank >= first_rank AND rank < end_rank")
-        .selectExpr(
-            "piece.*",
-            "first_sequence + (rank - first_rank) div copies AS sequence_id",
-            "first_offset + (rank - first_rank) % copies * length AS offset",
-        )
+    places = list(_places(counts, capacity, max_padding))
+
+    ids = F.expr(f"substring(ids, skipped * {ID_TYPE.itemsize} + 1, size * {ID_TYPE.itemsize})")
+    if digest:
+        may_be_cut = F.col("length").isin({p.length for p in places if p.stride < capacity})
+        whole = F.col("ids")
+        pieces = pieces.withColumns({"digest": digest(whole), "ids": F.when(may_be_cut, whole)})
+        ids = F.when(F.col("size") < F.col("length"), digest(ids)).otherwise(F.col("digest"))
+    return _positioned(pieces, places, capacity).select(
+        "doc_id",
+        F.expr("start + skipped AS start"),
+        F.col("size").alias("length"),
+        "doc_tokens",
+        ids.alias("ids"),
+        F.expr(f"(position + skipped) div {capacity} AS sequence_id"),
+        F.expr(f"(position + skipped) % {capacity} AS offset"),
     )
 
 
@@ -175,7 +232,12 @@ def assemble_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int
 
 
 def pack_documents(
-    documents: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, pad_id: int = 0
+    documents: DataFrame,
+    tokenizer: str,
+    end_id: int,
+    capacity: int = CAPACITY,
+    pad_id: int = 0,
+    max_padding: float = MAX_PADDING,
 ) -> DataFrame:
     """Cut, place and assemble a corpus, so that every token of every row lies in one sequence.
 
@@ -184,4 +246,4 @@ def pack_documents(
     gives no sequences.
     """
     pieces = cut_documents(documents, tokenizer, end_id, capacity)
-    return assemble_sequences(place_pieces(pieces, capacity), capacity, pad_id)
+    return assemble_sequences(place_pieces(pieces, capacity, max_padding), capacity, pad_id)

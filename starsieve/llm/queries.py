@@ -48,12 +48,14 @@ def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) ->
 
 def packing_layout(documents: DataFrame, with_ids: bool = False) -> DataFrame:
     """Pack documents, and give each piece's place and checksum, and if wanted its ``ids``."""
-    vocabulary, ids = tokenizer_path(PACKING_VOCABULARY), ["ids"] if with_ids else []
-    pieces = cut_documents(documents, vocabulary, END_OF_DOCUMENT, CONTEXT_TOKENS).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", *ids
-    )
-    placed = place_pieces(pieces, CONTEXT_TOKENS)
-    return placed.select(*placed.drop("ids").columns, *ids)
+    vocabulary = tokenizer_path(PACKING_VOCABULARY)
+    pieces = cut_documents(documents, vocabulary, END_OF_DOCUMENT, CONTEXT_TOKENS)
+    layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    if with_ids:
+        placed = place_pieces(pieces, CONTEXT_TOKENS)
+        return placed.withColumn("ids_crc32", F.crc32("ids")).select(*layout, "ids")
+    placed = place_pieces(pieces, CONTEXT_TOKENS, digest=F.crc32)
+    return placed.withColumnRenamed("ids", "ids_crc32").select(*layout)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,13 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from starsieve.llm import queries
-from starsieve.llm.packing import fullest_subset, pack_documents, place_pieces, plan_patterns
+from starsieve.llm.packing import (
+    MAX_PADDING,
+    fullest_subset,
+    pack_documents,
+    place_pieces,
+    plan_patterns,
+)
 from starsieve.llm.tokens import tokenizer_path
 from tests.llm.support import Rows, assert_same, documents, odd_rows, prose, supplied, tuples
 
@@ -23,12 +29,20 @@ def ids_of(rows: Rows) -> list[list[int]]:
 
 def checked_fills(layout: list[tuple], rows: Rows) -> list[int]:
     """Check that every id lies in one piece and that sequences have no gaps; give their lengths."""
-    expected = Counter()
+    unclaimed = defaultdict(list)
+    for doc_id, start, length, checksum, doc_tokens, _, _ in layout:
+        unclaimed[doc_id, doc_tokens, start].append((length, checksum))
+    n_fewest = 0
     for (doc_id, _), ids in zip(rows, ids_of(rows)):
-        for start in range(0, len(ids), 2048):
-            piece = np.array(ids[start : start + 2048], "<u4")
-            expected[doc_id, start, len(piece), zlib.crc32(piece), len(ids)] += 1
-    assert Counter(piece[:5] for piece in layout) == expected
+        ids, start = np.array(ids, "<u4"), 0
+        n_fewest += -(-len(ids) // 2048)
+        while start < len(ids):
+            offered = unclaimed[doc_id, len(ids), start]
+            own = next((n, crc) for n, crc in offered if crc == zlib.crc32(ids[start : start + n]))
+            offered.remove(own)
+            start += own[0]
+        assert start == len(ids)
+    assert not any(unclaimed.values())
 
     fills = defaultdict(int)
     for _, _, length, _, _, sequence_id, offset in sorted(layout, key=lambda piece: piece[5:]):
@@ -36,6 +50,8 @@ def checked_fills(layout: list[tuple], rows: Rows) -> list[int]:
         fills[sequence_id] += length
     assert list(fills) == list(range(len(fills)))
     assert max(fills.values()) <= 2048
+    assert all(fill >= (1 - MAX_PADDING) * 2048 for fill in list(fills.values())[:-1])
+    assert n_fewest <= len(layout) < n_fewest + len(fills)
     return list(fills.values())
 
 
@@ -67,8 +83,24 @@ def test_the_plan_for_a_trillion_pieces_stays_small_and_tight():
 
 def test_the_supplied_corpus_is_packed_whole_with_little_padding(spark, data_folders):
     rows = supplied(data_folders["sf0.01"], "documents", "doc_id", "text")
-    fills = checked_fills(tuples(queries.packed_pieces(spark, data_folders["sf0.01"])), rows)
+    layout = tuples(queries.packed_pieces(spark, data_folders["sf0.01"]))
+    fills = checked_fills(layout, rows)
     assert sum(fills) > 0.995 * 2048 * len(fills)
+    assert sum(piece[1] % 2048 > 0 for piece in layout) < 0.02 * len(rows)
+
+
+def test_documents_of_just_over_half_a_sequence_leave_no_padding(spark):
+    rows = [(doc_id or None, f"{prose(3, doc_id)}{' a' * 1030}") for doc_id in [0, 0, *range(40)]]
+    layout = tuples(queries.packing_layout(documents(spark, rows)))
+    assert set(checked_fills(layout, rows)[:-1]) == {2048}
+    assert_same(queries.packing_layout(documents(spark, rows), with_ids=True).drop("ids"), layout)
+
+
+def test_documents_stay_whole_if_any_padding_is_allowed(spark):
+    table = documents(spark, [(doc_id, " a" * 32) for doc_id in range(5)])
+    vocabulary = tokenizer_path(queries.PACKING_VOCABULARY)
+    sequences = pack_documents(table, vocabulary, 1, capacity=64, max_padding=1)
+    assert_same(sequences.select("sequence_id", "n_tokens"), [(n, 33) for n in range(5)])
 
 
 def test_odd_rows_and_many_equal_lengths_are_packed_alike_under_any_partitioning(spark):
@@ -99,4 +131,4 @@ def test_no_documents_give_no_pieces(spark):
 
 def test_a_piece_beyond_the_capacity_is_an_error(spark):
     with pytest.raises(ValueError, match="1 pieces"):
-        place_pieces(spark.sql("SELECT 1L AS doc_id, 0L AS start, 9L AS length"), capacity=8)
+        place_pieces(spark.sql("SELECT 1L doc_id, 0L start, 9L length, x'' ids"), capacity=8)
