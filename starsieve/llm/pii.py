@@ -28,6 +28,16 @@ DOUBTS = ("invoice", "isbn", "order", "part", "serial", "sku", "tracking", "vers
 # string walks it from its start.
 BLOCK = 128
 
+# The countries whose bank account numbers end on a full group of four, by their length. Only that
+# length tells such a number from a capitalised word after it, such as BIC.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HU LB NI PL SV",
+    32: "LC",
+}
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -64,6 +74,17 @@ def passes_mod_97(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(values, F.lit(0), append) == 1)
 
 
+def _iban_pattern() -> str:
+    """Match a country, two check digits, and the groups that the country has or else any."""
+    group = "(?: ?[A-Z0-9]{4})"
+    known = "|".join(
+        f"(?<=(?:{countries.replace(' ', '|')})..){group}{{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_IBANS.items()
+    )
+    account = f"(?:{known}|{group}{{2,7}}(?: ?[A-Z0-9]{{1,3}})?)"
+    return "[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}" + account + "(?![A-Za-z0-9])"
+
+
 def _has_byte_parts(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
@@ -124,8 +145,7 @@ DETECTORS = (
     ),
     Detector(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
-        r"(?![A-Za-z0-9])",
+        _iban_pattern(),
         score=0.8,
         context=("account", "bank", "bic", "iban", "swift", "transfer"),
         confirms=passes_mod_97,

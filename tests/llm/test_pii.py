@@ -123,3 +123,13 @@ def test_no_python_runs_nothing_is_shuffled_and_no_rows_give_none(spark):
     for operator in (find_personal_data, redact_personal_data):
         assert not re.search("Python|Arrow|Exchange", plan_of(operator(table)))
         assert_same(operator(documents(spark, [])), [])
+
+
+def test_an_account_number_ends_before_the_capitalised_word_after_it(spark):
+    # Made up for the test: specimen numbers with valid check digits.
+    accounts = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "ES9121000418450200051332"]
+    accounts += ["PL61 1090 1014 0000 0712 1981 2874", "DE89 3704 0044 0532 0130 00"]
+    cases = [(account, word) for account in accounts for word in ("BIC", "BANK", "2024", "A")]
+    rows = [(n, f"{account} {word}") for n, (account, word) in enumerate(cases)]
+    redacted = redact_personal_data(documents(spark, rows)).select("doc_id", "text")
+    assert_same(redacted, [(n, f"<IBAN> {word}") for n, (_, word) in enumerate(cases)])
