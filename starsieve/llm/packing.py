@@ -8,6 +8,7 @@ Some lengths fit no plan: pieces of just over half the capacity leave nearly hal
 that stay so slack are closed up, end to end, which costs at most one more cut per sequence.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from starsieve.llm import ragged
 from starsieve.llm.batches import Columns, id_and_text, map_texts
-from starsieve.llm.joins import salt
 from starsieve.llm.tokens import BATCH_BYTES, shared_encoder
 from starsieve.llm.words import slices_of
 from starsieve.session import stage
@@ -138,9 +138,15 @@ def _places(counts: Mapping[int, int], capacity: int, max_padding: float) -> Ite
         first_position += repeats * stride(pattern)
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
-    """Add a piece's ``rank`` within its length, in salted parts so that no length is one task."""
-    salted = pieces.withColumn("salt", salt("draw"))
+def _ranked(pieces: DataFrame, counts: Mapping[int, int]) -> DataFrame:
+    """Add each piece's ``rank`` among those of its length, from 0.
+
+    The n pieces of a length are salted into the square root of n parts. So neither a part, nor the
+    list of parts whose sizes are summed up, has more than about 100,000 rows for 10^10 pieces.
+    """
+    roots = ((length, math.isqrt(count)) for length, count in counts.items())
+    salts = F.broadcast(small_table(pieces.sparkSession, roots, "length long, n_salts long"))
+    salted = pieces.join(salts, "length").withColumn("salt", F.pmod("draw", "n_salts"))
     through_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     parts = salted.groupBy("length", "salt").count()
     parts = parts.select("length", "salt", (through_salt - F.col("count")).alias("before"))
@@ -149,7 +155,7 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     return salted.join(parts, ["length", "salt"]).withColumn("rank", rank)
 
 
-def _positioned(pieces: DataFrame, places: list[Place], capacity: int) -> DataFrame:
+def _positioned(ranked: DataFrame, places: list[Place], capacity: int) -> DataFrame:
     """Add ``position``, and give a piece a row for each of the one or two sequences that it is in.
 
     The row stands for ``size`` ids, which follow the first ``skipped`` ones of the piece.
@@ -161,8 +167,7 @@ def _positioned(pieces: DataFrame, places: list[Place], capacity: int) -> DataFr
     second = F.struct(head.alias("skipped"), (F.col("length") - head).alias("size"))
     parts = F.when(head < F.col("length"), F.array(first, second)).otherwise(F.array(first))
     return (
-        _ranked(pieces)
-        .join(F.broadcast(small_table(pieces.sparkSession, places, schema)), "length")
+        ranked.join(F.broadcast(small_table(ranked.sparkSession, places, schema)), "length")
         .where("rank >= first_rank AND rank < end_rank")
         .withColumn("nth", F.col("rank") - F.col("first_rank"))
         .withColumn("position", F.expr(position))
@@ -200,7 +205,7 @@ def place_pieces(
         whole = F.col("ids")
         pieces = pieces.withColumns({"digest": digest(whole), "ids": F.when(may_be_cut, whole)})
         ids = F.when(F.col("size") < F.col("length"), digest(ids)).otherwise(F.col("digest"))
-    return _positioned(pieces, places, capacity).select(
+    return _positioned(_ranked(pieces, counts), places, capacity).select(
         "doc_id",
         F.expr("start + skipped AS start"),
         F.col("size").alias("length"),
