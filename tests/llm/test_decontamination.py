@@ -71,7 +71,7 @@ def test_the_index_gives_back_every_word(repetitive):
     streams = {segment: map(at.get, itertools.count()) for segment, at in words.items()}
     texts = {
         doc_id: " ".join(itertools.islice(streams.get(segment, ()), n_words))
-        for segment, _, doc_id, n_words in sorted(tuples(index.documents))
+        for segment, _, doc_id, _, n_words in sorted(tuples(index.documents))
     }
     assert texts == dict(rows)
 
