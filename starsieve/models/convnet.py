@@ -189,7 +189,8 @@ class ShapeConvnet:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``thumbnail`` by ``predicted_class`` and ``p_<class>`` for every class."""
-        weights = self.weights
+        # In single precision, a product's last digits would depend on the rows beside a picture.
+        weights = self.weights.astype(float)
 
         def classify(batch: pa.Array) -> pa.Array:
             portions = np.array_split(_pictures(batch), math.ceil(len(batch) / PREDICTION_ROWS))
