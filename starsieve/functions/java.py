@@ -1,6 +1,7 @@
 """The library's small Java classes. Spark bundles the Janino compiler, so nothing is built."""
 
 import io
+import threading
 import zipfile
 from functools import cache
 from importlib import resources
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 from starsieve.session import scratch_path
 from starsieve.sources.filesystem import Location
 
+_ONE_AT_A_TIME = threading.Lock()
+
 
 @cache
 def _compiled(gateway: JavaGateway, name: str) -> JavaObject:
@@ -19,17 +22,23 @@ def _compiled(gateway: JavaGateway, name: str) -> JavaObject:
     return compiler
 
 
-def java_instance(spark: SparkSession, name: str) -> JavaObject:
-    """Compile ``<name>.java``, ship it to the executors once per session, and make an instance."""
-    compiler = _compiled(spark.sparkContext._gateway, name)
+def _ship(spark: SparkSession, name: str, compiler: JavaObject) -> None:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as jar:
+        for class_name, bytecode in compiler.getBytecodes().items():
+            jar.writestr(class_name.replace(".", "/") + ".class", bytes(bytecode))
+    jar_file = Location(spark, scratch_path(spark, name) + ".jar")
+    jar_file.create(archive.getvalue())
+    spark.sql(f'ADD JAR "{jar_file.uri()}"')
+
+
+def java_instance(spark: SparkSession, java_class: str) -> JavaObject:
+    """Compile a class or ``Outer$Nested``, ship it once per session, and make an instance."""
+    name = java_class.partition("$")[0]
     shipped = f"starsieve.shipped.{name}"
-    if spark.conf.get(shipped, None) is None:
-        archive = io.BytesIO()
-        with zipfile.ZipFile(archive, "w") as jar:
-            for class_name, bytecode in compiler.getBytecodes().items():
-                jar.writestr(class_name.replace(".", "/") + ".class", bytes(bytecode))
-        jar_file = Location(spark, scratch_path(spark, name) + ".jar")
-        jar_file.create(archive.getvalue())
-        spark.sql(f'ADD JAR "{jar_file.uri()}"')
-        spark.conf.set(shipped, "true")
-    return compiler.getClassLoader().loadClass(f"starsieve.{name}").newInstance()
+    with _ONE_AT_A_TIME:
+        compiler = _compiled(spark.sparkContext._gateway, name)
+        if spark.conf.get(shipped, None) is None:
+            _ship(spark, name, compiler)
+            spark.conf.set(shipped, "true")
+    return compiler.getClassLoader().loadClass(f"starsieve.{java_class}").newInstance()

@@ -2,14 +2,13 @@
 
 Spark's CSV reader forgives too much for deliveries that must be accounted for: it trims numbers,
 takes ``1d`` and ``Inf`` as doubles and cannot say which line was bad. So files are read as text
-and checked with SQL expressions. A record may not span lines.
+and checked with SQL expressions.
 """
 
 import re
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -23,87 +22,44 @@ from pyspark.sql.types import (
 )
 
 from starsieve.functions.sql import quote
-from starsieve.operators.joins import Lookup
-from starsieve.session import stage
+from starsieve.sources.csv_files import POSITIONS, WIDTH, CsvFiles
 from starsieve.sources.csv_syntax import (
     ANY_FIELD,
     INTEGER,
     MISSING,
     REAL,
+    is_well_formed,
     matches,
     split_well_formed,
     undoubled,
     unless_missing,
 )
-from starsieve.sources.filesystem import Location
-from starsieve.sources.quarantine import Screened
-
-
-def _relative_path(spark: SparkSession, uri: str, folder: str) -> Column:
-    """Turn a column of file URIs into plain paths below a folder; others stay absolute."""
-    root = unquote(urlsplit(Location(spark, folder).uri()).path).rstrip("/") + "/"
-    # url_decode is meant for web forms and would read a plus sign as a space.
-    local = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(local, F.lit("+"), F.lit("%2B")))
-    return F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1))).otherwise(path)
-
-
-def _numbered_blocks(lines: DataFrame) -> DataFrame:
-    """Give the position, ``line_no`` and ``line_id`` of the last line of each block of a file.
-
-    The blocks are sorted into parts, each of which adds up its own. Only the parts' totals, one row
-    per shuffle partition, meet in one place.
-    """
-    blocks = lines.groupBy("file_name", "block").agg(
-        F.expr("count(*) AS n"), F.expr("max(position) AS last_position")
-    )
-    parts = blocks.repartitionByRange("file_name").withColumn("part", F.spark_partition_id())
-    parts = stage(parts, "blocks")
-    earlier = parts.groupBy("part").agg(F.expr("sum(sum(n)) OVER (ORDER BY part) - sum(n) earlier"))
-    return parts.join(F.broadcast(earlier), "part").selectExpr(
-        "file_name",
-        "block",
-        "last_position",
-        "earlier + sum(n) OVER (PARTITION BY part ORDER BY file_name, block) - 1 AS last_line_id",
-        "sum(n) OVER (PARTITION BY part, file_name ORDER BY block) AS last_line_no",
-    )
+from starsieve.sources.files import list_data_files
+from starsieve.sources.quarantine import TABLE, Screened
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Give ``line_id``, ``file_name``, ``line_no`` and ``line`` for a file, folder or glob.
 
-    ``line_no`` counts from 1 in each file and ``line_id`` from 0 over all files in name order.
-    Large files are read by many tasks, each numbering its own block. The lines are staged so that
-    counting and numbering see the same blocks.
+    ``line_no`` counts from 1 in each file and ``line_id`` from 0 over all files in name order. A
+    record whose quoted fields span lines is one row, with the numbers of its first line.
     """
-    scan = spark.read.text(path, recursiveFileLookup=True).select(
-        _relative_path(spark, "_metadata.file_path", path).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
-    )
-    lines = stage(scan, "lines")
-    return (
-        Lookup.of(_numbered_blocks(lines))
-        .attach_to(lines, ["file_name", "block"])
-        .selectExpr(
-            "last_line_id - (last_position - position) AS line_id",
-            "file_name",
-            "last_line_no - (last_position - position) AS line_no",
-            "line",
-        )
+    return CsvFiles.of(list_data_files(spark, path)).lines()
+
+
+def _number_pattern(data_type: NumericType) -> str:
+    whole = isinstance(data_type, IntegralType) or (
+        isinstance(data_type, DecimalType) and data_type.scale == 0
     )
+    return INTEGER if whole else REAL
 
 
 def _field_pattern(data_type: DataType, missing: Sequence[str]) -> str:
     if not isinstance(data_type, NumericType):
         return ANY_FIELD
-    whole = isinstance(data_type, IntegralType) or (
-        isinstance(data_type, DecimalType) and data_type.scale == 0
-    )
 
     def value_or(markers: Sequence[str]) -> str:
-        return "|".join([INTEGER if whole else REAL, *map(re.escape, markers)])
+        return "|".join([_number_pattern(data_type), *map(re.escape, markers)])
 
     bare = [marker for marker in missing if not set(marker) & set(',"')]
     return f'(?:{value_or(bare)}|"(?:{value_or(missing)})")'
@@ -122,42 +78,71 @@ def _out_of_range(position: int, field: StructField) -> str:
     return f"({quote(field.name)} IS NULL AND get(_fields, {position}) IS NOT NULL)"
 
 
-def _fields(schema: StructType, missing: Sequence[str]) -> str:
-    """SQL for a line's fields without their quotes, or null unless each looks like its type."""
-    missing = [marker.replace('"', '""') for marker in missing]
+def _pinned(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add a column by exploding one element, which pins it.
+
+    Otherwise a later filter is pushed below, and computes it again for every mention.
+    """
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
+
+
+def _split_in_order(
+    lines: DataFrame, schema: StructType, missing: Sequence[str]
+) -> tuple[DataFrame, str]:
+    """Add ``_fields``, null unless each looks like its type, and give SQL for a right shape."""
     # Atomic groups, or else a marker that is also a number would be tried both ways in every field.
     patterns = (rf"(?>{_field_pattern(field.dataType, missing)}(?=,|\z))" for field in schema)
     split = f"if({matches('line', ','.join(patterns))}, {split_well_formed('line')}, NULL)"
-    return f"transform({split}, field -> {unless_missing('field', missing)})"
+    fields = f"transform({split}, field -> {unless_missing('field', missing)})"
+    return _pinned(lines, fields, "_fields"), matches("line", ",".join([ANY_FIELD] * len(schema)))
+
+
+def _split_by_header(
+    lines: DataFrame, schema: StructType, missing: Sequence[str]
+) -> tuple[DataFrame, str]:
+    """Do the same for lines that say at which `POSITIONS` they have the schema's columns."""
+    split = f"if({is_well_formed('line')}, {split_well_formed('line')}, NULL)"
+    bound = f"transform({POSITIONS}, at -> {unless_missing('get(_split, at)', missing)})"
+    is_shaped = f"array_size(_split) = {WIDTH}"
+    fits = [
+        f"({matches(f'_bound[{position}]', _number_pattern(field.dataType))}) IS NOT FALSE"
+        for position, field in enumerate(schema)
+        if isinstance(field.dataType, NumericType)
+    ]
+    fields = f"if(least(true, {', '.join([f'({is_shaped}) IS TRUE', *fits])}), _bound, NULL)"
+    lines = _pinned(_pinned(lines, split, "_split"), bound, "_bound")
+    return _pinned(lines, fields, "_fields"), is_shaped
+
+
+def _line_columns(lines: DataFrame) -> list[str]:
+    return lines.drop(POSITIONS, WIDTH).columns
 
 
 def parse_lines(
-    lines: DataFrame, schema: StructType, missing: Sequence[str] = MISSING
+    lines: DataFrame, schema: StructType, missing: Sequence[str] = MISSING, status: str = "status"
 ) -> DataFrame:
-    """Add ``status`` and the schema's columns, which are null unless the status is ``ok``.
+    """Add a ``status`` and the schema's columns, which are null unless the status is ``ok``.
 
     Headers and empty lines are ``skipped``. A line is ``bad_shape`` without exactly one
     well-formed field per column, and ``bad_value`` if a field neither fits its type nor is one of
     the ``missing`` markers. Nothing is trimmed. The work is one map stage, so it runs on streams.
+
+    Fields are in the schema's order, except in the lines of `csv_schema.read_delivery`, which
+    follow their own file's header.
     """
-    carried = [*map(quote, lines.columns)]
-    overflow = " OR ".join(_out_of_range(*item) for item in enumerate(schema))
-    status = f"""
+    split = _split_by_header if POSITIONS in lines.columns else _split_in_order
+    fields, is_shaped = split(lines, schema, [marker.replace('"', '""') for marker in missing])
+    overflow = ", ".join(_out_of_range(*item) for item in enumerate(schema))
+    verdict = f"""
         CASE WHEN line_no <= 1 OR line = '' THEN 'skipped'
-             WHEN _fields IS NOT NULL THEN if({overflow}, 'bad_value', 'ok')
-             WHEN {matches("line", ",".join([ANY_FIELD] * len(schema)))} THEN 'bad_value'
+             WHEN _fields IS NOT NULL THEN if(greatest(false, {overflow}), 'bad_value', 'ok')
+             WHEN {is_shaped} THEN 'bad_value'
              ELSE 'bad_shape' END"""
-    # Exploding one element pins a result. Otherwise a later filter is pushed below these steps,
-    # and splits the line again for every field that it mentions.
-    return (
-        lines.selectExpr("*", f"explode(array({_fields(schema, missing)})) AS _fields")
-        .selectExpr("*", *(_typed(*item) for item in enumerate(schema)))
-        .selectExpr("*", f"explode(array({status})) AS status")
-        .selectExpr(
-            *carried,
-            "status",
-            *(f"if(status = 'ok', {name}, NULL) AS {name}" for name in map(quote, schema.names)),
-        )
+    typed = fields.selectExpr("*", *(_typed(*item) for item in enumerate(schema)))
+    return _pinned(typed, verdict, status).selectExpr(
+        *map(quote, _line_columns(lines)),
+        status,
+        *(f"if({status} = 'ok', {name}, NULL) AS {name}" for name in map(quote, schema.names)),
     )
 
 
@@ -165,14 +150,20 @@ def parse_records(
     lines: DataFrame, schema: StructType, missing: Sequence[str] = MISSING
 ) -> DataFrame:
     """Give ``line_id`` and the typed columns of the valid lines only."""
-    valid = parse_lines(lines, schema, missing).where("status = 'ok'")
+    valid = parse_lines(lines, schema, missing, "_status").where("_status = 'ok'")
     return valid.select("line_id", *map(quote, schema.names))
 
 
 def screen_lines(
-    lines: DataFrame, schema: StructType, key: str = "line_id", missing: Sequence[str] = MISSING
+    lines: DataFrame,
+    schema: StructType,
+    key: str | None = "line_id",
+    missing: Sequence[str] = MISSING,
 ) -> Screened:
     """Accept records, with their ``line_id`` as ``key``; reject damaged lines with their text."""
-    parsed = parse_lines(lines, schema, missing).where("status != 'skipped'")
-    rows = parsed.withColumns({key: F.col("line_id"), "reason": F.expr("nullif(status, 'ok')")})
-    return Screened(rows, accepted=[key, *schema.names], evidence=lines.columns)
+    evidence, keys = _line_columns(lines), [key] if key else []
+    if taken := {*evidence, *keys, "reason", TABLE} & {name.lower() for name in schema.names}:
+        raise ValueError(f"The column names {sorted(taken)} are reserved")
+    parsed = parse_lines(lines, schema, missing, "_status").where("_status != 'skipped'")
+    added = dict.fromkeys(keys, F.col("line_id")) | {"reason": F.expr("nullif(_status, 'ok')")}
+    return Screened(parsed.withColumns(added), [*keys, *schema.names], evidence)

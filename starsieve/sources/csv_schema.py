@@ -4,12 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from starsieve.functions.sql import quote
 from starsieve.operators.joins import Lookup
 from starsieve.operators.series import nan_to_null
-from starsieve.sources.csv_syntax import MISSING, fields_of, unless_missing, widest_type
+from starsieve.sources.csv_files import POSITIONS, WIDTH, CsvFiles
+from starsieve.sources.csv_syntax import (
+    MISSING,
+    fields_of,
+    lenient_fields_of,
+    unless_missing,
+    widest_type,
+)
+from starsieve.sources.files import list_data_files
 
 
 def discover_columns(lines: DataFrame, missing: Sequence[str] = MISSING) -> DataFrame:
@@ -59,7 +66,7 @@ def _inferred_types(rows: DataFrame, values: Sequence[str]) -> list[DataType]:
 def schema_from_header(
     lines: DataFrame, declared: StructType, missing: Sequence[str] = MISSING
 ) -> StructType:
-    """Give the columns that the files' common header names, in its order and in lower case.
+    """Give the columns that the common header in a table of lines names, in lower case.
 
     Headers may differ in case and quoting. Types come from ``declared``. Those of other columns are
     inferred from all lines of the right shape, which takes one more scan.
@@ -79,23 +86,69 @@ def schema_from_header(
     return StructType([StructField(name, types[name]) for name in names])
 
 
+def _value(position: int, missing: Sequence[str]) -> str:
+    """SQL for the value of a column among the ``fields`` of a record that follows its header."""
+    return unless_missing(f"get(fields, {POSITIONS}[{position}])", missing)
+
+
+def read_delivery(
+    files: DataFrame, declared: StructType, missing: Sequence[str] = MISSING
+) -> tuple[DataFrame, StructType]:
+    """Give the records of listed files and their schema, for `csv_lines` to validate.
+
+    The schema has every column that any header names, in lower case. Types come from ``declared``.
+    Those of other columns are inferred from all records of the right shape, other than repeated
+    headers, which takes one more scan.
+    """
+    records, spelled = CsvFiles.of(files).records()
+    names = [name.lower() for name in spelled]
+    if not names:
+        raise ValueError("Expected CSV files with a header, but found none")
+    types = {field.name.lower(): field.dataType for field in declared}
+    if unknown := [name for name in names if name not in types]:
+        is_name = F.forall("fields", lambda field: F.lower(field).isin("", *names))
+        split = records.selectExpr("*", f"explode(array({fields_of('line')})) AS fields")
+        shaped = split.where((F.array_size("fields") == F.col(WIDTH)) & ~is_name)
+        values = [_value(names.index(name), missing) for name in unknown]
+        types |= zip(unknown, _inferred_types(shaped, values))
+    return records, StructType([StructField(name, types[name]) for name in names])
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
     missing: Sequence[str] = MISSING,
 ) -> DataFrame:
-    """Read trusted CSV files with a header. Inferring the types takes an extra scan.
+    """Read trusted CSV files, each by its own header. Inferring the types takes an extra scan.
 
-    Empty fields, the ``missing`` markers and any NaN become null. Spaces around a number are
-    ignored, and so is a field that does not fit a declared type.
+    Names match in any case, and a column is null in the files that lack it. A ``schema`` picks
+    columns by name, or renames them all in order if it shares no name with them. Empty fields, the
+    ``missing`` markers and any NaN become null. Spaces around a number are ignored, and so is a
+    field that does not fit a declared type. A record with more fields than its header is an error.
     """
-    as_text = schema and StructType([StructField(name, StringType()) for name in schema.names])
-    table = spark.read.csv(path, as_text, header=True, escape='"')
-    values = [unless_missing(quote(name), missing) for name in table.columns]
+    records, names = CsvFiles.of(list_data_files(spark, path)).records()
+    if not names:
+        raise ValueError(f"No CSV file with a header in {path}")
+    complaint = "format_string('Too many fields in line %d of %s', line_no, file_name)"
+    rows = records.selectExpr("*", f"explode(array({lenient_fields_of('line')})) AS fields").where(
+        f"assert_true(size(fields) <= {WIDTH}, {complaint}) IS NULL"
+    )
+    values = [_value(position, missing) for position in range(len(names))]
     if schema:
-        types = [field.dataType for field in schema]
+        values = [values[position] for position in _declared_positions(schema, names)]
+        names, types = schema.names, [field.dataType for field in schema]
     else:
-        types = _inferred_types(table, [f"trim({value})" for value in values])
+        types = _inferred_types(rows, [f"trim({value})" for value in values])
     typed = (F.expr(value).try_cast(data_type) for value, data_type in zip(values, types))
-    return nan_to_null(table.select(*typed).toDF(*table.columns))
+    return nan_to_null(rows.select(*typed).toDF(*names))
+
+
+def _declared_positions(schema: StructType, names: Sequence[str]) -> list[int]:
+    positions = {name.lower(): position for position, name in enumerate(names)}
+    absent = [name for name in schema.names if name.lower() not in positions]
+    if len(absent) == len(schema) == len(names):
+        return list(positions.values())
+    if absent:
+        raise ValueError(f"Required columns {absent} are missing from {list(names)}")
+    return [positions[name.lower()] for name in schema.names]

@@ -17,6 +17,7 @@ _BARE_TEXT = r'[^,"]*+'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _NEXT_FIELD = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
+_NEXT_SPELLING = f'("{_QUOTED_TEXT}"|[^,]*+),'
 
 
 def matches(value: str, pattern: str) -> str:
@@ -24,6 +25,12 @@ def matches(value: str, pattern: str) -> str:
     return f"{value} RLIKE " + text(rf"\A{pattern}\z")
 
 
+def is_well_formed(line: str) -> str:
+    """SQL that tells whether a line has quotes only around fields, or doubled within those."""
+    in_fields = matches(line, f"{ANY_FIELD}(?:,{ANY_FIELD})*+")
+    return f"""(NOT contains({line}, '"') OR {in_fields})"""
+
+
 def split_well_formed(line: str) -> str:
     """SQL for a well-formed line's fields without their quotes; inner quotes stay doubled."""
     quoted = f"regexp_extract_all({line} || ',', {text(_NEXT_FIELD)}, 1)"
@@ -37,9 +44,17 @@ def undoubled(field: str) -> str:
 
 def fields_of(line: str) -> str:
     """SQL for the values of a line's fields, however many; null if it is empty or ill-formed."""
-    well_formed = matches(line, f"{ANY_FIELD}(?:,{ANY_FIELD})*+")
     values = f"transform({split_well_formed(line)}, field -> {undoubled('field')})"
-    return f"if({line} != '' AND {well_formed}, {values}, NULL)"
+    return f"if({line} != '' AND {is_well_formed(line)}, {values}, NULL)"
+
+
+def lenient_fields_of(line: str) -> str:
+    """SQL for the values of any line's fields. A quote that encloses no field is a character."""
+    spelled = f"regexp_extract_all({line} || ',', {text(_NEXT_SPELLING)}, 1)"
+    is_quoted = f"""startswith(field, '"') AND {matches("field", f'"{_QUOTED_TEXT}"')}"""
+    inner = undoubled("substr(field, 2, length(field) - 2)")
+    values = f"transform({spelled}, field -> if({is_quoted}, {inner}, field))"
+    return f"""if(contains({line}, '"'), {values}, split({line}, ','))"""
 
 
 def unless_missing(field: str, missing: Sequence[str]) -> str:

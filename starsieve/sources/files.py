@@ -6,6 +6,7 @@ other tasks read what that table names. Both use the session's Hadoop settings a
 """
 
 import math
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,18 @@ from starsieve.sources.tables import small_table
 BYTES_PER_TASK = 128 * 2**20
 BYTES_PER_OPENING = 64 * 2**10
 
+# What Hadoop, Spark and desktop systems leave beside the data: marks, checksums, unfinished output.
+BOOKKEEPING = (
+    r"(?:\A|/)(?:(?:_SUCCESS|\.DS_Store|\.[^/]*\.crc)\z|_temporary/[0-9]+/|_spark_metadata/)"
+)
+
 _ENTRY_SCHEMA = (
     "location string, path string, is_folder boolean, matches boolean, length long, modified long"
 )
 
 
-def _flat_map(rows: DataFrame, java_class: str, schema: str) -> DataFrame:
+def flat_map(rows: DataFrame, java_class: str, schema: str) -> DataFrame:
+    """Pass rows through one of the library's Java functions that reach the file system."""
     spark, jvm = rows.sparkSession, rows.sparkSession._jvm.org.apache.spark
     function = java_instance(spark, java_class)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
@@ -34,29 +41,61 @@ def _flat_map(rows: DataFrame, java_class: str, schema: str) -> DataFrame:
     return DataFrame(rows._jdf.flatMap(function, encoder), spark)
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """List the files below a folder whose names match a glob, without reading them.
+def _root_and_globs(spark: SparkSession, path: str) -> tuple[Location, list[str]]:
+    """Cut a path before its first part with a wildcard, unless it exists as it is spelled."""
+    wild = re.search(r"[^/]*[*?\[{].*", path)
+    if wild and not Location(spark, path).exists():
+        return Location(spark, path[: wild.start()] or "."), wild[0].rstrip("/").split("/")
+    return Location(spark, path), []
+
+
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """List a file, or the files below a folder or glob whose names match a pattern.
 
     Gives the full ``location``, the ``path`` below the folder, ``length`` and ``modified_at``.
     """
-    root = Location(spark, folder)
+    root, globs = _root_and_globs(spark, path)
     if not root.exists():
-        raise FileNotFoundError(f"No folder {folder}")
+        raise FileNotFoundError(f"No folder or file {path}")
     folders = small_table(spark, [(root.qualified(), "")], "location string, prefix string")
     levels = []
     while not levels or not folders.isEmpty():
+        glob = globs.pop(0) if globs else None
         dealt = folders.repartition(spark.sparkContext.defaultParallelism, "location")
-        asked = (dealt if levels else folders).withColumn("pattern", F.lit(pattern))
-        levels.append(stage(_flat_map(asked, "FolderLister", _ENTRY_SCHEMA), "listing"))
-        folders = levels[-1].where("is_folder").selectExpr("location", "path || '/' AS prefix")
-    files = reduce(DataFrame.union, levels).where("matches AND NOT is_folder")
+        asked = (dealt if levels else folders).withColumn("pattern", F.lit(glob or pattern))
+        entries = stage(flat_map(asked, "FolderLister", _ENTRY_SCHEMA), "listing")
+        levels.append(entries.where("false" if globs else "matches AND NOT is_folder"))
+        entered = entries.where("is_folder AND matches" if glob else "is_folder")
+        folders = entered.selectExpr("location", "path || '/' AS prefix")
+    files = reduce(DataFrame.union, levels)
     return files.selectExpr("location", "path", "length", "timestamp_millis(modified) modified_at")
 
 
+def list_data_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """List like `list_files`, whatever the files are called, but without any `BOOKKEEPING`."""
+    return list_files(spark, path, pattern).where(~F.col("path").rlike(BOOKKEEPING))
+
+
+def fingerprint(files: DataFrame) -> str:
+    """Condense a listing into a text that changes when a file comes, goes, grows or is touched."""
+    each = "xxhash64(location, path, length, modified_at)"
+    count, total = files.selectExpr("count(*)", f"sum(CAST({each} AS decimal(28, 0)))").first()
+    return f"{count}:{total}"
+
+
+def count_tasks(spark: SparkSession, n_bytes: int) -> int:
+    """Give the number of tasks among which to share the reading of so many bytes."""
+    return max(math.ceil(n_bytes / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def reading_cost(files: DataFrame) -> int:
+    """Add up the lengths of listed files and the cost of opening them."""
+    return files.agg(F.sum(F.col("length") + BYTES_PER_OPENING)).first()[0] or 0
+
+
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """Give ``path``, ``modified_at`` and ``content`` of every file whose name matches a glob."""
     listed = list_files(spark, folder, pattern)
-    work = listed.agg(F.sum(F.col("length") + BYTES_PER_OPENING)).first()[0] or 0
-    tasks = max(math.ceil(work / BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
-    dealt = listed.repartition(tasks, "location").select("location", "path", "modified_at")
-    return _flat_map(dealt, "FileLoader", "path string, modified_at timestamp, content binary")
+    dealt = listed.repartition(count_tasks(spark, reading_cost(listed)), "location")
+    wanted = dealt.select("location", "path", "modified_at")
+    return flat_map(wanted, "FileLoader", "path string, modified_at timestamp, content binary")

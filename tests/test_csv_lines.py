@@ -11,12 +11,11 @@ from pyspark.sql.types import StructType
 
 from starsieve.domain import CATALOG_SCHEMA
 from starsieve.operators.cleaning import with_roles
-from starsieve.session import overridden
 from starsieve.sources.csv_lines import parse_lines, parse_records, read_lines
 from starsieve.sources.csv_schema import discover_columns, read_csv, schema_from_header
 from tests.support.compare import assert_rows, rows_of
 from tests.support.datasets import catalog_line, lines_table
-from tests.support.settings import AS_IF_LARGE
+from tests.support.files import blocks_of
 
 
 def test_each_kind_of_damage_gets_its_status(spark):
@@ -61,7 +60,7 @@ def test_lines_are_numbered_across_blocks_and_files(spark, tmp_path):
     (tmp_path / "sub").mkdir()
     (tmp_path / "a b+c.csv").write_text("\n".join(files["a b+c"]) + "\n")
     (tmp_path / "sub/a.csv").write_bytes("\r\n".join(files["sub/a"]).encode("utf-8-sig"))
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4000", **AS_IF_LARGE}):
+    with blocks_of(spark, 4000):
         lines = read_lines(spark, str(tmp_path))
     assert_rows(lines, lines_table(**files).to_pylist())
 
