@@ -3,9 +3,12 @@
 The test side is the ``ceil(test_size * n)`` rows with the smallest MD5 of ``'<seed>:<key>'``.
 Unlike ``randomSplit``, this survives repartitioning and task retries, and every job that applies
 the rule gets the same sides. The rows themselves are never sorted or shuffled.
+
+In a table without a key, a row is known by a hash of its content and its number among equal rows.
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -15,8 +18,9 @@ from pyspark.sql import functions as F
 from starsieve.domain import ROW_ID, SEED, TARGET, TEST_SIZE
 from starsieve.functions.numeric import round_to_bits
 from starsieve.functions.sql import quote
-from starsieve.operators.series import require_columns
-from starsieve.session import concurrently
+from starsieve.operators.joins import skew_join
+from starsieve.operators.series import present_columns, require_columns
+from starsieve.session import concurrently, stage
 
 # Of the hexadecimal digits of a digest, thirteen fit a double exactly.
 DIGEST_DIGITS = 32
@@ -25,6 +29,18 @@ LEADING_DIGITS = 13
 # Bounds the cells to 2**9 per binary order of magnitude, so fewer than 27,000 in all.
 CELL_BITS = 9
 
+IDENTITY = "_identity"
+
+# Equal rows are counted and then written out again, at most this many by one task at a time.
+COPIES_PER_SLICE = 100_000
+
+# By default, JSON would drop microseconds and depend on the session's time zone.
+_EXACT_JSON = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def seeded_digest(key: str, seed: int) -> Column:
     """Give a row's place in a repeatable random order."""
@@ -92,9 +108,30 @@ def assign_folds(frame: DataFrame, folds: int, key: str = ROW_ID, seed: int = SE
     return frame.withColumn("fold", sum(passed))
 
 
-def feature_columns(frame: DataFrame, target: str = TARGET, key: str = ROW_ID) -> list[str]:
+def with_identity(frame: DataFrame) -> DataFrame:
+    """Add `IDENTITY`, a unique key that depends only on what rows there are and how often.
+
+    Equal rows are folded into a count before the one shuffle, and are numbered as they are unfolded
+    again, in slices. Even a table of nothing but equal rows is thus spread over all tasks.
+    """
+    digest = F.md5(F.to_json("row", _EXACT_JSON)).alias("digest")
+    groups = frame.select(F.struct("*").alias("row")).groupBy(digest)
+    distinct = stage(groups.agg(F.count("*").alias("n"), F.first("row").alias("row")), "distinct")
+    slices = distinct.selectExpr("*", f"explode(sequence(0L, n - 1, {COPIES_PER_SLICE}L)) AS first")
+    tasks = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    many = slices.where(F.col("n") > COPIES_PER_SLICE).repartition(tasks, "digest", "first")
+    copies = f"explode(sequence(first, least(first + {COPIES_PER_SLICE}, n) - 1)) AS copy"
+    return (
+        slices.where(F.col("n") <= COPIES_PER_SLICE)
+        .union(many)
+        .selectExpr("row", "digest", copies)
+        .selectExpr("row.*", f"digest || ':' || copy AS {IDENTITY}")
+    )
+
+
+def feature_columns(frame: DataFrame, target: str = TARGET, key: str | None = ROW_ID) -> list[str]:
     """Name the features: every column but the key, the side of the split and the target."""
-    return frame.drop(key, "split", target).columns
+    return frame.drop(key or ROW_ID, "split", target).columns
 
 
 def train_test_split(
@@ -102,12 +139,19 @@ def train_test_split(
     target: str = TARGET,
     test_size: float = TEST_SIZE,
     seed: int = SEED,
-    key: str = ROW_ID,
+    key: str | None = None,
 ) -> DataFrame:
-    """Lay a table out for learning: the key, ``split``, the features and then the target."""
-    require_columns(frame, [key, target])
-    layout = [key, "split", *feature_columns(frame, target, key), target]
-    return assign_split(frame, key, test_size, seed).select(*map(quote, layout))
+    """Lay a table out for learning: its key if any, ``split``, the features and then the target.
+
+    Unless a ``key`` is named, it is ``row_id`` where the table has one. Any other table is split by
+    `with_identity`: equal rows are dealt separately, so the sizes are exact however many there are.
+    An earlier ``split`` column is replaced.
+    """
+    keys = [key] if key else present_columns(frame, [ROW_ID])
+    require_columns(frame, [*keys, target])
+    layout = [*keys, "split", *feature_columns(frame, target, key), target]
+    keyed, key = (frame, keys[0]) if keys else (with_identity(frame.drop("split")), IDENTITY)
+    return assign_split(keyed, key, test_size, seed).select(*map(quote, layout))
 
 
 def train_side(frame: DataFrame) -> DataFrame:
@@ -120,7 +164,7 @@ def held_out_side(frame: DataFrame) -> DataFrame:
     return frame.where("split = 'test'")
 
 
-def split_report(frame: DataFrame, target: str = TARGET, key: str = ROW_ID) -> DataFrame:
+def split_report(frame: DataFrame, target: str = TARGET, key: str | None = ROW_ID) -> DataFrame:
     """Count the rows on each side of a split table. An empty side is reported too."""
     sides = "'train', count_if(split = 'train'), 'test', count_if(split = 'test')"
     counts = frame.selectExpr(f"stack(2, {sides}) AS (split, n_rows)", "count(*) AS total")
@@ -130,3 +174,22 @@ def split_report(frame: DataFrame, target: str = TARGET, key: str = ROW_ID) -> D
         f"{len(feature_columns(frame, target, key))} AS n_features",
         "try_divide(100D * n_rows, total) AS pct",
     )
+
+
+def split_leakage(frame: DataFrame, entity: str, features: Sequence[str]) -> DataFrame:
+    """Give the test rows of a split table, with what the training side gives away about each.
+
+    ``n_same_object`` counts the training rows of the same ``entity``, where null matches nothing,
+    and ``n_same_features`` those equal in all ``features``, where nulls are equal. ``leaked`` says
+    if there are any. Training rows are counted before they are joined, so no pairs are formed.
+    """
+
+    def counted(rows: DataFrame, train: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        counts = train.groupBy(*map(quote, keys)).agg(F.count("*").alias(name))
+        return skew_join(rows, counts, keys, "left", nulls_match=True).fillna(0, [name])
+
+    train = train_side(frame)
+    known = train.where(F.col(quote(entity)).isNotNull())
+    rows = stage(counted(held_out_side(frame), known, [entity], "n_same_object"), "objects")
+    rows = counted(rows, train, features, "n_same_features")
+    return rows.withColumn("leaked", F.expr("n_same_object + n_same_features > 0"))

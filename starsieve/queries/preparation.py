@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsieve.domain import BANDS, CATALOG_SCHEMA, FEATURES, ROW_ID, TARGET
+from starsieve.domain import BANDS, CATALOG_SCHEMA, FEATURES, LABEL_SCHEMA, ROW_ID, TARGET
 from starsieve.operators import cleaning, scaling, splitting
 from starsieve.operators.profile import value_counts
 from starsieve.operators.scaling import Scaler
 from starsieve.operators.splitting import train_side
 from starsieve.plans import catalog as jobs
+from starsieve.plans.tables import publish_split
 from starsieve.session import scratch_path
 from starsieve.sources.csv_schema import discover_columns
 from starsieve.sources.csv_syntax import MISSING
@@ -66,6 +67,21 @@ def split_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.split_report(catalog_split(spark, data_dir))
 
 
+def split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each test row the training rows that share its object or all its features."""
+    catalog = read_table(spark, data_dir, "photometry")
+    clean = cleaning.clean_catalog(catalog.withColumnRenamed("obj_id", "object"))
+    leaks = splitting.split_leakage(splitting.assign_split(clean), "object", FEATURES)
+    return leaks.selectExpr(ROW_ID, "object obj_id", "n_same_object", "n_same_features", "leaked")
+
+
+def keyless_table_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the label table, which has no key and repeats rows, into sides of exact sizes."""
+    labels = read_table(spark, data_dir, "morphology")
+    release = publish_split(labels, scratch_path(spark, "split"), target="gz2_class")
+    return release.read("rows").select(*LABEL_SCHEMA.names, "split")
+
+
 def scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each feature's training mean and scale for later jobs."""
     catalog = read_table(spark, data_dir, "photometry")
