@@ -8,9 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.sql import quote, text
-from starsieve.operators.series import as_doubles
+from starsieve.operators.comoments import all_pair_moments
+from starsieve.operators.series import as_doubles, numeric_columns
 from starsieve.sources.tables import small_table
 
+# Up to this width, a row per pair of columns costs less than leaving the JVM for matrix products.
+MOST_UNPIVOTED_COLUMNS = 12
+
 # Beyond this R squared a column counts as an exact combination of others, without an inflation.
 EXACT_FIT = 0.999999
 
@@ -56,27 +60,32 @@ def pair_moments(
     )
 
 
-def _correlations(
-    frame: DataFrame, pairs: Sequence[tuple[str, str]], by: Sequence[str] = ()
-) -> DataFrame:
+def _correlations(moments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # Spark's own corr raises an error on a constant column in ANSI mode.
     ratio = "try_divide(covariance, sqrt(variance_x) * sqrt(variance_y)) AS ratio"
-    return (
-        pair_moments(frame, pairs, by)
-        .selectExpr("*", ratio)
-        .selectExpr(
-            *map(quote, by),
-            "column_x",
-            "column_y",
-            "n",
-            "if(column_x = column_y OR abs(ratio) > 1, sign(ratio), ratio) AS corr",
-        )
+    return moments.selectExpr("*", ratio).selectExpr(
+        *map(quote, by),
+        "column_x",
+        "column_y",
+        "n",
+        "if(column_x = column_y OR abs(ratio) > 1, sign(ratio), ratio) AS corr",
     )
 
 
-def correlation_matrix(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Correlate every ordered pair of columns. One triangle is computed and then mirrored."""
-    triangle = _correlations(frame, list(combinations_with_replacement(columns, 2)))
+def correlation_matrix(frame: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Correlate every ordered pair of columns, by default all numeric ones, in one scan.
+
+    One triangle is computed and then mirrored. ``corr`` is null for fewer than two rows, and where
+    a side is constant over the rows of the pair.
+    """
+    columns = numeric_columns(frame) if columns is None else columns
+    if not columns:
+        raise ValueError(f"There is no numeric column to correlate among {frame.columns}")
+    if len(columns) > MOST_UNPIVOTED_COLUMNS:
+        moments = all_pair_moments(frame, columns)
+    else:
+        moments = pair_moments(frame, list(combinations_with_replacement(columns, 2)))
+    triangle = _correlations(moments)
     both_ways = "array_distinct(array(array(column_x, column_y), array(column_y, column_x)))"
     return triangle.selectExpr(f"explode({both_ways}) AS pair", "n", "corr").selectExpr(
         "pair[0] AS column_x", "pair[1] AS column_y", "n", "corr"
@@ -87,8 +96,8 @@ def target_correlations(
     frame: DataFrame, columns: Sequence[str], target: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Correlate each column with the target, over the whole table or within groups."""
-    correlations = _correlations(frame, [(column, target) for column in columns], by)
-    return correlations.drop("column_y").withColumnRenamed("column_x", "column_name")
+    moments = pair_moments(frame, [(column, target) for column in columns], by)
+    return _correlations(moments, by).drop("column_y").withColumnRenamed("column_x", "column_name")
 
 
 def _explained_shares(covariance: np.ndarray) -> list[float | None]:
