@@ -1,6 +1,6 @@
 """From catalogue deliveries to clean, split and standardised tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -25,10 +25,12 @@ from starsieve.operators.splitting import (
     train_test_split,
 )
 from starsieve.plans.exploration import SUMMARIES, write_reports
-from starsieve.sources.csv_lines import parse_records, read_lines, screen_lines
-from starsieve.sources.csv_schema import schema_from_header
+from starsieve.sources.csv_lines import parse_records, screen_lines
+from starsieve.sources.csv_schema import read_delivery
 from starsieve.sources.csv_syntax import MISSING
-from starsieve.sources.releases import Release, latest, publish
+from starsieve.sources.files import fingerprint, list_data_files
+from starsieve.sources.quarantine import Screened
+from starsieve.sources.releases import Release, finished_step, latest, publish
 from starsieve.sources.tables import small_table
 
 _COLUMN_TYPES = "column_name string, data_type string"
@@ -115,6 +117,33 @@ def scale_delivery(
     return scaler.transform(clean).select("line_id", *map(quote, scaler.scaled_features))
 
 
+def _screen_for_training(lines: DataFrame, schema: StructType, missing: Sequence[str]) -> Screened:
+    screened = screen_lines(lines, schema, ROW_ID, missing)
+    require_columns(screened.accepted_rows(), ["class", TARGET])
+    return screened
+
+
+def _write_prepared(release: Release, catalog: DataFrame, test_size: float, seed: int) -> None:
+    """Split and scale. This scans several times, so it takes the stored catalogue, not the text."""
+    split = split_catalog(catalog, test_size=test_size, seed=seed)
+    scaler = Scaler.fit(train_side(split), feature_columns(split))
+    layout = [ROW_ID, "split", *scaler.features, *scaler.scaled_features, TARGET]
+    types = small_table(release.spark, catalog.drop(ROW_ID).dtypes, _COLUMN_TYPES)
+    release.write_all(
+        prepared=scaler.transform(split).select(*map(quote, layout)),
+        column_roles=with_roles(types),
+        **_encoding_tables(release.spark, scaler),
+    )
+
+
+def _write_split_reports(release: Release, fitted: Release) -> None:
+    scaler = Scaler.from_table(fitted.read("scaler"))
+    split = fitted.read("prepared").drop(*scaler.scaled_features)
+    release.write_all(
+        split_report=split_report(split), scaling_report=scaling_report(train_side(split), scaler)
+    )
+
+
 def prepare_training_data(
     lines: DataFrame,
     output: str,
@@ -131,27 +160,13 @@ def prepare_training_data(
     ``column_roles``, which says what became of each column. With ``verbose``, the profile,
     correlation, split and scaling reports are added.
     """
-    spark = lines.sparkSession
-    screened = screen_lines(lines, schema, ROW_ID, missing)
-    require_columns(screened.accepted_rows(), ["class", TARGET])
-    with publish(spark, output) as release:
-        # The steps below scan several times, so they read the typed copy instead of the text.
+    screened = _screen_for_training(lines, schema, missing)
+    with publish(lines.sparkSession, output) as release:
         catalog = release.write_screened("catalog", screened)
-        split = split_catalog(catalog, test_size=test_size, seed=seed)
-        scaler = Scaler.fit(train_side(split), feature_columns(split))
-        layout = [ROW_ID, "split", *scaler.features, *scaler.scaled_features, TARGET]
-        types = [(field.name, field.dataType.simpleString()) for field in schema]
-        release.write_all(
-            prepared=scaler.transform(split).select(*map(quote, layout)),
-            column_roles=with_roles(small_table(spark, types, _COLUMN_TYPES)),
-            **_encoding_tables(spark, scaler),
-        )
+        _write_prepared(release, catalog, test_size, seed)
         if verbose:
             write_reports(release, catalog, SUMMARIES)
-            release.write_all(
-                split_report=split_report(split),
-                scaling_report=scaling_report(train_side(split), scaler),
-            )
+            _write_split_reports(release, release)
     return release
 
 
@@ -165,10 +180,39 @@ def prepare_from_files(
     declared: StructType = CATALOG_SCHEMA,
     missing: Sequence[str] = MISSING,
 ) -> Release:
-    """Run `prepare_training_data` on CSV files, whose header says which columns are present.
+    """Publish the tables of `prepare_training_data` from CSV files, each read by its own header.
 
     A column that is not ``declared`` becomes a feature if it holds only numbers.
+
+    The job resumes. Parsing, preparing and the two kinds of report are steps, and a step is redone
+    only if it did not finish or if something that it depends on has changed. A new seed thus parses
+    nothing again, while a file that has come, gone, grown or been touched starts all afresh.
     """
-    lines = read_lines(spark, path)
-    schema = schema_from_header(lines, declared, missing)
-    return prepare_training_data(lines, output, test_size, seed, verbose, schema, missing)
+
+    def ingest(folder: str) -> Release:
+        screened = _screen_for_training(*read_delivery(files, declared, missing), missing)
+        with publish(spark, folder) as release:
+            release.write_screened("catalog", screened)
+        return release
+
+    def step(name: str, inputs: Sequence, write: Callable[..., None], *arguments) -> Release:
+        def job(folder: str) -> Release:
+            with publish(spark, folder) as release:
+                write(release, *arguments)
+            return release
+
+        return finished_step(spark, output, name, inputs, job)
+
+    files = list_data_files(spark, path)
+    inputs = [fingerprint(files), declared.json(), missing]
+    typed = finished_step(spark, output, "ingest", inputs, ingest)
+    catalog, settings = typed.read("catalog"), (test_size, seed)
+    fitted = step("prepare", [typed.path, *settings], _write_prepared, catalog, *settings)
+    steps = [typed, fitted]
+    if verbose:
+        steps.append(step("profile", [typed.path], write_reports, catalog, SUMMARIES))
+        steps.append(step("verify", [fitted.path], _write_split_reports, fitted))
+    with publish(spark, output) as release:
+        for each in steps:
+            release.include(each)
+    return release

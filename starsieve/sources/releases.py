@@ -14,11 +14,16 @@ on the previous release, such as merges, must not overlap.
 The empty files in ``_runs`` claim the numbers without gaps, so the newest is found by bisection,
 without listing a folder that a stream adds to with every batch. Nothing is overwritten or removed.
 The owner of the folder may expire old releases, but must leave ``_runs`` alone.
+
+A long job is cut into steps, each a release of its own under ``<output>/steps`` and named after all
+that it depends on. A rerun takes up the steps that have finished, and its manifest refers to them.
 """
 
+import hashlib
 import json
+import posixpath
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -26,25 +31,35 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsieve import __version__
 from starsieve.session import concurrently, tuned
+from starsieve.sources.buckets import Buckets
 from starsieve.sources.filesystem import Location
 from starsieve.sources.quarantine import TABLE, Screened
 
 MANIFEST = "_manifest.json"
 CLAIMS = "_runs"
+STEPS = "steps"
 
 
 @dataclass
 class Release:
-    """The tables that one run of a job produced."""
+    """The tables that one run of a job produced.
+
+    ``buckets`` says which of them are bucketed, and ``steps`` in which folders beside this one
+    those lie that a step has stored.
+    """
 
     spark: SparkSession
     path: str
     schemas: dict[str, StructType] = field(default_factory=dict)
+    buckets: dict[str, Buckets] = field(default_factory=dict)
+    steps: dict[str, str] = field(default_factory=dict)
 
     def table_path(self, name: str) -> str:
         """Return the folder of a table, which any Parquet reader can open."""
-        return f"{self.path}/{TABLE}={name}"
+        output, own = posixpath.split(self.path)
+        return f"{output}/{self.steps.get(name, own)}/{TABLE}={name}"
 
     def model_path(self, name: str) -> str:
         """Return the place for a model that MLlib saves in its own format."""
@@ -54,6 +69,8 @@ class Release:
         """Read a table with the schema that it was stored with."""
         if name not in self.schemas:
             raise KeyError(f"{self.path} has no table {name!r}, only {sorted(self.schemas)}")
+        if buckets := self.buckets.get(name):
+            return buckets.read(tuned(self.spark), self.table_path(name), self.schemas[name])
         return tuned(self.spark).read.schema(self.schemas[name]).parquet(self.table_path(name))
 
     def write(self, name: str, frame: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -66,27 +83,61 @@ class Release:
         """Store independent tables side by side."""
         concurrently(self.spark, [partial(self.write, *table) for table in frames.items()])
 
-    def write_screened(self, name: str, screened: Screened) -> DataFrame:
+    def write_screened(
+        self, name: str, screened: Screened, buckets: Buckets | None = None
+    ) -> DataFrame:
         """Store the accepted rows as ``name`` and the others as ``quarantine``, in one pass."""
-        screened.routed(name).write.mode("append").partitionBy(TABLE).parquet(self.path)
+        if buckets:
+            buckets.write(screened.routed(name), self.path, partition_by=TABLE)
+            self.buckets[name] = buckets
+        else:
+            screened.routed(name).write.mode("append").partitionBy(TABLE).parquet(self.path)
         for table, schema in screened.schemas(name).items():
             Location(self.spark, self.table_path(table)).make_folder()
             self.schemas[table] = schema
         return self.read(name)
 
+    def include(self, step: "Release") -> None:
+        """Make the tables of a `finished_step` of the same output part of this release."""
+        self.schemas |= step.schemas
+        self.buckets |= step.buckets
+        folder = step.path[step.path.rindex(f"/{STEPS}/") + 1 :]
+        self.steps |= dict.fromkeys(step.schemas, folder)
+
+    def save(self) -> None:
+        """Write the manifest, which makes the release visible."""
+        manifest = {
+            name: schema.jsonValue()
+            | {"buckets": self.buckets.get(name), "step": self.steps.get(name)}
+            for name, schema in sorted(self.schemas.items())
+        }
+        Location(self.spark, f"{self.path}/{MANIFEST}").create(json.dumps(manifest).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Release | None":
+        """Open the release in a folder, or give None if it has no manifest."""
+        manifest = Location(spark, f"{path}/{MANIFEST}")
+        if not manifest.exists():
+            return None
+        tables = json.loads(manifest.read()).items()
+        return cls(
+            spark,
+            path,
+            {name: StructType.fromJson(table) for name, table in tables},
+            {name: Buckets(*table["buckets"]) for name, table in tables if table.get("buckets")},
+            {name: table["step"] for name, table in tables if table.get("step")},
+        )
+
 
 def write_manifest(spark: SparkSession, folder: str, schemas: Mapping[str, StructType]) -> None:
     """Record which tables a folder holds."""
-    manifest = {name: schemas[name].jsonValue() for name in sorted(schemas)}
-    Location(spark, f"{folder}/{MANIFEST}").create(json.dumps(manifest).encode())
+    Release(spark, folder, dict(schemas)).save()
 
 
 def read_manifest(spark: SparkSession, folder: str) -> dict[str, StructType] | None:
     """Give the schemas of a folder's tables, or None if it has no manifest."""
-    manifest = Location(spark, f"{folder}/{MANIFEST}")
-    if not manifest.exists():
-        return None
-    return {name: StructType.fromJson(spec) for name, spec in json.loads(manifest.read()).items()}
+    release = Release.load(spark, folder)
+    return release and release.schemas
 
 
 def _claim(spark: SparkSession, output: str, number: int) -> Location:
@@ -113,16 +164,14 @@ def publish(spark: SparkSession, output: str) -> Iterator[Release]:
         number += 1
     release = Release(spark, f"{output}/{number:06d}")
     yield release
-    write_manifest(spark, release.path, release.schemas)
+    release.save()
 
 
 def history(spark: SparkSession, output: str) -> Iterator[Release]:
     """Yield the finished releases of an output folder, newest first."""
     for number in range(_count_runs(spark, output), 0, -1):
-        path = f"{output}/{number:06d}"
-        schemas = read_manifest(spark, path)
-        if schemas is not None:
-            yield Release(spark, path, schemas)
+        if release := Release.load(spark, f"{output}/{number:06d}"):
+            yield release
 
 
 def latest(spark: SparkSession, output: str) -> Release:
@@ -131,3 +180,16 @@ def latest(spark: SparkSession, output: str) -> Release:
     if release is None:
         raise FileNotFoundError(f"No finished release in {output}")
     return release
+
+
+def finished_step(
+    spark: SparkSession, output: str, name: str, inputs: Sequence, job: Callable[[str], Release]
+) -> Release:
+    """Give a step's release, and call ``job`` with the folder to publish in only if there is none.
+
+    ``inputs`` are JSON values that stand for all that the result depends on: settings, fingerprints
+    of files, and the paths of earlier steps. The library's version counts too.
+    """
+    key = hashlib.sha256(json.dumps([__version__, *inputs]).encode()).hexdigest()[:24]
+    folder = f"{output.rstrip('/')}/{STEPS}/{name}-{key}"
+    return next(history(spark, folder), None) or job(folder)
