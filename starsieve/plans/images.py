@@ -1,20 +1,25 @@
 """From picture files to profiles, decoded tables, cleaned pictures and a labelled data set."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starsieve.domain import CROP_FACTOR, IMAGE_SCHEMA, PICTURE_SCHEMA
 from starsieve.functions import paths
 from starsieve.functions.decoding import decode_picture
 from starsieve.operators.intensity import grey_sums, intensity_statistics
-from starsieve.operators.joins import join_spreading_nulls
+from starsieve.operators.joins import join_spreading_nulls, skew_join
 from starsieve.operators.labels import asset_verdicts
 from starsieve.operators.pictures import colour_defect, decode_files, shape_statistics
 from starsieve.operators.profile import value_counts
 from starsieve.operators.segmentation import CROP_COLUMNS, clean_images, crop_to_object
+from starsieve.session import concurrently, stage
+from starsieve.sources.archives import list_members, read_archives, read_members
+from starsieve.sources.buckets import Buckets
+from starsieve.sources.csv_schema import read_csv
 from starsieve.sources.files import read_files
 from starsieve.sources.quarantine import QUARANTINE, Screened
 from starsieve.sources.releases import Release, publish
@@ -52,12 +57,17 @@ def ingest_images(files: DataFrame, output: str) -> Release:
     return release
 
 
-def publish_newest_images(deliveries: Sequence[DataFrame], output: str) -> Release:
+def publish_newest_images(
+    deliveries: Sequence[DataFrame], output: str, n_buckets: int | None = None
+) -> Release:
     """Publish ``images`` with one picture per asset, from its newest readable file of any delivery.
 
     Among equally new files the greatest path wins, and then the later delivery. Files that are not
     named after an asset or do not decode go to ``quarantine``. Every task keeps only its own newest
     file of an asset, and that is shuffled still compressed, to be decoded again if it wins.
+
+    With ``n_buckets``, the winners are also dealt into that many buckets by asset before they are
+    decoded, so that later joins with labels move no pixels.
     """
     numbered = (
         files.select("modified_at", "path", F.lit(number).alias("delivery"), "content")
@@ -76,16 +86,73 @@ def publish_newest_images(deliveries: Sequence[DataFrame], output: str) -> Relea
         .agg(F.expr(f"max({candidate}) AS file"))
         .select("asset_id", "reason", "file.*")
     )
+    buckets = Buckets("asset_id", n_buckets) if n_buckets else None
     screened = Screened(
-        decode_files(newest),
+        decode_files(buckets.deal(newest, spread_by="path") if buckets else newest),
         accepted=["asset_id", "path", "modified_at", *PICTURE_SCHEMA.names],
         evidence=["delivery", "path"],
     )
     with publish(spark, output) as release:
+        release.write_screened("images", screened, buckets)
+    return release
+
+
+def publish_bucketed_images(images: DataFrame, output: str, n_buckets: int) -> Release:
+    """Store decoded ``images`` in buckets by asset: one shuffle that spares all later joins theirs.
+
+    Pictures without an asset could join nothing, and go to ``quarantine``.
+    """
+    buckets = Buckets("asset_id", n_buckets)
+    dealt = buckets.deal(images.withColumn("asset_id", F.expr("bigint(asset_id)")), "pixels")
+    flagged = dealt.withColumn("reason", F.expr("if(asset_id IS NULL, 'no_asset_id', NULL)"))
+    with publish(images.sparkSession, output) as release:
+        release.write_screened("images", Screened(flagged, images.columns, images.columns), buckets)
+    return release
+
+
+def publish_labelled_members(
+    members: DataFrame, asset_map: DataFrame, morphology: DataFrame, output: str
+) -> Release:
+    """Publish as ``images`` the listed archive members that decode and have one coarse class.
+
+    ``quarantine`` has the others with the same columns, as ``unreadable``, ``unlabelled`` or
+    ``conflicting``, and a ``damaged_archive`` row for each file without a whole directory.
+    ``dropped`` counts them. The labels are joined to the directory before any member is read, so
+    neither packed bytes nor pixels are shuffled.
+    """
+    named = members.withColumn("asset_id", paths.asset_id("path"))
+    verdicts = asset_verdicts(asset_map, morphology).withColumn("labelled", F.lit(True))
+    labelled = stage(skew_join(named, verdicts, ["asset_id"], "left"), "members")
+    decoded = decode_files(read_members(labelled)).withColumnRenamed("length", "n_bytes")
+    flagged = decoded.withColumn("reason", F.expr("if(path IS NULL, 'damaged_archive', NULL)"))
+    columns = ["archive", "path", "n_bytes", "asset_id", "coarse_class", *PICTURE_SCHEMA.names]
+    screened = (
+        Screened(flagged, accepted=columns, evidence=columns)
+        .reject(F.expr("height IS NULL"), "unreadable")
+        .reject(F.expr("labelled IS NULL"), "unlabelled")
+        .reject(F.expr("coarse_class IS NULL"), "conflicting")
+    )
+    with publish(members.sparkSession, output) as release:
         release.write_screened("images", screened)
+        release.write("dropped", value_counts(release.read(QUARANTINE), "reason"))
     return release
 
 
+def ingest_downloads(
+    spark: SparkSession, archives: str, labels: str, mapping: str, output: str
+) -> Release:
+    """Run `publish_labelled_members` on ZIP archives and on plain or compressed CSV files.
+
+    Each path is a file, a folder or a glob. The CSV files may have further columns, in any order.
+    """
+    sources = [
+        partial(list_members, spark, archives),
+        partial(read_csv, spark, mapping, StructType.fromDDL("objid long, asset_id long")),
+        partial(read_csv, spark, labels, StructType.fromDDL("dr7objid long, gz2_class string")),
+    ]
+    return publish_labelled_members(*concurrently(spark, sources), output)
+
+
 def publish_clean_images(files: DataFrame, output: str, factor: float = CROP_FACTOR) -> Release:
     """Publish ``images`` with the original, a background-free version and a crop of each file.
 
@@ -111,9 +178,17 @@ def ingest_folder(spark: SparkSession, folder: str, output: str) -> Release:
     return ingest_images(read_files(spark, folder), output)
 
 
-def ingest_newest(spark: SparkSession, folders: Sequence[str], output: str) -> Release:
+def ingest_archives(spark: SparkSession, path: str, output: str) -> Release:
+    """Run `ingest_images` on every member of ZIP archives, as if they had been unpacked."""
+    return ingest_images(read_archives(spark, path), output)
+
+
+def ingest_newest(
+    spark: SparkSession, folders: Sequence[str], output: str, n_buckets: int | None = None
+) -> Release:
     """Run `publish_newest_images` on every file of several folder trees."""
-    return publish_newest_images([read_files(spark, folder) for folder in folders], output)
+    deliveries = [read_files(spark, folder) for folder in folders]
+    return publish_newest_images(deliveries, output, n_buckets)
 
 
 def clean_folder(
@@ -133,14 +208,19 @@ def publish_labelled_crops(
     """Publish ``crops``: each colour picture cut to its object, with its one coarse class.
 
     ``quarantine`` lists the pictures that were left out and ``dropped`` counts them by reason.
-    Cropping comes before the join, so that crops are shuffled instead of whole pictures.
+    If the pictures are stored in buckets by asset, the labels come to them and no pixel is
+    shuffled. Otherwise cropping comes first, so that crops are shuffled instead of whole pictures.
     """
     flagged = images.select(*IMAGE_SCHEMA.names).withColumn("reason", colour_defect())
-    crops = crop_to_object(flagged, factor, keep_unreadable=True)
     verdicts = asset_verdicts(asset_map, morphology).withColumn("labelled", F.lit(True))
+    crop = partial(crop_to_object, factor=factor, keep_unreadable=True)
+    if buckets := Buckets.of(flagged, "asset_id"):
+        crops = crop(buckets.left_join(flagged, verdicts))
+    else:
+        crops = join_spreading_nulls(crop(flagged), verdicts, "asset_id", "left")
     screened = (
         Screened(
-            join_spreading_nulls(crops, verdicts, "asset_id", "left"),
+            crops,
             accepted=["asset_id", "coarse_class", "crop_height", "crop_width", "crop"],
             evidence=["asset_id"],
         )

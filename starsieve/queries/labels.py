@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starsieve.operators import gallery, labels
 from starsieve.operators.profile import schema_info
 from starsieve.plans import labels as jobs
-from starsieve.plans.images import publish_labelled_crops
+from starsieve.plans.images import publish_labelled_crops, publish_newest_images
 from starsieve.session import scratch_path
 from starsieve.sources.tables import read_table, read_tables
 
@@ -78,3 +78,12 @@ def labelled_crop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the classification data set: each picture's crop with its coarse class."""
     tables = read_tables(spark, data_dir, "galaxy_images", "asset_map", "morphology")
     return publish_labelled_crops(*tables, scratch_path(spark, "crops")).read("crops")
+
+
+def delivered_crop_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the labelled crop of each asset's newest file, without shuffling any pixel."""
+    deliveries = read_tables(spark, data_dir, "image_files", "image_redeliveries")
+    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assets = publish_newest_images(deliveries, scratch_path(spark, "assets"), n_buckets)
+    tables = assets.read("images"), *read_tables(spark, data_dir, "asset_map", "morphology")
+    return publish_labelled_crops(*tables, scratch_path(spark, "crops")).read("crops")
