@@ -2,6 +2,7 @@
 
 A table argument is a Parquet path, a CSV file, or OUTPUT#TABLE for a table of the newest release
 in another job's output folder. --missing lists the CSV fields that mean "no value".
+--buckets defaults to the session's number of shuffle partitions.
 """
 
 import argparse
@@ -17,20 +18,22 @@ from pyspark.sql.types import StructType
 from starsieve import domain
 from starsieve.domain import CROP_FACTOR, SEED, TEST_SIZE
 from starsieve.models.convnet import ShapeConvnet
-from starsieve.models.forest import ForestSettings
 from starsieve.models.svm import ShapeSvm
 from starsieve.operators.cleaning import CleaningRules, with_roles
+from starsieve.operators.correlation import correlation_matrix
 from starsieve.operators.pictures import require_one_per_asset
 from starsieve.operators.profile import value_counts
 from starsieve.plans import catalog as catalog_jobs
 from starsieve.plans import exploration, morphology, redshift
 from starsieve.plans import images as image_jobs
 from starsieve.plans import labels as label_jobs
+from starsieve.plans import tables as table_jobs
 from starsieve.queries import all_queries
 from starsieve.session import get_session
 from starsieve.sources.csv_lines import read_lines
-from starsieve.sources.csv_schema import discover_columns, read_csv, schema_from_header
+from starsieve.sources.csv_schema import discover_columns, read_csv, read_delivery
 from starsieve.sources.csv_syntax import MISSING
+from starsieve.sources.files import list_data_files
 from starsieve.sources.quarantine import QUARANTINE
 from starsieve.sources.releases import Release, latest, publish
 from starsieve.sources.tables import read_tables, stream_table
@@ -84,8 +87,10 @@ class Commands:
     def _lines(
         self, path: str, declared: StructType, missing: str = MARKERS
     ) -> tuple[DataFrame, StructType]:
-        lines = read_lines(self._spark, path)
-        return lines, schema_from_header(lines, declared, missing.split(","))
+        return read_delivery(list_data_files(self._spark, path), declared, missing.split(","))
+
+    def _buckets(self, wanted: int) -> int:
+        return wanted or int(self._spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _publish(self, output: str, name: str, frame: DataFrame) -> Release:
         with publish(self._spark, output) as release:
@@ -120,6 +125,31 @@ class Commands:
         lines, schema = self._lines(csv, _catalog_schema(text_identifiers), missing)
         return catalog_jobs.ingest_catalog(lines, output, schema, missing.split(","))
 
+    def merge_deliveries(
+        self, csv: str, output: str, pattern: str = "*", missing: str = MARKERS
+    ) -> Release:
+        """Merge CSV files whose columns differ in order and presence into one typed table."""
+        return table_jobs.merge_deliveries(
+            self._spark, csv, output, missing=missing.split(","), pattern=pattern
+        )
+
+    def split(
+        self,
+        table: str,
+        target: str,
+        output: str,
+        test_size: float = TEST_SIZE,
+        seed: int = SEED,
+        key: str = "",
+    ) -> Release:
+        """Split any table, with or without a key, into training and test rows of exact numbers."""
+        rows = self._table(table)
+        return table_jobs.publish_split(rows, output, target, test_size, seed, key or None)
+
+    def correlate(self, table: str, output: str) -> Release:
+        """Correlate every pair of numeric columns of any table, however wide."""
+        return self._publish(output, "correlations", correlation_matrix(self._table(table)))
+
     def explore(self, catalog: str, output: str) -> Release:
         """Store the numbers behind every chart of the exploratory study."""
         return exploration.explore_catalog(self._table(catalog), output)
@@ -148,12 +178,9 @@ class Commands:
         scaled = catalog_jobs.scale_delivery(lines, fitted, schema, missing.split(","))
         return self._publish(output, "scaled", scaled)
 
-    def train_forest(
-        self, catalog: str, output: str, partitions: int = ForestSettings.partitions
-    ) -> Release:
+    def train_forest(self, catalog: str, output: str) -> Release:
         """Train and evaluate a random forest of redshift on all features."""
-        settings = ForestSettings(partitions=partitions)
-        return redshift.train_forest(self._table(catalog), output, settings)
+        return redshift.train_forest(self._table(catalog), output)
 
     def tune_forest(
         self,
@@ -162,19 +189,14 @@ class Commands:
         depths: str = ",".join(map(str, redshift.DEPTHS)),
         folds: int = redshift.FOLDS,
         seed: int = SEED,
-        partitions: int = ForestSettings.partitions,
     ) -> Release:
         """Choose the forest's depth by cross-validation, then train and evaluate that forest."""
         candidates = list(map(int, depths.split(",")))
-        settings = ForestSettings(partitions=partitions)
-        return redshift.tune_forest(self._table(catalog), output, candidates, folds, seed, settings)
+        return redshift.tune_forest(self._table(catalog), output, candidates, folds, seed)
 
-    def train_photometric(
-        self, catalog: str, output: str, partitions: int = ForestSettings.partitions
-    ) -> Release:
+    def train_photometric(self, catalog: str, output: str) -> Release:
         """Train a redshift model that needs only the five magnitudes."""
-        settings = ForestSettings(partitions=partitions)
-        return redshift.train_photometric_model(self._table(catalog), output, settings)
+        return redshift.train_photometric_model(self._table(catalog), output)
 
     def score(
         self,
@@ -197,9 +219,23 @@ class Commands:
         """Decode a folder tree into a picture table and quarantine other files."""
         return image_jobs.ingest_folder(self._spark, folder, output)
 
-    def newest_images(self, folders: str, output: str) -> Release:
+    def ingest_archives(self, archives: str, output: str) -> Release:
+        """Decode the members of ZIP archives into a picture table, without unpacking them first."""
+        return image_jobs.ingest_archives(self._spark, archives, output)
+
+    def ingest_downloads(self, archives: str, labels: str, mapping: str, output: str) -> Release:
+        """Store the labelled pictures of ZIP archives, given label and mapping CSV files."""
+        return image_jobs.ingest_downloads(self._spark, archives, labels, mapping, output)
+
+    def newest_images(self, folders: str, output: str, buckets: int = 0) -> Release:
         """Store each asset's newest readable picture from folder trees, separated by commas."""
-        return image_jobs.ingest_newest(self._spark, folders.split(","), output)
+        trees = folders.split(",")
+        return image_jobs.ingest_newest(self._spark, trees, output, self._buckets(buckets))
+
+    def bucket_images(self, images: str, output: str, buckets: int = 0) -> Release:
+        """Store a picture table in buckets by asset, so that joins with labels move no pixels."""
+        pictures = self._table(images)
+        return image_jobs.publish_bucketed_images(pictures, output, self._buckets(buckets))
 
     def clean_images(self, folder: str, output: str, factor: float = CROP_FACTOR) -> Release:
         """Store a background-free version and a crop of every picture in a folder tree."""

@@ -1,28 +1,48 @@
-"""Random forest regression on named columns."""
+"""Random forest regression whose result does not depend on how the rows are partitioned.
 
+MLlib grows each tree over all tasks. Left to itself it would follow the partitioning in three ways,
+so these are settled beforehand, from the rows' own values:
+
+- A row's weight in a tree's bootstrap sample comes from a hash of the seed, the tree and its key.
+- Features are cut into bins at fixed edges, so that MLlib has no thresholds to sample.
+- The target is counted in whole steps, whose sums do not depend on the order of adding.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain import ROW_ID, SEED
 from starsieve.functions.sql import number, quote
-from starsieve.session import concurrently
+from starsieve.session import cached, concurrently
 from starsieve.sources.releases import Release
 from starsieve.sources.tables import small_table
 
+# About so many rows, chosen by their hash, place the edges of the bins. The trees see all rows.
+EDGE_SAMPLE_ROWS = 20_000
+
+# The target's range has this many steps. Even sums of squares are then exact in any node of up to
+# 2**17 rows, and only in such small nodes do different splits tie.
+TARGET_STEPS = 2**18
+
+# MLlib looks at the square of this many rows to learn which values occur, so it misses no bin.
+_UNSAMPLED_BINS = math.isqrt(2**31 - 1)
+
+# The chances that a bootstrap sample has a row at most 0, 1, 2 and so on times.
+_POISSON = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(9)))
+
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size of a forest. Larger ones gain little on the catalogue and cost in proportion.
-
-    The training rows are hashed into ``partitions``, each of which draws its own bootstrap samples.
-    Like the seed, that number is thus part of the model: the same rows and settings give the same
-    forest on any cluster. Allow a partition for every million rows or so.
-    """
+    """The size of a forest. Larger ones gain little on the catalogue and cost in proportion."""
 
     trees: int = 12
     depth: int = 9
@@ -30,28 +50,78 @@ class ForestSettings:
     rows_per_leaf: int = 5
     features_per_split: float = 0.6
     seed: int = SEED
-    partitions: int = 8
 
 
 DEFAULT_SETTINGS = ForestSettings()
 
-_SETTINGS_TYPE = (
-    "struct<trees: int, depth: int, bins: int, rows_per_leaf: int, features_per_split: double,"
-    " seed: bigint, partitions: int>"
+_DESCRIPTION_SCHEMA = (
+    "features array<string>, edges array<array<double>>, n_train bigint, lowest double,"
+    " highest double, settings struct<trees: int, depth: int, bins: int, rows_per_leaf: int,"
+    " features_per_split: double, seed: bigint>"
 )
 
 
-def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    values = ", ".join(f"double({quote(feature)})" for feature in features)
-    return rows.withColumn("_vector", array_to_vector(F.expr(f"array({values})")))
+def bootstrap_weight(key: str, tree: int, seed: int) -> Column:
+    """Say how often a row is in a tree's sample: a Poisson draw of mean 1, made by a hash."""
+    draw = f"shiftrightunsigned(xxhash64({seed:d}L, {tree:d}, {quote(key)}), 11)"
+    return F.expr(" + ".join(f"double({draw} >= {int(chance * 2**53)}L)" for chance in _POISSON))
+
+
+def bin_edges(sample: np.ndarray, bins: int) -> list[float]:
+    """Cut values into bins of about equal counts. Few distinct values each get a bin."""
+    values, counts = np.unique(sample, return_counts=True)
+    if len(values) > bins:
+        place = (2 * np.cumsum(counts) - counts) * bins // (2 * len(sample))
+    else:
+        place = np.arange(len(values))
+    return (values[:-1] / 2 + values[1:] / 2)[np.diff(place) > 0].tolist()
+
+
+def _bin(value: str, edges: Sequence[float], first: int = 0) -> str:
+    """SQL that finds a value's bin by bisection."""
+    if not edges:
+        return f"{first}D"
+    middle = len(edges) // 2
+    below = _bin(value, edges[:middle], first)
+    above = _bin(value, edges[middle + 1 :], first + middle + 1)
+    return f"if({value} <= {number(edges[middle])}, {below}, {above})"
+
+
+def _with_bins(
+    rows: DataFrame, features: Sequence[str], edges: Sequence[Sequence[float]]
+) -> DataFrame:
+    bins = (_bin(f"double({quote(name)})", cuts) for name, cuts in zip(features, edges))
+    vector = array_to_vector(F.expr(f"array({', '.join(bins)})"))
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    return rows.select("*", vector.alias("_bins", metadata=size))
+
+
+def _grow(
+    examples: DataFrame, tree: int, weight: Column, settings: ForestSettings
+) -> RandomForestRegressionModel:
+    learner = RandomForestRegressor(
+        featuresCol="_bins",
+        labelCol="steps",
+        weightCol="weight",
+        predictionCol=f"_tree_{tree}",
+        numTrees=1,
+        bootstrap=False,
+        maxDepth=settings.depth,
+        maxBins=_UNSAMPLED_BINS,
+        minInstancesPerNode=settings.rows_per_leaf,
+        featureSubsetStrategy=str(float(settings.features_per_split)),
+        seed=int(np.random.default_rng([settings.seed % 2**64, tree]).integers(2**63)),
+    )
+    return learner.fit(examples.withColumn("weight", weight).where("weight > 0"))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest. One that had no training rows has no model and predicts nothing."""
+    """A fitted forest. One that had no training rows has no trees and predicts nothing."""
 
-    model: RandomForestRegressionModel | None
+    trees: Sequence[RandomForestRegressionModel]
     features: Sequence[str]
+    edges: Sequence[Sequence[float]]
     n_train: int
     lowest: float | None
     highest: float | None
@@ -66,68 +136,67 @@ class Forest:
         settings: ForestSettings = DEFAULT_SETTINGS,
         key: str = ROW_ID,
     ) -> "Forest":
-        """Fit on all rows that have every feature and the target."""
+        """Fit on all rows that have every feature and the target, where they lie.
+
+        Several trees grow at a time. One whose sample happens to be empty takes every row once.
+        """
         complete = train.select(*map(quote, [key, *features, target])).dropna()
-        n_train, lowest, highest = complete.selectExpr(
-            "count(*)", f"min({quote(target)})", f"max({quote(target)})"
+        weights = [bootstrap_weight(key, tree, settings.seed) for tree in range(settings.trees)]
+        y = F.col(quote(target)).cast("double")
+        n_train, lowest, highest, *drawn = complete.agg(
+            F.count("*"), F.min(y), F.max(y), *map(F.max, weights)
         ).first()
         if not n_train:
-            return cls(None, list(features), 0, None, None, settings)
-
-        # Bootstrap draws follow row order. Fixing it makes a recomputed partition draw the same.
-        dealt = complete.repartition(settings.partitions, quote(key))
-        ordered = dealt.sortWithinPartitions(quote(key))
-        learner = RandomForestRegressor(
-            featuresCol="_vector",
-            labelCol=target,
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=settings.bins,
-            minInstancesPerNode=settings.rows_per_leaf,
-            featureSubsetStrategy=str(float(settings.features_per_split)),
-            seed=settings.seed,
-        )
-        model = learner.fit(_with_vector(ordered, features))
-        return cls(model, list(features), n_train, lowest, highest, settings)
+            return cls([], list(features), [], 0, None, None, settings)
+
+        draw = F.pmod(F.xxhash64(F.lit(settings.seed), "*"), F.lit(n_train))
+        sample = complete.where(draw < EDGE_SAMPLE_ROWS).distinct().toArrow()
+        edges = [bin_edges(np.array(sample[name], float), settings.bins) for name in features]
+        steps = F.rint((y - lowest) / (highest - lowest or 1) * TARGET_STEPS).alias("steps")
+        examples = _with_bins(complete, features, edges).select(quote(key), "_bins", steps)
+        with cached(examples):
+            samples = enumerate(own if most else F.lit(1.0) for own, most in zip(weights, drawn))
+            jobs = [partial(_grow, examples, *sample, settings) for sample in samples]
+            trees = concurrently(train.sparkSession, jobs)
+        return cls(trees, list(features), edges, n_train, lowest, highest, settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to the rows that have every feature."""
-        if self.model is None:
+        if not self.trees:
             return rows.withColumn("prediction", F.expr(number(None))).limit(0)
         complete = rows.dropna(subset=[*map(quote, self.features)])
+        scored = _with_bins(complete, self.features, self.edges)
+        for tree in self.trees:
+            scored = tree.transform(scored)
+        votes = [f"_tree_{tree}" for tree in range(len(self.trees))]
+        total = F.aggregate(F.array(*votes), F.lit(0.0), lambda so_far, vote: so_far + vote)
+        mean = self.lowest + total / (len(votes) * TARGET_STEPS) * (self.highest - self.lowest)
         # Averaging leaves can round to just outside the targets that were seen.
-        bounded = f"least(greatest(prediction, {number(self.lowest)}), {number(self.highest)})"
-        scored = self.model.transform(_with_vector(complete, self.features))
-        return scored.withColumn("prediction", F.expr(bounded)).drop("_vector")
+        bounded = F.least(mean, F.lit(self.highest))
+        return scored.withColumn("prediction", bounded).drop("_bins", *votes)
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Give each feature's share of the variance that the splits removed."""
-        # Splits of a constant target remove nothing but rounding noise.
-        if self.lowest == self.highest:
-            shares = [0.0] * len(self.features)
-        else:
-            shares = self.model.featureImportances.toArray()
+        """Give each feature's share of the variance that splits removed, averaged over trees."""
+        per_tree = (tree.featureImportances.toArray() for tree in self.trees)
+        totals = sum(per_tree, np.zeros(len(self.features)))
+        shares = totals / (totals.sum() or 1)
         rows = [(name, self.n_train, share) for name, share in zip(self.features, shares)]
         return small_table(spark, rows, "feature string, n_train bigint, importance double")
 
     def save(self, release: Release) -> None:
-        """Store the trees, and a ``forest`` table of feature names, target range and settings."""
-        description = small_table(
-            release.spark,
-            [(self.features, self.n_train, self.lowest, self.highest, asdict(self.settings))],
-            "features array<string>, n_train bigint, lowest double, highest double,"
-            f" settings {_SETTINGS_TYPE}",
-        )
-        jobs = [lambda: release.write("forest", description)]
-        if self.model:
-            jobs.append(lambda: self.model.save(release.model_path("forest")))
-        concurrently(release.spark, jobs)
+        """Store the trees, and a ``forest`` table of features, bins, target range and settings."""
+        about = self.features, self.edges, self.n_train, self.lowest, self.highest
+        table = small_table(release.spark, [(*about, asdict(self.settings))], _DESCRIPTION_SCHEMA)
+        folder = release.model_path("forest")
+        jobs = [partial(tree.save, f"{folder}/{place}") for place, tree in enumerate(self.trees)]
+        concurrently(release.spark, [partial(release.write, "forest", table), *jobs])
 
     @classmethod
     def load(cls, release: Release) -> "Forest":
         """Restore what `save` stored."""
         description = release.read("forest").first()
-        path = release.model_path("forest")
-        model = RandomForestRegressionModel.load(path) if description.n_train else None
         settings = ForestSettings(**description.settings.asDict())
-        return cls(model, **description.asDict() | {"settings": settings})
+        paths = (f"{release.model_path('forest')}/{place}" for place in range(settings.trees))
+        jobs = [partial(RandomForestRegressionModel.load, path) for path in paths]
+        trees = concurrently(release.spark, jobs) if description.n_train else []
+        return cls(trees, **description.asDict() | {"settings": settings})

@@ -16,13 +16,13 @@ from starsieve.models import convnet
 from starsieve.models.classes import CLASSES
 from starsieve.models.components import Projection
 from starsieve.models.convnet import ShapeConvnet
-from starsieve.models.forest import Forest, ForestSettings
+from starsieve.models.forest import Forest, ForestSettings, bin_edges, bootstrap_weight
 from starsieve.models.svm import ShapeSvm
-from starsieve.operators.splitting import assign_folds, train_side
+from starsieve.operators.splitting import assign_folds, held_out_side, train_side
 from starsieve.plans import morphology, redshift
 from starsieve.queries import models, sql
 from starsieve.session import overridden
-from starsieve.sources.tables import read_table, read_tables
+from starsieve.sources.tables import read_table, read_tables, small_table
 from tests.support.compare import assert_rows, duck, rows_of
 from tests.support.datasets import catalog_of
 from tests.support.slow_pictures import agreed_classes, readable_pictures
@@ -114,16 +114,49 @@ def test_tuning_chooses_the_least_error_and_scores_only_the_winner(answer, data_
 def test_tuning_predicts_each_row_from_the_others_and_stores_the_settings(spark, tmp_path):
     table = catalog_of([{"redshift": float(2**number)} for number in range(4)])
     catalog = spark.createDataFrame(table)
-    train = np.array(train_side(redshift.complete_split(catalog)).toArrow()["redshift"])
-    # So many unsplit trees together predict nearly the mean of the rows that they have seen.
-    settings = ForestSettings(trees=150, partitions=1)
+    settings = ForestSettings(trees=3)
     release = redshift.tune_forest(catalog, str(tmp_path), [2, 1], seed=5, settings=settings)
     shallow, deep = release.read("tuning").orderBy("max_depth").collect()
     assert shallow.chosen and not deep.chosen and shallow.cv_rmse == deep.cv_rmse
-    left_out = np.sqrt(np.mean((train - (train.sum() - train) / 2) ** 2))
-    assert shallow.cv_rmse == pytest.approx(left_out, rel=0.15)
     assert Forest.load(release).settings == replace(settings, depth=1, seed=5)
 
+    # Two rows cannot be split, so each tree predicts their mean by its own bootstrap weights.
+    weights = [bootstrap_weight("row_id", tree, seed=5) for tree in range(3)]
+    train = train_side(redshift.complete_split(catalog)).select("redshift", *weights)
+    rows, errors = np.array(train.collect()), []
+    for left_out in range(3):
+        targets, *samples = np.delete(rows, left_out, axis=0).T
+        means = [np.average(targets, weights=each if each.any() else None) for each in samples]
+        errors.append(np.mean(means) - rows[left_out, 0])
+    assert shallow.cv_rmse == pytest.approx(np.sqrt(np.mean(np.square(errors))))
+
+
+def test_three_and_sixty_four_partitions_grow_the_same_forest(spark, data_folders):
+    split = redshift.complete_split(read_table(spark, data_folders["sf0.01"], "photometry"))
+    train, settings = train_side(split), ForestSettings(trees=2)
+
+    def predictions(dealt) -> dict[int, float]:
+        scored = Forest.fit(dealt, FEATURES, "redshift", settings).predict(held_out_side(split))
+        return dict(scored.select("row_id", "prediction").collect())
+
+    few = predictions(train.repartition(3, "u"))
+    assert len(set(few.values())) > 300 and predictions(train.repartition(64, "row_id")) == few
+
+
+def test_bootstrap_weights_are_independent_poisson_draws(spark):
+    weights = (bootstrap_weight("id", tree, 42).alias(str(tree)) for tree in range(3))
+    drawn = spark.range(100_000).select(*weights).toArrow().to_pandas().to_numpy()
+    np.testing.assert_allclose(drawn.mean(0), 1, atol=0.02)
+    np.testing.assert_allclose(np.cov(drawn.T), np.eye(3), atol=0.03)
+    np.testing.assert_allclose((drawn == 0).mean(0), math.exp(-1), atol=0.01)
+
+
+def test_bins_are_even_and_keep_rare_codes_and_heavy_values_apart():
+    assert bin_edges(np.arange(100.0), 4) == [24.5, 49.5, 74.5]
+    assert bin_edges(np.array([0.0] * 999 + [1, 2]), 4) == [0.5, 1.5]
+    assert bin_edges(np.array([0.0] * 900 + [*range(1, 101)]), 4) == [0.5]
+    assert bin_edges(np.ones(5), 4) == []
+
 
 @pytest.mark.parametrize(("rows", "folds"), [(3, 3), (1000, 3), (11, 4)])
 def test_folds_differ_by_at_most_one_row(spark, rows, folds):
@@ -252,6 +285,29 @@ def test_held_out_labels_move_no_prediction(spark, answer, data_folders, tmp_pat
     assert_rows(release.read("predictions").drop("coarse_class"), rows_of(expected))
 
 
+def test_the_networks_weights_ignore_held_out_labels_and_its_output_ignores_batching(
+    spark, data_folders, tmp_path
+):
+    folder = data_folders["sf0.001"]
+    images, links, labels = read_tables(spark, folder, "galaxy_images", "asset_map", "morphology")
+    train, held_out = picture_sides(folder)
+    letters = {name: letter for letter, name in COARSE_CLASSES.items()}
+    rows = [(asset, letters[name]) for asset, name in train.items()] + [(a, "A") for a in held_out]
+    altered = small_table(spark, rows, "dr7objid long, gz2_class string")
+    own_links = altered.selectExpr("dr7objid AS objid", "dr7objid AS asset_id")
+    first, second = (
+        ShapeConvnet.load(morphology.train_shape_classifier(ShapeConvnet, *tables, str(tmp_path)))
+        for tables in [(images, links, labels), (images, own_links, altered)]
+    )
+    assert first.weights.tobytes() == second.weights.tobytes()
+
+    pictures = np.random.default_rng(0).integers(0, 99, (70, convnet.SIZE**2 * 3), np.uint8)
+    table = small_table(spark, enumerate(map(bytes, pictures)), "asset_id long, thumbnail binary")
+    together = rows_of(first.predict(table))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert_rows(first.predict(table.repartition(5)), together)
+
+
 @pytest.mark.parametrize("size", [1, 50, 128, 1000])
 def test_the_network_sees_every_picture_equally_often_in_a_shard_of_any_size(size):
     settings = convnet.TrainingSettings(passes=3)
