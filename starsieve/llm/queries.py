@@ -8,19 +8,24 @@ spans to digests that are easy to compare between runs. Vocabularies come from `
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsieve.llm import permutations
 from starsieve.llm.batches import text_or_empty
 from starsieve.llm.decontamination import measure_overlap
 from starsieve.llm.embeddings import group_similar_vectors
 from starsieve.llm.extraction import extract_main_text
+from starsieve.llm.infilling import fill_in_middle, restored
 from starsieve.llm.license_templates import BASE_PHRASES, TEMPLATES
 from starsieve.llm.licenses import scan_licenses
+from starsieve.llm.neighbours import nearest_neighbours
 from starsieve.llm.packing import cut_documents, place_pieces
 from starsieve.llm.pii import find_personal_data
 from starsieve.llm.sharding import plan_shards, sized_records
 from starsieve.llm.simhash import group_near_duplicates
 from starsieve.llm.tokens import count_tokens, tokenizer_path
 from starsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from starsieve.session import stage
+from starsieve.llm.vectors import is_finite
+from starsieve.llm.whitening import fit_whitening, whiten_embeddings
+from starsieve.session import scratch_path, stage
 from starsieve.sources.tables import read_spread, read_table
 
 CONTEXT_TOKENS = 2048
@@ -28,6 +33,10 @@ COUNTING_VOCABULARY = "word_bpe_49k.json"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 16
+WHITENED_COMPONENTS = 16
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
+QUERY_EVERY = 100
 BASE_KINDS = ("email", "ip", "card", "phone")
 
 
@@ -152,3 +161,65 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         labels(F.col("findings")).alias("labels"),
         F.coalesce(F.array_max("findings.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where does each embedding, put on an integer grid, lie along the main whitened directions?
+
+    Each distinct grid point is fitted once. ``deviation`` is the exact squared distance from their
+    mean, times their number squared. It is null where no long can hold it, and a vector takes no
+    part if that is so of a grid coordinate.
+    """
+    embeddings = read_spread(spark, f"{data_dir}/embeddings.parquet", "vec_id")
+    scaled = f"{GRID_STEPS} * double(c)"
+    on_grid = f"if(abs({scaled}) < pow(2, 62), floor({scaled}) + {GRID_ORIGIN}, NULL)"
+    points = embeddings.selectExpr("vec_id", f"transform(embedding, c -> {on_grid}) AS x")
+    distinct = stage(points.select("x").distinct(), "points").where(is_finite("x"))
+    model = fit_whitening(distinct, WHITENED_COMPONENTS, "x")
+
+    entries = distinct.where(F.size("x") == len(model.origin)).select(F.posexplode("x"))
+    sums = entries.groupBy("pos").agg(F.expr("try_cast(sum(CAST(col AS decimal(28))) AS long)"))
+    totals = F.lit([total for _, total in sorted(sums.collect())]).cast("array<long>")
+    n = F.lit(model.n).cast("long")
+    gaps = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), _plus_square)
+    return (
+        whiten_embeddings(points, model, "x")
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("*", F.posexplode_outer("whitened"))
+        .where("pos IS NOT NULL")
+        .select(
+            "vec_id",
+            (F.col("pos") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
+            F.lit(model.identity_error(distinct, "x")).alias("identity_error"),
+        )
+    )
+
+
+def _plus_square(total: Column, value: Column) -> Column:
+    return F.try_add(total, F.try_multiply(value, value))
+
+
+def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How is each document rearranged for fill-in-the-middle training, and does it restore?"""
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ten of all embeddings lie nearest to each one whose id is a multiple of a hundred?"""
+    embeddings = read_spread(spark, f"{data_dir}/embeddings.parquet", "vec_id")
+    index = permutations.build_index(embeddings, scratch_path(spark, "permutations"))
+    nearest = nearest_neighbours(index, embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    return nearest.withColumnRenamed("distance", "score")

@@ -16,7 +16,8 @@ Rows = Sequence[tuple[int | None, str | None]]
 # Names that the operators use for their own columns.
 CLASHING = (
     "cell count fingerprint group identity key length listed_hash listed_id node original range"
-    " rank row salt score segment size spans start text_hash toxic words"
+    " rank row salt score segment size spans start text_hash toxic words block col digest draw"
+    " form n part pos prefix query vector whitened x"
 ).split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu zé ñu".split()
@@ -55,6 +56,12 @@ def documents(spark: SparkSession, rows: Rows, partitions: int = 3) -> DataFrame
     return with_clashing_columns(table.repartition(partitions, "doc_id"))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
+    """Give a table of vectors that also has many columns with clashing names."""
+    table = small_table(spark, rows, "vec_id long, embedding array<float>")
+    return with_clashing_columns(table.repartition(partitions, "vec_id"))
+
+
 def data_folder(folder, **tables: DataFrame) -> str:
     """Store tables as the named queries expect them."""
     for name, table in tables.items():
