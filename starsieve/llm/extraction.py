@@ -4,10 +4,11 @@ The first pass judges each block alone, by its length and its densities of links
 The second lets the blocks that remain in doubt follow their nearest decided neighbours (after
 Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora", 2011).
 
-Markup shifts the odds. Menus, footers and the like are never content. Inside a declared article, a
-lack of stop words only puts a block in doubt, since it may be a table, code or another language.
+Every visible block goes through both passes. Markup removes none; it only gives each a `Hint` that
+moves the limits, so that a page of nothing but ``div`` elements is judged almost as well.
 """
 
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm.batches import Columns, map_texts, text_or_empty
-from starsieve.llm.page_blocks import HEADINGS, Block, Zone, blocks_of
+from starsieve.llm.page_blocks import HEADINGS, Block, Furniture, Zone, blocks_of
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -33,6 +34,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# In looking for the part of a page that has its content, text in an article or under the headline
+# counts so many times as much, and text in furniture so many times less.
+DECLARED_WEIGHT = 4
+FURNITURE_WEIGHT = 16
+
+_WORD = re.compile(r"\w+")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -41,6 +49,7 @@ class BlockRules:
     A block is good from ``long`` up if a share of ``many_stop_words`` of its words are stop words.
     It is in doubt if it is below ``short``, or has at least ``few_stop_words``. It is bad if more
     than ``max_link_density`` of it is link text, or ``max_article_link_density`` in the article.
+    Against the hint of the markup, a block must be ``overriding`` times as long.
     """
 
     short: int = 70
@@ -49,6 +58,7 @@ class BlockRules:
     many_stop_words: float = 0.18
     max_link_density: float = 0.33
     max_article_link_density: float = 0.7
+    overriding: float = 5
     stop_words: frozenset[str] = STOP_WORDS
 
 
@@ -59,83 +69,123 @@ class Verdict(Enum):
     GOOD = "good"
 
 
-def judge_alone(block: Block, rules: BlockRules, in_article: bool) -> Verdict:
-    """Classify a block by its link density, length and stop-word density."""
-    max_link_density = rules.max_article_link_density if in_article else rules.max_link_density
-    if block.link_density > max_link_density:
-        return Verdict.SHORT if in_article and block.tag == "h1" else Verdict.BAD
-    if len(block.text) < rules.short:
+class Hint(Enum):
+    """Where the markup puts a block: in furniture, beside a titled article, or in the article."""
+
+    FURNITURE = "furniture"
+    BESIDE = "beside"
+    NONE = "none"
+    ARTICLE = "article"
+
+
+def stop_word_densities(blocks: Sequence[Block], rules: BlockRules) -> list[float]:
+    """Give each block's share of stop words, or 1 for all if the list does not fit the language."""
+    words = [_WORD.findall(block.text.lower()) for block in blocks]
+    counts = [sum(map(rules.stop_words.__contains__, own)) for own in words]
+    if 2 * sum(counts) < rules.few_stop_words * sum(map(len, words)):
+        return [1.0] * len(blocks)
+    return [count / max(len(own), 1) for count, own in zip(counts, words)]
+
+
+def judge_alone(block: Block, density: float, hint: Hint, rules: BlockRules) -> Verdict:
+    """Classify a block by its link density, its length and its density of stop words.
+
+    An article may hold tables, code and single words, so stop words are not asked of it.
+    """
+    length = len(block.text)
+    if hint is Hint.ARTICLE:
+        if block.link_density > rules.max_article_link_density and block.tag != "h1":
+            return Verdict.BAD
+        is_text = length >= rules.short or block.tag == "p" or block.tag in HEADINGS
+        return Verdict.GOOD if is_text else Verdict.SHORT
+    if block.link_density > rules.max_link_density:
+        return Verdict.BAD
+    is_prose = density >= rules.many_stop_words
+    if hint is not Hint.NONE:
+        doubt = Verdict.NEAR_GOOD if hint is Hint.BESIDE else Verdict.SHORT
+        return doubt if is_prose and length >= rules.overriding * rules.long else Verdict.BAD
+    if length < rules.short:
         return Verdict.SHORT
-    words = block.text.lower().replace(",", " ").replace(".", " ").split()
-    density = sum(map(rules.stop_words.__contains__, words)) / max(len(words), 1)
-    if density >= rules.many_stop_words and len(block.text) >= rules.long:
+    if is_prose and length >= rules.long:
         return Verdict.GOOD
-    return Verdict.NEAR_GOOD if in_article or density >= rules.few_stop_words else Verdict.BAD
+    return Verdict.NEAR_GOOD if density >= rules.few_stop_words else Verdict.BAD
 
 
-def _neighbours(verdicts: Sequence[Verdict], edge: Verdict) -> list[tuple[Verdict, Verdict]]:
+def _neighbours(verdicts: Sequence[Verdict]) -> list[tuple[Verdict, Verdict]]:
     """Give each block's nearest decided verdict on either side; a decided block gets its own."""
 
     def carried(along: Sequence[Verdict]) -> list[Verdict]:
-        decided = (Verdict.GOOD, Verdict.BAD)
+        decided, edge = (Verdict.GOOD, Verdict.BAD), Verdict.BAD
         return [*accumulate(along, lambda last, own: own if own in decided else last, initial=edge)]
 
     return list(zip(carried(verdicts)[1:], carried(verdicts[::-1])[:0:-1]))
 
 
 def follow_neighbours(
-    blocks: Sequence[Block], verdicts: Sequence[Verdict], in_article: bool
+    blocks: Sequence[Block], verdicts: Sequence[Verdict], hints: Sequence[Hint]
 ) -> list[bool]:
     """Decide the blocks in doubt, and tell for every block whether it is kept.
 
     A nearly good block needs one good neighbour, and a short heading a good one after it. Any other
-    short block then needs two, or one inside an article. The edges of an article count as good,
-    and those of a page as bad.
+    short block then needs two, or one inside an article. The edges of the page count as bad. A page
+    without any good block would lose all its text, so there the nearly good ones are good, and so
+    are the short ones of the article.
     """
-    edge = Verdict.GOOD if in_article else Verdict.BAD
-    settled = list(verdicts)
-    for index, sides in enumerate(_neighbours(verdicts, edge)):
-        if verdicts[index] is Verdict.NEAR_GOOD:
-            settled[index] = Verdict.GOOD if Verdict.GOOD in sides else Verdict.BAD
-        elif blocks[index].tag in HEADINGS and sides[1] is Verdict.GOOD:
-            settled[index] = Verdict.GOOD
-    needed = 1 if in_article else 2
-    return [sides.count(Verdict.GOOD) >= needed for sides in _neighbours(settled, edge)]
-
-
-def _length(blocks: Sequence[Block]) -> int:
-    return sum(len(block.text) for block in blocks)
-
-
-def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
-    """Drop furniture, unless it has the headline and most other text: then it wraps the page."""
-    lengths = Counter()
-    for block in blocks:
-        lengths[block.furniture] += len(block.text) * (block.tag != "h1")
+    settled, has_good = list(verdicts), Verdict.GOOD in verdicts
+    for index, sides in enumerate(_neighbours(verdicts)):
+        is_short_in_article = (verdicts[index], hints[index]) == (Verdict.SHORT, Hint.ARTICLE)
+        if verdicts[index] is Verdict.NEAR_GOOD or is_short_in_article:
+            settled[index] = Verdict.GOOD if Verdict.GOOD in sides or not has_good else Verdict.BAD
+    return [
+        after is Verdict.GOOD and (before is Verdict.GOOD or block.tag in HEADINGS)
+        for block, (before, after) in zip(blocks, _neighbours(settled))
+    ]
+
+
+def _wrappers(blocks: Sequence[Block], amounts: Sequence[int]) -> frozenset[Furniture]:
+    """Find the supposed furniture, such as a page-wide form, that in fact encloses the content."""
     titled = {block.furniture for block in blocks if block.tag == "h1"}
-    wrappers = {number for number in titled if 2 * lengths[number] > lengths.total()}
-    return [block for block in blocks if not block.furniture or block.furniture in wrappers]
-
-
-def _declared_article(blocks: Sequence[Block]) -> list[Block]:
-    """Give the most clearly marked zone that has the headline or half of the text, if any does."""
+    weights = Counter({frozenset(): 0})
+    for block, amount in zip(blocks, amounts):
+        if all(each.may_wrap for each in block.furniture):
+            declared = (block.zone is Zone.ARTICLE) + (block.furniture in titled)
+            doubt = FURNITURE_WEIGHT ** len(block.furniture)
+            weights[block.furniture] += amount * DECLARED_WEIGHT**declared / doubt
+    return max(weights, key=weights.get)
+
+
+def hints_of(blocks: Sequence[Block], densities: Sequence[float], rules: BlockRules) -> list[Hint]:
+    """Read the markup, but believe it only as far as it agrees with where the text lies."""
+
+    def amount_of_text(block: Block, density: float) -> int:
+        verdict = judge_alone(block, density, Hint.NONE, rules)
+        if block.furniture and block.zone is not Zone.ARTICLE:
+            return len(block.text) * (verdict is Verdict.GOOD)
+        if block.zone:
+            return len(block.text) * (block.link_density <= rules.max_article_link_density)
+        return len(block.text) * (verdict in (Verdict.GOOD, Verdict.NEAR_GOOD))
+
+    amounts = list(map(amount_of_text, blocks, densities))
+    wrappers = _wrappers(blocks, amounts)
+    hints = [Hint.NONE if block.furniture <= wrappers else Hint.FURNITURE for block in blocks]
+    free = [index for index, hint in enumerate(hints) if hint is Hint.NONE]
     for zone in (Zone.ARTICLE, Zone.MAIN):
-        inside = [block for block in blocks if block.zone >= zone]
-        if any(block.tag == "h1" for block in inside) or 2 * _length(inside) >= _length(blocks):
-            return inside
-    return []
+        inside = {index for index in free if blocks[index].zone >= zone}
+        if 2 * sum(amounts[index] for index in inside) > sum(amounts[index] for index in free):
+            beside = Hint.BESIDE if any(blocks[at].tag == "h1" for at in inside) else Hint.NONE
+            for index in free:
+                hints[index] = Hint.ARTICLE if index in inside else beside
+            break
+    return hints
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Give the blocks of a page that both passes keep, one per line."""
-    blocks = _without_furniture(blocks_of(html))
-    article = _declared_article(blocks)
-    blocks = article or blocks
-    verdicts = [judge_alone(block, rules, bool(article)) for block in blocks]
-    if Verdict.GOOD not in verdicts:
-        # A page without any long paragraph would otherwise lose all its text.
-        verdicts = [Verdict.GOOD if each is Verdict.NEAR_GOOD else each for each in verdicts]
-    kept = follow_neighbours(blocks, verdicts, bool(article))
+    blocks = blocks_of(html)
+    densities = stop_word_densities(blocks, rules)
+    hints = hints_of(blocks, densities, rules)
+    verdicts = [judge_alone(*facts, rules) for facts in zip(blocks, densities, hints)]
+    kept = follow_neighbours(blocks, verdicts, hints)
     return "\n".join(block.text for block, is_kept in zip(blocks, kept) if is_kept)
 
 

@@ -28,17 +28,33 @@ CLOSED_BY_SIBLING = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements, and words of class, id and role, that mark page furniture or the main content.
+# Elements and roles that declare page furniture.
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs byline comment"
-    " comments complementary consent contentinfo cookie cookies copyright dialog disclaimer foot"
-    " footer header masthead menu modal nav navbar navigation newsletter notice pagination popup"
-    " promo related replies reply search share side sidebar social sponsor sponsored subscribe"
-    " toolbar widget".split()
+FURNITURE_ROLES = frozenset(
+    "alert banner complementary contentinfo dialog navigation search".split()
+)
+
+# Words of class names and ids. The clear ones mean furniture in any class name. The vague ones are
+# also topics, and count only in a name that has nothing else but words for places and content.
+COMMENT_WORDS = frozenset("comment comments replies".split())
+CLEAR_WORDS = COMMENT_WORDS | frozenset(
+    "ads advert advertisement adverts breadcrumb breadcrumbs byline consent footer masthead nav"
+    " navbar newsletter pagination popup promo sidebar sponsored".split()
+)
+VAGUE_WORDS = frozenset(
+    "ad alert banner cookie cookies copyright dialog disclaimer foot header menu modal navigation"
+    " notice related reply search share side social sponsor subscribe toolbar".split()
+)
+PLACE_WORDS = frozenset(
+    "area articles bar block bottom box buttons col column container global info inner item left"
+    " links list page panel posts primary right secondary section site slot top unit widget wrap"
+    " wrapper".split()
 )
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 
+# Further nesting says nothing new, and would cost quadratic time on a page of unclosed menus.
+DEEPEST_FURNITURE = 8
+
 # A class like "has-sidebar" or "tag-search" names an element's neighbours or topic, not its kind.
 _DESCRIPTIONS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S+")
 _NAME_WORDS = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -53,15 +69,23 @@ class Zone(IntEnum):
     ARTICLE = 2
 
 
+class Furniture(NamedTuple):
+    """An element that looks like a menu or the like. Some turn out to wrap a whole page."""
+
+    number: int
+    may_wrap: bool
+    may_hold_title: bool
+
+
 @dataclass
 class Block:
-    """A paragraph-like run of text. ``furniture`` numbers the menu or the like it is in, if any."""
+    """A paragraph-like run of text, with the ``furniture`` that encloses all of it."""
 
     text: str
     tag: str
     link_density: float
     zone: Zone
-    furniture: int
+    furniture: frozenset[Furniture]
 
 
 class _Place(NamedTuple):
@@ -70,8 +94,7 @@ class _Place(NamedTuple):
     tag: str = ""
     block_tag: str = ""
     zone: Zone = Zone.UNMARKED
-    furniture: int = 0
-    may_hold_title: bool = False
+    furniture: frozenset[Furniture] = frozenset()
     is_link: bool = False
     is_unseen: bool = False
 
@@ -85,6 +108,7 @@ class _Segmenter(HTMLParser):
         self._n_furniture = 0
         self._parts: list[str] = []
         self._first_place: _Place | None = None
+        self._furniture: frozenset[Furniture] = frozenset()
         self._link_length = 0
         self._after_line_break = False
 
@@ -118,7 +142,9 @@ class _Segmenter(HTMLParser):
             return
         self._parts.append(data)
         if data.strip():
-            self._first_place = self._first_place or place
+            if not self._first_place:
+                self._first_place, self._furniture = place, place.furniture
+            self._furniture &= place.furniture
             self._after_line_break = False
             self._link_length += len(" ".join(data.split())) if place.is_link else 0
 
@@ -130,38 +156,54 @@ class _Segmenter(HTMLParser):
         if place := self._first_place:
             text = " ".join("".join(self._parts).split())
             density = self._link_length / len(text)
-            self.blocks.append(Block(text, place.block_tag, density, place.zone, place.furniture))
+            self.blocks.append(Block(text, place.block_tag, density, place.zone, self._furniture))
         self._parts, self._first_place, self._link_length = [], None, 0
 
     def _enter(self, tag: str, attributes: dict) -> _Place:
-        _, block_tag, zone, furniture, may_hold_title, is_link, is_unseen = self._places[-1]
-        words = _words_of(tag, attributes) if attributes else set()
-        marks = (words & FURNITURE_WORDS) | ({tag} & FURNITURE)
-        if marks and tag in BLOCKS:
-            may_hold_title = marks == {"header"} and zone > Zone.UNMARKED and not furniture
+        _, block_tag, zone, furniture, is_link, is_unseen = self._places[-1]
+        classes, ids = _names_of(tag, attributes) if attributes else ([], [])
+        declared = ({tag} & FURNITURE) | ({attributes.get("role")} & FURNITURE_ROLES)
+        marks = declared | _furniture_words(classes, ids)
+        if marks and block_tag != "pre" and len(furniture) < DEEPEST_FURNITURE:
             self._n_furniture += 1
-            furniture = self._n_furniture
-        elif tag == "article":
+            may_wrap = declared <= {"form", "header"} and not marks & COMMENT_WORDS
+            may_hold_title = marks == {"header"} and zone > Zone.UNMARKED
+            furniture |= {Furniture(self._n_furniture, may_wrap, may_hold_title)}
+        if tag == "article":
             zone = Zone.ARTICLE
-        elif tag == "main" or words & CONTENT_WORDS:
+        elif tag == "main" or not marks and any(name & CONTENT_WORDS for name in classes + ids):
             zone = max(zone, Zone.MAIN)
-        if tag in HEADINGS and may_hold_title:
-            furniture = 0
+        if tag in HEADINGS:
+            furniture = frozenset(each for each in furniture if not each.may_hold_title)
 
-        is_inline_furniture = bool(marks) and tag not in BLOCKS and block_tag != "pre"
-        is_unseen |= tag in UNSEEN or is_inline_furniture or _is_hidden(attributes)
+        is_unseen |= tag in UNSEEN or _is_hidden(attributes)
         is_link |= tag == "a" and "href" in attributes
         block_tag = tag if tag in BLOCKS else block_tag
-        return _Place(tag, block_tag, zone, furniture, may_hold_title, is_link, is_unseen)
+        return _Place(tag, block_tag, zone, furniture, is_link, is_unseen)
+
 
+def _names_of(tag: str, attributes: dict) -> tuple[list[set[str]], list[set[str]]]:
+    """Give the words of each of an element's class-like names, and those of its id.
+
+    The id of a heading or a section only repeats a title, unless it says that comments follow.
+    """
+
+    def split(*sources: str) -> list[set[str]]:
+        names = _DESCRIPTIONS.sub("", " ".join(attributes.get(each) or "" for each in sources))
+        return [set(map(str.lower, _NAME_WORDS.findall(name))) for name in names.split()]
 
-def _words_of(tag: str, attributes: dict) -> set[str]:
-    """Give the words that name an element's kind. The id of a heading only repeats its text."""
     if tag in ("html", "body"):
-        return set()
-    telling = ("class", "itemprop", "role", *(() if tag in HEADINGS else ("id",)))
-    names = " ".join(attributes.get(name) or "" for name in telling)
-    return {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIONS.sub("", names))}
+        return [], []
+    ids = [] if tag in HEADINGS else split("id")
+    if tag == "section":
+        ids = [name for name in ids if name & (COMMENT_WORDS | CONTENT_WORDS)]
+    return split("class", "itemprop", "role"), ids
+
+
+def _furniture_words(classes: list[set[str]], ids: list[set[str]]) -> set[str]:
+    telling = (name - PLACE_WORDS - CONTENT_WORDS for name in classes + ids)
+    whole_names = (name for name in telling if not name - CLEAR_WORDS - VAGUE_WORDS)
+    return set().union(*whole_names, *(name & CLEAR_WORDS for name in classes))
 
 
 def _is_hidden(attributes: dict) -> bool:

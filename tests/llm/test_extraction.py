@@ -2,13 +2,14 @@
 
 import html
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from starsieve.llm import queries
-from starsieve.llm.extraction import extract_main_text, main_text
+from starsieve.llm.extraction import STOP_WORDS, extract_main_text, main_text
 from starsieve.llm.page_blocks import blocks_of
 from starsieve.sources.tables import small_table
 from tests.llm.support import assert_same, supplied, with_clashing_columns
@@ -65,6 +66,80 @@ def test_a_form_around_the_whole_page_and_an_article_for_a_teaser_do_not_hide_th
     assert main_text(source).splitlines() == ["Title", GOOD]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', "form"])
+def test_an_article_stays_inside_whatever_wraps_the_page(wrapper):
+    source = f"""<{wrapper}><article><header><h1>Title</h1></header><p>{GOOD}</p></article>
+        <div class="sidebar">{GOOD}</div>"""
+    assert main_text(source).splitlines() == ["Title", GOOD]
+    assert main_text(f"<header><h1>Site</h1></header><{wrapper}><article><p>Brief.") == "Brief."
+
+
+@pytest.mark.parametrize(
+    "name", ['class="text-widget"', 'id="side-effects"', 'id="related-work"', 'id="search"']
+)
+def test_one_word_of_a_name_removes_no_prose(name):
+    source = f"<article><h1>Title</h1><p>{GOOD}<section {name}><h2>Part</h2><p>Brief.</section>"
+    assert main_text(source).splitlines() == ["Title", GOOD, "Part", "Brief."]
+    assert main_text(f"<section {name}><p>{GOOD}</section>" * 2).splitlines() == [GOOD] * 2
+
+
+def test_no_name_takes_a_word_out_of_a_sentence():
+    source = '<article><p>Do <b class="alert">not</b> look at the sun.<p><i class="ad">Buy!</i>'
+    assert main_text(source) == "Do not look at the sun."
+
+
+def test_a_language_without_a_stop_list_is_judged_by_length_and_links():
+    russian = " ".join(["Свет далёкой галактики отклоняется массой, которую никто не видел."] * 4)
+    source = page(LINKS, russian, "Итак.", russian, "Наверх", LINKS)
+    assert main_text(source).splitlines() == [russian, "Итак.", russian]
+
+
+def test_the_text_outweighs_markup_that_points_elsewhere_but_comments_never_do():
+    assert main_text(f"<article><h1>Title</h1></article>{page(GOOD)}") == f"Title\n{GOOD}"
+    essay = " ".join([GOOD] * 5)
+    assert essay in main_text(f"<p>{GOOD}<aside>{essay}</aside><p>{GOOD}")
+    assert main_text(f'<p>{NEAR_GOOD}<div id="comments">{page(essay) * 20}') == NEAR_GOOD
+
+
+def plain_passes(source: str) -> list[str]:
+    """Apply the rules in the most direct way, to a page of nothing but divisions and links."""
+    texts, links = [], []
+    for part in re.split("</?div>", source):
+        if text := " ".join(html.unescape(re.sub("<.*?>", "", part)).split()):
+            texts.append(text)
+            links.append(sum(len(html.unescape(a)) for a in re.findall("<a .*?>(.*?)</a>", part)))
+    is_stop = [[word in STOP_WORDS for word in re.findall(r"\w+", t.lower())] for t in texts]
+    fits = sum(map(sum, is_stop)) >= 0.05 * sum(map(len, is_stop))
+    marks = ""
+    for text, linked, flags in zip(texts, links, is_stop):
+        density = sum(flags) / max(len(flags), 1) if fits else 1
+        by_words = "G" if density >= 0.18 and len(text) >= 200 else "n" if density >= 0.1 else "B"
+        marks += "B" if linked > 0.33 * len(text) else "s" if len(text) < 70 else by_words
+    run = "[sn]*G[snG]*" if "G" in marks else ".+"
+    marks = re.sub(run, lambda found: found[0].replace("n", "G"), marks)
+    marks = re.sub("(?<=G)s+(?=G)", lambda found: "G" * len(found[0]), marks)
+    return [text for text, mark in zip(texts, marks) if mark == "G"]
+
+
+def article(source: str) -> str:
+    blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", source)[1])
+    texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
+
+def test_the_passes_alone_find_the_supplied_articles_once_all_hints_are_gone(data_folders):
+    n_kept = n_true = n_both = 0
+    for (source,) in supplied(data_folders["sf0.1"], "pages", "html"):
+        structure = r"<(/?)(?:nav|ul|li|article|h1|p|footer|div)\b[^>]*>"
+        bare = re.sub(structure, r"<\1div>", source[source.index("<body>") :])
+        text = main_text(bare)
+        assert text == "\n".join(plain_passes(bare))
+        kept, true = Counter(text.split()), Counter(article(source).split())
+        n_kept, n_true = n_kept + kept.total(), n_true + true.total()
+        n_both += (kept & true).total()
+    assert n_both / n_kept > 0.95 and n_both / n_true > 0.9
+
+
 @pytest.mark.parametrize(
     "source, texts",
     [
@@ -104,11 +179,6 @@ def test_odd_rows_have_defined_results(spark):
 
 
 def test_the_supplied_pages_give_exactly_their_articles(spark, data_folders):
-    def article(source: str) -> str:
-        blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", source)[1])
-        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
-
     rows = supplied(data_folders["sf0.1"], "pages", "page_id", "url", "html")
     expected = [(*row[:2], article(row[2]), len(article(row[2]))) for row in rows]
     assert_same(queries.page_texts(spark, data_folders["sf0.1"]), expected)
