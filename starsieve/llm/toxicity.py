@@ -42,7 +42,7 @@ class ToxicitySettings:
 
     The n-grams of lower-cased texts are hashed into ``2 ** hash_bits`` buckets. ``smoothing`` adds
     that many imaginary texts to each, in the proportion of the classes. A feature needs a log-count
-    ratio of ``min_ratio`` and ``min_toxic_texts``, and the ``max_features`` most telling are used.
+    ratio of ``min_ratio`` and ``min_toxic_texts``. All buckets that have both are used.
 
     The counts cover all labelled texts. Only the regression is fitted on a bounded sample: texts
     are drawn by their hash, at the rate that gives at most about ``max_sample_values`` non-zero
@@ -55,7 +55,6 @@ class ToxicitySettings:
     smoothing: float = 4.0
     min_ratio: float = 0.7
     min_toxic_texts: int = 3
-    max_features: int = 2**16
     max_sample_values: int = 3_000_000
     penalty: float = 0.1
 
@@ -110,7 +109,9 @@ class ToxicityModel:
         """Restore what `save` stored."""
         settings, buckets, ratios, weights, bias = release.read("toxicity_model").first()
         arrays = np.array(buckets, int), np.array(ratios), np.array(weights)
-        return cls(ToxicitySettings(**json.loads(settings)), *arrays, bias)
+        stored = json.loads(settings)
+        known = {name: stored[name] for name in asdict(ToxicitySettings())}
+        return cls(ToxicitySettings(**known), *arrays, bias)
 
 
 def count_ngrams(
@@ -180,7 +181,7 @@ def _texts_per_bucket(examples: DataFrame, settings: ToxicitySettings) -> DataFr
 def _telling_buckets(
     examples: DataFrame, n_clean: int, n_toxic: int, settings: ToxicitySettings
 ) -> pa.Table:
-    """Give the chosen buckets with their ``ratio`` and their counts of texts."""
+    """Give the chosen buckets with their ``ratio`` and counts; the hash space bounds them."""
     prior = settings.smoothing / (n_clean + n_toxic)
     ratio = F.log((F.col("toxic") / n_toxic + prior) / (F.col("clean") / n_clean + prior))
     return (
@@ -188,9 +189,8 @@ def _telling_buckets(
         .withColumn("ratio", ratio)
         .where(F.col("ratio") >= settings.min_ratio)
         .where(F.col("toxic") >= settings.min_toxic_texts)
-        .orderBy(F.desc(F.col("ratio") * F.sqrt("toxic")), "bucket")
-        .limit(settings.max_features)
         .toArrow()
+        .sort_by("bucket")
     )
 
 

@@ -78,6 +78,35 @@ def test_features_are_scaled_by_the_log_count_ratio_of_distinct_texts(spark):
     assert ratios == pytest.approx([np.log((3 / 3 + 0.4) / (0 / 7 + 0.4))] * 6)
 
 
+def plain_buckets(text: str | None) -> Counter:
+    padded, buckets = f" {(text or '').lower()} ", Counter()
+    for start in range(len(padded)):
+        state = 1
+        for size, character in enumerate(padded[start : start + 5], 1):
+            state = (state ^ ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+            buckets[state >> 42] += size >= 3
+    return +buckets
+
+
+def test_scores_equal_a_plain_sum_over_each_texts_ngrams(spark, model):
+    rows = odd_rows()[:6] + [(i, insulting(prose(5 * i, i), i)) for i in range(1, 30)]
+    factors, expected = dict(zip(model.buckets, model.ratios * model.weights)), {}
+    for doc_id, text in rows:
+        counts, length = plain_buckets(text).items(), len(text or "") + 500
+        margin = sum(factors.get(bucket, 0) * (n * 2000 / length) ** 0.5 for bucket, n in counts)
+        expected[doc_id] = 1 / (1 + np.exp(-margin - model.bias))
+    scores = score_toxicity(documents(spark, rows), model).drop("predicted")
+    assert dict(tuples(scores)) == pytest.approx(expected, rel=1e-9)
+
+
+def test_every_qualifying_ngram_of_very_long_labelled_texts_becomes_a_feature(spark):
+    rant = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz", k=300_000))
+    rows = [(i, f"{rant}{rant}{i}") for i in range(3)] + [(i, str(i)) for i in range(3, 10)]
+    model = train_toxicity(documents(spark, rows), labels(spark, enumerate([1] * 3 + [0] * 7)))
+    shared = plain_buckets(rant + rant[:5]).keys() - plain_buckets(rant[:5]).keys()
+    assert len(shared) > 400_000 and shared <= set(model.buckets)
+
+
 def test_unseen_insulting_texts_go_and_odd_rows_stay(spark, model):
     clean = [*odd_rows(), *((i, prose(60, i)) for i in range(1000, 1040))]
     toxic = [(i, insulting(prose(60, i), i)) for i in range(2000, 2040)]
