@@ -38,6 +38,23 @@ FULL_GROUP_IBANS = {
     32: "LC",
 }
 
+SECRET_WORDS = ("authorization", "bearer", "credential", "key", "password", "secret", "token")
+
+# What is assigned to a name such as db_password: any quoted word, or a bare one with a digit.
+_SECRET_NAME = "(?i:passw(?:or)?d|secret|token|(?:api|access|secret)[_-]?key)"
+_ASSIGNMENT = _SECRET_NAME + """["']? {0,3}[:=] {0,3}"""
+_ASSIGNED_SECRET = (
+    rf"""(?<=["'])(?<={_ASSIGNMENT}.)[^\s"']{{6,}}+(?=["'])"""
+    rf"""|(?<=[:=] ?)(?<={_ASSIGNMENT})(?=[^\s"',;&0-9]{{0,64}}+[0-9])[^\s"',;&]{{8,}}+"""
+)
+
+# Credentials that announce themselves: private key blocks, and the prefixes of common services.
+_ACCESS_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]{0,20}KEY-----"
+    r"|(?=[Agsx])(?<![A-Za-z0-9])(?:AKIA|gh[pousr]_|sk_live_|xox[abp]-)[A-Za-z0-9-]{16,}+"
+)
+_LONG_CODE = "(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{24,}+={0,2}"
+
 SPANS_TYPE = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
@@ -97,6 +114,11 @@ def _could_be_issued(match: Column) -> Column:
     return ~match.rlike("^(?:000|666|9)|-00-|0000$")
 
 
+def _looks_random(match: Column) -> Column:
+    """Tell a generated code, in which letters and digits keep alternating, from a long name."""
+    return F.regexp_count(match, F.lit("[A-Za-z][0-9]")) >= 3
+
+
 @dataclass(frozen=True)
 class Detector:
     """One kind of personal data.
@@ -150,7 +172,10 @@ DETECTORS = (
         context=("account", "bank", "bic", "iban", "swift", "transfer"),
         confirms=passes_mod_97,
     ),
-    # The last two have no checksum and look like many other numbers, so they need their context.
+    Detector("secret", _ASSIGNED_SECRET, score=0.6, context=SECRET_WORDS),
+    Detector("access_key", _ACCESS_KEY, score=0.85, context=SECRET_WORDS),
+    # The rest have no checksum and look like many other codes, so they need their context.
+    Detector("token", _LONG_CODE, score=0.25, context=SECRET_WORDS, confirms=_looks_random),
     Detector(
         "ssn",
         r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?![0-9-])",
@@ -169,8 +194,8 @@ DETECTORS = (
     ),
 )
 
-# Every span of `DETECTORS` has one of these characters.
-ANY_CLUE = "[0-9@]"
+# A text with any span of `DETECTORS` has one of these.
+ANY_CLUE = "[0-9@:=_]|-----|AKIA|xox"
 
 
 def _blocks(items: Column) -> Column:
