@@ -73,6 +73,12 @@ NOTICES = (
         " of the GNU Lesser General Public License as published by the Free Software Foundation;"
         " either version 2.1 of the License, or (at your option) any later version.",
     ),
+    Template(
+        "lgpl",
+        "This program is free software: you can redistribute it and/or modify it under the terms"
+        " of the GNU Lesser General Public License as published by the Free Software Foundation,"
+        " either version 3 of the License, or (at your option) any later version.",
+    ),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"

@@ -119,20 +119,25 @@ def _bands(hits: DataFrame, k: int, max_drift: int) -> DataFrame:
 
 
 def _verified(bands: DataFrame, k: int) -> DataFrame:
-    """Score each band by the template words that truly equal k-grams cover, in order."""
+    """Score each band by the template words that truly equal k-grams cover, in order.
 
-    def chain(first: Column, last: Column, offset: Column, covered: Column) -> Column:
-        parts = {"first": first, "last": last, "offset": offset, "covered": covered}
-        return F.struct(*(part.cast("int").alias(name) for name, part in parts.items()))
+    Words that were put in count against it, since a single one can name another licence.
+    """
+
+    def chain(*parts: Column) -> Column:
+        names = ("first", "last", "offset", "covered", "inserted")
+        return F.struct(*(part.cast("int").alias(name) for name, part in zip(names, parts)))
 
     def extend(so_far: Column, vote: Column) -> Column:
-        advance = F.least(vote["position"] - so_far["last"], vote["offset"] - so_far["offset"])
+        in_text = vote["position"] - so_far["last"]
+        advance = F.least(in_text, vote["offset"] - so_far["offset"])
         first = F.coalesce(so_far["first"], vote["position"])
         covered = so_far["covered"] + F.least(advance, F.lit(k))
-        longer = chain(first, vote["position"], vote["offset"], covered)
+        inserted = F.coalesce(so_far["inserted"] + in_text - advance, F.lit(0))
+        longer = chain(first, vote["position"], vote["offset"], covered, inserted)
         return F.when(vote["is_true"] & (advance > 0), longer).otherwise(so_far)
 
-    nothing = chain(F.lit(None), F.lit(-k), F.lit(-k), F.lit(0))
+    nothing = chain(F.lit(None), F.lit(-k), F.lit(-k), F.lit(0), F.lit(None))
     chains = F.array(F.aggregate(F.sort_array("votes"), nothing, extend))
     return (
         bands.select("row", *_TEMPLATE_COLUMNS, F.inline(chains))
@@ -140,7 +145,7 @@ def _verified(bands: DataFrame, k: int) -> DataFrame:
             "*",
             "bigint(first) AS first_word",
             f"bigint(last) + {k} AS end_word",
-            "covered / template_words AS score",
+            "covered / (template_words + inserted) AS score",
         )
         .where("score >= min_score")
     )
@@ -169,9 +174,9 @@ def scan_licenses(
 
     Words lie between ASCII characters other than letters and digits, with A-Z in lower case. A
     finding has ``first_word`` and ``end_word`` (from 0, the end excluded), the ``template`` by its
-    position in ``templates``, its ``label``, and as ``score`` the share of its words that were
-    confirmed. Findings are in order of position. Every place of a phrase is reported; of
-    overlapping notices only the best is, on a tie the longer and then the first.
+    position in ``templates``, its ``label``, and as ``score`` its confirmed words over its words
+    and those put in among them. Findings are in order of position. Every place of a phrase is
+    reported; of overlapping notices only the best is, on a tie the longer and then the first.
 
     Null and empty texts have no words and no findings, and long ones are scanned whole. Repeated
     rows and null ids are scanned like any other row. Other columns are ignored, and an empty table

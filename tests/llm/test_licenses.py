@@ -1,10 +1,18 @@
 import random
+from difflib import SequenceMatcher
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from starsieve.llm import licenses, queries
-from starsieve.llm.license_templates import BASE_PHRASES, FURTHER_PHRASES, NOTICES, Template
+from starsieve.llm.license_templates import (
+    BASE_PHRASES,
+    FURTHER_PHRASES,
+    NOTICES,
+    TEMPLATES,
+    Template,
+)
 from starsieve.llm.licenses import scan_licenses
 from tests.llm.support import (
     assert_same,
@@ -72,7 +80,7 @@ def test_edits_move_votes_to_neighbouring_diagonals_which_are_merged(spark):
     ]
     assert findings(spark, list(map(" ".join, copies)), [Template("own", " ".join(words))]) == [
         [("own", 1, 21, 1.0), ("own", 22, 42, 1.0)],
-        [("own", 0, 23, 1.0)],
+        [("own", 0, 23, 20 / 23)],
         [("own", 0, 18, 0.9)],
         [("own", 0, 20, 0.95)],
         [("own", 0, 14, 0.7)],
@@ -88,6 +96,28 @@ def test_each_notice_is_told_from_those_that_read_alike(spark):
     assert findings(spark, texts, NOTICES) == expected
 
 
+def test_the_lesser_licence_is_not_taken_for_the_general_one(spark):
+    general = next(notice.text for notice in NOTICES if notice.label == "gpl-3")
+    lesser = general.replace("GNU General", "GNU Lesser General")
+    found = findings(spark, [lesser, lesser.replace("This program", "Madeup")], TEMPLATES)
+    assert [{label for label, *_ in each} for each in found] == [{"lgpl"}] * 2
+
+
+def test_randomly_edited_notices_score_as_a_word_by_word_alignment_does(spark):
+    words, draw, copies, expected = [f"w{number}" for number in range(40)], random.Random(1), [], []
+    for _ in range(200):
+        copy = list(words)
+        for at in sorted(draw.sample(range(40), draw.randrange(6)), reverse=True):
+            copy[at : at + draw.randrange(3)] = ["x"] * draw.randrange(3)
+        copies.append(" ".join(copy))
+        alignment = SequenceMatcher(None, copy, words).get_matching_blocks()
+        runs = [run for run in alignment if run.size >= 3]
+        inserted = sum(max(new.a - new.b - old.a + old.b, 0) for old, new in pairwise(runs))
+        score = sum(run.size for run in runs) / (len(words) + inserted)
+        expected.append([("own", runs[0].a, runs[-1].a + runs[-1].size, score)] * (score >= 0.7))
+    assert findings(spark, copies, [Template("own", " ".join(words))]) == expected
+
+
 def test_equal_hashes_alone_make_no_finding_even_without_a_broadcast(spark, monkeypatch):
     monkeypatch.setattr(licenses, "_MULTIPLIER", np.uint64(0))
     monkeypatch.setattr(licenses, "BROADCAST_ROWS", 0)
