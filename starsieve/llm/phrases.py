@@ -1,14 +1,16 @@
 """Phrase and proximity search for the passages of many test items in a `PositionalIndex`.
 
-Spark selects the postings of the items' terms and brings each segment's together. There, the rarest
-term of a window proposes where the window might start, and the other terms, from rare to common,
-strike out the starts at whose offset they do not stand.
+Spark selects the postings of the items' terms, and the task that reads a segment searches it, so
+postings are not shuffled. The rarest term of a window proposes where the window might start, and
+the other terms, from rare to common, strike out the starts at whose offset they do not stand.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm import ragged
-from starsieve.llm.batches import text_or_empty
+from starsieve.llm.batches import arrow_schema, text_or_empty
+from starsieve.llm.joins import narrow_side
 from starsieve.llm.postings import PositionalIndex
 from starsieve.llm.words import AT_PUNCTUATION, split_words
 from starsieve.session import stage
@@ -131,9 +134,10 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([starts >> 32, starts & _POSITION, ends & _POSITION])
 
 
-def _search_segment(rows: pa.Table, documents: pa.Table, windows: Windows, slop: int) -> pa.Table:
+def _search_segment(segment: pa.Table, windows: Windows, slop: int) -> pa.Table:
     """Give one segment's rows of `MATCHES_SCHEMA`."""
-    documents = documents.sort_by("ordinal")
+    rows = segment.filter(segment["term"].is_valid())
+    documents = segment.filter(segment["ordinal"].is_valid()).sort_by("ordinal")
     bounds = ragged.offsets(documents["n_words"].to_numpy())
     spans = np.zeros((3, 0), np.int64)
     for found in _occurrences(_Postings(rows, windows.vocabulary), windows.terms, slop):
@@ -155,20 +159,50 @@ def _search_segment(rows: pa.Table, documents: pa.Table, windows: Windows, slop:
     )
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup scanned rows into runs that come from one segment and one ``split`` of a file."""
+
+    def pieces() -> Iterator[tuple[list[int], pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = np.column_stack([batch["segment"], batch["split"]])
+            ends = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for start, end in pairwise([0, *ends.tolist(), len(batch)]):
+                yield keys[start].tolist(), batch[start:end]
+
+    for _, run in groupby(pieces(), itemgetter(0)):
+        yield pa.Table.from_batches(piece for _, piece in run)
+
+
+def _is_whole(stretch: pa.Table) -> bool:
+    """Tell whether a stretch reaches from a segment's first document to the mark of its end."""
+    ordinal, term = stretch["ordinal"], stretch["term"]
+    return ordinal[0].as_py() == 0 and not (ordinal[-1].is_valid or term[-1].is_valid)
+
+
 def _search_block(index: PositionalIndex, windows: Windows, slop: int) -> DataFrame:
-    spark = index.rows.sparkSession
-    terms = pa.table({"term": windows.vocabulary.view(pa.large_string())})
-    terms = F.broadcast(spark.createDataFrame(terms, "term string"))
-    postings = index.postings.join(terms, "term", "left_semi")
-    # Both sides are parts of one table, and cogroup needs them to have columns of their own.
-    documents = index.documents.toDF(*index.documents.columns)
+    """Search segments as they are scanned. Only those that lie across two tasks are gathered."""
+    spark, fields = index.rows.sparkSession, arrow_schema(MATCHES_SCHEMA)
+    # No word is empty, so the empty term can stand for the rows that have none.
+    wanted = [windows.vocabulary.view(pa.large_string()), pa.array([""], pa.large_string())]
+    terms = spark.createDataFrame(pa.table({"wanted": pa.concat_arrays(wanted)}), "wanted string")
+    rows = index.rows.withColumn("split", F.col("_metadata.file_block_start")).drop("text_hash")
+    rows = rows.join(F.broadcast(terms), F.expr("coalesce(term, '') = wanted"), "left_semi")
     shipped = spark.sparkContext.broadcast(vars(windows))
 
-    def search(rows: pa.Table, directory: pa.Table) -> pa.Table:
-        return _search_segment(rows, directory, Windows(**shipped.value), slop)
+    def search(segment: pa.Table) -> pa.Table:
+        return _search_segment(segment, Windows(**shipped.value), slop).cast(fields)
+
+    def search_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in _stretches(batches):
+            put_off = pa.Table.from_pylist([{"segment": stretch["segment"][0].as_py()}], fields)
+            yield from (search(stretch) if _is_whole(stretch) else put_off).to_batches()
 
-    segments = postings.groupBy("segment").cogroup(documents.groupBy("segment"))
-    matches = stage(segments.applyInArrow(search, MATCHES_SCHEMA), "matches")
+    found = stage(rows.mapInArrow(search_in_place, MATCHES_SCHEMA), "matches")
+    matches, cut = found.where("ordinal IS NOT NULL"), found.where("ordinal IS NULL")
+    if not cut.isEmpty():
+        parts = rows.join(narrow_side(cut.select("segment")), "segment", "left_semi")
+        gathered = parts.groupBy("segment").applyInArrow(search, MATCHES_SCHEMA)
+        matches = matches.union(stage(gathered, "matches"))
     shipped.destroy()
     return matches
 

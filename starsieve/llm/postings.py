@@ -21,7 +21,8 @@ from starsieve.llm.words import AT_PUNCTUATION, split_words
 SEGMENT_BYTES = 8 * 2**20
 
 # A row describes either the document at an ordinal, or a term. A term's positions are stored as the
-# gaps between them, the first counted from 0, because small numbers compress well.
+# gaps between them, the first counted from 0, because small numbers compress well. A segment is its
+# documents, then its terms, and then one row of neither, which marks its end.
 SCHEMA = (
     "segment long, ordinal int, doc_id long, text_hash long, n_words long, term string,"
     " gaps array<int>"
@@ -81,6 +82,7 @@ def build_index(
             yield rows(segment, len(batch), ordinal=np.arange(len(batch)), n_words=n_words, **keys)
             terms, gaps = _invert(words)
             yield rows(segment, len(terms), term=terms, gaps=gaps)
+            yield rows(segment, 1)
 
     texts = id_and_text(documents).withColumn("text_hash", text_hash())
     texts.mapInArrow(index, SCHEMA).write.parquet(path, compression="zstd")
