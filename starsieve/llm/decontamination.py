@@ -47,6 +47,17 @@ def measure_overlap(
     return overlap_report(index, find_passages(index, benchmark, window_words, slop))
 
 
+def locate_overlap(
+    documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """Give ``doc_id``, ``item_id``, ``first_word`` and ``end_word`` of every repeated passage.
+
+    See `find_passages` for what counts as one, and `measure_overlap` for odd rows.
+    """
+    passages = find_passages(_index(documents), benchmark, window_words, slop)
+    return passages.drop("segment", "ordinal")
+
+
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:

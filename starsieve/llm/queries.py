@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm import permutations
 from starsieve.llm.batches import text_or_empty
-from starsieve.llm.decontamination import measure_overlap
+from starsieve.llm.decontamination import locate_overlap, measure_overlap
 from starsieve.llm.embeddings import group_similar_vectors
 from starsieve.llm.extraction import extract_main_text
 from starsieve.llm.infilling import fill_in_middle, restored
@@ -18,7 +18,7 @@ from starsieve.llm.license_templates import BASE_PHRASES, TEMPLATES
 from starsieve.llm.licenses import scan_licenses
 from starsieve.llm.neighbours import nearest_neighbours
 from starsieve.llm.packing import cut_documents, place_pieces
-from starsieve.llm.pii import find_personal_data
+from starsieve.llm.pii import find_personal_data, redact_personal_data
 from starsieve.llm.sharding import plan_shards, sized_records
 from starsieve.llm.simhash import group_near_duplicates
 from starsieve.llm.tokens import count_tokens, tokenizer_path
@@ -33,6 +33,7 @@ COUNTING_VOCABULARY = "word_bpe_49k.json"
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 SHARDS = 16
+PROXIMITY_WORDS = 3
 WHITENED_COMPONENTS = 16
 GRID_STEPS = 64
 GRID_ORIGIN = 1_000_000
@@ -104,6 +105,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How does each document read once marks stand in place of its personal data and secrets?"""
+    return redact_personal_data(read_documents(spark, data_dir).select("doc_id", "text"))
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which embeddings of one label are nearly the same, and which of each group stays?"""
     return group_similar_vectors(read_table(spark, data_dir, "embeddings"))
@@ -133,6 +139,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do documents repeat windows of benchmark items with up to three words put in?"""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return locate_overlap(read_documents(spark, data_dir), benchmark, slop=PROXIMITY_WORDS)
+
+
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which of sixteen equally large shards, and where in it, does each document lie?"""
     checksum = F.crc32(text_or_empty()).alias("text_crc32")

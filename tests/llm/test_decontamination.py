@@ -3,6 +3,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from starsieve.llm import phrases, queries
 from starsieve.llm.decontamination import drop_contaminated, measure_overlap
 from starsieve.llm.phrases import find_passages
 from starsieve.llm.postings import PositionalIndex, build_index
+from starsieve.session import overridden
 from starsieve.sources.tables import small_table
 from tests.llm.support import (
     Rows,
@@ -18,6 +20,7 @@ from tests.llm.support import (
     documents,
     odd_rows,
     plain_words,
+    plan_of,
     prose,
     supplied,
     tuples,
@@ -115,6 +118,45 @@ def test_supplied_and_odd_rows_equal_a_lookup_of_every_window(spark, data_folder
     assert_same(queries.benchmark_overlap(spark, data_folder(tmp_path, **tables)), expected)
 
 
+def test_segments_that_lie_across_tasks_give_the_same_matches(spark, repetitive, tmp_path):
+    _, index = repetitive
+    items = benchmark(spark, [(1, "a b c"), (2, "e e")])
+    expected = tuples(find_passages(index, items))
+    pq.write_table(index.rows.toArrow(), tmp_path / "index.parquet", row_group_size=5)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        found = find_passages(PositionalIndex.load(spark, str(tmp_path)), items)
+    assert len(expected) > 20 and "Union" in plan_of(found)
+    assert_same(found, expected)
+
+
+def test_the_proximity_query_equals_a_walk_from_every_word(spark, data_folders, tmp_path):
+    rows = supplied(data_folders["sf0.001"], "documents", "doc_id", "text") + odd_rows()[:5]
+    items = supplied(data_folders["sf0.001"], "benchmark", "item_id", "text")[:30]
+    words = prose(10, 1).split()
+    items.append((-1, " ".join(words)))
+    rows += [(-n, " ".join(["so", *words[:4], *["um"] * n, *words[4:]])) for n in range(1, 5)]
+
+    windows, expected = defaultdict(list), set()
+    for item_id, text in items:
+        terms = plain_words(text)
+        for first in range(max(len(terms) - 9, 1)):
+            windows[terms[first]].append((str(item_id), terms[first : first + 10]))
+    for doc_id, text in rows:
+        words = plain_words(text)
+        for start, word in enumerate(words):
+            for item_id, window in windows.get(word, ()):
+                ahead = iter(reach := words[start : start + len(window) + 3])
+                if all(term in ahead for term in window):
+                    taken = range(start, start + len(reach) - len(list(ahead)))
+                    expected.update((doc_id, item_id, at) for at in taken)
+    assert {doc_id for doc_id, item_id, _ in expected if item_id == "-1"} == {-1, -2, -3}
+
+    tables = {"documents": documents(spark, rows), "benchmark": benchmark(spark, items)}
+    matches = queries.benchmark_proximity(spark, data_folder(tmp_path, **tables))
+    hit_words = F.explode(F.expr("sequence(first_word, end_word - 1)"))
+    assert_same(matches.select("doc_id", "item_id", hit_words), expected)
+
+
 def test_contaminated_documents_go_and_a_passage_cannot_span_two(spark):
     clean = [(1, "red green"), (2, "blue"), (3, None), (None, "green red blue")]
     table = documents(spark, [*clean, (4, "Red, green; BLUE!")], partitions=1)

@@ -1,4 +1,4 @@
-"""All addresses and numbers here are made up for the tests, or are published test values."""
+"""All addresses, numbers and credentials here are made up, or are published test values."""
 
 import hashlib
 import random
@@ -40,6 +40,8 @@ PLAIN_RULES = {
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match: max(map(int, match.split("."))) <= 255),
     "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
+    "secret": ('(?<=token = ")[0-9a-f]+(?=")', bool),
+    "token": ('(?<=token = ")[0-9a-f]+', lambda match: len(re.findall(r"\D\d", match)) >= 3),
 }
 
 
@@ -54,9 +56,10 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
 
 def plain_summary(text: str | None) -> tuple:
     spans = plain_spans(text)
-    spelled = ",".join(":".join(map(str, span)) for span in spans)
-    counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-    return *counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled
+    spelled = [":".join(map(str, span)) for span in spans]
+    counts = [sum(span[0] == kind for span in spans) for kind in queries.BASE_KINDS]
+    base = ",".join(spelled[: sum(counts)])
+    return *counts, hashlib.sha256(base.encode()).hexdigest(), ",".join(spelled)
 
 
 def plain_redaction(text: str | None) -> str | None:
@@ -133,3 +136,29 @@ def test_an_account_number_ends_before_the_capitalised_word_after_it(spark):
     rows = [(n, f"{account} {word}") for n, (account, word) in enumerate(cases)]
     redacted = redact_personal_data(documents(spark, rows)).select("doc_id", "text")
     assert_same(redacted, [(n, f"<IBAN> {word}") for n, (_, word) in enumerate(cases)])
+
+
+def test_credentials_go_while_hashes_and_talk_about_them_stay(spark):
+    # Made up for the test: none of these opens anything.
+    code = "a1b2c3d4" * 4
+    key = "-----BEGIN {0}-----\nbWFkZSB1cA==\n-----END {0}-----".format("RSA PRIVATE KEY")
+    cases = {
+        f'token = "{code}" ends': 'token = "<SECRET>" ends',
+        "{'db_password': 'opensesame'}": "{'db_password': '<SECRET>'}",
+        "?apiKey=madeup1234&page=2": "?apiKey=<SECRET>&page=2",
+        f"Authorization: Bearer {code}==": "Authorization: Bearer <TOKEN>",
+        f"use {'AKIA' + 'MADEUP' * 3}.": "use <ACCESS_KEY>.",
+        f"a {key} b": "a <ACCESS_KEY> b",
+    }
+    harmless = [f"commit {code}", "the token: something else", "key " + "long_name_" * 5 + "v2"]
+    cases |= {text: text for text in [*harmless, "token=" * 50_000]}
+    redacted = redact_personal_data(documents(spark, list(enumerate(cases))))
+    assert_same(redacted.select("doc_id", "text"), enumerate(cases.values()))
+
+
+def test_no_supplied_secret_survives_redaction(spark, data_folders):
+    rows = supplied(data_folders["sf0.1"], "documents", "doc_id", "text")
+    redacted = dict(tuples(queries.redacted_documents(spark, data_folders["sf0.1"])))
+    assert sum(bool(re.search("[0-9a-f]{40}", text)) for _, text in rows) > 100
+    assert not any(re.search("[0-9a-f]{40}", text) for text in redacted.values())
+    assert all(redacted[doc_id] == text for doc_id, text in rows if not re.search("[0-9@]", text))

@@ -6,7 +6,16 @@ import pytest
 
 from starsieve.llm import queries
 from starsieve.llm.sharding import plan_shards, shard_documents, sized_records, write_shards
-from tests.llm.support import assert_same, documents, odd_rows, plan_of, prose, supplied, tuples
+from tests.llm.support import (
+    assert_same,
+    data_folder,
+    documents,
+    odd_rows,
+    plan_of,
+    prose,
+    supplied,
+    tuples,
+)
 
 
 def checked_sizes(placed: list[tuple[str | None, int, int]]) -> list[int]:
@@ -69,3 +78,13 @@ def test_written_shards_give_back_odd_rows_with_all_their_columns(spark, tmp_pat
 def test_fewer_keys_than_shards_leave_shards_empty(spark, rows):
     placed = shard_documents(documents(spark, rows), 4).select("shard", "slot")
     assert_same(placed, [(0, slot) for slot in range(len(rows))])
+
+
+@pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
+def test_the_layout_covers_null_texts_and_an_empty_table(spark, tmp_path, rows):
+    layout = queries.shard_layout(spark, data_folder(tmp_path, documents=documents(spark, rows)))
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in encoded]
+    assert_same(layout.select("doc_id", "size", "text_crc32"), expected)
+    places = set(tuples(layout.select("shard", "slot")))
+    assert len(places) == len(rows) and all((s, at - 1) in places for s, at in places if at)
