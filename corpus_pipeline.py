@@ -20,8 +20,8 @@ from starsieve.llm.decontamination import drop_contaminated
 from starsieve.llm.pii import redact_personal_data
 from starsieve.llm.simhash import drop_near_duplicates
 from starsieve.llm.toxicity import drop_toxic
-from starsieve.session import get_session, scratch_path
-from starsieve.sources.releases import publish
+from starsieve.session import get_session, scratch_path, stage
+from starsieve.sources.releases import Release, publish
 from starsieve.sources.tables import read_table
 
 
@@ -52,7 +52,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and count ``n_chars`` anew where the text changed.
+    """Replace personal data and secrets by marks, and count ``n_chars`` anew where they were.
 
     Every row stays, and rows without personal data, null texts included, stay as they are.
     """
@@ -82,19 +82,28 @@ STAGES = [
     ("packing", pack),
 ]
 
+PUBLISHED = ("personal_data", "packing")
+
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages in the session's shared folder, and give the packed pieces."""
     return run_into(spark, sf_dir, scratch_path(spark, "corpus"))
 
 
+def run_stages(spark: SparkSession, sf_dir: str, release: Release) -> dict[str, DataFrame]:
+    """Give every stage's stored result. Texts that are not yet redacted stay out of the release."""
+    docs, results = queries.read_documents(spark, sf_dir), {}
+    for name, function in STAGES:
+        result = function(spark, docs, sf_dir)
+        docs = release.write(name, result) if name in PUBLISHED else stage(result, name)
+        results[name] = docs
+    return results
+
+
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
-    """Run all stages, and publish their results as one release with a table for each."""
-    docs = queries.read_documents(spark, sf_dir)
+    """Run all stages, publish the redacted documents and their pieces, and give the latter."""
     with publish(spark, output) as release:
-        for name, function in STAGES:
-            docs = release.write(name, function(spark, docs, sf_dir))
-    return docs
+        return run_stages(spark, sf_dir, release)["packing"]
 
 
 if __name__ == "__main__":

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starsieve.llm.packing import assemble_sequences
-from starsieve.sources.releases import latest
+from starsieve.sources.releases import publish
 from starsieve.sources.tables import small_table
 from tests.llm.support import assert_same, data_folder, documents, odd_rows, prose, tuples
 from tests.llm.test_packing import checked_fills
@@ -29,22 +29,23 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     copies = [(400, clean[0][1]), (401, clean[1][1].upper().replace("É", "é").replace("Ñ", "ñ"))]
     copies += [(9999, odd_rows()[-1][1] + " and more")]
     leaking = [(500, f"{prose(40, 500)} {PASSAGE}.")]
-    private = (600, f"{prose(40, 600)} ask someone@example.org")
+    private = (600, f"{prose(40, 600)} ask someone@example.org, password='made-up'")
     rows = clean + toxic + copies + leaking + [private] + odd_rows()
     labels = [(i, int(i >= 300)) for i in range(370)]
 
-    layout = corpus_pipeline.run_into(
-        spark, corpus_folder(spark, tmp_path, rows, labels), f"{tmp_path}/out"
-    )
-    release = latest(spark, f"{tmp_path}/out")
-    redacted = (600, f"{prose(40, 600)} ask <EMAIL>")
+    with publish(spark, f"{tmp_path}/out") as release:
+        folder = corpus_folder(spark, tmp_path, rows, labels)
+        results = corpus_pipeline.run_stages(spark, folder, release)
+    assert set(release.schemas) == {"personal_data", "packing"}
+    layout = release.read("packing")
+    redacted = (600, f"{prose(40, 600)} ask <EMAIL>, password='<SECRET>'")
     repeated = [row for row in odd_rows() if row[0] in (9002, 9003, 9006)][:3]
     changes = [(toxic, []), (copies + repeated, []), (leaking, []), ([private], [redacted])]
     for (name, _), (gone, new) in zip(corpus_pipeline.STAGES[:-1], changes, strict=True):
         for row in gone:
             rows.remove(row)
         rows += new
-        kept = release.read(name)
+        kept = results[name]
         assert kept.columns == [*documents(spark, []).columns, "n_chars"]
         expected = [(i, text, None if text is None else len(text), "extra") for i, text in rows]
         assert_same(kept.select("doc_id", "text", "n_chars", "original"), expected)
