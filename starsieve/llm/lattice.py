@@ -5,7 +5,8 @@ one more often than they would share a cube of the same volume.
 """
 
 import itertools
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -15,6 +16,15 @@ NEIGHBOURS = np.array(
     + [step for step in itertools.product((-0.5, 0.5), repeat=8) if sum(step) % 2 == 0]
 )
 
+# A vector should meet about so many others in vain, however many vectors there are.
+VAIN_MEETINGS = 0.5
+
+# A further block parts some close pairs too, which so many times the tables make up for.
+TABLES_PER_BLOCK = 1.3
+
+# Beyond this the keys would cost more than the comparisons that they save.
+MOST_BLOCKS = 10
+
 
 def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
     """Take the nearest integers, and if their sum is odd, the other one where it hurts least."""
@@ -31,6 +41,14 @@ def nearest_lattice_points(points: np.ndarray) -> np.ndarray:
     return np.where(advantage >= 0, whole, half)
 
 
+def _sharing_curve() -> tuple[np.ndarray, np.ndarray]:
+    """Measure how often two points share a cell, by the deviation of their coordinates' gaps."""
+    random, deviations = np.random.default_rng(0), np.linspace(0, 1, 21)
+    points, gaps = random.uniform(0, 2, (8192, 8)), random.standard_normal((8192, 8))
+    moved = nearest_lattice_points(points + deviations[:, None, None] * gaps)
+    return deviations, (moved == nearest_lattice_points(points)).all(2).mean(1)
+
+
 @dataclass(frozen=True)
 class LatticeHash:
     """Hash tables whose cells are ``blocks`` lattice points of independent random projections.
@@ -47,6 +65,26 @@ class LatticeHash:
     width: float = 10.0
     seed: int = 42
 
+    def suited_to(self, distances: np.ndarray, counts: np.ndarray) -> "LatticeHash":
+        """Refine the cells if a vector has so many others, so many radii away, that they crowd it.
+
+        Blocks are added until only `VAIN_MEETINGS` are expected. The last one overshoots, and that
+        slack is spent on wider cells, which miss fewer close pairs.
+        """
+        curve = _sharing_curve()
+
+        def is_crowded(hashing: LatticeHash) -> bool:
+            chances = np.interp(distances / hashing.width, *curve) ** hashing.blocks
+            return hashing.tables * (1 + hashing.probes) * (counts @ chances) > VAIN_MEETINGS
+
+        finer = self
+        while is_crowded(finer) and finer.blocks < MOST_BLOCKS:
+            tables = math.ceil(finer.tables * TABLES_PER_BLOCK)
+            finer = replace(finer, blocks=finer.blocks + 1, tables=tables)
+        while finer != self and not is_crowded(wider := replace(finer, width=1.01 * finer.width)):
+            finer = wider
+        return finer
+
     def cells(self, units: np.ndarray, radius: float) -> np.ndarray:
         """Give per vector and table the key of its own cell, then those of the nearest others."""
         random = np.random.default_rng(self.seed)

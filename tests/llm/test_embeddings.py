@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from starsieve.llm import embeddings as operator
 from starsieve.llm import queries
 from starsieve.llm.embeddings import group_similar_vectors
 from starsieve.llm.lattice import NEIGHBOURS, LatticeHash, nearest_lattice_points
@@ -76,6 +77,40 @@ def test_a_lump_spread_over_many_tiles_counts_each_link_once(spark):
     assert_same(found, compared_in_full(vectors, labels))
 
 
+def test_vectors_that_share_a_direction_cost_comparisons_in_proportion_to_their_number():
+    draw = np.random.default_rng(4)
+    vectors = at_cosine(units(np.ones((16_000, 256))), math.sqrt(0.7), draw)
+    distances = np.linalg.norm(vectors[:500] - vectors[500:1000], axis=1) / 0.2
+
+    def comparisons(n: int) -> int:
+        hashing = LatticeHash().suited_to(distances, np.full(500, n / 500))
+        cells = np.vstack([hashing.cells(part, 0.2) for part in np.split(vectors[:n], n // 100)])
+        homes = hashing.cells(at_cosine(vectors[:500], 0.98, draw), 0.2)[:, :, :1]
+        assert (cells[:500] == homes).any((1, 2)).mean() > 0.97
+        residents = np.sort(cells[:, :, 0], axis=None)
+        met = np.searchsorted(residents, cells, "right") - np.searchsorted(residents, cells)
+        return met.sum() - len(residents)
+
+    assert comparisons(16_000) < 5 * comparisons(4000) < 5 * 4000
+
+
+def test_links_among_a_crowd_are_found_in_finer_cells(spark, monkeypatch):
+    draw, used, locate = np.random.default_rng(5), [], operator._with_cells
+    crowd = at_cosine(units(np.ones((2500, 64))), math.sqrt(0.7), draw)
+    vectors, labels = np.vstack([crowd, at_cosine(crowd[:300], 0.985, draw)]), np.zeros(2800, int)
+    monkeypatch.setattr(operator, "_with_cells", lambda *args: used.append(args) or locate(*args))
+    monkeypatch.setattr(operator, "BROADCAST_ROWS", 0)
+    found = sorted(tuples(group_similar_vectors(embeddings(spark, as_rows(vectors, labels)))))
+    links, expected = np.array(found)[:, 1], np.array(compared_in_full(vectors, labels))[:, 1]
+    assert used[0][1].blocks > 3 and (links <= expected).all() and links.sum() >= 0.98 * 600
+
+
+def test_a_cosine_exactly_on_the_threshold_links(spark):
+    rows = [(1, [1.0, 0, 0, 0], 0), (2, [1.0, 1, 1, 1], 0), (3, [1.0, -1, -1, -1.001], 0)]
+    found = group_similar_vectors(embeddings(spark, rows), min_cosine=0.5)
+    assert_same(found, [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)])
+
+
 def test_odd_rows_have_defined_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]
     lonely = [(100 + i, vector, 1) for i, vector in enumerate(unusable * 2)]
