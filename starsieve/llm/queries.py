@@ -23,7 +23,6 @@ from starsieve.llm.sharding import plan_shards, sized_records
 from starsieve.llm.simhash import group_near_duplicates
 from starsieve.llm.tokens import count_tokens, tokenizer_path
 from starsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from starsieve.llm.vectors import is_finite
 from starsieve.llm.whitening import fit_whitening, whiten_embeddings
 from starsieve.session import scratch_path, stage
 from starsieve.sources.tables import read_spread, read_table
@@ -186,7 +185,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = f"{GRID_STEPS} * double(c)"
     on_grid = f"if(abs({scaled}) < pow(2, 62), floor({scaled}) + {GRID_ORIGIN}, NULL)"
     points = embeddings.selectExpr("vec_id", f"transform(embedding, c -> {on_grid}) AS x")
-    distinct = stage(points.select("x").distinct(), "points").where(is_finite("x"))
+    # Nulls sort first, and exploding keeps the test from putting each vector on the grid again.
+    whole = points.selectExpr("explode(array(x)) AS x").where("get(sort_array(x), 0) IS NOT NULL")
+    distinct = stage(whole.distinct(), "points")
     model = fit_whitening(distinct, WHITENED_COMPONENTS, "x")
 
     entries = distinct.where(F.size("x") == len(model.origin)).select(F.posexplode("x"))

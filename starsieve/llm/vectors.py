@@ -22,8 +22,8 @@ def commonest_length(rows: DataFrame, vector: str) -> int:
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
-    """Give the non-null vectors, all of one length, as the rows of a matrix of doubles."""
-    return pc.list_flatten(vectors).to_numpy().astype(float).reshape(-1, length)
+    """Give the non-null vectors, all of one length, as rows of doubles with NaN for null."""
+    return pc.list_flatten(vectors).to_numpy(False).astype(float).reshape(-1, length)
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:

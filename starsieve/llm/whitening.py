@@ -71,23 +71,25 @@ class Whitening:
     def whiten(self, vector: Column | str) -> Column:
         """Give a vector's coordinates; null unless it is finite and of the fitted length."""
         length = len(self.origin)
-        is_usable = is_finite(vector) & (F.array_size(vector) == length)
+        has_length = F.array_size(vector) == length
         if not len(self.variances):
-            return F.when(is_usable, F.array().cast("array<double>"))
+            return F.when(has_length & is_finite(vector), F.array().cast("array<double>"))
 
         def project(vectors: pa.Array) -> pa.Array:
-            coordinates = (to_matrix(vectors, length) - self.origin - self.offset) @ self.matrix
-            bounds = ragged.offsets(vectors.is_valid().to_numpy(False) * len(self.variances))
-            return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=vectors.is_null())
+            rows, is_usable = to_matrix(vectors, length), np.array(vectors.is_valid())
+            is_usable[is_usable.copy()] = finite = np.isfinite(rows).all(1)
+            coordinates = (rows[finite] - self.origin - self.offset) @ self.matrix
+            bounds = ragged.offsets(is_usable * len(self.variances))
+            return pa.ListArray.from_arrays(bounds, coordinates.ravel(), mask=pa.array(~is_usable))
 
-        usable = F.when(is_usable, F.slice(vector, 1, length).cast("array<double>"))
-        return F.arrow_udf(project, "array<double>")(usable)
+        fitting = F.when(has_length, F.slice(vector, 1, length).cast("array<double>"))
+        return F.arrow_udf(project, "array<double>")(fitting)
 
     def identity_error(self, rows: DataFrame, vector: str = "embedding") -> float:
         """Measure how far any entry of the whitened rows' covariance is from the identity's."""
         if not len(self.variances):
             return 0.0
-        vectors = _finite(rows, vector).where(F.array_size("vector") == len(self.origin))
+        vectors = _doubles(rows, vector).where(F.array_size("vector") == len(self.origin))
         _, _, covariance = _moments(vectors, self.origin, self.offset, self.matrix)
         return float(np.abs(covariance - np.eye(len(covariance))).max())
 
@@ -103,14 +105,17 @@ class Whitening:
         return cls(n, total_variance, *map(np.array, arrays))
 
 
-def _finite(rows: DataFrame, vector: str) -> DataFrame:
+def _doubles(rows: DataFrame, vector: str) -> DataFrame:
     doubles = rows.select(F.col(vector).cast("array<double>").alias("vector"))
-    return doubles.where(is_finite("vector"))
+    return doubles.where("array_size(vector) > 0")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], origin: np.ndarray) -> Iterator[np.ndarray]:
+    """Give the finite vectors, less the origin, as matrices of a bounded size."""
     for block in in_blocks(batches, max(VALUES_PER_BLOCK // len(origin), 1)):
-        yield to_matrix(block["vector"], len(origin)) - origin
+        rows = to_matrix(block["vector"], len(origin))
+        if len(finite := rows[np.isfinite(rows).all(1)]):
+            yield finite - origin
 
 
 def _spectra(table: pa.Table) -> Iterator[Spectrum]:
@@ -179,12 +184,12 @@ def fit_whitening(
     """
     if n_components is not None and n_components < 1:
         raise ValueError(f"n_components must be positive, not {n_components}")
-    vectors = _finite(rows, vector)
+    vectors = _doubles(rows, vector)
     length = commonest_length(vectors, "vector")
-    if not length:
-        return Whitening(0, 0.0, *np.zeros((4, 0)))
     vectors = vectors.where(F.array_size("vector") == length)
-    origin = np.array(vectors.first().vector)
+    if not (example := vectors.where(is_finite("vector")).first()):
+        return Whitening(0, 0.0, *np.zeros((4, 0)))
+    origin = np.array(example.vector)
     spectrum = merged_spectrum(vectors, origin)
 
     wanted = n_components or length
