@@ -29,6 +29,9 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "512k",
     # Lets a task write accepted and quarantined rows side by side instead of sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # The JVM only interprets a longer method, which makes typing twenty CSV columns five times
+    # slower. With this limit, Spark runs such a stage in smaller pieces of code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets adaptive execution merge the small partitions of a cached result, as of any other.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
