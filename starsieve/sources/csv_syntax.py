@@ -19,6 +19,10 @@ ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
 _NEXT_FIELD = f'"?((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 _NEXT_SPELLING = f'("{_QUOTED_TEXT}"|[^,]*+),'
 
+# The usual spellings, which cannot be out of range and so need no trial conversion.
+_PLAIN_INTEGER = r"-?[0-9]{1,18}+"
+_PLAIN_REAL = r"-?[0-9]{1,18}+\.[0-9]*+"
+
 
 def matches(value: str, pattern: str) -> str:
     """SQL that tells whether a pattern matches all of a value."""
@@ -67,6 +71,8 @@ def type_number(field: str) -> str:
     whole = matches(field, INTEGER)
     return f"""
         CASE WHEN {field} IS NULL THEN NULL
+             WHEN contains({field}, '.') AND {matches(field, _PLAIN_REAL)} THEN 2
+             WHEN {matches(field, _PLAIN_INTEGER)} THEN 0
              WHEN {whole} AND try_cast({field} AS bigint) IS NOT NULL THEN 0
              WHEN {whole} AND try_cast({field} AS decimal(20,0)) IS NOT NULL THEN 1
              WHEN {matches(field, REAL)} AND abs(try_cast({field} AS double)) < double('inf') THEN 2
