@@ -10,12 +10,14 @@ Records are those of Python's ``csv`` module wherever its strict mode accepts a
 after a quote that is never properly closed stay apart, so one damaged line spoils no others.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.domain import LINE_SCHEMA
+from starsieve.functions.sql import text
 from starsieve.operators.joins import Lookup
 from starsieve.session import stage
 from starsieve.sources.csv_syntax import lenient_fields_of
@@ -119,23 +121,31 @@ class CsvFiles:
         return self._read().drop("layout")
 
     def _layouts(self) -> Lookup:
-        """Give the column ``names`` of each distinct header, and where it is ``first`` used."""
+        """Give the column ``names`` of each distinct header, and the ``first`` file with it."""
         return Lookup.of(
             self.blocks.where("header IS NOT NULL")
             .groupBy("layout", "header")
-            .agg(F.min("id_before").alias("first"))
+            .agg(F.min("file_name").alias("first"))
             .selectExpr("*", f"explode(array({lenient_fields_of('header')})) AS names")
             .selectExpr("*", "explode(array(transform(names, name -> lower(name)))) AS lowered")
             .selectExpr("layout", "first", f"{_DISTINCT_NAMES} AS names")
         )
 
-    def records(self) -> tuple[DataFrame, list[str]]:
+    def records(self, expected: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
         """Give the non-empty records with `POSITIONS` and `WIDTH`, and the names of all columns.
 
         A file's header is its first non-empty record. Names that differ only in case are one
         column. Columns are ordered and spelled as they first occur, taking the files by name.
+
+        If some headers have an ``expected`` name, one without any is an error. That file has no
+        header or does not belong here, and would add rows of nothing but nulls.
         """
         layouts = self._layouts()
+        known = ", ".join(text(name.lower()) for name in ("", *expected))
+        fits = f"exists(names, name -> lower(name) IN ({known}))"
+        stray = expected and layouts.frame.where(f"NOT {fits}").first()
+        if stray and layouts.any(fits):
+            raise ValueError(f"The first line of {stray.first} names none of the expected columns")
         columns = (
             layouts.frame.selectExpr("first", "posexplode(names) AS (position, name)")
             .groupBy(F.lower("name"))

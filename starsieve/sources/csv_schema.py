@@ -100,7 +100,7 @@ def read_delivery(
     Those of other columns are inferred from all records of the right shape, other than repeated
     headers, which takes one more scan.
     """
-    records, spelled = CsvFiles.of(files).records()
+    records, spelled = CsvFiles.of(files).records(expected=declared.names)
     names = [name.lower() for name in spelled]
     if not names:
         raise ValueError("Expected CSV files with a header, but found none")
@@ -127,7 +127,8 @@ def read_csv(
     ``missing`` markers and any NaN become null. Spaces around a number are ignored, and so is a
     field that does not fit a declared type. A record with more fields than its header is an error.
     """
-    records, names = CsvFiles.of(list_data_files(spark, path)).records()
+    files = CsvFiles.of(list_data_files(spark, path))
+    records, names = files.records(expected=schema.names if schema else ())
     if not names:
         raise ValueError(f"No CSV file with a header in {path}")
     complaint = "format_string('Too many fields in line %d of %s', line_no, file_name)"
