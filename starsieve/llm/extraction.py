@@ -147,7 +147,7 @@ def _wrappers(blocks: Sequence[Block], amounts: Sequence[int]) -> frozenset[Furn
     titled = {block.furniture for block in blocks if block.tag == "h1"}
     weights = Counter({frozenset(): 0})
     for block, amount in zip(blocks, amounts):
-        if all(each.may_wrap for each in block.furniture):
+        if block.furniture in titled or all(each.may_wrap for each in block.furniture):
             declared = (block.zone is Zone.ARTICLE) + (block.furniture in titled)
             doubt = FURNITURE_WEIGHT ** len(block.furniture)
             weights[block.furniture] += amount * DECLARED_WEIGHT**declared / doubt

@@ -83,6 +83,12 @@ def test_one_word_of_a_name_removes_no_prose(name):
     assert main_text(f"<section {name}><p>{GOOD}</section>" * 2).splitlines() == [GOOD] * 2
 
 
+@pytest.mark.parametrize("opening", ['<article class="post comments-open">', f"<nav>{LINKS}"])
+def test_whatever_holds_the_headline_and_the_text_is_no_furniture(opening):
+    source = f'{opening}<h1>Title</h1><p>{GOOD}<div class="comment">{GOOD}</div>'
+    assert main_text(source).splitlines() == ["Title", GOOD]
+
+
 def test_no_name_takes_a_word_out_of_a_sentence():
     source = '<article><p>Do <b class="alert">not</b> look at the sun.<p><i class="ad">Buy!</i>'
     assert main_text(source) == "Do not look at the sun."
