@@ -6,8 +6,9 @@ import math
 import pyarrow as pa
 import pytest
 
+from starsieve.domain import IMAGE_SCHEMA
 from starsieve.queries import all_queries
-from tests.support.datasets import NAN, catalog_of, write_tables
+from tests.support.datasets import NAN, catalog_of, table_of, write_tables
 
 FAILED = -9999.0
 BIG = 2**62
@@ -95,3 +96,44 @@ def test_band_linear_fits(ask):
     assert fits.pop("u") == pytest.approx((4, 1, 1.2, 0.2, 0.9, 3.0))
     assert fits.pop("g") == pytest.approx((3, 0, 2.0, 0.0, 1.0, None))
     assert fits == dict.fromkeys("riz", (4, 1, None, None, None, None))
+
+
+def test_selections_and_counts_of_classes(ask):
+    observed = [("STAR", 0.5), ("STAR", 0.0), ("STAR", NAN), ("star", 1.0)]
+    observed += [("QSO", -0.0), (None, 0.0)]
+    rows = [{"class": name, "redshift": redshift} for name, redshift in observed]
+    rows.append({"class": "QSO", "redshift": 0.0, "u": FAILED})
+    assert [row[0] for row in ask("catalog_preview", rows)] == [0, 1, 2, 3, 4]
+    assert [row[0] for row in ask("receding_stars", rows)] == [0]
+    assert ask("zero_redshift_classes", rows) == [("QSO", 2), ("STAR", 1)]
+    assert ask("class_counts", rows) == [("QSO", 2, 1), ("STAR", 1, 3), ("star", None, 1)]
+    assert ask("encoded_class_counts", rows) == [(1, 3), (2, 1)]
+
+
+def test_correlations_with_redshift(ask):
+    values = [(1.0, 3.0, 1.0), (2.0, 2.0, 3.0), (3.0, 1.0, 2.0), (9.0, FAILED, 9.0)]
+    rows = [dict(zip(("redshift", "u", "g"), row)) for row in values]
+    found = {name: corr for name, _, corr, _ in ask("redshift_correlations", rows) if corr}
+    assert found == pytest.approx({"redshift": 1, "g": 0.5, "u": -1})
+
+
+def test_files_pictures_and_labels_that_match_only_in_part(ask):
+    files = {"path": ["a/1.jpg", "a/3.jpg", "9.png"], "content": [b"xy", b"", b"z"]}
+    tables = {
+        "image_files": pa.table(files),
+        "galaxy_images": table_of([(1, 1, 2, 1, b"ab"), (2, 1, 2, 1, b"cut")], IMAGE_SCHEMA),
+        "asset_map": pa.table({"objid": [10, 20, 30], "sample": ["s"] * 3, "asset_id": [1, 2, 3]}),
+        "morphology": pa.table({"dr7objid": [10, 20, 40], "gz2_class": ["Er", "Sb", "Ei"]}),
+    }
+    assert ask("image_file_inventory", **tables) == [("", "png", 1, 1, 0), ("a", "jpg", 2, 2, 1)]
+    assert ask("image_shape_counts", **tables) == [(1, 2, 1, 1, 1)]
+    assert ask("image_label_join", **tables) == [("a/1.jpg", 1, 10, "Er")]
+    assert ask("unmatched_assets", **tables) == [
+        *[("image_without_label", 3), ("image_without_mapping", 9)],
+        *[("label_without_image", 20), ("label_without_mapping", 40)],
+    ]
+    assert ask("missing_picture_bias", **tables) == [
+        ("s", "features_or_disk", 1, 1, 0.5, 0),
+        ("s", "smooth", 1, 0, 0.5, 1),
+        ("unknown", "smooth", 1, 1, 1, None),
+    ]
