@@ -88,3 +88,13 @@ def test_the_layout_covers_null_texts_and_an_empty_table(spark, tmp_path, rows):
     assert_same(layout.select("doc_id", "size", "text_crc32"), expected)
     places = set(tuples(layout.select("shard", "slot")))
     assert len(places) == len(rows) and all((s, at - 1) in places for s, at in places if at)
+
+
+def test_sampled_boundaries_lie_at_the_exact_weighted_quantiles_of_the_keys(spark):
+    rows = [(number, prose(1 + number % 90, number)) for number in range(6000)]
+    records = sized_records(documents(spark, rows)).selectExpr("*", "key AS place")
+    placed = plan_shards(records, 8).place(records).select("place", "size", "shard")
+    _, sizes, shards = zip(*sorted(tuples(placed)))
+    assert list(shards) == sorted(shards)
+    shares = [sum(sizes[: shards.index(shard)]) / sum(sizes) for shard in range(8)]
+    assert shares == pytest.approx([shard / 8 for shard in range(8)], abs=0.003)
