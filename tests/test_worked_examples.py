@@ -137,3 +137,23 @@ def test_files_pictures_and_labels_that_match_only_in_part(ask):
         ("s", "smooth", 1, 0, 0.5, 1),
         ("unknown", "smooth", 1, 1, 1, None),
     ]
+
+
+def test_every_delivered_line_is_accounted_for(ask):
+    record = "7,1.5,2.5,20,19,18,17,16,1,301,2,3,99,STAR,0.1,4,52000,5"
+    header = ",".join(catalog_of([]).column_names[1:])
+    fitting = [record, record, record.replace("STAR", '"a, ""b"""'), record.replace("1.5", "NA")]
+    fitting += [record.replace(",20,", ",-9999,"), record.replace(",17,", ",-9999,")]
+    misshapen = [f"{record},6", record.replace(",", ";"), record.replace("STAR", '"STAR')]
+    unfit = [header, f"7e0{record[1:]}", f" {record}", record.replace("0.1", "far")]
+    files = {"a.csv": [header, "", *fitting, *misshapen, *unfit], "A.csv": [record]}
+    lines = [
+        {"file_name": name, "line_no": line_no, "line": line}
+        for name, content in files.items()
+        for line_no, line in enumerate(content, 1)
+    ]
+    table = pa.Table.from_pylist([{"line_id": n, **line} for n, line in enumerate(lines)])
+    assert ask("catalog_csv_audit", catalog_lines=table) == [
+        ("A.csv", 1, 0, 1, 0, 0, 0),
+        ("a.csv", 15, 6, 2, 3, 4, 1),
+    ]
