@@ -1,9 +1,12 @@
 """The standard reports of an exploratory study, each computed from the raw catalogue.
 
 To share scans, reports of single columns also accept the result of `count_values`, and reports of
-failures, classes and redshifts that of `count_redshifts`.
+failures, classes and redshifts that of `count_redshifts`. To share searches too, those that need
+moments or quartiles accept their part of the `Descriptions`.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,9 @@ from starsieve.operators.cleaning import (
     has_sentinel,
 )
 from starsieve.operators.density import density
+from starsieve.operators.descriptions import describe, jointly
 from starsieve.operators.frequencies import Frequencies, Source, series_of
+from starsieve.operators.joins import Lookup
 from starsieve.operators.quantiles import MEDIAN, quantiles
 from starsieve.operators.series import (
     WEIGHT,
@@ -74,6 +79,14 @@ def _checked_band_values(catalog: Source) -> DataFrame:
     return series_of(catalog, present_columns(catalog, CHECKED_BANDS))
 
 
+def _credible_band_values(catalog: Source) -> DataFrame:
+    return _checked_band_values(catalog).where(F.col("value") > CREDIBLE_FLOOR)
+
+
+def _stars(catalog: DataFrame) -> DataFrame:
+    return catalog.where("class = 'STAR'")
+
+
 def _redshifts_by_class(catalog: DataFrame) -> DataFrame:
     coded = clean_catalog(known_classes(catalog))
     return to_series(coded, [TARGET], by=["class_code"]).drop("column_name")
@@ -83,14 +96,34 @@ def _with_class_name(report: DataFrame) -> DataFrame:
     return report.select(decode_category("class_code").alias("class_name"), "*")
 
 
-def column_profile(catalog: Source) -> DataFrame:
+class Descriptions(NamedTuple):
+    """The moments and quartiles of every series that a report describes."""
+
+    columns: Lookup
+    redshifts: Lookup
+    receding_stars: Lookup
+    classes: Lookup
+
+    @classmethod
+    def of(cls, values: Frequencies, redshifts: DataFrame) -> "Descriptions":
+        """Find all in one search of the results of `count_values` and `count_redshifts`."""
+        tables = (
+            values.series(numeric_columns(values)),
+            to_series(redshifts, [TARGET]),
+            to_series(_stars(redshifts), [TARGET]).where("value > 0"),
+            _redshifts_by_class(redshifts),
+        )
+        return cls(*jointly(describe, *tables))
+
+
+def column_profile(catalog: Source, described: Lookup | None = None) -> DataFrame:
     """Profile every column but the row key."""
-    return profile.profile_table(_without_key(catalog))
+    return profile.profile_table(_without_key(catalog), described)
 
 
-def column_skewness(catalog: Source) -> DataFrame:
+def column_skewness(catalog: Source, described: Lookup | None = None) -> DataFrame:
     """Rank the numeric columns but the row key by skewness."""
-    return profile.column_skewness(_without_key(catalog))
+    return profile.column_skewness(_without_key(catalog), described=described)
 
 
 def column_frequencies(catalog: Source) -> DataFrame:
@@ -113,23 +146,23 @@ def band_histograms_raw(catalog: Source) -> DataFrame:
 
 def band_histograms_valid(catalog: Source) -> DataFrame:
     """Filter each band on its own, so that one band's failure does not cost the others a value."""
-    credible = _checked_band_values(catalog).where(F.col("value") > CREDIBLE_FLOOR)
-    return _per_band(distributions.histogram(credible))
+    return _per_band(distributions.histogram(_credible_band_values(catalog)))
 
 
-def column_box_stats(catalog: Source) -> DataFrame:
+def column_box_stats(catalog: Source, described: Lookup | None = None) -> DataFrame:
     """Give the box of every numeric column, without cleaning."""
-    return distributions.column_box_stats(catalog, numeric_columns(_without_key(catalog)))
+    columns = numeric_columns(_without_key(catalog))
+    return distributions.column_box_stats(catalog, columns, described)
 
 
-def redshift_summary(catalog: DataFrame) -> DataFrame:
+def redshift_summary(catalog: DataFrame, described: Lookup | None = None) -> DataFrame:
     """Summarise the redshifts of all rows, without cleaning."""
-    return profile.target_summary(catalog, TARGET)
+    return profile.target_summary(catalog, TARGET, described)
 
 
-def star_redshift_summary(catalog: DataFrame) -> DataFrame:
+def star_redshift_summary(catalog: DataFrame, described: Lookup | None = None) -> DataFrame:
     """Count stars by the sign of their redshift and describe the positive values."""
-    summary = profile.positive_target_summary(catalog.where("class = 'STAR'"), TARGET)
+    summary = profile.positive_target_summary(_stars(catalog), TARGET, described)
     return summary.withColumnRenamed("n_rows", "n_stars")
 
 
@@ -162,6 +195,13 @@ def clean_column_histograms(catalog: Source) -> DataFrame:
     return distributions.histogram(_clean_values(catalog))
 
 
+def all_histograms(catalog: Source) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Give `band_histograms_raw`, `band_histograms_valid` and `clean_column_histograms` at once."""
+    tables = _checked_band_values(catalog), _credible_band_values(catalog), _clean_values(catalog)
+    raw, valid, clean = jointly(distributions.histogram, *tables)
+    return _per_band(raw.frame), _per_band(valid.frame), clean.frame
+
+
 def correlation_matrix(catalog: DataFrame) -> DataFrame:
     """Correlate all columns that cleaning leaves."""
     clean = clean_catalog(catalog)
@@ -182,17 +222,18 @@ def band_redshift_grid(catalog: DataFrame) -> DataFrame:
     return grid.toDF("band", "band_bin", "redshift_bin", "n")
 
 
-def redshift_box_by_class(catalog: DataFrame) -> DataFrame:
+def redshift_box_by_class(catalog: DataFrame, described: Lookup | None = None) -> DataFrame:
     """Give the box of each coded class's redshifts."""
-    return _with_class_name(distributions.box_stats(_redshifts_by_class(catalog)))
+    return _with_class_name(distributions.box_stats(_redshifts_by_class(catalog), described))
 
 
-def redshift_density_by_class(catalog: DataFrame) -> DataFrame:
+def redshift_density_by_class(catalog: DataFrame, described: Lookup | None = None) -> DataFrame:
     """Give the exact density curve of each coded class's redshifts, with mean and median."""
     redshifts = _redshifts_by_class(catalog)
+    centres = described.frame if described else quantiles(redshifts, MEDIAN)
     # One row per class code.
-    medians = F.broadcast(quantiles(redshifts, MEDIAN).drop("n"))
-    curves = _with_class_name(density(redshifts).join(medians, "class_code"))
+    medians = F.broadcast(centres.select("class_code", "median"))
+    curves = _with_class_name(density(redshifts, measured=described).join(medians, "class_code"))
     return curves.selectExpr(
         "class_name", "point", f"value AS {TARGET}", "density", "n", "mean", "median"
     )

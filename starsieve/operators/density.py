@@ -22,13 +22,12 @@ DENSITY_FLOOR = 1e-12
 POOLS_PER_BANDWIDTH = 64
 
 
-def _curve_shapes(series: DataFrame) -> DataFrame:
+def _curve_shapes(measured: DataFrame) -> DataFrame:
     """Give each series' range, its bandwidth by Scott's rule, and its kernel's peak and reach."""
     # A kernel reaches until it has faded so far that it cannot change a double above the floor.
     fading = f"greatest(peak / {number(DENSITY_FLOOR)}, 1D) * pow(2, {DOUBLE_BITS + 1})"
     return (
-        moments(series)
-        .selectExpr("*", "min_value AS low", "max_value - min_value AS span")
+        measured.selectExpr("*", "min_value AS low", "max_value - min_value AS span")
         .drop("skewness", "min_value", "max_value")
         .withColumn("bandwidth", F.expr("if(span > 0 AND std > 0, std * pow(n, -0.2D), NULL)"))
         .withColumn("peak", F.expr("1 / (bandwidth * sqrt(2 * pi()))"))
@@ -65,18 +64,20 @@ def _kernels(values: DataFrame, last: int) -> DataFrame:
     )
 
 
-def density(series: DataFrame, points: int = POINTS, exact: bool = True) -> DataFrame:
+def density(
+    series: DataFrame, points: int = POINTS, exact: bool = True, measured: Lookup | None = None
+) -> DataFrame:
     """Evaluate each series' density at even steps from its minimum to its maximum.
 
     Returns ``point``, its ``value`` and ``density``, and the series' ``n`` and ``mean``. A constant
     series has no density. With ``exact=False``, near neighbours are pooled first, so that kernel
-    work no longer grows with the rows.
+    work no longer grows with the rows. Pass the `moments` as ``measured`` if they are known.
     """
     if points < 2:
         raise ValueError(f"points must be at least 2, not {points}")
     keys, last = series_keys(series), points - 1
     names = [*map(quote, keys)]
-    shapes = Lookup.of(_curve_shapes(series))
+    shapes = (measured or Lookup.of(moments(series))).map(_curve_shapes)
 
     values = shapes.where("bandwidth IS NOT NULL").attach_to(series, keys)
     blanks = shapes.frame.selectExpr(*names, f"explode(sequence(0L, {last}))", "0D")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.sql import number, quote
 from starsieve.operators.frequencies import Source, series_of
 from starsieve.operators.joins import Lookup
-from starsieve.operators.quantiles import quantiles
+from starsieve.operators.quantiles import QUARTILES, quantiles
 from starsieve.operators.series import (
     against_target,
     count_rows,
@@ -92,21 +92,24 @@ def scatter_density(
     return binned.groupBy("column_name", "x_bin", "y_bin").agg(F.expr("count(*) AS n"))
 
 
-def _with_fences(series: DataFrame, rows: DataFrame) -> DataFrame:
-    reach = f"{number(FENCE_DISTANCE)} * (q3 - q1)"
-    fences = quantiles(series).selectExpr(
-        "*", f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high"
-    )
-    return Lookup.of(fences).attach_to(rows, series_keys(series))
+def _with_fences(series: DataFrame, rows: DataFrame, quartiles: Lookup | None = None) -> DataFrame:
+    keys, reach = series_keys(series), f"{number(FENCE_DISTANCE)} * (q3 - q1)"
+
+    def fences(known: DataFrame) -> DataFrame:
+        both = f"q1 - {reach} AS fence_low", f"q3 + {reach} AS fence_high"
+        return known.selectExpr(*map(quote, keys), *QUARTILES, *both)
 
+    return (quartiles or Lookup.of(quantiles(series))).map(fences).attach_to(rows, keys)
 
-def box_stats(series: DataFrame) -> DataFrame:
+
+def box_stats(series: DataFrame, quartiles: Lookup | None = None) -> DataFrame:
     """Give each series' exact quartiles, whiskers and number of outliers.
 
-    A whisker is the furthest value within its fence, and never ends inside the box.
+    A whisker is the furthest value within its fence, and never ends inside the box. Pass the
+    quartiles if they are already known.
     """
     return (
-        _with_fences(series, series)
+        _with_fences(series, series, quartiles)
         .groupBy(*map(quote, series_keys(series)))
         .agg(
             F.expr(f"{count_rows(series)} AS n"),
@@ -120,9 +123,12 @@ def box_stats(series: DataFrame) -> DataFrame:
     )
 
 
-def column_box_stats(source: Source, columns: Sequence[str]) -> DataFrame:
+def column_box_stats(
+    source: Source, columns: Sequence[str], quartiles: Lookup | None = None
+) -> DataFrame:
     """Give `box_stats` for each listed column, also for one without values."""
-    return with_every_column(box_stats(series_of(source, columns)), columns, ["n", "n_outliers"])
+    boxes = box_stats(series_of(source, columns), quartiles)
+    return with_every_column(boxes, columns, ["n", "n_outliers"])
 
 
 def box_outliers(series: DataFrame, identity: Sequence[str] = ()) -> DataFrame:

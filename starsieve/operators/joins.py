@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -151,6 +151,10 @@ class Lookup:
         """Keep the results that meet a SQL condition."""
         return replace(self, frame=self.frame.where(condition))
 
+    def map(self, derive: Callable[[DataFrame], DataFrame]) -> "Lookup":
+        """Derive other columns from each result, without running a job. No row may be added."""
+        return replace(self, frame=derive(self.frame))
+
     def any(self, condition: str) -> bool:
         """Tell whether any result meets a SQL condition."""
         return not self.frame.where(condition).isEmpty()

@@ -1,4 +1,8 @@
-"""Exact column profiles of any table. NaN counts as missing throughout."""
+"""Exact column profiles of any table. NaN counts as missing throughout.
+
+A function that takes ``described`` can be spared its search for moments and quartiles: pass it what
+`descriptions.describe` gives for the values in question, keyed by ``column_name``.
+"""
 
 from collections.abc import Sequence
 
@@ -9,6 +13,7 @@ from pyspark.sql.types import StructType
 from starsieve.functions.numeric import TIE_DECIMALS, round_half_even
 from starsieve.functions.sql import number, quote, text
 from starsieve.operators.frequencies import Frequencies, Source, series_of
+from starsieve.operators.joins import Lookup
 from starsieve.operators.moments import moments
 from starsieve.operators.quantiles import QUARTILES, quantiles
 from starsieve.operators.series import (
@@ -77,27 +82,26 @@ def distinct_counts(source: Source) -> DataFrame:
     return _with_schema(with_every_column(totals, source.columns, list(counts)), source.schema)
 
 
-def describe_numeric(source: Source, quartiles: DataFrame | None = None) -> DataFrame:
+def describe_numeric(source: Source, described: Lookup | None = None) -> DataFrame:
     """Give count, mean, sample deviation, extremes and exact quartiles of the numeric columns."""
     columns = numeric_columns(source)
-    series = series_of(source, columns)
-    measured = with_every_column(moments(series), columns, ["n"])
-    if quartiles is None:
-        quartiles = quantiles(series)
-    return join_by_column(measured, quartiles.select("column_name", *QUARTILES)).select(
-        "column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    if described:
+        figures = with_every_column(described.frame, columns, ["n"])
+    else:
+        series = series_of(source, columns)
+        measured = with_every_column(moments(series), columns, ["n"])
+        figures = join_by_column(measured, quantiles(series).drop("n"))
+    return figures.select("column_name", "n", "mean", "std", "min_value", *QUARTILES, "max_value")
 
 
-def profile_table(source: Source, quartiles: DataFrame | None = None) -> DataFrame:
+def profile_table(source: Source, described: Lookup | None = None) -> DataFrame:
     """Give `distinct_counts` and `describe_numeric` as one row per column.
 
-    Each column is read once, to count its values, and all statistics come from those counts. Pass
-    the quartiles if they are already known.
+    Each column is read once, to count its values, and all statistics come from those counts.
     """
     if not isinstance(source, Frequencies):
         source = Frequencies.of(source).without_slots().staged()
-    return join_by_column(distinct_counts(source), describe_numeric(source, quartiles).drop("n"))
+    return join_by_column(distinct_counts(source), describe_numeric(source, described).drop("n"))
 
 
 def rank_columns(statistics: DataFrame, by: str) -> DataFrame:
@@ -106,17 +110,19 @@ def rank_columns(statistics: DataFrame, by: str) -> DataFrame:
     return statistics.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS place")
 
 
-def column_skewness(source: Source, decimals: int = 3) -> DataFrame:
+def column_skewness(
+    source: Source, decimals: int = 3, described: Lookup | None = None
+) -> DataFrame:
     """Rank the numeric columns by bias-corrected sample skewness and put it in words."""
     columns = numeric_columns(source)
-    measured = moments(series_of(source, columns)).select("column_name", "n", "skewness")
+    measured = described.frame if described else moments(series_of(source, columns))
     corrected = "CASE WHEN n >= 3 THEN skewness * sqrt(double(n) * (n - 1)) / (n - 2) END"
     verdict = f"""
         CASE WHEN abs(skewness) < {number(SYMMETRIC_BELOW)} THEN 'symmetric'
              WHEN abs(skewness) > {number(HIGH_ABOVE)} THEN 'high'
              WHEN skewness IS NOT NULL THEN 'moderate' END"""
     return rank_columns(
-        with_every_column(measured, columns, ["n"])
+        with_every_column(measured.select("column_name", "n", "skewness"), columns, ["n"])
         .withColumn("skewness", F.expr(corrected))
         .withColumn("skewness", round_half_even("skewness", decimals))
         .withColumn("verdict", F.expr(verdict)),
@@ -156,12 +162,12 @@ def _counted_target(frame: DataFrame, target: str) -> DataFrame:
     return values if WEIGHT in values.columns else stage(merge_equal_rows(values), "target")
 
 
-def target_summary(frame: DataFrame, target: str) -> DataFrame:
+def target_summary(frame: DataFrame, target: str, described: Lookup | None = None) -> DataFrame:
     """Summarise a regression target in one row: its range, centre, spread and signs."""
     counted = _counted_target(frame, target)
     return join_by_column(
         sign_shares(counted, [target]),
-        describe_numeric(counted).select("column_name", "mean", "std", "median"),
+        describe_numeric(counted, described).select("column_name", "mean", "std", "median"),
         range_and_mode(counted, [target]),
     ).select(
         *("n_rows", "min_value", "max_value", "mean", "median", "mode_value", "std", "n_distinct"),
@@ -169,10 +175,12 @@ def target_summary(frame: DataFrame, target: str) -> DataFrame:
     )
 
 
-def positive_target_summary(frame: DataFrame, target: str) -> DataFrame:
+def positive_target_summary(
+    frame: DataFrame, target: str, described: Lookup | None = None
+) -> DataFrame:
     """Count rows by the sign of the target and describe its positive values, in one row."""
     counted = _counted_target(frame, target)
-    positive = describe_numeric(counted.where(f"{quote(target)} > 0"))
+    positive = describe_numeric(counted.where(f"{quote(target)} > 0"), described)
     return join_by_column(sign_shares(counted, [target]), positive).selectExpr(
         *("n_rows", "n_positive", "n_zero", "n_negative", "pct_positive"),
         "min_value AS min_positive",

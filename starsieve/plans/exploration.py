@@ -1,7 +1,8 @@
 """The exploratory study of a catalogue: the numbers behind every chart, and the main findings.
 
 The catalogue is condensed into two tables of counts, from which sixteen of the nineteen reports are
-drawn. Only the correlations and the scatter grids need whole rows, and read it again.
+drawn, with one search for all their moments and quartiles and one count for all their histograms.
+Only the correlations and the scatter grids need whole rows, and read it again.
 """
 
 from collections.abc import Callable, Collection, Mapping
@@ -14,12 +15,13 @@ from starsieve.domain import FEATURES, TARGET
 from starsieve.functions.numeric import TIE_DECIMALS
 from starsieve.operators import catalog_reports as reports
 from starsieve.operators.cleaning import cleaning_report, sentinel_counts
-from starsieve.operators.profile import profile_table, rank_columns
+from starsieve.operators.frequencies import Frequencies
+from starsieve.operators.profile import rank_columns
 from starsieve.operators.series import require_columns
 from starsieve.session import concurrently
 from starsieve.sources.releases import Release, publish
 
-Report = Callable[[DataFrame], DataFrame]
+Report = Callable[..., DataFrame]
 
 SUMMARIES: tuple[Report, ...] = (
     reports.column_profile,
@@ -48,56 +50,69 @@ CHARTS: tuple[Report, ...] = (
 
 _OF_ROWS = (reports.band_redshift_grid, reports.correlation_matrix)
 
-_OF_VALUES = (
-    reports.column_box_stats,
-    reports.clean_column_histograms,
-    reports.band_histograms_raw,
-    reports.band_histograms_valid,
-    reports.column_frequencies,
-    reports.column_skewness,
-    reports.band_range_and_mode,
-)
+_OF_VALUES = (reports.column_frequencies, reports.band_range_and_mode)
 
 _OF_REDSHIFTS = (
-    reports.redshift_density_by_class,
-    reports.redshift_box_by_class,
-    reports.redshift_summary,
-    reports.star_redshift_summary,
     reports.class_counts,
     reports.zero_redshift_classes,
     sentinel_counts,
     cleaning_report,
 )
 
+_HISTOGRAMS = (
+    reports.band_histograms_raw,
+    reports.band_histograms_valid,
+    reports.clean_column_histograms,
+)
+
 
 def write_reports(release: Release, catalog: DataFrame, chosen: Collection[Report]) -> None:
     """Compute reports side by side from shared scans, and store each under its function's name."""
 
-    def store(makers: Mapping[Report, Callable[[], DataFrame]]) -> None:
+    def store(arguments: Mapping[Report, tuple]) -> None:
         def write(report: Report) -> None:
-            release.write(report.__name__, makers[report]())
-
-        concurrently(release.spark, [partial(write, each) for each in makers if each in chosen])
+            release.write(report.__name__, report(*arguments[report]))
 
-    def ranked_correlations() -> DataFrame:
-        with_target = release.read("correlation_matrix").where(F.col("column_y") == TARGET)
-        return rank_columns(with_target.selectExpr("column_x AS column_name", "n", "corr"), "corr")
+        concurrently(release.spark, [partial(write, each) for each in arguments if each in chosen])
 
     def from_rows() -> None:
-        store({report: partial(report, catalog) for report in _OF_ROWS})
-        store({reports.redshift_correlations: ranked_correlations})
-
-    def from_redshifts() -> None:
-        redshifts = reports.count_redshifts(catalog)
-        store({report: partial(report, redshifts) for report in _OF_REDSHIFTS})
-
-    def from_values() -> None:
-        values = reports.count_values(catalog)
-        store({report: partial(report, values) for report in _OF_VALUES})
-        boxes = release.read("column_box_stats") if reports.column_box_stats in chosen else None
-        store({reports.column_profile: partial(profile_table, values, boxes)})
+        store(dict.fromkeys(_OF_ROWS, (catalog,)))
+        if reports.redshift_correlations in chosen:
+            pairs = release.read("correlation_matrix").where(F.col("column_y") == TARGET)
+            with_target = pairs.selectExpr("column_x AS column_name", "n", "corr")
+            release.write("redshift_correlations", rank_columns(with_target, "corr"))
+
+    def from_descriptions(values: Frequencies, redshifts: DataFrame) -> None:
+        described = reports.Descriptions.of(values, redshifts)
+        store(
+            {
+                reports.column_box_stats: (values, described.columns),
+                reports.column_profile: (values, described.columns),
+                reports.column_skewness: (values, described.columns),
+                reports.redshift_summary: (redshifts, described.redshifts),
+                reports.star_redshift_summary: (redshifts, described.receding_stars),
+                reports.redshift_box_by_class: (redshifts, described.classes),
+                reports.redshift_density_by_class: (redshifts, described.classes),
+            }
+        )
 
-    concurrently(release.spark, [from_values, from_rows, from_redshifts])
+    def histograms(values: Frequencies) -> None:
+        if any(report in chosen for report in _HISTOGRAMS):
+            tables = zip(_HISTOGRAMS, reports.all_histograms(values), strict=True)
+            release.write_all(**{each.__name__: table for each, table in tables if each in chosen})
+
+    def from_counts() -> None:
+        counts = reports.count_values, reports.count_redshifts
+        values, redshifts = concurrently(release.spark, [partial(each, catalog) for each in counts])
+        jobs = [
+            partial(from_descriptions, values, redshifts),
+            partial(histograms, values),
+            partial(store, dict.fromkeys(_OF_VALUES, (values,))),
+            partial(store, dict.fromkeys(_OF_REDSHIFTS, (redshifts,))),
+        ]
+        concurrently(release.spark, jobs)
+
+    concurrently(release.spark, [from_counts, from_rows])
 
 
 def _findings(release: Release) -> DataFrame:
