@@ -9,6 +9,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 from typing import Literal, get_args
 
@@ -29,7 +30,7 @@ from starsieve.plans import images as image_jobs
 from starsieve.plans import labels as label_jobs
 from starsieve.plans import tables as table_jobs
 from starsieve.queries import all_queries
-from starsieve.session import get_session
+from starsieve.session import get_session, workspace
 from starsieve.sources.csv_lines import read_lines
 from starsieve.sources.csv_schema import discover_columns, read_csv, read_delivery
 from starsieve.sources.csv_syntax import MISSING
@@ -69,9 +70,14 @@ def _catalog_schema(text_identifiers: bool) -> StructType:
 class Commands:
     """Each public method is a command, and its parameters are the command's arguments."""
 
+    def __init__(self, until_done: ExitStack):
+        self._until_done = until_done
+
     @cached_property
     def _spark(self) -> SparkSession:
-        return get_session()
+        spark = get_session()
+        self._until_done.enter_context(workspace(spark))
+        return spark
 
     def _table(self, source: str) -> DataFrame:
         output, marker, name = source.rpartition("#")
@@ -339,7 +345,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     command = options.pop("command")
     try:
-        release = command(Commands(), **options)
+        with ExitStack() as until_done:
+            release = command(Commands(until_done), **options)
     except (ValueError, FileNotFoundError) as problem:
         parser.exit(1, f"starsieve: {problem}\n")
     if release:

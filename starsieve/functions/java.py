@@ -27,7 +27,7 @@ def _ship(spark: SparkSession, name: str, compiler: JavaObject) -> None:
     with zipfile.ZipFile(archive, "w") as jar:
         for class_name, bytecode in compiler.getBytecodes().items():
             jar.writestr(class_name.replace(".", "/") + ".class", bytes(bytecode))
-    jar_file = Location(spark, scratch_path(spark, name) + ".jar")
+    jar_file = Location(spark, scratch_path(spark, name, lasting=True) + ".jar")
     jar_file.create(archive.getvalue())
     spark.sql(f'ADD JAR "{jar_file.uri()}"')
 

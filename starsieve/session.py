@@ -9,9 +9,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.sources.filesystem import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
 
+# A local property belongs to one thread, and passes to the jobs that it runs `concurrently`.
+_WORKSPACE_PROPERTY = "starsieve.workspace"
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
@@ -66,10 +71,31 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/starsieve/{application}/{label}-{uuid.uuid4().hex[:12]}"
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/starsieve/{spark.sparkContext.applicationId}"
+
+
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """Return an unused path in the shared folder; in the open `workspace`, unless ``lasting``."""
+    folder = None if lasting else spark.sparkContext.getLocalProperty(_WORKSPACE_PROPERTY)
+    return f"{folder or _application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Gather what a block stages in a new folder, which goes when the block ends, even by an error.
+
+    Store the results within the block, since their frames may read staged tables. Blocks may be
+    nested, and the work of other threads is not touched.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_WORKSPACE_PROPERTY)
+    with Location(spark, _application_folder(spark)).temporary_subfolder() as folder:
+        context.setLocalProperty(_WORKSPACE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_WORKSPACE_PROPERTY, outer)
 
 
 def stage(frame: DataFrame, label: str) -> DataFrame:

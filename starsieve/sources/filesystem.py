@@ -1,6 +1,8 @@
 """Small files and folder listings on whatever file system the cluster is configured for."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,17 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a folder of a new, random name in this one, and remove only that after the block."""
+        folder = self._path.suffix(f"/work-{uuid.uuid4().hex}")
+        if self._system.exists(folder) or not self._system.mkdirs(folder):
+            raise OSError(f"Could not create {folder.toString()}")
+        try:
+            yield folder.toString()
+        finally:
+            self._system.delete(folder, True)
+
     def read(self) -> bytes:
         stream = self._system.open(self._path)
         try:

@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -6,11 +7,15 @@ import pytest
 from starsieve.session import (
     SHARED_FOLDER_SETTING,
     TUNING,
+    concurrently,
     get_session,
     overridden,
+    scratch_path,
     shared_folder,
     stage,
+    workspace,
 )
+from starsieve.sources.filesystem import Location
 
 
 def test_staged_tables_lie_in_the_shared_folder(spark):
@@ -18,6 +23,32 @@ def test_staged_tables_lie_in_the_shared_folder(spark):
     assert Path(shared_folder(spark)).name in Path(file).parts
 
 
+def staged_file(spark) -> Location:
+    return Location(spark, *stage(spark.range(1, numPartitions=1), "one").inputFiles())
+
+
+def test_a_workspace_removes_what_was_staged_in_it_and_nothing_else(spark):
+    before = staged_file(spark)
+    with workspace(spark):
+        outer = staged_file(spark)
+        with workspace(spark), ThreadPoolExecutor(1) as other_thread:
+            inner = [staged_file(spark), *concurrently(spark, [lambda: staged_file(spark)])]
+            unrelated = other_thread.submit(staged_file, spark).result()
+            lasting = Location(spark, scratch_path(spark, "mark", lasting=True))
+            assert lasting.claim() and all(file.exists() for file in inner)
+        assert outer.exists() and not any(file.exists() for file in inner)
+        later = staged_file(spark)
+    assert not outer.exists() and not later.exists()
+    assert all(file.exists() for file in (before, unrelated, lasting, staged_file(spark)))
+
+
+def test_a_workspace_is_removed_after_an_error_too(spark):
+    with pytest.raises(KeyError), workspace(spark):
+        file = staged_file(spark)
+        raise KeyError
+    assert not file.exists()
+
+
 def session_like(master: str, settings: dict[str, str]) -> SimpleNamespace:
     chosen = [None]
     context = SimpleNamespace(
