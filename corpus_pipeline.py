@@ -4,7 +4,8 @@
 
 ``DATA_DIR`` holds the tables ``documents``, ``labels`` and ``benchmark``. Every stage works on all
 that the one before it kept, and is written as Parquet before the next one reads it, so a lost
-executor costs only its own tasks.
+executor costs only its own tasks. What a stage needs on the way is removed when it has been written,
+and the texts from before the redaction when the run ends.
 
 Every stage reads whole texts however long they are, and turns an empty table into an empty result.
 All but the last return the columns that they are given, whatever their names and nulls included.
@@ -20,7 +21,7 @@ from starsieve.llm.decontamination import drop_contaminated
 from starsieve.llm.pii import redact_personal_data
 from starsieve.llm.simhash import drop_near_duplicates
 from starsieve.llm.toxicity import drop_toxic
-from starsieve.session import get_session, scratch_path, stage
+from starsieve.session import get_session, scratch_path, workspace
 from starsieve.sources.releases import Release, publish
 from starsieve.sources.tables import read_table
 
@@ -93,16 +94,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_stages(spark: SparkSession, sf_dir: str, release: Release) -> dict[str, DataFrame]:
     """Give every stage's stored result. Texts that are not yet redacted stay out of the release."""
     docs, results = queries.read_documents(spark, sf_dir), {}
+    drafts = Release(spark, scratch_path(spark, "drafts"))
     for name, function in STAGES:
-        result = function(spark, docs, sf_dir)
-        docs = release.write(name, result) if name in PUBLISHED else stage(result, name)
-        results[name] = docs
+        target = release if name in PUBLISHED else drafts
+        with workspace(spark):
+            results[name] = docs = target.write(name, function(spark, docs, sf_dir))
     return results
 
 
 def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
     """Run all stages, publish the redacted documents and their pieces, and give the latter."""
-    with publish(spark, output) as release:
+    with publish(spark, output) as release, workspace(spark):
         return run_stages(spark, sf_dir, release)["packing"]
 
 

@@ -1,11 +1,15 @@
 """The whole pipeline on a made-up corpus with planted insults, copies, passages and addresses."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starsieve.llm.packing import assemble_sequences
-from starsieve.sources.releases import publish
+from starsieve.session import shared_folder
+from starsieve.sources.releases import latest, publish
 from starsieve.sources.tables import small_table
 from tests.llm.support import assert_same, data_folder, documents, odd_rows, prose, tuples
 from tests.llm.test_packing import checked_fills
@@ -54,6 +58,18 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same(assemble_sequences(layout).select("sequence_id", "n_tokens"), enumerate(fills))
 
 
+def test_a_run_leaves_only_redacted_texts_behind(spark, tmp_path):
+    folder = corpus_folder(spark, tmp_path, [(1, "ask someone@example.org")], [(1, 0)])
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.rglob("*.parquet"))
+    pieces = corpus_pipeline.run_into(spark, folder, f"{tmp_path}/out")
+    assert set(shared.rglob("*.parquet")) == before
+    redacted = [(1, "ask <EMAIL>")]
+    checked_fills(tuples(pieces.drop("ids")), redacted)
+    published = latest(spark, f"{tmp_path}/out").read("personal_data")
+    assert_same(published.select("doc_id", "text"), redacted)
+
+
 @pytest.mark.parametrize("name, function", corpus_pipeline.STAGES)
 def test_no_documents_give_no_rows(spark, tmp_path, name, function):
     folder = corpus_folder(spark, tmp_path, [], [])
