@@ -18,7 +18,7 @@ from pyspark.sql.types import FloatType
 from starsieve.functions.arrays import to_lists
 from starsieve.llm import ragged
 from starsieve.llm.batches import arrow_schema, to_batch
-from starsieve.llm.vectors import commonest_length, in_blocks, is_finite, to_matrix
+from starsieve.llm.vectors import in_blocks, is_finite, to_matrix
 from starsieve.sources.releases import Release, publish
 
 PIVOTS = 2048
@@ -121,15 +121,24 @@ def searchable(rows: DataFrame) -> DataFrame:
     """Keep ``vec_id`` and ``embedding`` of the rows with an id and a finite, non-zero vector."""
     is_single = rows.select("embedding").schema[0].dataType.elementType == FloatType()
     vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    is_zero = F.expr("array_min(embedding) = 0 AND array_max(embedding) = 0")
     return rows.select(F.col("vec_id").cast("long"), vector).where(
-        is_finite("embedding") & F.expr("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
+        F.isnotnull("vec_id") & is_finite("embedding") & ~is_zero
     )
 
 
-def _sample(rows: DataFrame, size: int) -> DataFrame:
+def _census(rows: DataFrame) -> tuple[int, int]:
+    """Give the commonest length, on a tie the longer, and an estimate of its distinct vectors."""
+    lengths = rows.groupBy(F.array_size("embedding").alias("length")).agg(
+        F.count("*").alias("n"), F.expr("approx_count_distinct(xxhash64(embedding)) AS n_distinct")
+    )
+    commonest = lengths.orderBy(F.desc("n"), F.desc("length")).first()
+    return (commonest.length, commonest.n_distinct) if commonest else (0, 0)
+
+
+def _sample(rows: DataFrame, size: int, n_distinct: int) -> DataFrame:
     """Take the distinct vectors with the least hashes. Only some twice as many are shuffled."""
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64("embedding"), 1))
-    n_distinct = drawn.agg(F.approx_count_distinct("draw")).first()[0]
     few = drawn.where(F.col("draw") / 2.0**63 * n_distinct <= 2 * size + 16)
     distinct = few.groupBy("draw", "embedding").agg(F.min("vec_id").alias("vec_id"))
     return distinct.orderBy("draw").limit(size)
@@ -159,7 +168,7 @@ def build_index(
     if n_pivots < 1 or not 0 < prefix < 2**15 or not 0 < segment_rows < 2**15:
         raise ValueError("n_pivots must be positive, and prefix and segment_rows below 32768 too")
     rows = searchable(embeddings)
-    length = commonest_length(rows, "embedding")
+    length, n_distinct = _census(rows)
     rows = rows.where(F.array_size("embedding") == length)
     schema = (
         f"ids array<long>, vectors {rows.schema['embedding'].dataType.simpleString()},"
@@ -174,9 +183,9 @@ def build_index(
             yield to_batch([to_lists(array[None]) for array in vars(segment).values()], fields)
 
     settings = {"n_pivots": F.lit(n_pivots), "prefix": F.lit(prefix)}
+    sample = _sample(rows, n_pivots + PROBES, n_distinct).withColumns(settings)
     with publish(embeddings.sparkSession, output) as release:
-        sample = release.write("sample", _sample(rows, n_pivots + PROBES).withColumns(settings))
-        pivots, probes = _pivots_and_probes(sample)
+        pivots, probes = _pivots_and_probes(release.write("sample", sample))
         segments = rows.mapInArrow(post, schema)
         segments = release.write("segments", segments if length else segments.limit(0))
     return PermutationIndex(pivots, probes, segments)

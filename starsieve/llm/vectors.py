@@ -1,5 +1,6 @@
 """Columns of vectors, and their way into NumPy."""
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -10,9 +11,14 @@ from pyspark.sql import functions as F
 
 
 def is_finite(vector: Column | str) -> Column:
-    """Tell whether a vector has entries, and none that is null, NaN or infinite."""
-    all_finite = F.forall(vector, lambda entry: F.abs(entry.cast("double")) < float("inf"))
-    return ((F.array_size(vector) > 0) & all_finite).eqNullSafe(True)
+    """Tell whether a vector has entries, and none that is null, NaN or infinite.
+
+    Spark interprets a lambda for every entry, but compiles these three. NaN is the greatest number,
+    and a vain search of a vector with a null gives null.
+    """
+    infinity = F.lit(math.inf).cast("float")
+    is_bounded = (F.array_min(vector) > -infinity) & (F.array_max(vector) < infinity)
+    return (is_bounded & ~F.array_contains(vector, infinity)).eqNullSafe(True)
 
 
 def commonest_length(rows: DataFrame, vector: str) -> int:
