@@ -23,6 +23,7 @@ from starsieve.llm.sharding import plan_shards, sized_records
 from starsieve.llm.simhash import group_near_duplicates
 from starsieve.llm.tokens import count_tokens, tokenizer_path
 from starsieve.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from starsieve.llm.vectors import exact_deviation, is_finite
 from starsieve.llm.whitening import fit_whitening, whiten_embeddings
 from starsieve.session import scratch_path, stage
 from starsieve.sources.tables import read_spread, read_table
@@ -184,27 +185,25 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_spread(spark, f"{data_dir}/embeddings.parquet", "vec_id")
     scaled = f"{GRID_STEPS} * double(c)"
     on_grid = f"if(abs({scaled}) < pow(2, 62), floor({scaled}) + {GRID_ORIGIN}, NULL)"
-    points = embeddings.selectExpr("vec_id", f"transform(embedding, c -> {on_grid}) AS x")
-    # Nulls sort first, and exploding keeps the test from putting each vector on the grid again.
-    whole = points.selectExpr("explode(array(x)) AS x").where("get(sort_array(x), 0) IS NOT NULL")
-    distinct = stage(whole.distinct(), "points")
+    # Exploding keeps the filters from putting each vector on the grid again.
+    point = f"explode_outer(array(transform(embedding, c -> {on_grid}))) AS x"
+    points = embeddings.selectExpr("vec_id", point).where(is_finite("x"))
+    distinct = stage(points.select("x").distinct(), "points")
     model = fit_whitening(distinct, WHITENED_COMPONENTS, "x")
 
-    entries = distinct.where(F.size("x") == len(model.origin)).select(F.posexplode("x"))
-    sums = entries.groupBy("pos").agg(F.expr("try_cast(sum(CAST(col AS decimal(28))) AS long)"))
-    totals = F.lit([total for _, total in sorted(sums.collect())]).cast("array<long>")
-    n = F.lit(model.n).cast("long")
-    gaps = F.zip_with("x", totals, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
-    deviation = F.aggregate(gaps, F.lit(0).cast("long"), _plus_square)
+    fits = F.size("x") == len(model.origin)
+    entries = distinct.where(fits).select(F.posexplode("x"))
+    sums = entries.groupBy("pos").agg(F.expr("sum(CAST(col AS decimal(28)))")).collect()
+    deviation = exact_deviation("x", model.n, [int(total) for _, total in sorted(sums)])
     return (
-        whiten_embeddings(points, model, "x")
+        whiten_embeddings(points.where(fits), model, "x")
         .select("vec_id", deviation.alias("deviation"), "whitened")
         .select("*", F.posexplode_outer("whitened"))
         .where("pos IS NOT NULL")
         .select(
             "vec_id",
             (F.col("pos") + 1).alias("component"),
-            n.alias("n"),
+            F.lit(model.n).cast("long").alias("n"),
             "deviation",
             F.col("col").alias("whitened"),
             F.get(F.lit(model.explained.tolist()).cast("array<double>"), "pos").alias("explained"),
@@ -213,10 +212,6 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _plus_square(total: Column, value: Column) -> Column:
-    return F.try_add(total, F.try_multiply(value, value))
-
-
 def infilled_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How is each document rearranged for fill-in-the-middle training, and does it restore?"""
     return fill_in_middle(read_documents(spark, data_dir)).select(

@@ -1,7 +1,7 @@
 """Columns of vectors, and their way into NumPy."""
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,24 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy(False).astype(float).reshape(-1, length)
 
 
+def exact_deviation(point: Column | str, n: int, totals: Sequence[int]) -> Column:
+    """Give the sum of ``(n * x - total) ** 2`` over a point's entries, or null if no long holds it.
+
+    Every point must have a whole number for each of the totals.
+    """
+    means, rests = np.array([divmod(total, n) for total in totals], np.int64).reshape(-1, 2).T
+
+    def measure(points: pa.Array) -> pa.Array:
+        rows = pc.list_flatten(points).to_numpy().reshape(-1, len(means))
+        wrapped = np.square(n * (rows - means) - rests).sum(1)
+        # Longs wrap around. The sign shows a first overflow, and a rough sum all further ones.
+        gaps = np.where(np.abs(rows - means.astype(float)) < 2**62, rows - means, np.inf)
+        is_far = np.square(n * gaps - rests).sum(1) > 1.5 * 2**63
+        return pa.array(wrapped, mask=is_far | (wrapped < 0))
+
+    return F.arrow_udf(measure, "long")(point)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Regroup batches into blocks of ``size`` rows, and a last one of the rest."""
     waiting, room = [], size

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from starsieve.llm.permutations import searchable
-from starsieve.llm.vectors import is_finite
+from starsieve.llm.vectors import exact_deviation, is_finite
 from starsieve.sources.tables import small_table
 from tests.llm.support import assert_same
 
@@ -24,3 +24,14 @@ def test_one_bad_entry_spoils_a_vector_wherever_it_stands(spark, entry, huge):
 def test_whole_numbers_are_finite(spark):
     rows = small_table(spark, enumerate([[2**63 - 1, -1], [1, None]]), "id long, x array<long>")
     assert_same(rows.select("id", is_finite("x")), [(0, True), (1, False)])
+
+
+@pytest.mark.parametrize(("n", "centre"), [(1, 0), (7, -(2**62)), (10**9, 10**12)])
+def test_deviations_are_exact_as_far_as_a_long_reaches(spark, n, centre):
+    totals, limit = [n * centre + n // 2, -3], math.isqrt(2**63) // n
+    steps = [0, -1, limit - 1, limit, limit + 1, 2**32, 2**62, 2**63 - 1 - centre]
+    points = [[centre + step, 0] for step in steps]
+    sums = [sum((n * x - total) ** 2 for x, total in zip(point, totals)) for point in points]
+    expected = [total if total < 2**63 else None for total in sums]
+    rows = small_table(spark, enumerate(points), "id long, x array<long>")
+    assert_same(rows.select("id", exact_deviation("x", n, totals)), enumerate(expected))
