@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starsieve.llm.packing import assemble_sequences
-from starsieve.session import shared_folder
+from starsieve.session import scratch_path, stage
 from starsieve.sources.releases import latest, publish
 from starsieve.sources.tables import small_table
 from tests.llm.support import assert_same, data_folder, documents, odd_rows, prose, tuples
@@ -60,10 +60,12 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_a_run_leaves_only_redacted_texts_behind(spark, tmp_path):
     folder = corpus_folder(spark, tmp_path, [(1, "ask someone@example.org")], [(1, 0)])
-    shared = Path(urlparse(shared_folder(spark)).path)
+    # Other applications may be writing to their own parts of the shared folder meanwhile.
+    shared = Path(urlparse(scratch_path(spark, "unused")).path).parent
+    stage(spark.range(1), "earlier")
     before = set(shared.rglob("*.parquet"))
     pieces = corpus_pipeline.run_into(spark, folder, f"{tmp_path}/out")
-    assert set(shared.rglob("*.parquet")) == before
+    assert before and set(shared.rglob("*.parquet")) == before
     redacted = [(1, "ask <EMAIL>")]
     checked_fills(tuples(pieces.drop("ids")), redacted)
     published = latest(spark, f"{tmp_path}/out").read("personal_data")
