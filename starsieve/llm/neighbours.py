@@ -50,10 +50,9 @@ class _Shortlists:
     def offer(self, queries: np.ndarray, *offered: np.ndarray) -> None:
         """Take in candidates, given as the query, id, distance and footrule of each."""
         k, lists = self.ids.shape[1], (self.ids, self.distances, self.footrules)
-        may_enter = offered[1] <= self.distances[queries, -1]
-        touched, counts = np.unique(queries[may_enter], return_counts=True)
-        joined = [np.append(old[touched], new[may_enter]) for old, new in zip(lists, offered)]
-        order = np.lexsort((*joined[:2], np.append(touched.repeat(k), queries[may_enter])))
+        touched, counts = np.unique(queries, return_counts=True)
+        joined = [np.append(old[touched], new) for old, new in zip(lists, offered)]
+        order = np.lexsort((*joined[:2], np.append(touched.repeat(k), queries)))
         best = order[ragged.offsets(counts + k)[:-1, None] + np.arange(k)]
         for kept, values in zip(lists, joined):
             kept[touched] = values[best]
@@ -71,12 +70,22 @@ def _distances(left: np.ndarray, right: np.ndarray, pairs: tuple[np.ndarray, ...
 
 def _search_segment(segment: Segment, block: tuple, radius: int, best: _Shortlists) -> None:
     ids, vectors, permutations = block
-    work = segment.count_postings(permutations).sum(1) + len(segment.ids)
+    # Copies tie, so only their first k ids can win, after any that are the query's own.
+    most_own = np.unique_counts(segment.ids).counts.max()
+    contenders = np.minimum(segment.copies, best.ids.shape[1] + most_own)
+    first_copies = ragged.offsets(segment.copies)
+    work = segment.count_postings(permutations).sum(1) + len(segment.vectors)
     for step in ragged.portions(work, POSTINGS_PER_STEP):
         footrules = segment.footrules(permutations[step])
-        pairs = ((footrules <= radius) & (ids[step, None] != segment.ids)).nonzero()
+        pairs = (footrules <= radius).nonzero()
+        queries, members = step.start + pairs[0], pairs[1]
         distances = _distances(vectors[step], segment.vectors, pairs)
-        best.offer(step.start + pairs[0], segment.ids[pairs[1]], distances, footrules[pairs])
+        near = np.flatnonzero(distances <= best.distances[queries, -1])
+        sizes = contenders[members[near]]
+        found = segment.ids[ragged.ranges(first_copies[members[near]], sizes)]
+        is_other = found != ids[queries[near]].repeat(sizes)
+        near = near.repeat(sizes)[is_other]
+        best.offer(queries[near], found[is_other], distances[near], footrules[pairs][near])
 
 
 def _search_block(index: PermutationIndex, queries: pa.Table, k: int, radius: int) -> DataFrame:

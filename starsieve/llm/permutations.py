@@ -4,6 +4,7 @@ A vector is represented by its nearest *pivots* in order, as close vectors see t
 The index is partitioned by vector: a *segment* is a few thousand of them, with an inverted file
 that lists for each pivot which of them have it and at what position. However popular a pivot is,
 its lists are thus short, building needs no shuffle, and a segment is searched where it is stored.
+Equal vectors of a segment are stored and posted once, so a large group of copies costs little.
 """
 
 from collections.abc import Iterator
@@ -63,26 +64,35 @@ class Pivots:
 
 @dataclass(frozen=True)
 class Segment:
-    """Vectors and their inverted file; pivot p's postings lie from ``bounds[p]`` to the next."""
+    """Distinct vectors and their inverted file, in which pivot p's list begins at ``bounds[p]``.
+
+    ``ids`` has those of each vector's ``copies`` in turn, the smallest first.
+    """
 
     ids: np.ndarray
     vectors: np.ndarray
+    copies: np.ndarray
     bounds: np.ndarray
     members: np.ndarray
     positions: np.ndarray
 
     @classmethod
     def of(cls, ids: np.ndarray, vectors: np.ndarray, pivots: Pivots) -> "Segment":
+        spelled = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        _, firsts, groups = np.unique(spelled, return_index=True, return_inverse=True)
+        kept, copies = np.unique(firsts[groups], return_counts=True)
+        ids, vectors = ids[np.lexsort((ids, firsts[groups]))], vectors[kept]
         posted = pivots.permutations(vectors).ravel()
         bounds = ragged.offsets(np.bincount(posted, minlength=len(pivots.points)))
-        return cls(ids, vectors, bounds, *np.divmod(posted.argsort(kind="stable"), pivots.prefix))
+        members, positions = np.divmod(posted.argsort(kind="stable"), pivots.prefix)
+        return cls(ids, vectors, copies, bounds, members, positions)
 
     @classmethod
     def all_in(cls, batch: pa.RecordBatch) -> Iterator["Segment"]:
         """Open the stored rows of a batch, one segment each."""
         for row in zip(*batch.columns):
-            ids, entries, *lists = (np.asarray(field.values) for field in row)
-            yield cls(ids, entries.astype(float).reshape(len(ids), -1), *lists)
+            ids, entries, copies, *lists = (np.asarray(field.values) for field in row)
+            yield cls(ids, entries.astype(float).reshape(len(copies), -1), copies, *lists)
 
     def count_postings(self, permutations: np.ndarray) -> np.ndarray:
         """Give the length of the list of each pivot in each permutation."""
@@ -94,13 +104,13 @@ class Segment:
         It sums how far apart the two place each pivot, one that is absent counting as just behind
         the last. A common pivot thus saves twice the way from its later position to that place.
         """
-        n_queries, prefix = permutations.shape
+        (n_queries, prefix), n_members = permutations.shape, len(self.vectors)
         sizes = self.count_postings(permutations)
         at = ragged.ranges(self.bounds[permutations.ravel()], sizes.ravel())
         own = np.tile(np.arange(prefix, dtype=np.int16), n_queries).repeat(sizes.ravel())
-        pair = (np.arange(n_queries) * len(self.ids)).repeat(sizes.sum(1)) + self.members[at]
+        pair = (np.arange(n_queries) * n_members).repeat(sizes.sum(1)) + self.members[at]
         savings = prefix - np.maximum(own, self.positions[at])
-        saved = np.bincount(pair, savings, n_queries * len(self.ids))
+        saved = np.bincount(pair, savings, n_queries * n_members)
         return prefix * (prefix + 1) - 2 * saved.astype(np.int32).reshape(n_queries, -1)
 
 
@@ -172,7 +182,7 @@ def build_index(
     rows = rows.where(F.array_size("embedding") == length)
     schema = (
         f"ids array<long>, vectors {rows.schema['embedding'].dataType.simpleString()},"
-        " bounds array<int>, members array<short>, positions array<short>"
+        " copies array<int>, bounds array<int>, members array<short>, positions array<short>"
     )
     fields = arrow_schema(schema)
 
