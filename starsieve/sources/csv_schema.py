@@ -1,6 +1,6 @@
 """Finding out which columns CSV files have, and of what types, from the files alone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,9 @@ from starsieve.operators.joins import Lookup
 from starsieve.operators.series import nan_to_null
 from starsieve.sources.csv_files import POSITIONS, WIDTH, CsvFiles
 from starsieve.sources.csv_syntax import (
+    EXPORTED_MISSING,
     MISSING,
+    exported_type,
     fields_of,
     lenient_fields_of,
     unless_missing,
@@ -56,10 +58,12 @@ def discover_columns(lines: DataFrame, missing: Sequence[str] = MISSING) -> Data
     )
 
 
-def _inferred_types(rows: DataFrame, values: Sequence[str]) -> list[DataType]:
+def _inferred_types(
+    rows: DataFrame, values: Sequence[str], type_of: Callable[[str], str] = widest_type
+) -> list[DataType]:
     """Give for each SQL expression the first type that fits its texts in all rows."""
     cells = rows.selectExpr(f"posexplode(array({', '.join(values)})) AS (position, field)")
-    found = dict(cells.groupBy("position").agg(F.expr(widest_type("field"))).collect())
+    found = dict(cells.groupBy("position").agg(F.expr(type_of("field"))).collect())
     return [DataType.fromDDL(found.get(position, "double")) for position in range(len(values))]
 
 
@@ -118,7 +122,7 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None = None,
-    missing: Sequence[str] = MISSING,
+    missing: Sequence[str] = EXPORTED_MISSING,
 ) -> DataFrame:
     """Read trusted CSV files, each by its own header. Inferring the types takes an extra scan.
 
@@ -126,11 +130,13 @@ def read_csv(
     columns by name, or renames them all in order if it shares no name with them. Empty fields, the
     ``missing`` markers and any NaN become null. Spaces around a number are ignored, and so is a
     field that does not fit a declared type. A record with more fields than its header is an error.
+    Blank lines are skipped. ``inf`` is a number, and a column of ``true`` and ``false`` is boolean.
     """
     files = CsvFiles.of(list_data_files(spark, path))
     records, names = files.records(expected=schema.names if schema else ())
     if not names:
         raise ValueError(f"No CSV file with a header in {path}")
+    records = records.where(F.btrim("line", F.lit(" \t")) != "")
     complaint = "format_string('Too many fields in line %d of %s', line_no, file_name)"
     rows = records.selectExpr("*", f"explode(array({lenient_fields_of('line')})) AS fields").where(
         f"assert_true(size(fields) <= {WIDTH}, {complaint}) IS NULL"
@@ -140,7 +146,7 @@ def read_csv(
         values = [values[position] for position in _declared_positions(schema, names)]
         names, types = schema.names, [field.dataType for field in schema]
     else:
-        types = _inferred_types(rows, [f"trim({value})" for value in values])
+        types = _inferred_types(rows, [f"trim({value})" for value in values], exported_type)
     typed = (F.expr(value).try_cast(data_type) for value, data_type in zip(values, types))
     return nan_to_null(rows.select(*typed).toDF(*names))
 

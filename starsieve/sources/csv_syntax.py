@@ -7,12 +7,24 @@ from starsieve.functions.sql import text
 # Fields that mean "no value" unless the caller names others, with or without quotes.
 MISSING = ("", "NA", "NaN")
 
+# Those, and what spreadsheets, databases and programming languages write for a missing value.
+EXPORTED_MISSING = (
+    *MISSING,
+    *("N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A"),
+    *("NULL", "null", "None"),
+    *("nan", "-nan", "-NaN", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+# The spellings of the values of a boolean column.
+TRUTH_VALUES = ("true", "false", "True", "False", "TRUE", "FALSE")
+
 # The types that can be inferred. Each can hold whatever fits one before it.
 INFERRED_TYPES = ("bigint", "decimal(20,0)", "double", "string")
 
 # All repetitions are possessive, so a long damaged line costs linear time and no stack.
 INTEGER = r"[+-]?[0-9]++"
 REAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_INFINITY = r"[+-]?(?i:inf(?:inity)?+)"
 _BARE_TEXT = r'[^,"]*+'
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 ANY_FIELD = f'(?:"{_QUOTED_TEXT}"|{_BARE_TEXT})'
@@ -66,9 +78,10 @@ def unless_missing(field: str, missing: Sequence[str]) -> str:
     return f"if({field} IN ({', '.join(map(text, missing))}), NULL, {field})" if missing else field
 
 
-def type_number(field: str) -> str:
+def type_number(field: str, with_infinity: bool = False) -> str:
     """SQL for the position in `INFERRED_TYPES` of the first type that fits a field, or null."""
     whole = matches(field, INTEGER)
+    is_infinite = matches(field, _INFINITY) if with_infinity else "false"
     return f"""
         CASE WHEN {field} IS NULL THEN NULL
              WHEN contains({field}, '.') AND {matches(field, _PLAIN_REAL)} THEN 2
@@ -76,10 +89,17 @@ def type_number(field: str) -> str:
              WHEN {whole} AND try_cast({field} AS bigint) IS NOT NULL THEN 0
              WHEN {whole} AND try_cast({field} AS decimal(20,0)) IS NOT NULL THEN 1
              WHEN {matches(field, REAL)} AND abs(try_cast({field} AS double)) < double('inf') THEN 2
+             WHEN {is_infinite} THEN 2
              ELSE 3 END"""
 
 
-def widest_type(field: str) -> str:
+def widest_type(field: str, with_infinity: bool = False) -> str:
     """SQL that aggregates to the first type that fits all fields; without any, that is double."""
     names = ", ".join(map(text, INFERRED_TYPES))
-    return f"coalesce(elt(max({type_number(field)}) + 1, {names}), 'double')"
+    return f"coalesce(elt(max({type_number(field, with_infinity)}) + 1, {names}), 'double')"
+
+
+def exported_type(field: str) -> str:
+    """Like `widest_type`, but infinity is a double, and truth values alone make a boolean."""
+    is_boolean = f"every({field} IN ({', '.join(map(text, TRUTH_VALUES))}))"
+    return f"if({is_boolean}, 'boolean', {widest_type(field, with_infinity=True)})"
