@@ -15,14 +15,17 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.domain import ROW_ID, SEED
+from starsieve.functions.arrays import to_lists
 from starsieve.functions.sql import number, quote
-from starsieve.session import cached, concurrently
+from starsieve.session import cache_memory, cached, concurrently, scratch_path, workspace
 from starsieve.sources.releases import Release
 from starsieve.sources.tables import small_table
 
@@ -33,9 +36,20 @@ EDGE_SAMPLE_ROWS = 20_000
 # 2**17 rows, and only in such small nodes do different splits tie.
 TARGET_STEPS = 2**18
 
-# MLlib looks at the square of this many rows to learn which values occur, so it misses no bin.
+# A task sends sums for every node of a tree, however few rows it has, and needs some 300 bytes per
+# row to sort and cache them.
+FEWEST_TASK_ROWS, MOST_TASK_ROWS = 100_000, 650_000
+
+# Growing trees may fill this share of the memory for cached rows, and are never more than so many.
+MEMORY_SHARE, MOST_GROWING_TREES = 0.75, 12
+
+# MLlib looks at the square of ``maxBins`` rows to learn which values occur: at this many, at all.
 _UNSAMPLED_BINS = math.isqrt(2**31 - 1)
 
+# With ``maxBins`` this many times the inverse of a bin's share, the bin stands out of the noise of
+# those rows by over nine standard deviations.
+_BIN_MARGIN = 16
+
 # The chances that a bootstrap sample has a row at most 0, 1, 2 and so on times.
 _POISSON = list(accumulate(math.exp(-1) / math.factorial(times) for times in range(9)))
 
@@ -87,17 +101,52 @@ def _bin(value: str, edges: Sequence[float], first: int = 0) -> str:
     return f"if({value} <= {number(edges[middle])}, {below}, {above})"
 
 
-def _with_bins(
-    rows: DataFrame, features: Sequence[str], edges: Sequence[Sequence[float]]
-) -> DataFrame:
+def _bins(features: Sequence[str], edges: Sequence[Sequence[float]]) -> Column:
     bins = (_bin(f"double({quote(name)})", cuts) for name, cuts in zip(features, edges))
-    vector = array_to_vector(F.expr(f"array({', '.join(bins)})"))
-    size = {"ml_attr": {"num_attrs": len(features)}}
-    return rows.select("*", vector.alias("_bins", metadata=size))
+    return F.expr(f"array({', '.join(bins)})")
+
+
+def _as_vector(bins: Column, size: int) -> Column:
+    return array_to_vector(bins).alias("_bins", metadata={"ml_attr": {"num_attrs": size}})
+
+
+def _z_order(edges: Sequence[Sequence[float]]) -> Column:
+    """Interleave the leading bits of all ``_bins``, so that similar rows get close numbers."""
+    bits = [
+        f"((2 * bigint(_bins[{place}]) + 1) * {2**level} DIV {len(cuts) + 1} & 1)"
+        for level in range(5)
+        for place, cuts in enumerate(edges)
+    ]
+    return F.expr(" + ".join(f"shiftleft({bit}, {to})" for bit, to in zip(bits, range(62, 0, -1))))
+
+
+def _dealt_out(binned: DataFrame, n_rows: int, edges: Sequence[Sequence[float]]) -> DataFrame:
+    """Give all cores equal shares, sorted so that successive rows take one path through a tree."""
+    cores = binned.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / (cores * MOST_TASK_ROWS))
+    tasks = min(cores * waves, math.ceil(n_rows / FEWEST_TASK_ROWS))
+    return binned.repartition(tasks).sortWithinPartitions(_z_order(edges))
+
+
+def _max_bins(examples: DataFrame, weights: Sequence[Column]) -> list[int]:
+    """Weigh every bin in each tree's sample, and give the ``maxBins`` that finds the lightest."""
+    names = [f"_weight_{tree}" for tree in range(len(weights))]
+    weighed = examples.withColumns({"_bins": vector_to_array("_bins"), **dict(zip(names, weights))})
+    cells = weighed.select(F.posexplode("_bins").alias("feature", "bin"), *names)
+    sums = cells.groupBy("feature", "bin").agg(*(F.sum(name).alias(name) for name in names))
+    table = sums.toArrow().to_pandas()
+    totals, lightest = table[table.feature == 0][names].sum(), table[table > 0][names].min()
+    return [min(math.ceil(_BIN_MARGIN * ratio), _UNSAMPLED_BINS) for ratio in totals / lightest]
+
+
+def _trees_at_once(spark: SparkSession, n_rows: int, n_features: int) -> int:
+    """Count the trees whose samples fit in memory. MLlib reads one again for every level."""
+    sample_bytes = (1 - _POISSON[0]) * n_rows * (100 + 4 * n_features)
+    return min(max(int(MEMORY_SHARE * cache_memory(spark) / sample_bytes), 1), MOST_GROWING_TREES)
 
 
 def _grow(
-    examples: DataFrame, tree: int, weight: Column, settings: ForestSettings
+    examples: DataFrame, tree: int, weight: Column, max_bins: int, settings: ForestSettings
 ) -> RandomForestRegressionModel:
     learner = RandomForestRegressor(
         featuresCol="_bins",
@@ -107,7 +156,7 @@ def _grow(
         numTrees=1,
         bootstrap=False,
         maxDepth=settings.depth,
-        maxBins=_UNSAMPLED_BINS,
+        maxBins=max_bins,
         minInstancesPerNode=settings.rows_per_leaf,
         featureSubsetStrategy=str(float(settings.features_per_split)),
         seed=int(np.random.default_rng([settings.seed % 2**64, tree]).integers(2**63)),
@@ -115,6 +164,41 @@ def _grow(
     return learner.fit(examples.withColumn("weight", weight).where("weight > 0"))
 
 
+def _nodes(spark: SparkSession, tree: RandomForestRegressionModel) -> list[np.ndarray]:
+    """Give the feature, threshold, two children and mean of each node. A leaf leads to itself."""
+    # Only a stored tree shows the means of its inner nodes.
+    path = scratch_path(spark, "tree")
+    tree.save(path)
+    nodes = spark.read.parquet(f"{path}/data").select("nodeData.*")
+    table = nodes.selectExpr(
+        "id",
+        "greatest(split.featureIndex, 0) AS feature",
+        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "if(leftChild < 0, id, leftChild) AS below",
+        "if(rightChild < 0, id, rightChild) AS above",
+        "prediction",
+    ).toArrow()
+    return [column.to_numpy() for column in table.sort_by("id").columns[1:]]
+
+
+def _votes_by_depth(
+    bins: Column, trees: Sequence[Sequence[np.ndarray]], depths: Sequence[int]
+) -> Column:
+    """Sum the means of the nodes that a row reaches in all trees, for each of the depths."""
+
+    def descend(batch: pa.Array) -> pa.Array:
+        values = batch.flatten().to_numpy().reshape(len(batch), -1)
+        rows, totals = np.arange(len(batch)), np.zeros((max(depths) + 1, len(batch)))
+        for feature, threshold, below, above, mean in trees:
+            at = np.zeros_like(rows)
+            for total in totals:
+                total += mean[at]
+                at = np.where(values[rows, feature[at]] <= threshold[at], below[at], above[at])
+        return to_lists(totals[list(depths)].T)
+
+    return F.arrow_udf(descend, "array<double>")(bins)
+
+
 @dataclass(frozen=True)
 class Forest:
     """A fitted forest. One that had no training rows has no trees and predicts nothing."""
@@ -136,10 +220,12 @@ class Forest:
         settings: ForestSettings = DEFAULT_SETTINGS,
         key: str = ROW_ID,
     ) -> "Forest":
-        """Fit on all rows that have every feature and the target, where they lie.
+        """Fit on all rows that have every feature and the target.
 
-        Several trees grow at a time. One whose sample happens to be empty takes every row once.
+        As many trees grow at a time as the executors' memory allows, so fit large forests one after
+        another. A tree whose sample happens to be empty takes every row once.
         """
+        spark = train.sparkSession
         complete = train.select(*map(quote, [key, *features, target])).dropna()
         weights = [bootstrap_weight(key, tree, settings.seed) for tree in range(settings.trees)]
         y = F.col(quote(target)).cast("double")
@@ -153,11 +239,15 @@ class Forest:
         sample = complete.where(draw < EDGE_SAMPLE_ROWS).distinct().toArrow()
         edges = [bin_edges(np.array(sample[name], float), settings.bins) for name in features]
         steps = F.rint((y - lowest) / (highest - lowest or 1) * TARGET_STEPS).alias("steps")
-        examples = _with_bins(complete, features, edges).select(quote(key), "_bins", steps)
-        with cached(examples):
-            samples = enumerate(own if most else F.lit(1.0) for own, most in zip(weights, drawn))
+        binned = complete.select(quote(key), _bins(features, edges).alias("_bins"), steps)
+        vector = _as_vector(F.col("_bins"), len(features))
+        examples = _dealt_out(binned, n_train, edges).select(quote(key), vector, "steps")
+        weights = [own if most else F.lit(1.0) for own, most in zip(weights, drawn)]
+        # The memory is left to the trees' samples, which are far slower to read from disk.
+        with cached(examples, StorageLevel.DISK_ONLY):
+            samples = zip(range(settings.trees), weights, _max_bins(examples, weights))
             jobs = [partial(_grow, examples, *sample, settings) for sample in samples]
-            trees = concurrently(train.sparkSession, jobs)
+            trees = concurrently(spark, jobs, _trees_at_once(spark, n_train, len(features)))
         return cls(trees, list(features), edges, n_train, lowest, highest, settings)
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -165,15 +255,36 @@ class Forest:
         if not self.trees:
             return rows.withColumn("prediction", F.expr(number(None))).limit(0)
         complete = rows.dropna(subset=[*map(quote, self.features)])
-        scored = _with_bins(complete, self.features, self.edges)
+        vector = _as_vector(_bins(self.features, self.edges), len(self.features))
+        scored = complete.select("*", vector)
         for tree in self.trees:
             scored = tree.transform(scored)
         votes = [f"_tree_{tree}" for tree in range(len(self.trees))]
         total = F.aggregate(F.array(*votes), F.lit(0.0), lambda so_far, vote: so_far + vote)
-        mean = self.lowest + total / (len(votes) * TARGET_STEPS) * (self.highest - self.lowest)
+        return scored.withColumn("prediction", self._mean(total)).drop("_bins", *votes)
+
+    def predict_by_depth(self, rows: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Add ``predictions``: for each depth, what `predict` gives for a forest only that deep.
+
+        Trees grow level by level, so such a forest is the top of this one.
+        """
+        if not 0 <= min(depths) <= max(depths) <= self.settings.depth:
+            raise ValueError(f"depths must lie between 0 and {self.settings.depth}, not {depths}")
+        if not self.trees:
+            return rows.withColumn("predictions", F.array(F.expr(number(None)))).limit(0)
+        spark = rows.sparkSession
+        with workspace(spark):
+            nodes = concurrently(spark, [partial(_nodes, spark, tree) for tree in self.trees])
+        complete = rows.dropna(subset=[*map(quote, self.features)])
+        totals = _votes_by_depth(_bins(self.features, self.edges), nodes, depths)
+        scored = complete.withColumn("predictions", totals)
+        return scored.withColumn("predictions", F.transform("predictions", self._mean))
+
+    def _mean(self, votes: Column) -> Column:
+        """Turn the sum of the trees' votes, in steps, into a value of the target."""
+        share = votes / (len(self.trees) * TARGET_STEPS)
         # Averaging leaves can round to just outside the targets that were seen.
-        bounded = F.least(mean, F.lit(self.highest))
-        return scored.withColumn("prediction", bounded).drop("_bins", *votes)
+        return F.least(self.lowest + share * (self.highest - self.lowest), F.lit(self.highest))
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Give each feature's share of the variance that splits removed, averaged over trees."""

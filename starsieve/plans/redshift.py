@@ -4,7 +4,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import pairwise, product
+from itertools import pairwise
+from threading import Semaphore
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from starsieve.operators.cleaning import drop_sentinel_rows
 from starsieve.operators.series import nan_to_null
 from starsieve.operators.splitting import assign_folds, held_out_side, train_side
 from starsieve.plans.catalog import split_catalog
-from starsieve.session import concurrently, stage
+from starsieve.session import concurrently, stage, workspace
 from starsieve.sources.csv_lines import parse_records
 from starsieve.sources.csv_syntax import MISSING
 from starsieve.sources.releases import Release, latest, publish
@@ -58,11 +59,27 @@ def _fit_and_evaluate(release: Release, split: DataFrame, settings: ForestSettin
     concurrently(release.spark, [lambda: forest.save(release), evaluate])
 
 
-def _squared_error(folded: DataFrame, fold: int, settings: ForestSettings) -> float:
-    """Sum the squared errors in one fold of a forest that was fitted on the others."""
-    forest = Forest.fit(folded.where(F.col("fold") != fold), FEATURES, TARGET, settings)
-    scored = forest.predict(folded.where(F.col("fold") == fold))
-    return scored.selectExpr(f"sum(pow(prediction - {TARGET}, 2))").first()[0]
+def _squared_errors(
+    train: DataFrame, depths: Sequence[int], folds: int, settings: ForestSettings
+) -> list[float]:
+    """Sum, for each depth, the squared errors in every fold of a forest fitted on the others.
+
+    One forest of the greatest depth answers for all. A growing forest may fill the memory, so each
+    waits for its turn, and only scoring overlaps with it.
+    """
+    spark, deepest, turn = train.sparkSession, replace(settings, depth=max(depths)), Semaphore()
+    errors = [f"sum(pow(predictions[{place}] - {TARGET}, 2))" for place in range(len(depths))]
+
+    def score(folded: DataFrame, fold: int) -> Sequence[float]:
+        with turn:
+            forest = Forest.fit(folded.where(F.col("fold") != fold), FEATURES, TARGET, deepest)
+        scored = forest.predict_by_depth(folded.where(F.col("fold") == fold), depths)
+        return scored.selectExpr(*errors).first()
+
+    with workspace(spark):
+        folded = stage(assign_folds(train, folds, seed=settings.seed), "folds")
+        by_fold = concurrently(spark, [partial(score, folded, fold) for fold in range(folds)])
+    return [sum(of_depth) for of_depth in zip(*by_fold)]
 
 
 def tune_forest(
@@ -85,16 +102,11 @@ def tune_forest(
     rows = []
     with publish(spark, output) as release:
         if n_train >= folds:
-            folded = assign_folds(train_side(split), folds, seed=seed)
-            candidates = {depth: replace(settings, depth=depth, seed=seed) for depth in depths}
-            trials = list(product(reversed(depths), range(folds)))
-            jobs = [partial(_squared_error, folded, fold, candidates[d]) for d, fold in trials]
-            totals = dict.fromkeys(depths, 0.0)
-            for (depth, _), error in zip(trials, concurrently(spark, jobs)):
-                totals[depth] += error
-            errors = {depth: math.sqrt(total / n_train) for depth, total in totals.items()}
+            seeded = replace(settings, seed=seed)
+            totals = _squared_errors(train_side(split), depths, folds, seeded)
+            errors = {depth: math.sqrt(total / n_train) for depth, total in zip(depths, totals)}
             best = min(depths, key=errors.get)
-            _fit_and_evaluate(release, split, candidates[best])
+            _fit_and_evaluate(release, split, replace(seeded, depth=best))
             r2 = release.read("metrics").first().r2
             rows = [(d, n_train, errors[d], d == best, r2 if d == best else None) for d in depths]
         schema = "max_depth int, n_train bigint, cv_rmse double, chosen boolean, test_r2 double"
